@@ -13,9 +13,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
+from millrace.functions.names import sql_text
 from millrace.functions.text import convert
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 SPELLING_DEPTH = 32
 
 
@@ -57,25 +58,25 @@ def object_fields(text: Column | str) -> Column:
     return _parse_exactly(text, MapType(StringType(), StringType()))
 
 
-def written_values(text: Column | str) -> Column:
-    """The top-level values of a well-formed object as they are spelled, quotes included.
-
-    The parser respells numbers (``1.50`` becomes ``1.5``) and hides whether they were quoted. The
-    list lines up with :func:`object_fields`, but ends before a value nested over ``SPELLING_DEPTH`` deep.
-    """
-    return F.regexp_extract_all(text, F.lit(_member_pattern()), 2)
-
-
 def written_members(text: Column | str) -> Column:
-    """Like :func:`written_values`, with each value's name and colon in front."""
-    return F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
+    """The top-level members of a well-formed object as they are spelled, each like ``"name": 1.50``.
 
-
-def _member_pattern() -> str:
+    The parser respells numbers and hides whether they were quoted. The list lines up with
+    :func:`object_fields`, but ends before a value that is nested over ``SPELLING_DEPTH`` deep.
+    """
     nested = "(?!)"
     for _ in range(SPELLING_DEPTH):
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    return rf'\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+([^"\[{{\s,}}]++|{_STRING}|{nested}))'
+    member = rf'\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+(?:[-+.\w]++|{_STRING}|{nested}))'
+    return F.regexp_extract_all(text, F.lit(member), 1)
+
+
+def unquoted_value(member: str) -> str:
+    """SQL for the value of one of :func:`written_members` as it is spelled; null if it is a string."""
+    name = sql_text(rf"\A{_STRING}\s*:\s*")
+    return f"""CASE WHEN endswith({member}, '"') THEN NULL
+                    WHEN endswith({member}, ']') OR endswith({member}, '}}') THEN regexp_replace({member}, {name}, '')
+                    ELSE btrim(substring_index({member}, ':', -1), ' \\t\\r\\n') END"""
 
 
 def _parse_exactly(text: Column | str, data_type: DataType) -> Column:

@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millrace.errors import SchemaMismatch
 from millrace.functions.names import quoted
-from millrace.operators.joins import anti_join, balanced_join
+from millrace.operators.joins import anti_join, balanced_join, plain_join
 from millrace.operators.schemas import type_sql
+from millrace.operators.sizing import fits_broadcast, heavy_keys
 
 ACTION = "_action"
 KEPT, INSERTED, UPDATED, DELETED = "kept", "inserted", "updated", "deleted"
@@ -48,6 +49,8 @@ class Insert:
 
 
 Clause = Update | Delete | Insert
+_ACTIONS = {Update: UPDATED, Delete: DELETED, Insert: INSERTED}
+_KEEP, _IGNORE = -1, -2
 
 
 def update_rows(df: DataFrame, where: str, values: Mapping[str, str]) -> DataFrame:
@@ -74,11 +77,20 @@ def merge_rows(
     Null keys match nothing unless ``null_safe``. Repeated target rows each take the change, but
     two source rows for one target row fail the job.
 
-    This is a left join plus an anti join rather than one full outer join, because these can
-    broadcast a small source past an unshuffled target and can split heavy keys.
+    Two large inputs with even keys meet in one full outer join. That join can neither broadcast a
+    side nor split a heavy key, so all other merges are a left join plus an anti join, which can.
     """
-    existing = _change_matched(target, source, keys, [c for c in clauses if not isinstance(c, Insert)], null_safe)
     inserts = [clause for clause in clauses if isinstance(clause, Insert)]
+    rows, feed = _packed(target, keys, "t"), _packed(source, keys, "s")
+    join_keys = rows.columns[:-1]
+
+    if inserts and not (fits_broadcast(feed) or heavy_keys(rows, join_keys) or heavy_keys(feed, join_keys)):
+        counted = feed.withColumn("_matches", F.count("*").over(Window.partitionBy(join_keys)))
+        return _apply(plain_join(rows, counted, join_keys, "full", null_safe), target.schema, source.columns, clauses)
+
+    one_per_key = feed.groupBy(join_keys).agg(F.expr("any_value(s) AS s"), F.expr("count(*) AS _matches"))
+    paired = balanced_join(rows, one_per_key, join_keys, "left", null_safe=null_safe, right_unique=True)
+    existing = _apply(paired, target.schema, source.columns, [c for c in clauses if not isinstance(c, Insert)])
     return existing.union(new_rows(target, source, keys, inserts, null_safe=null_safe)) if inserts else existing
 
 
@@ -86,14 +98,11 @@ def new_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], inserts: Sequence[Insert], *, null_safe: bool = False
 ) -> DataFrame:
     """Only the rows that a merge inserts. The source is not deduplicated."""
-    candidates = source.alias("s").where(" OR ".join(f"({clause.when})" for clause in inserts))
-    unmatched = anti_join(candidates, target, keys, null_safe=null_safe).alias("s")
-    assigned = [(clause.when, _assignments(clause, target.schema, source.columns)) for clause in inserts]
-    columns = [
-        _choice([(when, values.get(field.name, "NULL")) for when, values in assigned], "NULL", field)
-        for field in target.schema
-    ]
-    return unmatched.selectExpr(*columns, f"'{INSERTED}' AS {ACTION}")
+    candidates = source.alias("s").where(" OR ".join(f"({clause.when})" for clause in inserts) or "false")
+    unmatched = anti_join(candidates, target, keys, null_safe=null_safe).selectExpr(
+        f"CAST(NULL AS {type_sql(target.schema)}) AS t", "struct(*) AS s", "0 AS _matches"
+    )
+    return _apply(unmatched, target.schema, source.columns, inserts)
 
 
 def adding(columns: Sequence[str]) -> Update:
@@ -106,37 +115,31 @@ def surviving(changed: DataFrame) -> DataFrame:
     return changed.where(f"{ACTION} != '{DELETED}'").drop(ACTION)
 
 
-def _change_matched(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Sequence[Update | Delete], null_safe: bool
-) -> DataFrame:
-    if not clauses:
-        return target.withColumn(ACTION, F.lit(KEPT))
-    join_keys = [f"_key_{index}" for index in range(len(keys))]
-    keyed = [f"{quoted(key)} AS {alias}" for key, alias in zip(keys, join_keys, strict=True)]
-    one_per_key = (
-        source.selectExpr(*keyed, "struct(*) AS s")
-        .groupBy(join_keys)
-        .agg(F.expr("any_value(s) AS s"), F.expr("count(*) AS _matches"))
-    )
-    rows = target.selectExpr(*keyed, "struct(*) AS t")
-    paired = balanced_join(rows, one_per_key, join_keys, "left", null_safe=null_safe, right_unique=True)
+def _packed(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The keys, and the whole row as one struct that is null after a join exactly if there was no partner."""
+    return df.selectExpr(*[f"{quoted(key)} AS _key_{index}" for index, key in enumerate(keys)], f"struct(*) AS {name}")
 
-    tests = " ".join(f"WHEN {clause.when} THEN {index}" for index, clause in enumerate(clauses))
-    refusal = f"WHEN _matches > 1 THEN raise_error('{AMBIGUOUS_MERGE}')"
-    decided = paired.selectExpr("t", "s", f"CASE WHEN _matches IS NULL THEN NULL {refusal} {tests} END AS _clause")
 
-    updates = {
-        f"_clause = {index}": _assignments(clause, target.schema, source.columns)
-        for index, clause in enumerate(clauses)
-        if isinstance(clause, Update)
-    }
-    columns = [
-        _choice([(when, new[f.name]) for when, new in updates.items() if f.name in new], f"t.{quoted(f.name)}", f)
-        for f in target.schema
-    ]
-    is_update = " OR ".join(updates) or "false"
-    action = f"CASE WHEN _clause IS NULL THEN '{KEPT}' WHEN {is_update} THEN '{UPDATED}' ELSE '{DELETED}' END"
-    return decided.selectExpr(*columns, f"{action} AS {ACTION}")
+def _apply(paired: DataFrame, schema: StructType, source_columns: Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
+    """Pick a clause for each pair of ``t`` and ``s``, either of which may be null, and carry it out."""
+
+    def tests(*kinds: type) -> str:
+        return " ".join(f"WHEN {c.when} THEN {index}" for index, c in enumerate(clauses) if isinstance(c, kinds))
+
+    choice = f"""CASE WHEN t IS NULL THEN CASE {tests(Insert)} WHEN true THEN {_IGNORE} END
+                      WHEN s IS NULL THEN {_KEEP}
+                      WHEN _matches > 1 THEN raise_error('{AMBIGUOUS_MERGE}')
+                      {tests(Update, Delete)} ELSE {_KEEP} END"""
+    decided = paired.selectExpr("t", "s", f"{choice} AS _clause").where(f"t IS NOT NULL OR _clause != {_IGNORE}")
+
+    branches = {name: [] for name in schema.names}
+    for index, clause in enumerate(clauses):
+        if not isinstance(clause, Delete):
+            for name, value in _assignments(clause, schema, source_columns).items():
+                branches[name].append((f"_clause = {index}", value))
+    columns = [_choice(branches[field.name], f"t.{quoted(field.name)}", field) for field in schema]
+    actions = " ".join(f"WHEN {index} THEN '{_ACTIONS[type(clause)]}'" for index, clause in enumerate(clauses))
+    return decided.selectExpr(*columns, f"CASE _clause {actions} WHEN {_KEEP} THEN '{KEPT}' END AS {ACTION}")
 
 
 def _assignments(clause: Update | Insert, schema: StructType, source_columns: Sequence[str]) -> Mapping[str, str]:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from millrace.errors import SchemaMismatch
-from millrace.functions.json import is_json_object, object_fields, written_members, written_values
-from millrace.functions.names import all_quoted
+from millrace.functions.json import is_json_object, object_fields, unquoted_value, written_members
+from millrace.functions.names import all_quoted, quoted, sql_text
 from millrace.functions.text import convert
 
 RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE = "_rescued_data", "_rescued_fields", "_unparsable"
@@ -23,7 +23,9 @@ def new_field_names(df: DataFrame, line: str, known: Collection[str], *, fold_ca
     Spark cannot tell columns apart by case. Of several spellings, the one nearest to lower case
     gets the column, and a known column keeps it.
     """
-    names = df.select(F.explode(F.when(is_json_object(line), F.json_object_keys(line))).alias("name"))
+    unknown = df.select(line, F.array_except(F.json_object_keys(line), F.expr(_text_list(known))).alias("names"))
+    confirmed = F.when(F.expr("array_size(names) > 0") & is_json_object(line), F.col("names"))
+    names = unknown.select(F.explode(confirmed).alias("name"))
     rows = names.select(F.lower("name") if fold_case else "name").distinct().limit(MAX_COLUMNS + 1).collect()
     if len(rows) > MAX_COLUMNS:
         raise SchemaMismatch(f"over {MAX_COLUMNS} different field names; ingest this source under a fixed schema")
@@ -38,54 +40,60 @@ def fit_to_schema(df: DataFrame, line: str, schema: StructType, *, fold_case: bo
     A text column holds a string's content, and any other value as it was written. ``RESCUED_DATA``
     is a JSON object of the fields that have no column or whose value their column cannot hold, the
     whole line if it is ``UNPARSABLE``, and null if everything fitted. ``RESCUED_FIELDS`` lists the
-    rescued names. With ``fold_case`` fields match lower-case columns in any spelling.
+    rescued names. With ``fold_case`` fields match lower-case columns in any spelling. Of several
+    fields for one column the last takes it and the others are rescued.
     """
     carried = [name for name in df.columns if name != line]
-    values = [f"_value_{index}" for index in range(len(schema))]
     places = [f"_place_{index}" for index in range(len(schema))]
+    values = [f"_value_{index}" for index in range(len(schema))]
 
-    fields = _list_fields(df, line, fold_case)
-    located = fields.withColumns(
-        {place: _last_place(name) for place, name in zip(places, schema.names, strict=True)}
-        | {"_known": F.lit(schema.names).cast("array<string>")}
+    # Each step is a projection of its own, so that Spark computes its results once per row.
+    parsed = df.select("*", object_fields(line).alias("_fields"), written_members(line).alias("_members"))
+    folded = "transform(map_entries(_fields), _field -> IF(_field.value IS NULL, NULL, lower(_field.key)))"
+    listed = parsed.selectExpr("*", f"reverse({folded if fold_case else 'map_keys(_fields)'}) AS _last_first")
+    located = listed.selectExpr(
+        "*",
+        *[
+            f"int(array_size(_last_first) - array_position(_last_first, {sql_text(name)})) AS {place}"
+            for place, name in zip(places, schema.names, strict=True)
+        ],
     )
-    converted = located.withColumns(
-        {
-            value: convert(F.get("_texts", place), field.dataType)
+    converted = located.select(
+        "*",
+        *[
+            _value_at(place, field.dataType).alias(value)
             for value, place, field in zip(values, places, schema, strict=True)
-        }
+        ],
     )
-    fitted = ", ".join(f"IF({value} IS NULL, -1, {place})" for value, place in zip(values, places, strict=True))
-    is_misfit = f"IF(_text IS NULL, NOT array_contains(_known, _names[_at]), _at NOT IN ({fitted or -1}))"
-    judged = converted.withColumn("_misfit", F.expr(f"transform(_texts, (_text, _at) -> {is_misfit})"))
-    rescued_names = "coalesce(sort_array(array_distinct(filter(map_keys(_fields), (_key, _at) -> _misfit[_at]))), array())"
-    return judged.select(
-        *all_quoted(carried), *values, _rescued_data(line), F.expr(rescued_names), F.isnull("_fields")
+    judged = converted.selectExpr("*", f"{_misfits(schema.names, places, values, fold_case)} AS _misfits")
+    return judged.selectExpr(
+        *all_quoted(carried),
+        *values,
+        f"""CASE WHEN array_size(_misfits) = 0 THEN NULL
+                 WHEN array_size(_members) = array_size(_last_first)
+                 THEN '{{' || array_join(transform(_misfits, _at -> _members[_at]), ',') || '}}'
+                 ELSE {quoted(line)} END""",
+        "coalesce(sort_array(array_distinct(transform(_misfits, _at -> map_keys(_fields)[_at]))), array())",
+        "_fields IS NULL",
     ).toDF(*carried, *schema.names, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE)
 
 
-def _list_fields(df: DataFrame, line: str, fold_case: bool) -> DataFrame:
-    """Add the parallel lists _names and _texts, and _filled: the names with a value, last one first."""
-    parsed = df.withColumns({"_fields": object_fields(line), "_written": written_values(line)})
-    listed = parsed.selectExpr(
-        "*",
-        f"{'transform(map_keys(_fields), _key -> lower(_key))' if fold_case else 'map_keys(_fields)'} AS _names",
-        """zip_with(map_values(_fields), _written, (_text, _spelling) ->
-               IF(_text IS NOT NULL AND NOT startswith(_spelling, '"'), _spelling, _text)) AS _texts""",
-    )
-    return listed.selectExpr(
-        "*", "reverse(zip_with(_names, _texts, (_name, _text) -> IF(_text IS NULL, NULL, _name))) AS _filled"
-    )
+def _text_list(values: Collection[str]) -> str:
+    return f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)"
 
 
-def _last_place(name: str) -> Column:
-    """The index of the last filled field of that name; past the end if there is none."""
-    return (F.array_size("_filled") - F.array_position("_filled", name)).cast("int")
+def _value_at(place: str, data_type: DataType) -> Column:
+    text = f"get(map_values(_fields), {place})"
+    if data_type != StringType():
+        return convert(F.expr(text), data_type)
+    return F.expr(f"IF({text} IS NULL, NULL, coalesce({unquoted_value(f'get(_members, {place})')}, {text}))")
 
 
-def _rescued_data(line: str) -> Column:
-    members = F.filter(written_members(line), lambda _, index: F.get("_misfit", index))
-    as_object = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-    is_spelled_out = F.expr("array_size(_written) = array_size(_names)")
-    nothing_to_rescue = F.expr("NOT array_contains(_misfit, true)")
-    return F.when(nothing_to_rescue, None).when(is_spelled_out, as_object).otherwise(F.col(line))
+def _misfits(names: Sequence[str], places: Sequence[str], values: Sequence[str], fold_case: bool) -> str:
+    """SQL for the places of the fields to rescue. Most lines need no search: each of their fields filled a column."""
+    filled = " + ".join(f"int({value} IS NOT NULL)" for value in values) or "0"
+    taken = ", ".join(f"IF({value} IS NULL, -1, {place})" for value, place in zip(values, places, strict=True)) or "-1"
+    name = "lower(map_keys(_fields)[_at])" if fold_case else "map_keys(_fields)[_at]"
+    is_harmless = f"map_values(_fields)[_at] IS NULL AND array_contains({_text_list(names)}, {name})"
+    search = f"filter(sequence(0, array_size(_last_first) - 1), _at -> _at NOT IN ({taken}) AND NOT ({is_harmless}))"
+    return f"IF(array_size(_last_first) = {filled}, array(), {search})"

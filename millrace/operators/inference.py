@@ -6,13 +6,11 @@ the narrowest type that is left wins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json import object_fields, written_values
-from millrace.functions.text import DECIMAL, INTEGER, ISO_DATE, matches
+from millrace.functions.json import object_fields, unquoted_value, written_members
+from millrace.functions.text import DECIMAL, ISO_DATE, matches
 
 _NARROWEST_FIRST = ("int", "bigint", "double", "boolean", "date", "string")
 
@@ -21,47 +19,47 @@ def json_field_types(df: DataFrame, line: str, arrival: str) -> DataFrame:
     """One row per top-level field_name of the complete objects: first_arrival, filled_lines and inferred_type.
 
     Only unquoted values can be numbers or booleans; anything quoted or nested makes the field text.
+    Where an object repeats a name, the last value counts.
     """
-    parsed = df.select(arrival, object_fields(line).alias("fields"), written_values(line).alias("written"))
-    listed = parsed.selectExpr(arrival, "written", "map_keys(fields) AS field_name", "map_values(fields) AS text")
-    members = listed.select(
-        arrival, F.col("field_name").alias("names"), F.posexplode(F.arrays_zip("field_name", "text", "written"))
-    ).selectExpr(arrival, "col.*", "array_position(reverse(names), col.field_name) = size(names) - pos AS is_last")
-    written = F.col("written")
-    fits = _first_fit(
-        (matches(written, INTEGER) & written.try_cast("bigint").isNotNull(), ("bigint", "double")),
-        (matches(written, DECIMAL), ("double",)),
-        (written.isin("true", "false"), ("boolean",)),
+    parsed = df.select(arrival, object_fields(line).alias("fields"), written_members(line).alias("member"))
+    listed = parsed.selectExpr(arrival, "member", "map_keys(fields) AS field_name", "map_values(fields) AS text")
+    members = listed.selectExpr(
+        arrival, "reverse(field_name) AS last_first", "posexplode(arrays_zip(field_name, text, member))"
+    ).selectExpr(
+        arrival,
+        "col.field_name",
+        "col.text IS NOT NULL AND array_position(last_first, col.field_name) = size(last_first) - pos AS filled",
+        f"{unquoted_value('col.member')} AS value",
     )
-    filled = F.expr("is_last AND text IS NOT NULL")
+    fits = _number_fits(_bits("bigint", "double")).when(F.expr("value IN ('true', 'false')"), _bits("boolean"))
     return members.groupBy("field_name").agg(
         F.min(arrival).alias("first_arrival"),
-        F.count_if(filled).alias("filled_lines"),
-        _narrowest(F.bit_and(F.when(filled, fits))).alias("inferred_type"),
+        F.count_if("filled").alias("filled_lines"),
+        _narrowest(F.when(F.col("filled"), fits.otherwise(_bits()))).alias("inferred_type"),
     )
 
 
 def text_column_types(df: DataFrame, fields: Column) -> DataFrame:
     """One row per position in a list of text fields that is ever filled: column_no from 1, and data_type."""
-    value = F.col("value")
-    is_integer = matches(value, INTEGER)
-    fits = _first_fit(
-        (is_integer & value.try_cast("int").isNotNull(), ("int", "bigint", "double")),
-        (is_integer & value.try_cast("bigint").isNotNull(), ("bigint", "double")),
-        (matches(value, DECIMAL), ("double",)),
-        (matches(value, ISO_DATE) & value.try_cast("date").isNotNull(), ("date",)),
-    )
     values = df.select(F.posexplode(fields).alias("position", "value")).where("value != ''")
-    return values.groupBy(F.expr("position + 1 AS column_no")).agg(_narrowest(F.bit_and(fits)).alias("data_type"))
+    is_date = F.expr("octet_length(value) = 10") & matches("value", ISO_DATE) & F.expr("try_cast(value AS date) IS NOT NULL")
+    fits = _number_fits(_bits("int", "bigint", "double")).when(is_date, _bits("date")).otherwise(_bits())
+    return values.groupBy(F.expr("position + 1 AS column_no")).agg(_narrowest(fits).alias("data_type"))
+
 
+def _bits(*types: str) -> int:
+    return sum(1 << _NARROWEST_FIRST.index(name) for name in (*types, "string"))
 
-def _first_fit(*cases: tuple[Column, Sequence[str]]) -> Column:
-    def bits(*types: str) -> int:
-        return sum(1 << _NARROWEST_FIRST.index(name) for name in (*types, "string"))
 
-    return F.coalesce(*[F.when(condition, bits(*types)) for condition, types in cases], F.lit(bits()))
+def _number_fits(small_integer: int) -> Column:
+    """The first branch of a choice: the types that column ``value`` fits if it is a decimal number."""
+    by_size = f"""CASE WHEN contains(value, '.') OR try_cast(value AS bigint) IS NULL THEN {_bits("double")}
+                       WHEN try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647 THEN {small_integer}
+                       ELSE {_bits("bigint", "double")} END"""
+    return F.when(matches("value", DECIMAL), F.expr(by_size))
 
 
 def _narrowest(fits: Column) -> Column:
-    choices = [F.when(F.getbit(fits, F.lit(bit)) == 1, name) for bit, name in enumerate(_NARROWEST_FIRST)]
+    common = F.bit_and(fits)
+    choices = [F.when(F.getbit(common, F.lit(bit)) == 1, name) for bit, name in enumerate(_NARROWEST_FIRST)]
     return F.coalesce(*choices, F.lit("string"))

@@ -42,7 +42,7 @@ def balanced_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unknown join type: {how}")
     if fits_broadcast(right):
-        return _join(left, F.broadcast(right), keys, how, null_safe)
+        return plain_join(left, F.broadcast(right), keys, how, null_safe)
     if not null_safe:
         right = right.where(all_filled(keys))
 
@@ -82,15 +82,23 @@ def grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
     return fetched.select(*all_quoted(rows.columns), F.inline("_members"))
 
 
+def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """A join as Spark plans it, for inputs that are known to be even. Only the left side's keys are kept."""
+    partners = {key: f"_partner_{index}" for index, key in enumerate(keys)}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quoted(key)} {equals} {partner}" for key, partner in partners.items())
+    return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     present = other.select(all_quoted(keys))
     if fits_broadcast(present):
-        return _join(rows, F.broadcast(present), keys, how, null_safe)
+        return plain_join(rows, F.broadcast(present), keys, how, null_safe)
     wanted = rows.select(all_quoted(keys))
     if fits_broadcast(wanted):
         # The large side is scanned but not shuffled. What is found in it cannot outgrow what was wanted.
-        found = _join(present, F.broadcast(wanted), keys, "left_semi", null_safe).distinct()
-        return _join(rows, F.broadcast(found), keys, how, null_safe)
+        found = plain_join(present, F.broadcast(wanted), keys, "left_semi", null_safe).distinct()
+        return plain_join(rows, F.broadcast(found), keys, how, null_safe)
     heavy = heavy_keys(rows, _comparable_keys(rows, other, keys))
     return _salted_join(rows, present.distinct(), keys, how, null_safe, heavy, None)
 
@@ -118,7 +126,7 @@ def _salted_join(
     if heavy_right:
         salts.append("_right_piece")
         left, right = _replicate(left, heavy_right, salts[-1]), _scatter(right, heavy_right, salts[-1])
-    return _join(left, right, [*keys, *salts], how, null_safe).drop(*salts)
+    return plain_join(left, right, [*keys, *salts], how, null_safe).drop(*salts)
 
 
 def _scatter(df: DataFrame, heavy: HeavyKeys, salt: str) -> DataFrame:
@@ -132,10 +140,3 @@ def _scatter(df: DataFrame, heavy: HeavyKeys, salt: str) -> DataFrame:
 def _replicate(df: DataFrame, heavy: HeavyKeys, salt: str) -> DataFrame:
     last_piece = F.when(heavy.is_heavy, heavy.pieces - 1).otherwise(0)
     return df.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece)))
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    partners = {key: f"_partner_{index}" for index, key in enumerate(keys)}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quoted(key)} {equals} {partner}" for key, partner in partners.items())
-    return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())

@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from millrace.functions.names import all_quoted, quoted
 from millrace.operators.joins import balanced_join
-from millrace.operators.sizing import fits_broadcast, heavy_keys
-from millrace.session import stored
+from millrace.operators.sizing import heavy_keys, measured
+from millrace.session import shuffle_width, stored
 
 Order = Sequence[Column | str]
 
@@ -56,9 +56,7 @@ def with_position(df: DataFrame, order: Order, name: str, groups: Sequence[str]
         if not groups:
             return rows.withColumnRenamed(_POSITION, name)
         starts = rows.groupBy(all_quoted(groups)).agg(F.min(_POSITION).alias("_start"))
-        if not fits_broadcast(starts):
-            starts = stored(starts)
-        started = balanced_join(rows, starts, groups, null_safe=True, right_unique=True)
+        started = balanced_join(rows, measured(starts), groups, null_safe=True, right_unique=True)
         return started.withColumn(name, F.expr(f"{_POSITION} - _start + 1")).drop(_POSITION, "_start")
 
     return _by_group_size(df, order, groups, in_window, from_positions)
@@ -89,7 +87,7 @@ def with_running_total(df: DataFrame, value: str, order: Sequence[str], name: st
     Tied rows share one total, so only the distinct order values are sorted, not the rows.
     """
     steps = df.groupBy(all_quoted(order)).agg(F.sum(quoted(value)).alias("_step"))
-    slices = stored(_slices(steps, all_quoted(order)).withColumn(name, F.sum("_step").over(_so_far_in_slice())))
+    slices = stored(_for_windows(_slices(steps, all_quoted(order))).withColumn(name, F.sum("_step").over(_so_far())))
     total_type = slices.schema[name].dataType
     carried, so_far = {}, None
     for summary in _summaries(slices, F.sum("_step").alias("total")):
@@ -106,9 +104,9 @@ def streaks(df: DataFrame, status: str, time: str, order: Order) -> DataFrame:
     state = quoted(status)
     opens = F.expr(f"{_ROW} = 0 OR NOT {state} <=> lag({state}) OVER (PARTITION BY {_SLICE} ORDER BY {_ROW})")
     runs = stored(
-        _slices(df, order)
+        _for_windows(_slices(df, order))
         .withColumn("_opens", opens)
-        .withColumn("_run", F.count_if("_opens").over(_so_far_in_slice()))
+        .withColumn("_run", F.count_if("_opens").over(_so_far()))
         .groupBy(_SLICE, "_run", state)
         .agg(F.min(quoted(time)).alias("_from"), F.max(quoted(time)).alias("_to"), F.count("*").alias("_rows"))
     )
@@ -179,7 +177,12 @@ def _slices(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _so_far_in_slice() -> WindowSpec:
+def _for_windows(slices: DataFrame) -> DataFrame:
+    """One slice per task. Left to itself, a window would hash several slices into one task and none into others."""
+    return slices.repartitionById(shuffle_width(slices.sparkSession), _SLICE)
+
+
+def _so_far() -> WindowSpec:
     return Window.partitionBy(_SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -15,6 +15,9 @@ from millrace.sources.folder import Folder
 
 HEAVY_KEY_MIN_ROWS = "spark.millrace.heavyKey.minRows"
 _DEFAULT_MIN_ROWS = "10000"
+_MIN_SIGHTINGS = 100
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_TINY_BYTES = 256 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -27,6 +30,28 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Store an aggregate that the optimizer takes to be as large as its input.
+
+    Its real size then lets a join broadcast it and leave the other side in place.
+    """
+    return summary if fits_broadcast(summary) else stored(summary)
+
+
+def on_all_cores(df: DataFrame, selectivity: float = 1.0) -> DataFrame:
+    """Spread an input that is too small to be read by every core, ahead of costly work on each row.
+
+    A large input already has splits enough and is returned as it is, and so are a tiny one and a stream.
+    ``selectivity`` is the share of rows that the input's filters keep, which the optimizer does not know.
+    """
+    if df.isStreaming:
+        return df
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df) * selectivity
+    if not _TINY_BYTES < size < cores * _MIN_SPLIT_BYTES / 2:
+        return df
+    return df.repartition(min(cores, math.ceil(size / _TINY_BYTES)))
+
+
 @contextmanager
 def computed_once(df: DataFrame) -> Iterator[DataFrame]:
     """Give a block an input that it can read several times, cheaply and with the same rows.
@@ -62,19 +87,22 @@ class HeavyKeys:
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[Column | str]) -> HeavyKeys | None:
-    """Count the rows per key and report the keys with more than half of a task's fair share, if any.
+    """The keys with more than half of a task's fair share of the rows, if there are any.
 
     There are always fewer such keys than twice the shuffle width, whatever the size of the input.
+    Shares are estimated from a sample of the keys. They decide only where rows are processed, never
+    which rows are, so results do not depend on the estimate.
     """
     spark = df.sparkSession
     shares = 2 * shuffle_width(spark)
     key_hash = F.xxhash64(*keys)
+    min_rows = int(spark.conf.get(HEAVY_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
+    fraction = min(1.0, _MIN_SIGHTINGS / min_rows)
     total = Observation()
-    counts = df.groupBy(key_hash.alias("key")).agg(F.count("*").alias("rows"))
+    counts = df.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").agg(F.count("*").alias("rows"))
     largest = counts.observe(total, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).limit(shares).collect()
-    min_rows = int(spark.conf.get(HEAVY_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-    if not largest or largest[0].rows <= min_rows:
+    if not largest or largest[0].rows <= min_rows * fraction:
         return None
     share = total.get["rows"] / shares
-    hashes = tuple(row.key for row in largest if row.rows > max(share, min_rows))
+    hashes = tuple(row.key for row in largest if row.rows > max(share, min_rows * fraction))
     return HeavyKeys(key_hash, hashes, 2 * math.ceil(largest[0].rows / share)) if hashes else None

@@ -12,22 +12,25 @@ from millrace.errors import RuleViolation
 from millrace.functions.text import has_content
 from millrace.operators.inference import text_column_types
 from millrace.operators.quality import OnViolation, Rule
+from millrace.operators.schemas import text_schema
 from millrace.plans.landing.zone import CSV_FOLDERS, folder_lines
 from millrace.sources.datasets import inline_table
 from millrace.sources.delimited import CsvFormat
 from millrace.sources.lines import after_header, headers
 from millrace.tables import Table, Version
+from millrace.tables.audit import EVIDENCE
 
 log = logging.getLogger(__name__)
 
-WELL_FORMED = Rule("as_many_fields_as_the_header", "_surplus_fields = 0", OnViolation.FAIL)
+WELL_FORMED = Rule("as_many_fields_as_the_header", EVIDENCE, OnViolation.FAIL)
 
 
 def column_types(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """The column_no and column_name of each field in the first file's header, and the data_type that all its values fit."""
-    first_header = headers(lines).agg(F.min_by("header", "file_name").alias("header"))
+    file_headers = headers(lines)
+    first_header = file_headers.agg(F.min_by("header", "file_name").alias("header"))
     columns = first_header.select(F.posexplode(csv.split("header"))).selectExpr("pos + 1 AS column_no", "col AS column_name")
-    types = text_column_types(after_header(lines), csv.split("line"))
+    types = text_column_types(after_header(lines, file_headers.drop("header")), csv.split("line"))
     return columns.join(types, "column_no", "left").fillna({"data_type": "string"})
 
 
@@ -47,15 +50,14 @@ def load_strictly(lines: DataFrame, csv: CsvFormat, table: Table) -> Version:
     """
     file_headers = headers(lines).withColumn("names", csv.split("header")).withColumn("width", F.array_size("names"))
     widest = file_headers.orderBy(F.desc("width"), "file_name").select("names").first()
-    names = _column_names(widest.names if widest else [])
+    names = _column_names(widest.names if widest else [""])
 
     data = after_header(lines, file_headers.select("file_name", "header_no", "width")).where(has_content("line"))
     rows = data.select(csv.split("line").alias("fields"), "width").selectExpr(
-        *[f"nullif(get(fields, {index}), '')" for index in range(len(names))], "array_size(fields) - width"
+        *[f"nullif(get(fields, {index}), '')" for index in range(len(names))], "array_size(fields) = width"
     )
-    rows = rows.toDF(*names, "_surplus_fields")
-    table.create(rows.schema, if_not_exists=True)
-    return table.append(rows, rules=[WELL_FORMED])
+    table.create(text_schema(names), if_not_exists=True)
+    return table.append(rows.toDF(*names, EVIDENCE), rules=[WELL_FORMED])
 
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:

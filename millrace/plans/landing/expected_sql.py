@@ -89,3 +89,10 @@ types AS (
 SELECT folder, column_no, cell AS column_name, coalesce(data_type, 'string') AS data_type
 FROM cells LEFT JOIN types USING (folder, column_no) WHERE is_header AND in_first_file
 """
+
+LATE_ROUTE_SHARES = f"""
+WITH {FLIGHTS}
+SELECT origin, destination, count(*) AS late_flights, max(delay) AS longest_delay,
+       count(*) / sum(count(*)) OVER () AS share
+FROM flights WHERE delay > 120 AND flight_date IS NOT NULL GROUP BY origin, destination
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from millrace.functions.names import qualified
 from millrace.operators.reshape import by_unordered_pair
 from millrace.plans.landing.zone import CSV_FOLDERS, folder_lines
+from millrace.session import stored
 from millrace.sources.catalog import Scope, create_view, register_files
-from millrace.sources.lines import data_lines, drop_row_range, parse_lines, skip_rows
+from millrace.sources.lines import data_lines, drop_row_range, parse_lines, read_lines, skip_rows
 
 FLIGHT = "flight_date date, delay int, distance int, origin string, destination string"
 FLIGHT_CSV = CSV_FOLDERS["flights"]
@@ -21,6 +23,17 @@ FLIGHT_VIEWS = {
     "distance_gt_1000": (Scope.APPLICATION, "distance > 1000"),
     "atl_den_late": (Scope.SESSION, "origin = 'ATL' AND destination = 'DEN' AND delay > 120"),
 }
+LATE_ROUTES = """
+WITH routes(origin, destination, late_flights, longest_delay) AS (
+    WITH late AS (
+        SELECT * FROM {flights} WHERE delay > :minutes AND flight_date BETWEEN date(:first_day) AND date(:last_day)
+    )
+    SELECT origin, destination, count(*), max(delay) FROM late GROUP BY 1, 2
+)
+SELECT *, late_flights / (SELECT sum(late_flights) FROM routes) AS share
+FROM routes
+ORDER BY late_flights DESC, origin, destination
+"""
 
 
 def publish_flight_views(spark: SparkSession, folder: str, database: str) -> DataFrame:
@@ -51,6 +64,15 @@ def flight_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_route_report(
+    spark: SparkSession, data_dir: str, first_day: date = date.min, last_day: date = date.max, minutes: int = 120
+) -> DataFrame:
+    """The routes with flights over ``minutes`` late in a range of days, worst first, with their share of such flights."""
+    flights = parse_flights(folder_lines(spark, data_dir, "flights"))
+    arguments = {"first_day": first_day.isoformat(), "last_day": last_day.isoformat(), "minutes": minutes}
+    return spark.sql(LATE_ROUTES, args=arguments, flights=flights)
+
+
 def route_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and their total delay per pair of airports, in either direction."""
     flights = parse_flights(folder_lines(spark, data_dir, "flights"))
@@ -64,6 +86,11 @@ def csv_skip_rows(spark: SparkSession, data_dir: str, skipped: int = 10) -> Data
     return parse_lines(rows, FLIGHT_CSV, FLIGHT, "file_name", "row_no")
 
 
+def read_flights_after(spark: SparkSession, folder: str, skipped: int) -> DataFrame:
+    """The same straight from a folder of files."""
+    return parse_lines(skip_rows(stored(read_lines(spark, folder)), skipped), FLIGHT_CSV, FLIGHT, "file_name", "row_no")
+
+
 def csv_drop_row_range(spark: SparkSession, data_dir: str, first: int = 11, last: int = 20) -> DataFrame:
     """All flights but those from position ``first`` to ``last``, counted on across the files in name order."""
     rows = drop_row_range(folder_lines(spark, data_dir, "flights"), first, last)

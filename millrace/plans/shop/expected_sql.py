@@ -19,7 +19,12 @@ messages AS (
     FROM (SELECT *, try(decode(msg_key)) AS key_text, try(decode(msg_value)) AS text FROM click_messages)
 )"""
 
-NEW_EVENTS = f"{MESSAGES}, new_events AS (SELECT unnest(json_transform(doc, '{_EVENT_SHAPE}')) FROM messages)"
+NEW_EVENTS = f"""{MESSAGES},
+new_events AS (
+    SELECT * EXCLUDE (doc) REPLACE (CASE WHEN json_type(doc, '$.geo') = 'OBJECT' THEN geo END AS geo,
+                                    CASE WHEN json_type(doc, '$.ecommerce') = 'OBJECT' THEN ecommerce END AS ecommerce)
+    FROM (SELECT doc, unnest(json_transform(doc, '{_EVENT_SHAPE}')) FROM messages)
+)"""
 
 PARSED_EVENTS = f"WITH {NEW_EVENTS} SELECT * FROM new_events"
 

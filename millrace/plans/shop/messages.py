@@ -14,6 +14,7 @@ from millrace.functions.text import utf8_lossy, utf8_text
 from millrace.operators.nested import expand
 from millrace.operators.schemas import require_schema
 from millrace.operators.sets import rows_in_both, rows_only_in
+from millrace.operators.sizing import on_all_cores
 from millrace.sources.catalog import publish, register_files
 from millrace.sources.datasets import load
 from millrace.tables import Table, Version
@@ -74,7 +75,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
 def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in the click messages."""
-    return parse_events(load(spark, data_dir, "click_messages"))
+    return parse_events(_messages(spark, data_dir))
 
 
 def click_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +87,13 @@ def message_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's key as text, and its device and city picked by path without a schema."""
     picked = extract_paths(utf8_text(F.col("msg_value")), {"device": "device", "city": "geo.city"})
     key_text = utf8_lossy(F.col("msg_key")).alias("key_text")
-    return expand(load(spark, data_dir, "click_messages"), picked, "msg_partition", "msg_offset", key_text)
+    return expand(_messages(spark, data_dir), picked, "msg_partition", "msg_offset", key_text)
 
 
 def first_finalize_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first purchase message in key order: the richest kind of event, and so the one to model a schema on."""
     value_text = utf8_text(F.col("msg_value"))
-    named = expand(load(spark, data_dir, "click_messages"), extract_paths(value_text, {"event": "event_name"}), "*")
+    named = expand(_messages(spark, data_dir), extract_paths(value_text, {"event": "event_name"}), "*")
     first = named.where("event = 'finalize'").orderBy("msg_key", "msg_partition", "msg_offset", "topic").limit(1)
     return first.select(
         "msg_partition", "msg_offset", utf8_lossy(F.col("msg_key")).alias("key_text"), value_text.alias("value_text")
@@ -114,6 +115,10 @@ def events_except(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outline(rows_only_in(new_events(spark, data_dir), load(spark, data_dir, "web_events")))
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "click_messages"))
+
+
 def _outline(events: DataFrame) -> DataFrame:
     return events.selectExpr(
         "user_id", "event_timestamp", "event_name", "device", "traffic_source", "array_size(items) AS item_count"

@@ -12,8 +12,9 @@ from millrace.functions.names import quoted
 from millrace.functions.text import has_content
 from millrace.operators.drift import MAX_COLUMNS, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, fit_to_schema
 from millrace.operators.inference import json_field_types
-from millrace.plans.trackers.readings import READING
-from millrace.sources.datasets import load, load_stream
+from millrace.operators.sizing import on_all_cores
+from millrace.plans.trackers.readings import READING, tracker_lines
+from millrace.sources.datasets import load_stream
 from millrace.streaming.ingest import source_schema
 from millrace.streaming.sinks import append_to_table
 from millrace.tables import Table
@@ -35,14 +36,14 @@ def saved_schema(fields: Table) -> StructType:
 def infer_ingest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover and save the fields of the tracker files."""
     fields = Table.scratch(spark, "reading_fields")
-    save_fields(load(spark, data_dir, "recording_lines"), fields)
+    save_fields(tracker_lines(spark, data_dir), fields)
     return fields.read()
 
 
-def ingest_with_rescue(lines: DataFrame, table: Table, checkpoint: str) -> StreamingQuery:
-    """Append a stream of numbered lines under the fixed reading schema, keeping beside each row what does not fit."""
-    readings = lines.where(has_content("line")).select("file_name", "line_no", "line")
-    rows = fit_to_schema(readings, "line", StructType.fromDDL(READING)).selectExpr(
+def rescued_readings(lines: DataFrame) -> DataFrame:
+    """One row per non-blank line under the fixed reading schema, keeping beside it whatever does not fit."""
+    readings = on_all_cores(lines.where(has_content("line")).select("file_name", "line_no", "line"))
+    return fit_to_schema(readings, "line", StructType.fromDDL(READING)).selectExpr(
         "file_name",
         "line_no",
         "device_id",
@@ -53,7 +54,11 @@ def ingest_with_rescue(lines: DataFrame, table: Table, checkpoint: str) -> Strea
         f"{RESCUED_FIELDS} AS rescued_fields",
         f"{RESCUED_DATA} AS rescued_data",
     )
-    return append_to_table(rows, table, checkpoint)
+
+
+def ingest_with_rescue(lines: DataFrame, table: Table, checkpoint: str) -> StreamingQuery:
+    """Append a stream of numbered lines as :func:`rescued_readings`. No line can stop the load."""
+    return append_to_table(lines, table, checkpoint, prepare=rescued_readings)
 
 
 def rescue_malformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def rescue_malformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def column_fill(bronze: Table, delivery: Column) -> DataFrame:
+def column_fill(bronze: Table, delivery: Column | str) -> DataFrame:
     """Per value of ``delivery`` and source column of a bronze table: its batch_rows and filled_rows."""
     cells = [
         F.struct(F.lit(name).alias("column_name"), F.count("*").alias("batch_rows"), F.count(quoted(name)))

@@ -89,3 +89,8 @@ SELECT batch_no, count(*) AS bronze_rows, count(*) FILTER (NOT passed) AS refuse
        bronze_rows = silver_rows AS counts_agree
 FROM counted GROUP BY batch_no
 """
+
+TYPED_READINGS = f"""
+WITH {READINGS}
+SELECT file_name, line_no, line, doc IS NULL AS unparsable, device_id, mrn, time_seconds, heartrate FROM readings
+"""

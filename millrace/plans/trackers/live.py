@@ -54,13 +54,14 @@ class PeriodAverages:
         self.spark = spark
         self.storage = storage
 
-    def refresh(self, source: str, interval: str | None = None) -> StreamingQuery:
+    def refresh(self, source: str, interval: str | None = None, *, more_to_come: bool = False) -> StreamingQuery:
         """Take the files that have landed as one batch, and append the periods that this closes."""
         readings = enforce(stream_readings(self.spark, source), [POSITIVE_HEARTRATE])
         timed = readings.withColumn("time", whole_second("time")).where("device_id IS NOT NULL AND time IS NOT NULL")
         measures = [F.count("*").alias("reading_count"), F.avg("heartrate").alias("avg_heartrate")]
         totals = period_totals(timed, "time", ["device_id"], measures, seconds=PERIOD_SECONDS, lateness=ALLOWED_LATENESS)
-        return append_closed_periods(totals, f"{self.storage}/periods", f"{self.storage}/progress", interval=interval)
+        folder, checkpoint = f"{self.storage}/periods", f"{self.storage}/progress"
+        return append_closed_periods(totals, folder, checkpoint, interval=interval, more_to_come=more_to_come)
 
     def closed_periods(self) -> DataFrame:
         """The periods that have closed so far."""

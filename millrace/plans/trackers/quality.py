@@ -11,7 +11,8 @@ from millrace.errors import RuleViolation
 from millrace.functions.json import is_json_object
 from millrace.functions.text import has_content
 from millrace.operators.quality import OnViolation, Rule, refused
-from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, parse_readings, patient_names
+from millrace.operators.sizing import on_all_cores
+from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names, tracker_lines
 from millrace.sources.datasets import inline_table, load
 from millrace.tables import Table, Version
 
@@ -36,11 +37,11 @@ def load_gated(lines: DataFrame, batches: list[int], target: Table) -> None:
 
     Nothing of that delivery is published. A later run passes over the committed ones and tries it again.
     """
-    readings = parse_readings(lines, "batch_no")
-    target.create(readings.schema, if_not_exists=True)
+    target.create(f"batch_no int, {READING}", if_not_exists=True)
     for batch_no in batches:
         if not target.latest().has_applied(DELIVERIES, batch_no):
-            target.append(readings.where(f"batch_no = {batch_no}"), rules=[MRN_REQUIRED], progress={DELIVERIES: batch_no})
+            delivery = on_all_cores(lines.where(f"batch_no = {batch_no}"), selectivity=1 / len(batches))
+            target.append(parse_readings(delivery, "batch_no"), rules=[MRN_REQUIRED], progress={DELIVERIES: batch_no})
 
 
 def expect_or_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def split_readings(lines: DataFrame, clean: Table, quarantine: Table) -> Version
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose reading lacks a record number, a time or a positive heart rate, with the rules they broke."""
     quarantine = Table.scratch(spark, "quarantine")
-    split_readings(load(spark, data_dir, "recording_lines"), Table.scratch(spark, "clean_readings"), quarantine)
+    split_readings(tracker_lines(spark, data_dir), Table.scratch(spark, "clean_readings"), quarantine)
     return quarantine.read()
 
 
@@ -106,7 +107,7 @@ def reconcile(lines: DataFrame, patients: DataFrame) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: readings that were refused, had no patient, or were multiplied by repeated patient rows."""
-    return reconcile(load(spark, data_dir, "recording_lines"), load(spark, data_dir, "patients"))
+    return reconcile(tracker_lines(spark, data_dir), load(spark, data_dir, "patients"))
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
@@ -118,4 +119,4 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
 
 def text_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the tracker files the lines are that cannot be parsed, and why."""
-    return corrupt_lines(load(spark, data_dir, "recording_lines"))
+    return corrupt_lines(tracker_lines(spark, data_dir))

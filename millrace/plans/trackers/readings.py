@@ -12,6 +12,7 @@ from millrace.functions.times import utc_day_of, whole_second
 from millrace.operators.joins import balanced_join
 from millrace.operators.nested import expand
 from millrace.operators.quality import OnViolation, Rule, enforce
+from millrace.operators.sizing import on_all_cores
 from millrace.sources.datasets import load
 
 READING = "device_id int, mrn bigint, time double, heartrate double"
@@ -20,6 +21,11 @@ POSITIVE_HEARTRATE = Rule("positive_heartrate", "heartrate > 0", OnViolation.DRO
 DAILY_KEYS = ("mrn", "name", "reading_date")
 
 
+def tracker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all tracker files, ready to be parsed: file_name, line_no, batch_no and line."""
+    return on_all_cores(load(spark, data_dir, "recording_lines"))
+
+
 def parse_readings(lines: DataFrame, *keep: str) -> DataFrame:
     """One reading per non-blank ``line``. A value that is missing, unfit or not finite is null."""
     parsed = expand(lines.where(has_content("line")), parse_object("line", StructType.fromDDL(READING)), *keep)
@@ -58,7 +64,7 @@ def daily_patient_avg_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings are totalled per day before names are joined, so no single reading is ever shuffled.
     """
-    readings = enforce(parse_readings(load(spark, data_dir, "recording_lines")), [POSITIVE_HEARTRATE])
+    readings = enforce(parse_readings(tracker_lines(spark, data_dir)), [POSITIVE_HEARTRATE])
     days = readings.groupBy("mrn", utc_day_of(whole_second("time")).alias("reading_date")).agg(
         F.avg("heartrate").alias("avg_heartrate")
     )

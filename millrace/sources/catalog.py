@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.names import qualified, sql_text
 from millrace.session import scratch_root, unique_name
-from millrace.sources.folder import Folder
+from millrace.sources.folder import Folder, plain_path
 
 
 class Scope(Enum):
@@ -53,10 +53,12 @@ def register_files(
     """
     settings = {"recursiveFileLookup": "true", **(options or {})}
     listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in settings.items())
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(name)} ({schema}) "
-        f"USING {qualified(file_format)} OPTIONS ({listed}) LOCATION {sql_text(Folder(spark, folder).path)}"
-    )
+    location = Folder(spark, folder).path
+    if not spark.catalog.tableExists(qualified(name)):
+        source = f"USING {qualified(file_format)} OPTIONS ({listed}) LOCATION {sql_text(location)}"
+        spark.sql(f"CREATE TABLE {qualified(name)} ({schema}) {source}")
+    elif describe(spark, name).location != location:
+        raise ValueError(f"{name} already stands for another folder")
     return refreshed(spark, name)
 
 
@@ -102,4 +104,5 @@ def describe(spark: SparkSession, name: str) -> Description:
     details_from = [row.col_name for row in rows].index("# Detailed Table Information")
     details = {row.col_name: row.data_type for row in rows[details_from:]}
     columns = dict(spark.table(qualified(name)).dtypes)
-    return Description(details["Type"], columns, details.get("Location"), details.get("Comment"))
+    location = plain_path(details["Location"]) if "Location" in details else None
+    return Description(details["Type"], columns, location, details.get("Comment"))

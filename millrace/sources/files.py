@@ -11,8 +11,8 @@ from millrace.functions.json import parse_object
 LINEAGE = "receipt_time timestamp, source_file string, source_path string"
 LINEAGE_COLUMNS = ("receipt_time", "source_file", "source_path")
 
-# What Spark calls the pieces of an export: a task number followed by the write's random id.
-_PART_FILE = r"^part-[0-9]{5,}-[0-9a-f]{8}-"
+# Spark names the pieces of an export after their task and the write's 36-character id.
+_IS_PART = "startswith(_metadata.file_name, 'part-') AND octet_length(_metadata.file_name) > 50"
 
 
 def source_file() -> Column:
@@ -21,14 +21,19 @@ def source_file() -> Column:
     Parallel producers deliver a large file as a folder of parts, called ``orders.csv`` or
     ``file_name=orders.csv``. The rows of such parts are credited to that name.
     """
-    name = F.col("_metadata.file_name")
-    folder = _unescape(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
-    export = F.when(folder.contains("="), _unescape(F.substring_index(folder, "=", -1)))
-    return F.when(name.rlike(_PART_FILE), F.coalesce(export, folder)).otherwise(name)
-
-
-def _unescape(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    export = f"substring_index({folder}, '=', -1)"
+    return F.expr(
+        f"""CASE WHEN NOT contains(_metadata.file_path, '%') THEN IF({_IS_PART}, {export}, _metadata.file_name)
+                 WHEN NOT ({_IS_PART}) THEN {_unescaped("_metadata.file_name")}
+                 WHEN contains({folder}, '=') THEN {_unescaped(_unescaped(export))}
+                 ELSE {_unescaped(folder)} END"""
+    )
+
+
+def _unescaped(text: str) -> str:
+    """SQL that resolves the percent escapes of a file address or a partition folder, in which a plus is no space."""
+    return f"try_url_decode(replace({text}, '+', '%2B'))"
 
 
 def with_lineage(scan: DataFrame) -> DataFrame:

@@ -12,35 +12,36 @@ from millrace.functions.text import has_content
 from millrace.operators.joins import balanced_join
 from millrace.operators.nested import expand
 from millrace.operators.sequences import with_position
-from millrace.operators.sizing import fits_broadcast
-from millrace.session import stored
+from millrace.operators.sizing import measured, on_all_cores
 from millrace.sources.delimited import CsvFormat
+from millrace.sources.files import source_file
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of each file from 1, also where a large file is read by many tasks."""
-    lines = spark.read.text(folder).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    """Number the lines of each file from 1, also where a large file is read by many tasks. Files are known by name."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        source_file().alias("file_name"),
+        F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(lines, ["block", "arrival"], "line_no", groups=["file_name"])
+    numbered = with_position(lines, ["part", "block", "arrival"], "line_no", groups=["file_name"])
     return numbered.select("file_name", "line_no", "line")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: file_name, and the number and text of its first line as header_no and header."""
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    found = balanced_join(lines, _sized(first), ["file_name", "line_no"], right_unique=True)
-    return _sized(found.selectExpr("file_name", "line_no AS header_no", "line AS header"))
+    found = balanced_join(lines, measured(first), ["file_name", "line_no"], right_unique=True)
+    return measured(found.selectExpr("file_name", "line_no AS header_no", "line AS header"))
 
 
 def after_header(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Every line but each file's first. Columns of ``file_headers``, if given, are added to the lines."""
     if file_headers is None:
-        file_headers = _sized(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
-    joined = balanced_join(lines, file_headers, ["file_name"], right_unique=True)
+        file_headers = measured(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
+    joined = balanced_join(on_all_cores(lines), file_headers, ["file_name"], right_unique=True)
     return joined.where("line_no > header_no").drop("header_no")
 
 
@@ -63,8 +64,3 @@ def drop_row_range(lines: DataFrame, first: int, last: int) -> DataFrame:
 def parse_lines(lines: DataFrame, csv: CsvFormat, schema: str, *keep: str) -> DataFrame:
     """The columns in ``keep`` followed by the typed fields of each line."""
     return expand(lines, csv.parse("line", schema), *keep)
-
-
-def _sized(per_file: DataFrame) -> DataFrame:
-    """Store a summary of many lines. Its real size then lets a join broadcast it and leave the lines in place."""
-    return per_file if fits_broadcast(per_file) else stored(per_file)

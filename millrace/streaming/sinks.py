@@ -40,13 +40,22 @@ def write_each_batch_once(
 
 
 def append_to_table(
-    stream: DataFrame, table: Table, checkpoint: str, *, rules: Sequence[Rule] = (), interval: str | None = None
+    stream: DataFrame,
+    table: Table,
+    checkpoint: str,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    rules: Sequence[Rule] = (),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append a stateless stream to a table, which is created if need be."""
-    table.create(stream.schema, if_not_exists=True)
-    return write_each_batch_once(
-        stream, table, lambda batch, progress: table.append(batch, rules=rules, progress=progress), checkpoint, interval
-    )
+    """Append each prepared batch of a stateless stream to a table, which is created if need be."""
+    if not table.exists():
+        table.create(prepare(stream).schema)
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        table.append(prepare(batch), rules=rules, progress=progress)
+
+    return write_each_batch_once(stream, table, write, checkpoint, interval)
 
 
 def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
@@ -68,10 +77,12 @@ def publish_totals(totals: DataFrame, table: Table, checkpoint: str, *, interval
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    # State cannot be coalesced later. Unless the session chose a width, use the cluster's, not Spark's 200.
-    width = spark.conf.get("spark.sql.shuffle.partitions", None) or str(spark.sparkContext.defaultParallelism)
+    # Where the session has made no choice, fit the cluster: state partitions can never be coalesced,
+    # and by default every trigger would start one listing task per folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    widths = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
+    with session_settings(spark, {key: spark.conf.get(key, None) or cores for key in widths}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not interval:
         query.awaitTermination()

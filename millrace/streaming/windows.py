@@ -32,12 +32,17 @@ def period_totals(
 
 
 def append_closed_periods(
-    totals: DataFrame, folder: str, checkpoint: str, *, interval: str | None = None
+    totals: DataFrame, folder: str, checkpoint: str, *, interval: str | None = None, more_to_come: bool = False
 ) -> StreamingQuery:
     """Append each period of :func:`period_totals` once, when it closes, and forget its state.
 
     A row is late by the cutoff that the batch before it left. By default Spark would use an older
-    cutoff when batches follow each other at once, which makes results depend on timing.
+    cutoff when batches follow each other at once, which makes results depend on timing. While catching
+    up, ``more_to_come`` saves the extra pass that only closes periods, and leaves them to the next batch.
     """
-    with session_settings(totals.sparkSession, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
+    settings = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come).lower(),
+    }
+    with session_settings(totals.sparkSession, settings):
         return append_to_folder(totals, folder, checkpoint, interval=interval)

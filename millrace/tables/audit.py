@@ -18,6 +18,9 @@ from millrace.sources.folder import Folder
 from millrace.tables.history import Definition
 from millrace.tables.parts import WRITE_PREFIX, laid_out
 
+# Rows may bring a column of this name for their rules to look at. It is not stored.
+EVIDENCE = "_evidence"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -88,7 +91,7 @@ def _conformed(rows: DataFrame, definition: Definition) -> tuple[DataFrame, list
     schema = definition.schema
     omitted = [name for name in definition.generated if name not in rows.columns]
     expected = StructType([column for column in schema if column.name not in omitted])
-    require_schema(StructType([column for column in rows.schema if column.name != ACTION]), expected, ordered=False)
+    require_schema(StructType([column for column in rows.schema if column.name not in (ACTION, EVIDENCE)]), expected, ordered=False)
 
     conditions = dict(definition.constraints)
     for name, expression in definition.generated.items():

@@ -21,6 +21,13 @@ from millrace.tables.history import Version
 from millrace.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_FILE_BYTES = 1024 * 1024
+
+
+def suggested_file_bytes(table: Table) -> int:
+    """The usual target size, lowered for a table too small to give every core such a file to read."""
+    per_core = math.ceil(estimated_bytes(table.read()) / table.spark.sparkContext.defaultParallelism)
+    return min(TARGET_FILE_BYTES, max(MIN_FILE_BYTES, per_core))
 
 
 def file_sizes(table: Table, version_no: int | None = None) -> DataFrame:

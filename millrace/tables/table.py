@@ -76,7 +76,9 @@ class Table:
 
     def history(self) -> DataFrame:
         """One row per version, newest first, with its time, operation, parameters and counts."""
-        return self.spark.read.json(self._versions.path, HISTORY_SCHEMA).orderBy(F.desc("version_no"))
+        newest = self.version().version_no
+        records = self.spark.read.json(self._versions.path, HISTORY_SCHEMA)
+        return records.where(f"version_no <= {newest}").orderBy(F.desc("version_no"))
 
     def version_at(self, moment: datetime) -> int | None:
         """The highest version committed at or before a moment; a moment without a zone is in UTC."""
@@ -185,7 +187,7 @@ class Table:
         assigned = {name for clause in writing for name in clause.values or source.columns}
         with computed_once(source) as feed:
             if not base.paths or all(isinstance(clause, Insert) for clause in clauses):
-                inserts = [clause for clause in clauses if isinstance(clause, Insert)] or [Insert("false")]
+                inserts = [clause for clause in clauses if isinstance(clause, Insert)]
                 rows = changes.new_rows(self.read(base.version_no), feed, keys, inserts, null_safe=null_safe)
                 change, keep = self.stage(base.definition, _to_regenerate(rows, base, assigned)), base.paths
             else:
@@ -268,13 +270,13 @@ class Table:
         Finding those files reads just the columns of the condition. Only a small table without
         partitions is not worth the search.
         """
-        touched, keep = base.paths, []
-        if base.definition.partition_by or not fits_broadcast(self.read(base.version_no)):
-            rows = parts.scan(self.spark, base.definition, base.paths, parts.file_column())
-            touched = [plain_path(row[0]) for row in affected(rows).select(parts.FILE).distinct().collect()]
+        rows, keep = self.read(base.version_no), []
+        if base.definition.partition_by or not fits_broadcast(rows):
+            located = parts.scan(self.spark, base.definition, base.paths, parts.file_column())
+            touched = [plain_path(row[0]) for row in affected(located).select(parts.FILE).distinct().collect()]
+            rows = parts.scan(self.spark, base.definition, touched)
             keep = parts.without_files(self.spark, base.definition, base.paths, touched)
-        rows = changed(parts.scan(self.spark, base.definition, touched))
-        change = self.stage(base.definition, _to_regenerate(rows, base, assigned))
+        change = self.stage(base.definition, _to_regenerate(changed(rows), base, assigned))
         if change.rows_inserted or change.rows_updated or change.rows_deleted:
             return change, keep
         for path in change.paths:
