@@ -1,4 +1,4 @@
-"""Comparing results as bags of rows, with each other and with DuckDB."""
+"""Building small inputs, and comparing results as bags of rows with each other and with DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -44,6 +47,20 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def frame(spark: SparkSession, values, schema: str) -> DataFrame:
+    """Rows as a local table, which is spread over several partitions and has a known size."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def land(folder: Path, name: str, *lines: str) -> str:
+    """Write a text file, and return its folder."""
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
