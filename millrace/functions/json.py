@@ -31,8 +31,7 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     Unknown fields are ignored, quoted numbers count, and a value that fits its type in no way is
     null. Well-typed objects are parsed once; only the others take the slower way through text.
     """
-    lenient = _let(F.from_json(text, _with_text_leaves(schema)), lambda value: _convert_leaves(value, schema))
-    return F.coalesce(_parse_exactly(text, schema), F.when(is_json_object(text), lenient))
+    return F.coalesce(_parse_exactly(text, schema), F.when(is_json_object(text), _parse_leniently(text, schema)))
 
 
 def schema_by_example(spark: SparkSession, example: str) -> StructType:
@@ -96,6 +95,11 @@ def _parse_exactly(text: Column | str, data_type: DataType) -> Column:
     return _let(F.from_json(framed, frame, options), unframe)
 
 
+def _parse_leniently(text: Column | str, data_type: StructType | ArrayType) -> Column:
+    """Parse well-formed JSON into text first, and convert each value and each list element on its own."""
+    return _let(F.from_json(text, _with_text_leaves(data_type)), lambda value: _convert_leaves(value, data_type))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -105,7 +109,7 @@ def _with_text_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_text_leaves(data_type.elementType))
+        return ArrayType(StringType())
     return StringType()
 
 
@@ -116,10 +120,16 @@ def _convert_leaves(value: Column, data_type: DataType) -> Column:
         fields = [_convert_leaves(value[field.name], field.dataType).alias(field.name) for field in data_type]
         return F.when(F.isnotnull(value), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _convert_leaves(element, data_type.elementType))
+        return F.transform(value, lambda element: _convert_element(element, data_type.elementType))
     return convert(value, data_type)
 
 
+def _convert_element(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return F.when(F.startswith(text, F.lit("{")), _parse_leniently(text, data_type))
+    return _parse_leniently(text, data_type) if isinstance(data_type, ArrayType) else convert(text, data_type)
+
+
 def _schema_of_paths(paths: list[list[str]]) -> DataType:
     if not any(paths):
         return StringType()

@@ -106,8 +106,8 @@ def new_rows(
 
 
 def adding(columns: Sequence[str]) -> Update:
-    """The clause that adds the source's amounts to the target's."""
-    return Update(values={name: f"t.{quoted(name)} + s.{quoted(name)}" for name in columns})
+    """The clause that adds the source's amounts to the target's. Like ``sum``, it skips a null."""
+    return Update(values={name: "coalesce(t.{0} + s.{0}, t.{0}, s.{0})".format(quoted(name)) for name in columns})
 
 
 def surviving(changed: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _packed(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.selectExpr(*[f"{quoted(key)} AS _key_{index}" for index, key in enumerate(keys)], f"struct(*) AS {name}")
 
 
-def _apply(paired: DataFrame, schema: StructType, source_columns: Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
+def _apply(paired: DataFrame, schema: StructType, source_columns: list[str], clauses: Sequence[Clause]) -> DataFrame:
     """Pick a clause for each pair of ``t`` and ``s``, either of which may be null, and carry it out."""
 
     def tests(*kinds: type) -> str:

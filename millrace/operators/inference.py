@@ -42,7 +42,7 @@ def json_field_types(df: DataFrame, line: str, arrival: str) -> DataFrame:
 def text_column_types(df: DataFrame, fields: Column) -> DataFrame:
     """One row per position in a list of text fields that is ever filled: column_no from 1, and data_type."""
     values = df.select(F.posexplode(fields).alias("position", "value")).where("value != ''")
-    is_date = F.expr("octet_length(value) = 10") & matches("value", ISO_DATE) & F.expr("try_cast(value AS date) IS NOT NULL")
+    is_date = matches("value", ISO_DATE) & F.expr("try_cast(value AS date) IS NOT NULL")
     fits = _number_fits(_bits("int", "bigint", "double")).when(is_date, _bits("date")).otherwise(_bits())
     return values.groupBy(F.expr("position + 1 AS column_no")).agg(_narrowest(fits).alias("data_type"))
 

@@ -26,10 +26,11 @@ WELL_FORMED = Rule("as_many_fields_as_the_header", EVIDENCE, OnViolation.FAIL)
 
 
 def column_types(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    """The column_no and column_name of each field in the first file's header, and the data_type that all its values fit."""
+    """Per field of the first file's header: column_no, column_name, and the data_type that all its values fit."""
     file_headers = headers(lines)
     first_header = file_headers.agg(F.min_by("header", "file_name").alias("header"))
-    columns = first_header.select(F.posexplode(csv.split("header"))).selectExpr("pos + 1 AS column_no", "col AS column_name")
+    names = first_header.select(F.posexplode(csv.split("header")))
+    columns = names.selectExpr("pos + 1 AS column_no", "col AS column_name")
     types = text_column_types(after_header(lines, file_headers.drop("header")), csv.split("line"))
     return columns.join(types, "column_no", "left").fillna({"data_type": "string"})
 

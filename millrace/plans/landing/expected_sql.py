@@ -13,7 +13,7 @@ data_lines AS (SELECT * FROM split_lines WHERE NOT is_header AND regexp_matches(
 
 
 def _integer(position: int, sql_type: str) -> str:
-    return rf"CASE WHEN regexp_full_match(fields[{position}], '[+-]?\d+') THEN try_cast(fields[{position}] AS {sql_type}) END"
+    return rf"try_cast(regexp_extract(fields[{position}], '^[+-]?\d+$') AS {sql_type})"
 
 
 FLIGHTS = f"""{CSV_LINES},
@@ -80,7 +80,8 @@ cells AS (
 types AS (
     SELECT folder, column_no,
            CASE WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS INT) IS NOT NULL) THEN 'int'
-                WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+                WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL)
+                THEN 'bigint'
                 WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
                 WHEN bool_and(regexp_full_match(cell, '\d\d\d\d-\d\d-\d\d') AND try_cast(cell AS DATE) IS NOT NULL)
                 THEN 'date' END AS data_type

@@ -67,7 +67,7 @@ def flight_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_route_report(
     spark: SparkSession, data_dir: str, first_day: date = date.min, last_day: date = date.max, minutes: int = 120
 ) -> DataFrame:
-    """The routes with flights over ``minutes`` late in a range of days, worst first, with their share of such flights."""
+    """The routes with flights over ``minutes`` late in a range of days, worst first, with their share of those."""
     flights = parse_flights(folder_lines(spark, data_dir, "flights"))
     arguments = {"first_day": first_day.isoformat(), "last_day": last_day.isoformat(), "minutes": minutes}
     return spark.sql(LATE_ROUTES, args=arguments, flights=flights)

@@ -12,6 +12,7 @@ from millrace.functions.json import extract_paths
 from millrace.functions.times import iso_instant
 from millrace.operators.nested import expand
 from millrace.sources.catalog import publish, register_files
+from millrace.sources.files import JSON_LINE_END
 from millrace.tables import Table
 
 EVENT_PATHS = {"flow_name": "origin.flow_name", "timestamp": "timestamp", "details": "details"}
@@ -28,7 +29,7 @@ def events_with_metrics(log: DataFrame) -> DataFrame:
 
 def logged_output_rows(spark: SparkSession, folder: str, database: str) -> DataFrame:
     """Register a log folder as a table, publish the view flow_metrics, and return num_output_rows per event."""
-    log = register_files(spark, f"{database}.flow_log", folder, "text", "line string")
+    log = register_files(spark, f"{database}.flow_log", folder, "text", "line string", JSON_LINE_END)
     return publish(events_with_metrics(log), "flow_metrics").selectExpr(
         "flow_name", "logged_at", "try_cast(get_json_object(metrics, '$.num_output_rows') AS bigint) AS num_output_rows"
     )
@@ -38,5 +39,7 @@ def written_output_rows(flows: Mapping[str, Table]) -> DataFrame:
     """The same three columns for this library's own jobs, from the histories of the named tables."""
     logged_at = iso_instant(F.col("committed_at").cast("string")).alias("logged_at")
     written = F.expr("rows_inserted + rows_updated AS num_output_rows")
-    per_flow = [table.history().select(F.lit(name).alias("flow_name"), logged_at, written) for name, table in flows.items()]
+    per_flow = [
+        table.history().select(F.lit(name).alias("flow_name"), logged_at, written) for name, table in flows.items()
+    ]
     return reduce(DataFrame.union, per_flow)

@@ -17,7 +17,8 @@ SHAREABLE_COLUMNS = ("customer_id", "state", "city", "units_purchased", "loyalty
 
 def publish_state_view(spark: SparkSession, view: str, customers: str, state: str) -> DataFrame:
     """Publish one state's rows of a table without names, tax numbers or addresses. The view enforces no permissions."""
-    query = f"SELECT {', '.join(SHAREABLE_COLUMNS)} FROM {qualified(customers)} WHERE state = {sql_text(_checked(state))}"
+    columns = ", ".join(SHAREABLE_COLUMNS)
+    query = f"SELECT {columns} FROM {qualified(customers)} WHERE state = {sql_text(_checked(state))}"
     return spark.table(qualified(create_view(spark, view, query)))
 
 

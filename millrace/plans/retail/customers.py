@@ -26,7 +26,9 @@ CUSTOMER_LAYER = ", ".join([*(f"{name} string" for name in (*CUSTOMER_COLUMNS, R
 STATE_COUNTS = "state string, customer_count bigint"
 
 _NUMBER = sql_text(rf"\A *{DECIMAL} *\z")
-VALID_POSTCODE = Rule("valid_postcode", f"postcode RLIKE {_NUMBER} AND try_cast(postcode AS double) > 0", OnViolation.DROP)
+VALID_POSTCODE = Rule(
+    "valid_postcode", f"postcode RLIKE {_NUMBER} AND try_cast(postcode AS double) > 0", OnViolation.DROP
+)
 
 
 def count_by_state(customers: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ class CustomerLayers:
 
     def __init__(self, spark: SparkSession, storage: str):
         self.storage = storage
-        self.bronze, self.silver, self.gold = (Table(spark, f"{storage}/{name}") for name in ("bronze", "silver", "gold"))
+        self.bronze = Table(spark, f"{storage}/bronze")
+        self.silver = Table(spark, f"{storage}/silver")
+        self.gold = Table(spark, f"{storage}/gold")
 
     def refresh(self, source: str) -> None:
         """Carry the new files through all layers, validating each before the next is built from it."""

@@ -17,16 +17,22 @@ from millrace.operators.quality import OnViolation, Rule, rule_report
 from millrace.sources.datasets import load
 from millrace.sources.files import with_lineage
 from millrace.streaming.ingest import ingest_files, stream_files
-from millrace.streaming.layers import propagate, recompute
+from millrace.streaming.layers import accumulate, propagate
 from millrace.streaming.sinks import append_to_table
 from millrace.tables import Table
 
 RAW_ORDER = (
-    "order_number bigint, customer_id string, customer_name string, number_of_line_items string, order_datetime string, "
+    "order_number bigint, customer_id string, customer_name string, "
+    "number_of_line_items string, order_datetime string, "
     f"ordered_products array<struct<curr:string,id:string,price:bigint,qty:bigint>>, {RESCUED_DATA} string"
 )
 CUSTOMER_KEY = ("customer_id", "customer_name")
 CUSTOMER_DETAILS = ("state", "city", "lon", "lat", "units_purchased", "loyalty_segment")
+SALES_KEY = ("city", "order_date", *CUSTOMER_KEY, "curr")
+DAILY_SALES = (
+    "city string, order_date date, customer_id string, customer_name string, curr string, "
+    "sales bigint, quantity bigint, product_count bigint"
+)
 CITIES = ("Los Angeles", "Chicago")
 
 VALID_ORDER_NUMBER = Rule("valid_order_number", "order_number IS NOT NULL", OnViolation.DROP)
@@ -52,8 +58,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame, city: str) -> DataFrame:
     """One city's products per day, customer and currency. ``sales`` adds up unit prices, whatever the quantity."""
-    products = orders.where(F.col("city") == city).select("city", "order_date", *CUSTOMER_KEY, F.inline("ordered_products"))
-    return products.groupBy("city", "order_date", *CUSTOMER_KEY, "curr").agg(
+    in_city = orders.where(F.col("city") == city)
+    products = in_city.select("city", "order_date", *CUSTOMER_KEY, F.inline("ordered_products"))
+    return products.groupBy(*SALES_KEY).agg(
         F.sum("price").alias("sales"), F.sum("qty").alias("quantity"), F.count("id").alias("product_count")
     )
 
@@ -73,14 +80,16 @@ class OrderLayers:
         """Run all layers in order. An order is enriched from the customers that have landed when it is processed."""
         self.refresh_silver(order_files, customer_files)
         for city, table in self.gold.items():
-            recompute(self.silver, table, partial(daily_sales, city=city))
+            table.create(DAILY_SALES, if_not_exists=True, cluster_by="order_date", comment=f"Daily sales in {city}")
+            accumulate(self.silver, table, SALES_KEY, partial(daily_sales, city=city))
 
     def refresh_silver(self, order_files: str, customer_files: str) -> None:
         """Ingest both folders, and append the new orders that have a number; silver's history counts the others."""
         ingest_files(customer_files, "csv", self.customers, f"{self.storage}/progress/customers")
         orders = stream_files(self.spark, order_files, "json", RAW_ORDER, {"columnNameOfCorruptRecord": RESCUED_DATA})
         append_to_table(with_lineage(orders), self.raw_orders, f"{self.storage}/progress/orders")
-        propagate(self.raw_orders, self.silver, lambda new: enrich_orders(new, self.customers.read()), [VALID_ORDER_NUMBER])
+        enrich = partial(enrich_orders, customers=self.customers.read())
+        propagate(self.raw_orders, self.silver, enrich, [VALID_ORDER_NUMBER])
 
     def city_sales(self) -> DataFrame:
         """The gold tables of all cities together."""

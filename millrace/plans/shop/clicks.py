@@ -108,7 +108,11 @@ def label_events(events: DataFrame, database: str) -> DataFrame:
     """Register the two labelling functions in a database and apply them to every event."""
     loud, label = (function.register(events.sparkSession, database) for function in (LOUD, EVENT_LABEL))
     return events.selectExpr(
-        "user_id", "event_timestamp", "event_name", f"{loud}(geo.city) AS loud_city", f"{label}(event_name) AS event_label"
+        "user_id",
+        "event_timestamp",
+        "event_name",
+        f"{loud}(geo.city) AS loud_city",
+        f"{label}(event_name) AS event_label",
     )
 
 

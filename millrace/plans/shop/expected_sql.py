@@ -68,7 +68,8 @@ _COUNT_CELLS = ", ".join(f"nullif(count(*) FILTER (event_name = '{name}'), 0) AS
 USER_EVENT_COUNTS = f"SELECT user_id, {_COUNT_CELLS} FROM web_events GROUP BY user_id"
 
 _QUANTITY_CELLS = ", ".join(
-    f"sum(item.quantity) FILTER (item.item_id = '{item_id}')::BIGINT AS {name}" for name, item_id in PRODUCT_COLUMNS.items()
+    f"sum(item.quantity) FILTER (item.item_id = '{item_id}')::BIGINT AS {name}"
+    for name, item_id in PRODUCT_COLUMNS.items()
 )
 ORDER_QUANTITIES = f"""
 SELECT order_id, email, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd, unique_items,
@@ -96,7 +97,8 @@ FROM names LEFT JOIN carts ON names.user_id IS NOT DISTINCT FROM carts.user_id
 
 NUMBERED_EVENTS = """
 SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp NULLS FIRST, event_name NULLS FIRST) AS event_no,
+       row_number() OVER (PARTITION BY user_id
+                          ORDER BY event_timestamp NULLS FIRST, event_name NULLS FIRST) AS event_no,
        event_timestamp, event_name
 FROM web_events
 """
@@ -113,7 +115,7 @@ KING_ITEM_REVENUES = """
 SELECT order_id, list_transform(kings, lambda king: king.item_id) AS king_item_ids, item_revenues,
        try_cast(coalesce(list_sum(item_revenues), 0) AS BIGINT) AS total_cents
 FROM (
-    SELECT *, list_transform(kings, lambda king: try_cast(trunc(king.item_revenue_in_usd * 100) AS BIGINT)) AS item_revenues
+    SELECT *, [try_cast(trunc(king.item_revenue_in_usd * 100) AS BIGINT) FOR king IN kings] AS item_revenues
     FROM (SELECT order_id, list_filter(items, lambda item: ends_with(item.item_id, 'K')) AS kings FROM shop_orders)
 ) WHERE len(kings) > 0
 """
@@ -152,7 +154,8 @@ SELECT customer_id, customer_name, order_number AS order_id FROM retail_orders
 
 DATED_PURCHASES = f"""
 WITH {DATED_ORDERS}
-SELECT order_id::VARCHAR AS id, transaction_timestamp::VARCHAR AS transaction_timestamp, purchase_revenue_in_usd AS price,
+SELECT order_id::VARCHAR AS id, transaction_timestamp::VARCHAR AS transaction_timestamp,
+       purchase_revenue_in_usd AS price,
        order_date AS purchase_date, coalesce(order_date > DATE '2020-01-01', false) AS valid_date
 FROM dated
 """
@@ -257,7 +260,8 @@ FROM (SELECT * FROM shop_users UNION ALL SELECT * FROM users_dirty) GROUP BY use
 
 USERS_BESIDE_FEED = """
 SELECT coalesce(known.user_id, feed.user_id) AS user_id,
-       CASE WHEN known.user_id IS NULL THEN 'feed_only' WHEN feed.user_id IS NULL THEN 'known_only' ELSE 'both' END AS side,
+       CASE WHEN known.user_id IS NULL THEN 'feed_only' WHEN feed.user_id IS NULL THEN 'known_only'
+            ELSE 'both' END AS side,
        known.email AS known_email, feed.email AS feed_email
 FROM shop_users AS known FULL JOIN users_dirty AS feed ON known.user_id = feed.user_id
 """

@@ -46,7 +46,7 @@ EXAMPLE_EVENT = {
 
 
 def load_raw_messages(folder: str, source_name: str, raw: Table) -> Version:
-    """Register JSON files of broker records as the table ``source_name`` and copy them, byte for byte, into a new table."""
+    """Register JSON files of broker records as ``source_name`` and copy them, byte for byte, into a new table."""
     records = register_files(raw.spark, source_name, folder, "json", MESSAGE, {"mode": "FAILFAST"})
     raw.create(MESSAGE)
     loaded = raw.append(records)
@@ -57,7 +57,7 @@ def load_raw_messages(folder: str, source_name: str, raw: Table) -> Version:
 
 
 def message_digests(messages: DataFrame) -> DataFrame:
-    """The records with their key in hexadecimal and the size and SHA-256 of their value, to compare with the broker's."""
+    """Each record's key in hexadecimal and the size and SHA-256 of its value, to compare with the broker's."""
     return messages.selectExpr(
         "* EXCEPT (msg_key, msg_value)",
         "lower(hex(msg_key)) AS key_hex",

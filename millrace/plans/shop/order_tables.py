@@ -94,7 +94,7 @@ def update_rows_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of the shop's orders after it has taken the retailer's too, and gained their columns without a rewrite."""
+    """A table of the shop's orders after taking the retailer's too, whose columns it gains without a rewrite."""
     shop, retail = order_sources(spark, data_dir)
     orders = Table.scratch(spark, "all_orders")
     orders.replace(shop)
@@ -128,7 +128,9 @@ def compare_table_kinds(df: DataFrame, location: str) -> DataFrame:
         still_listed = name in list_tables(spark, database)
         report.append((description.kind, list(description.columns), rows_stored, still_listed, rows_left))
     spark.sql(f"DROP DATABASE {qualified(database)}")
-    layout = "table_type string, column_names array<string>, rows_stored bigint, listed_after_drop boolean, rows_left bigint"
+    layout = (
+        "table_type string, column_names array<string>, rows_stored bigint, listed_after_drop boolean, rows_left bigint"
+    )
     return inline_table(spark, report, layout)
 
 

@@ -32,7 +32,8 @@ def with_order_date(orders: DataFrame) -> DataFrame:
 
 def ordered_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per ordered item that is a known product: the order, the item, and the product's name and price."""
-    return balanced_join(orders.selectExpr("* EXCEPT (items)", "inline(items)"), products, ["item_id"], right_unique=True)
+    items = orders.selectExpr("* EXCEPT (items)", "inline(items)")
+    return balanced_join(items, products, ["item_id"], right_unique=True)
 
 
 def quantities_per_order(items: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def order_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def king_item_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with king-size items, and those items' revenues in cents, singly and in total."""
     kings = F.filter("items", lambda item: item["item_id"].endswith("K"))
-    orders = load(spark, data_dir, "shop_orders").select("order_id", kings.alias("kings")).where("array_size(kings) > 0")
+    orders = load(spark, data_dir, "shop_orders").withColumn("kings", kings).where("array_size(kings) > 0")
     revenues = orders.select(
         "order_id",
         F.col("kings.item_id").alias("king_item_ids"),
@@ -94,7 +95,8 @@ def count_products(wide: DataFrame, products: DataFrame) -> DataFrame:
 def unpivot_count(spark: SparkSession, data_dir: str, places: int = 4) -> DataFrame:
     """How often each product stands in one of the first places of an order."""
     columns = [f"get(items.item_id, {index}) AS place_{index + 1}" for index in range(places)]
-    return count_products(load(spark, data_dir, "shop_orders").selectExpr(columns), load(spark, data_dir, "item_lookup"))
+    wide = load(spark, data_dir, "shop_orders").selectExpr(columns)
+    return count_products(wide, load(spark, data_dir, "item_lookup"))
 
 
 def item_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def learn_score(training: DataFrame, label: str, counts: Sequence[str]) -> Colum
         model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(examples)
     finally:
         patterns.unpersist()
-    terms = [f"{float(weight)!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features, strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * {feature}" for weight, feature in zip(weights, features, strict=True)]
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
 
 

@@ -96,7 +96,7 @@ def loaded_files(sales: Table) -> DataFrame:
 
 
 def reload_days(sales: DataFrame, orders: Table) -> DataFrame:
-    """Replace the days that occur in a delivery, and report every day's rows and revenue and whether it was replaced."""
+    """Replace the days that occur in a delivery, and report each day's rows, revenue and whether it was replaced."""
     before = orders.version()
     after = orders.overwrite_partitions(with_order_date(as_orders(sales)).select(before.definition.schema.names))
 

@@ -58,11 +58,11 @@ def user_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(feed: DataFrame) -> DataFrame:
-    """Deduplicate a feed, log the outcome of the key checks, and add the first touch in words and the email's domain."""
+    """Deduplicate a feed, log how the key checks went, and add the first touch in words and the email's domain."""
     users = stored(deduplicate(feed))
     for check in key_checks(users).collect():
         level = logging.INFO if check.passed else logging.WARNING
-        log.log(level, "%s: %d of %d keys have several rows", check.check_name, check.violating_keys, check.keys_checked)
+        log.log(level, "%s: %d of %d keys are repeated", check.check_name, check.violating_keys, check.keys_checked)
     first_touch = "user_first_touch_timestamp"
     return users.withColumns(
         {

@@ -21,7 +21,7 @@ states(version_no, student_id, effect, present, name, score) AS (
     FROM (
         SELECT old.version_no + 1 AS version_no, old.student_id, old.present, old.name, old.score,
                feed.name AS new_name, feed.score AS new_score,
-               CASE WHEN old.present AND change_type IN ('update', 'delete') OR NOT old.present AND change_type = 'insert'
+               CASE WHEN IF(old.present, change_type IN ('update', 'delete'), change_type = 'insert')
                     THEN change_type END AS effect
         FROM states AS old LEFT JOIN feed ON feed.student_id = old.student_id AND feed.version_no = old.version_no + 1
         WHERE old.version_no < (SELECT count(*) FROM versions)
@@ -45,12 +45,6 @@ SELECT student_id, name, score, version_no FROM states
 WHERE present AND version_no = (SELECT max(version_no) FROM versions WHERE committed_at <= TIMESTAMP '2020-03-15')
 """
 
-RESTORED_STUDENTS = f"""
-WITH {STATES}
-SELECT student_id, name, score, (SELECT count(*) + 2 FROM versions) AS version_no FROM states
-WHERE present AND states.version_no = (SELECT least(5, count(*)) FROM versions)
-"""
-
 VERSION_HISTORY = f"""
 WITH {STATES}
 SELECT version_no, CASE WHEN version_no = 0 THEN 'CREATE TABLE' ELSE 'MERGE' END AS operation,
@@ -65,7 +59,8 @@ WITH {STATES}
 SELECT numbers.version_no, successor.committed_at AS superseded_at,
        coalesce(superseded_at < (SELECT max(committed_at) FROM versions) - INTERVAL 168 HOURS, false) AS expired,
        CASE WHEN (superseded_at < (SELECT max(committed_at) FROM versions) - INTERVAL 168 HOURS) IS NOT TRUE
-            THEN (SELECT count(*) FROM states WHERE present AND states.version_no = numbers.version_no) END AS readable_rows
+            THEN (SELECT count(*) FROM states WHERE present AND states.version_no = numbers.version_no)
+            END AS readable_rows
 FROM numbers LEFT JOIN versions AS successor ON successor.version_no = numbers.version_no + 1
 """
 

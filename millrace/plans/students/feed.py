@@ -11,7 +11,11 @@ from millrace.tables import Table
 
 STUDENT = "student_id bigint, name string, score double"
 FEED = "student changes"
-FEED_CLAUSES = (Update("s.change_type = 'update'"), Delete("s.change_type = 'delete'"), Insert("s.change_type = 'insert'"))
+FEED_CLAUSES = (
+    Update("s.change_type = 'update'"),
+    Delete("s.change_type = 'delete'"),
+    Insert("s.change_type = 'insert'"),
+)
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

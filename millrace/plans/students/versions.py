@@ -38,12 +38,9 @@ def table_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_restore(spark: SparkSession, data_dir: str, version_no: int = 5) -> DataFrame:
-    """Delete all students, then bring an earlier version back as the newest one."""
-    students = replayed_students(spark, data_dir)
-    last_good = min(version_no, students.version().version_no)
-    students.delete()
-    return _numbered(students, students.restore(last_good).version_no)
+def restored(table: Table, version_no: int) -> DataFrame:
+    """Undo the writes after a version by making it the newest one, and return the rows with their new version_no."""
+    return _numbered(table, table.restore(version_no).version_no)
 
 
 def retention_report(table: Table) -> DataFrame:
@@ -58,7 +55,8 @@ def retention_report(table: Table) -> DataFrame:
         )
         for number in range(newest + 1)
     ]
-    return inline_table(table.spark, rows, "version_no bigint, superseded_at timestamp_ntz, expired boolean, readable_rows bigint")
+    layout = "version_no bigint, superseded_at timestamp_ntz, expired boolean, readable_rows bigint"
+    return inline_table(table.spark, rows, layout)
 
 
 def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:

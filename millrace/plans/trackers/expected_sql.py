@@ -14,7 +14,7 @@ reading_texts AS (
 ),
 readings AS (
     SELECT file_name, line_no, batch_no, line, doc,
-           CASE WHEN regexp_full_match(device_text, '\s*[+-]?\d+\s*') THEN try_cast(device_text AS INT) END AS device_id,
+           try_cast(regexp_extract(device_text, '^\s*[+-]?\d+\s*$') AS INT) AS device_id,
            CASE WHEN regexp_full_match(mrn_text, '\s*[+-]?\d+\s*') THEN try_cast(mrn_text AS BIGINT) END AS mrn,
            CASE WHEN isfinite(any_time) THEN any_time END AS time_seconds,
            CASE WHEN abs(any_time) < 9e12 THEN make_timestamp(floor(any_time)::BIGINT * 1000000) END AS reading_time,
@@ -70,7 +70,8 @@ SELECT * FROM (
     SELECT file_name, line_no, line,
            list_filter([CASE WHEN mrn IS NULL THEN 'mrn_present' END,
                         CASE WHEN (heartrate > 0) IS NOT TRUE THEN 'positive_heartrate' END,
-                        CASE WHEN time_seconds IS NULL THEN 'time_present' END], lambda name: name IS NOT NULL) AS failed_rules
+                        CASE WHEN time_seconds IS NULL THEN 'time_present' END],
+                       lambda name: name IS NOT NULL) AS failed_rules
     FROM readings
 ) WHERE len(failed_rules) > 0
 """

@@ -89,7 +89,8 @@ class TrackerLayers:
         """
         patients = EXPORT_CSV.read(self.spark, patient_files, PATIENT)
         refused = typed_readings(self.bronze.read()).where("heartrate <= 0")
-        repaired = with_patients(refused, patients).withColumns({"heartrate": F.abs("heartrate"), "repaired": F.lit(True)})
+        corrected = refused.withColumns({"heartrate": F.abs("heartrate"), "repaired": F.lit(True)})
+        repaired = with_patients(corrected, patients)
         merged = self.silver.merge(repaired, ["mrn", "reading_time"], [Insert()])
         log.info("repaired %d rows; bronze and silver counts agree: %s", merged.rows_inserted, self.counts_agree())
         return merged
@@ -120,7 +121,8 @@ class TrackerLayers:
             generated={"avg_heartrate": "heartrate_sum / reading_count"},
             comment="Mean heart rate per patient and UTC day",
         )
-        ingest_files(source, "json", self.bronze, f"{self.location}/progress/readings", hints=BRONZE_HINTS, evolve=False)
+        checkpoint = f"{self.location}/progress/readings"
+        ingest_files(source, "json", self.bronze, checkpoint, hints=BRONZE_HINTS, evolve=False)
 
     def _finish(self, label: str | None) -> None:
         accumulate(self.silver, self.gold, DAILY_KEYS, daily_totals)

@@ -11,7 +11,7 @@ from millrace.operators.quality import enforce
 from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names
 from millrace.session import scratch_folder
 from millrace.sources.datasets import load_stream
-from millrace.streaming.ingest import stream_files
+from millrace.streaming.ingest import stream_lines
 from millrace.streaming.joins import join_streams
 from millrace.streaming.sinks import append_to_folder, publish_totals
 from millrace.streaming.windows import append_closed_periods, period_totals
@@ -24,7 +24,7 @@ PERIOD = "device_id int, end_time timestamp, reading_count bigint, avg_heartrate
 
 def stream_readings(spark: SparkSession, source: str) -> DataFrame:
     """The readings in the JSON files under a folder, as they land."""
-    return parse_readings(stream_files(spark, source, "text", "line string"))
+    return parse_readings(stream_lines(spark, source))
 
 
 class DeviceCounts:
@@ -38,7 +38,8 @@ class DeviceCounts:
     def append_readings(self, source: str, interval: str | None = None) -> StreamingQuery:
         """Append the readings of new files to the readings table."""
         readings = stream_readings(self.spark, source)
-        return append_to_folder(readings, f"{self.storage}/readings", f"{self.storage}/progress/readings", interval=interval)
+        checkpoint = f"{self.storage}/progress/readings"
+        return append_to_folder(readings, f"{self.storage}/readings", checkpoint, interval=interval)
 
     def count(self, interval: str | None = None) -> StreamingQuery:
         """Publish the complete counts after each batch. A run with or without an interval resumes any earlier one."""
@@ -59,7 +60,9 @@ class PeriodAverages:
         readings = enforce(stream_readings(self.spark, source), [POSITIVE_HEARTRATE])
         timed = readings.withColumn("time", whole_second("time")).where("device_id IS NOT NULL AND time IS NOT NULL")
         measures = [F.count("*").alias("reading_count"), F.avg("heartrate").alias("avg_heartrate")]
-        totals = period_totals(timed, "time", ["device_id"], measures, seconds=PERIOD_SECONDS, lateness=ALLOWED_LATENESS)
+        totals = period_totals(
+            timed, "time", ["device_id"], measures, seconds=PERIOD_SECONDS, lateness=ALLOWED_LATENESS
+        )
         folder, checkpoint = f"{self.storage}/periods", f"{self.storage}/progress"
         return append_closed_periods(totals, folder, checkpoint, interval=interval, more_to_come=more_to_come)
 

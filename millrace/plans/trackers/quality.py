@@ -92,7 +92,9 @@ def reconcile(lines: DataFrame, patients: DataFrame) -> DataFrame:
     Both sides are counted per record number first, so the pairs themselves are never formed.
     """
     readings = parse_readings(lines, "batch_no").groupBy("batch_no", "mrn")
-    counted = readings.agg(F.expr("count(*) AS readings"), F.expr(f"count_if(NOT {POSITIVE_HEARTRATE.broken}) AS passed"))
+    counted = readings.agg(
+        F.expr("count(*) AS readings"), F.expr(f"count_if({POSITIVE_HEARTRATE.condition}) AS passed")
+    )
     partners = patient_names(patients).groupBy("mrn").agg(F.expr("count(*) AS partners"))
     totals = [
         "sum(readings) AS bronze_rows",
@@ -113,7 +115,9 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no complete JSON object, each with its problem: blank, broken_object or not_an_object."""
     line = F.col("line")
-    problem = F.when(~has_content(line), "blank").when(line.rlike(r"\A\s*\{"), "broken_object").otherwise("not_an_object")
+    problem = (
+        F.when(~has_content(line), "blank").when(line.rlike(r"\A\s*\{"), "broken_object").otherwise("not_an_object")
+    )
     return lines.where(~is_json_object(line)).select("file_name", "line_no", "line", problem.alias("problem"))
 
 

@@ -11,6 +11,9 @@ from millrace.functions.json import parse_object
 LINEAGE = "receipt_time timestamp, source_file string, source_path string"
 LINEAGE_COLUMNS = ("receipt_time", "source_file", "source_path")
 
+# A carriage return is white space in JSON, so only a line feed ends a JSON line.
+JSON_LINE_END = {"lineSep": "\n"}
+
 # Spark names the pieces of an export after their task and the write's 36-character id.
 _IS_PART = "startswith(_metadata.file_name, 'part-') AND octet_length(_metadata.file_name) > 50"
 

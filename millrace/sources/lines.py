@@ -52,7 +52,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def skip_rows(lines: DataFrame, skipped: int) -> DataFrame:
     """The data lines of each file after its first ``skipped``, with their row_no in the file."""
-    return with_position(data_lines(lines), ["line_no"], "row_no", groups=["file_name"]).where(F.col("row_no") > skipped)
+    numbered = with_position(data_lines(lines), ["line_no"], "row_no", groups=["file_name"])
+    return numbered.where(F.col("row_no") > skipped)
 
 
 def drop_row_range(lines: DataFrame, first: int, last: int) -> DataFrame:

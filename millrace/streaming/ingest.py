@@ -12,10 +12,11 @@ from millrace.functions.text import has_content
 from millrace.operators.drift import RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, fit_to_schema, new_field_names
 from millrace.operators.schemas import as_struct, text_schema, widened
 from millrace.sources.delimited import CsvFormat
-from millrace.sources.files import LINEAGE, LINEAGE_COLUMNS, with_lineage
+from millrace.sources.files import JSON_LINE_END, LINEAGE, LINEAGE_COLUMNS, with_lineage
 from millrace.sources.folder import Folder
 from millrace.streaming.sinks import append_to_table, write_each_batch_once
 from millrace.tables import Table
+from millrace.tables.audit import RESERVED_NAMES
 from millrace.tables.table import Progress
 
 BOOKKEEPING = (*LINEAGE_COLUMNS, RESCUED_DATA)
@@ -41,6 +42,11 @@ def stream_files(
     return spark.readStream.load(Folder(spark, folder).make().path, file_format, schema, **settings)
 
 
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lines of the JSON files under a folder as they land, unparsed, in column ``line``."""
+    return stream_files(spark, folder, "text", "line string", JSON_LINE_END, max_files)
+
+
 def ingest_files(
     source: str, file_format: str, table: Table, checkpoint: str, **options: object
 ) -> StreamingQuery | None:
@@ -69,15 +75,14 @@ def ingest_json(
     its type, is kept in the rescue column.
     """
     table.create(StructType([*as_struct(hints), *as_struct(f"{LINEAGE}, {RESCUED_DATA} string")]), if_not_exists=True)
-    files = stream_files(table.spark, source, "text", "value string", max_files=max_files)
-    lines = with_lineage(files).where(has_content("value"))
+    lines = with_lineage(stream_lines(table.spark, source, max_files)).where(has_content("line"))
 
     def write(batch: DataFrame, progress: Progress) -> None:
         schema = source_schema(table)
         if evolve:
-            names = new_field_names(batch, "value", [*schema.names, *BOOKKEEPING], fold_case=fold_case)
-            schema = widened(schema, text_schema(names))
-        rows = fit_to_schema(batch, "value", schema, fold_case=fold_case).drop(RESCUED_FIELDS, UNPARSABLE)
+            taken = [*schema.names, *BOOKKEEPING, *RESERVED_NAMES]
+            schema = widened(schema, text_schema(new_field_names(batch, "line", taken, fold_case=fold_case)))
+        rows = fit_to_schema(batch, "line", schema, fold_case=fold_case).drop(RESCUED_FIELDS, UNPARSABLE)
         table.append(rows, evolve=evolve, progress=progress)
 
     return write_each_batch_once(lines, table, write, checkpoint, interval)

@@ -52,7 +52,7 @@ def propagate_join(
 def accumulate(source: Table, target: Table, keys: Sequence[str], totals: Transform) -> Version:
     """Add the totals of the new rows to an existing table of running totals. Null keys form groups too.
 
-    ``totals`` gives one row per key with non-null amounts. No group ever closes, so a row counts
+    ``totals`` gives one row of sums and counts per key. No group ever closes, so a row counts
     however late it comes, and only the files of the groups concerned are rewritten.
     """
     done, newest = _span(source, target)
@@ -63,16 +63,6 @@ def accumulate(source: Table, target: Table, keys: Sequence[str], totals: Transf
     return target.merge(fresh, keys, [adding(amounts), Insert()], null_safe=True, progress={source.location: newest})
 
 
-def recompute(source: Table, target: Table, transform: Transform) -> Version:
-    """Replace the rows of ``target`` with a query over all of ``source``, if that has changed."""
-    done, newest = _span(source, target)
-    if done == newest:
-        return target.version()
-    rows = transform(source.read(newest))
-    target.create(rows.schema, if_not_exists=True)
-    return target.overwrite(rows, progress={source.location: newest})
-
-
 def _span(source: Table, target: Table) -> tuple[int, int]:
     """The source version that the target has caught up with, -1 at first, and the newest one."""
     return target.latest().progress.get(source.location, -1), source.version().version_no

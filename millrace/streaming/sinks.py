@@ -73,7 +73,8 @@ def publish_totals(totals: DataFrame, table: Table, checkpoint: str, *, interval
     def handle(batch: DataFrame, _: int) -> None:
         table.overwrite(batch.hint("rebalance"))
 
-    return _run(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, interval)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(handle)
+    return _run(totals.sparkSession, writer, checkpoint, interval)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

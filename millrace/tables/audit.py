@@ -16,10 +16,12 @@ from millrace.operators.quality import OnViolation, Rule, passes
 from millrace.operators.schemas import require_schema, type_sql
 from millrace.sources.folder import Folder
 from millrace.tables.history import Definition
-from millrace.tables.parts import WRITE_PREFIX, laid_out
+from millrace.tables.parts import FILE, WRITE_PREFIX, laid_out
 
 # Rows may bring a column of this name for their rules to look at. It is not stored.
 EVIDENCE = "_evidence"
+_STORED = "_stored"
+RESERVED_NAMES = (ACTION, EVIDENCE, _STORED, FILE)
 
 
 @dataclass(frozen=True)
@@ -46,23 +48,25 @@ def write_audited(
         rows = rows.withColumn(ACTION, F.lit(INSERTED))
     rows, hard_rules = _conformed(rows, definition)
     rules = [*rules, *hard_rules]
+    if len({rule.name for rule in rules}) < len(rules):
+        raise ValueError(f"rule names must differ: {[rule.name for rule in rules]}")
     if not arranged:
         rows = laid_out(rows, definition)
 
     is_present = f"{ACTION} != '{DELETED}'"
     tests = {
         "checked": is_present,
-        "stored": "_stored",
-        "inserted": f"_stored AND {ACTION} = '{INSERTED}'",
+        "stored": _STORED,
+        "inserted": f"{_STORED} AND {ACTION} = '{INSERTED}'",
         "updated": f"{ACTION} = '{UPDATED}'",
         "deleted": f"{ACTION} = '{DELETED}'",
         **{f"rule_{index}": f"{is_present} AND {rule.broken}" for index, rule in enumerate(rules)},
     }
     audit = Observation()
     writer = (
-        rows.selectExpr("*", f"{is_present} AND {passes(rules)} AS _stored")
+        rows.selectExpr("*", f"{is_present} AND {passes(rules)} AS {_STORED}")
         .observe(audit, *[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
-        .where("_stored")
+        .where(_STORED)
         .select(all_quoted(definition.schema.names))
         .write
     )
@@ -71,7 +75,8 @@ def write_audited(
         writer.parquet(path, partitionBy=definition.partition_by)
         counts = audit.get
         failures = {rule.name: counts[f"rule_{index}"] for index, rule in enumerate(rules)}
-        if fatal := {r.name: failures[r.name] for r in rules if r.on_violation is OnViolation.FAIL and failures[r.name]}:
+        hard = {rule.name for rule in rules if rule.on_violation is OnViolation.FAIL}
+        if fatal := {name: count for name, count in failures.items() if count and name in hard}:
             raise RuleViolation(fatal, counts["checked"])
     except Exception:
         folder.discard(path)
@@ -89,9 +94,12 @@ def write_audited(
 def _conformed(rows: DataFrame, definition: Definition) -> tuple[DataFrame, list[Rule]]:
     """Check the schema and compute omitted generated columns. Supplied ones and constraints become rules."""
     schema = definition.schema
+    if reserved := [name for name in schema.names if name.lower() in RESERVED_NAMES]:
+        raise SchemaMismatch(f"reserved column names: {', '.join(reserved)}")
     omitted = [name for name in definition.generated if name not in rows.columns]
     expected = StructType([column for column in schema if column.name not in omitted])
-    require_schema(StructType([column for column in rows.schema if column.name not in (ACTION, EVIDENCE)]), expected, ordered=False)
+    supplied = StructType([column for column in rows.schema if column.name not in (ACTION, EVIDENCE)])
+    require_schema(supplied, expected, ordered=False)
 
     conditions = dict(definition.constraints)
     for name, expression in definition.generated.items():

@@ -48,7 +48,7 @@ def deep_copy(source: Table, copy: Table) -> Version:
 
 
 def sync_report(copy: Table, before: Version, after: Version) -> DataFrame:
-    """Per partition of a copy: its outcome between two versions (unchanged, recopied or removed) and its rows in each."""
+    """Per partition: its outcome between two versions (unchanged, recopied or removed) and its rows in each."""
     old, new = set(before.paths), set(after.paths)
     scans = [
         parts.scan(copy.spark, after.definition, sorted(paths), F.lit(was).alias("_was"), F.lit(stays).alias("_is"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.functions.names import qualified, quoted, sql_text
 from millrace.operators.schemas import type_sql
@@ -17,19 +20,27 @@ def register(table: Table, name: str) -> DataFrame:
     The name keeps showing that version until it is registered again, as a job does when it ends.
     """
     head = table.version()
-
-    def select(source: str, available: list[str]) -> str:
-        columns = [
-            f"CAST({quoted(f.name) if f.name in available else 'NULL'} AS {type_sql(f.dataType)}) AS {quoted(f.name)}"
-            for f in head.definition.schema
-        ]
-        return f"SELECT {', '.join(columns)} FROM {source}"
-
-    selects = []
-    for location, paths in parts.by_owner(head.paths).items():
-        base = f"{location}/data"
-        pattern = base + "/{" + ",".join(path.removeprefix(f"{base}/") for path in paths) + "}"
-        files = f"parquet.{quoted(pattern)} WITH ('basePath' = {sql_text(base)}, 'mergeSchema' = 'true')"
-        selects.append(select(files, table.spark.sql(f"SELECT * FROM {files}").columns))
-    query = " UNION ALL ".join(selects) or select("range(0)", [])
+    schema = head.definition.schema
+    selects = [_select_files(table.spark, schema, *owned) for owned in parts.by_owner(head.paths).items()]
+    query = " UNION ALL ".join(selects) or _select(schema, "range(0)", [])
     return table.spark.table(qualified(create_view(table.spark, name, query, comment=head.definition.comment)))
+
+
+def _select_files(spark: SparkSession, schema: StructType, location: str, paths: Sequence[str]) -> str:
+    """SQL over some paths. Merging schemas opens every file, so it is used only if older files lack a column."""
+    base = f"{location}/data"
+    pattern = base + "/{" + ",".join(path.removeprefix(f"{base}/") for path in paths) + "}"
+    for merge in ("false", "true"):
+        files = f"parquet.{quoted(pattern)} WITH ('basePath' = {sql_text(base)}, 'mergeSchema' = '{merge}')"
+        available = spark.sql(f"SELECT * FROM {files}").columns
+        if set(schema.names) <= set(available):
+            break
+    return _select(schema, files, available)
+
+
+def _select(schema: StructType, source: str, available: Sequence[str]) -> str:
+    columns = [
+        f"CAST({quoted(f.name) if f.name in available else 'NULL'} AS {type_sql(f.dataType)}) AS {quoted(f.name)}"
+        for f in schema
+    ]
+    return f"SELECT {', '.join(columns)} FROM {source}"

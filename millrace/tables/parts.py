@@ -67,7 +67,9 @@ def files_under(spark: SparkSession, definition: Definition, paths: Sequence[str
     return sorted(plain_path(uri) for uri in scan(spark, definition, paths).inputFiles())
 
 
-def without_files(spark: SparkSession, definition: Definition, paths: Sequence[str], files: Collection[str]) -> list[str]:
+def without_files(
+    spark: SparkSession, definition: Definition, paths: Sequence[str], files: Collection[str]
+) -> list[str]:
     """The paths minus some files. A folder that loses a file is replaced by the files that it keeps."""
     leaving = set(files)
     opened = {posixpath.dirname(file) for file in leaving}.intersection(paths)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import ConcurrentWrite, NotAppendOnly, TableExists, UnknownVersion
-from millrace.functions.names import quoted
+from millrace.functions.names import all_quoted
 from millrace.operators import changes
 from millrace.operators.changes import Clause, Delete, Insert
 from millrace.operators.joins import semi_join
@@ -168,7 +168,9 @@ class Table:
         base = self.version()
         if where is None:
             return self.publish(base, "DELETE", Change(rows_deleted=base.row_count), keep=())
-        change, keep = self._rewrite(base, lambda rows: rows.where(where), lambda rows: changes.delete_rows(rows, where))
+        change, keep = self._rewrite(
+            base, lambda rows: rows.where(where), lambda rows: changes.delete_rows(rows, where)
+        )
         return self.publish(base, "DELETE", change, keep=keep, parameters={"where": where})
 
     def merge(
@@ -193,7 +195,7 @@ class Table:
             else:
                 change, keep = self._rewrite(
                     base,
-                    lambda rows: semi_join(rows.select(*map(quoted, keys), parts.FILE), feed, keys, null_safe=null_safe),
+                    lambda rows: semi_join(rows.select(parts.FILE, *all_quoted(keys)), feed, keys, null_safe=null_safe),
                     lambda rows: changes.merge_rows(rows, feed, keys, clauses, null_safe=null_safe),
                     assigned,
                 )

@@ -155,7 +155,9 @@ LANDING_FILES = {
     ],
 }
 
-ORDER = (1, "tom@example.test", JUNE_FIRST, 3, 1500.0, 2, [_item("M_STAN_K", 2, name="King Mattress"), _item("P_FOAM_K")])
+KING_ITEMS = [_item("M_STAN_K", 2, name="King Mattress"), _item("P_FOAM_K")]
+NEW_YEAR = 1_577_836_800_000_000
+ORDER = (1, "tom@example.test", JUNE_FIRST, 3, 1500.0, 2, KING_ITEMS)
 
 ROWS = {
     "recording_lines": _lines(RECORDING_FILES),
@@ -197,15 +199,15 @@ ROWS = {
             (11, b"u1", _message("u1", 8, "main", traffic_source="Email", device="tab\tlet")),
         ]
     ],
-    "item_lookup": [("M_STAN_K", "King Mattress", 900.0), ("P_FOAM_K", None, None), ("UNSOLD", "Pillow", 1.0), ("X", "x", 1.0)],
+    "item_lookup": [("M_STAN_K", "King", 900.0), ("P_FOAM_K", None, None), ("UNSOLD", "Pillow", 1.0), ("X", "x", 1.0)],
     "shop_orders": [
         ORDER,
         ORDER,
         (2, None, None, None, None, None, None),
         (3, "", JUNE_FIRST - 1, 0, math.nan, 0, []),
         (4, "Tom@example.test", -1, 1, -5.0, 1, [None, _item(None, name=None), _item("P_DOWN_K", revenue=1e300)]),
-        (5, "shared@example.test", 1_577_836_800_000_000, 1, 1000.0, 1, [_item("X"), *[_item("P_FOAM_K", None, None)] * 5]),
-        (6, "tim@example.test", JUNE_FIRST + 2 * DAY, 1, None, 1, [_item("m_stan_k", name="Pillow "), _item("K", 1, -0.019)]),
+        (5, "shared@example.test", NEW_YEAR, 1, 1000.0, 1, [_item("X"), *[_item("P_FOAM_K", None, None)] * 5]),
+        (6, "tim@x.test", JUNE_FIRST + 2 * DAY, 1, None, 1, [_item("m_stan_k", name="Pillow "), _item("K", 1, -0.019)]),
     ],
     "shop_users": [
         ("u1", JUNE_FIRST, "tom@example.test", _at(1)),
@@ -293,7 +295,7 @@ ROWS = {
     "part": [(key, "p", "b", "t", size, 1.0) for key, size in [(50, None), (-1, 2), (7, 3)]],
     "orders": [
         (key, 1, "O", price, day, "1")
-        for key, price, day in [(1, None, None), (2, None, _at(1)), (3, 2.5, _at(2)), (4, 1.0, _at(2)), (5, None, _at(3))]
+        for key, (price, day) in enumerate([(None, None), (None, _at(1)), (2.5, _at(2)), (1.0, _at(2)), (None, _at(3))])
     ],
     "lineitem": [
         (1, part, supplier, 1, quantity, 1.0, 0.0, 0.0, flag, status, None)

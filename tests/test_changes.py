@@ -20,7 +20,11 @@ from millrace.session import session_settings
 from tests.support import bag, frame, plan_of, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-STRATEGIES = {"BroadcastHashJoin": {}, "FullOuter": NO_BROADCAST, "_left_piece": NO_BROADCAST | {HEAVY_KEY_MIN_ROWS: "1"}}
+STRATEGIES = {
+    "BroadcastHashJoin": {},
+    "FullOuter": NO_BROADCAST,
+    "_left_piece": NO_BROADCAST | {HEAVY_KEY_MIN_ROWS: "1"},
+}
 
 
 @pytest.fixture(params=STRATEGIES)
@@ -45,7 +49,8 @@ def test_a_null_condition_deletes_nothing(spark):
 def test_the_first_true_clause_decides(spark, strategy):
     target = frame(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")], "t int, s string")
     feed = [(1, "new", "update"), (2, None, "delete"), (3, "x", None), (5, "g", "insert"), (5, "g", "insert")]
-    source = frame(spark, [*feed, (6, "h", "update"), (7, "i", "stub"), (None, "j", "insert")], "t int, s string, kind string")
+    feed += [(6, "h", "update"), (7, "i", "stub"), (None, "j", "insert")]
+    source = frame(spark, feed, "t int, s string, kind string")
     clauses = [
         Update("s.kind = 'update' AND t.s = 'a'"),
         Delete("s.kind != 'insert'"),

@@ -29,7 +29,8 @@ def test_values_stay_as_written_and_the_rest_is_rescued(spark):
     cases = {
         '{"text": 1.50, "n": "7"}': ("1.50", 7, None, [], False),
         '{"text" :\t1E3 , "n": null}': ("1E3", None, None, [], False),
-        '{"text": "a\\u00fc:\\"", "n": "x", "z": null, "b": 2.0}': ('aü:"', None, '{"n": "x","z": null,"b": 2.0}', list("bnz"), False),
+        '{"text": "a\\u00fc:\\""}': ('aü:"', None, None, [], False),
+        '{"n": "x", "z": null, "b": 2.0}': (None, None, '{"n": "x","z": null,"b": 2.0}', ["b", "n", "z"], False),
         '{"text": {"k": [1.0, "}"]}, "Text": 1}': ('{"k": [1.0, "}"]}', None, '{"Text": 1}', ["Text"], False),
         '{"n": 1, "n": 2}': (None, 2, '{"n": 1}', ["n"], False),
         "{}": (None, None, None, [], False),
@@ -60,10 +61,11 @@ def test_new_fields_come_only_from_complete_objects(spark, monkeypatch):
 def test_json_types_follow_the_spelling(spark):
     lines = lines_of(
         spark,
-        '{"whole": 1, "real": 1, "huge": 9223372036854775808, "flag": true, "mixed": 1, "unset": null, "twice": "x", "twice": 1}',
+        '{"whole": 1, "real": 1, "huge": 9223372036854775808, "flag": true, "mixed": 1, "unset": null, '
+        '"twice": "x", "twice": 1}',
         '{"whole": -9223372036854775808, "real": 1.0, "flag": null, "mixed": true, "quoted": "1", "power": 1e2}',
     )
-    types = {name: (first, filled, kind) for name, first, filled, kind in rows(json_field_types(lines, "line", "batch_no"))}
+    types = {field[0]: field[1:] for field in rows(json_field_types(lines, "line", "batch_no"))}
     assert types == {
         "whole": (0, 2, "bigint"),
         "real": (0, 2, "double"),
@@ -78,7 +80,10 @@ def test_json_types_follow_the_spelling(spark):
 
 
 def test_a_single_odd_value_decides_a_text_column(spark):
-    values = [(["1", "1", "1", "2020-01-01", "2020-01-01", "1", ""],), (["", "2147483648", "1e3", "", "2020-02-30", "NaN"],)]
+    values = [
+        (["1", "1", "1", "2020-01-01", "2020-01-01", "1", ""],),
+        (["", "2147483648", "1e3", "", "2020-02-30", "NaN"],),
+    ]
     types = text_column_types(frame(spark, values, "fields array<string>"), F.col("fields"))
     assert rows(types) == list(enumerate(["int", "bigint", "double", "date", "string", "string"], start=1))
 

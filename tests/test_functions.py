@@ -24,7 +24,8 @@ def assert_maps(spark, function, cases: dict, data_type: str = "string"):
 
 def test_only_one_whole_object_is_an_object(spark):
     objects = ["{}", ' {"a": {"b": [1, "}"]}}\r', '{"a": 1, "a": 2}', '{"values": [], "closed": 0, "fault": "x"}']
-    others = [None, "", "null", "5", '"{}"', "[]", "[{}]", "{", '{"a": 1', "{} x", "{}{}", "{},{}", "{}}", "{}]", "{'a': 1}"]
+    others = [None, "", "null", "5", '"{}"', "[]", "[{}]", "{", '{"a": 1', "{} x", "{}{}", "{},{}", "{}}", "{}]"]
+    others += ["{'a': 1}"]
     others += ['{"a": tru}', '{"a": 1,}', '{"a": {"b": 1,}}', '{"a": "\\x"}', '{"a": 01}', '{}],"b":[{}', "{a: 1}"]
     assert_maps(spark, is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
 
@@ -35,6 +36,7 @@ def test_a_bad_field_costs_one_value_and_a_broken_line_all(spark):
         '{"n": 1, "x": 2, "inner": {}, "list": [null, {"q": 3}], "other": 0}': (1, 2.0, (None,), [None, (3,)]),
         '{"n": "1", "x": "2.5", "list": [{"q": "many"}, {"q": "4"}]}': (1, 2.5, None, [(None,), (4,)]),
         '{"n": 3000000000, "x": "2d", "inner": 5, "list": []}': (None, None, None, []),
+        '{"list": [5, {"q": 1}, [], "x"]}': (None, None, None, [None, (1,), None, None]),
         '{"N": 1}': (None, None, None, None),
         '{"n": 1, "inner": {"t": "a",}}': None,
         '{"n": 1, "x": 2': None,
@@ -81,7 +83,8 @@ def test_days_and_times_are_utc_whatever_the_session_zone(spark):
 
 
 def test_fractions_of_a_second_are_dropped_downwards(spark):
-    cases = {1.9: datetime(1970, 1, 1, 0, 0, 1), -0.5: datetime(1969, 12, 31, 23, 59, 59), 1e300: None, float("nan"): None}
+    cases = {1.9: datetime(1970, 1, 1, 0, 0, 1), -0.5: datetime(1969, 12, 31, 23, 59, 59)}
+    cases |= {1e300: None, float("nan"): None}
     assert_maps(spark, whole_second, cases, "double")
 
 
@@ -115,6 +118,7 @@ def test_sql_functions_outlive_the_session_and_can_be_described(spark):
 
 def test_random_functions_draw_anew_for_each_row(spark):
     database = scratch_database(spark, "test")
-    drawn, die = random_test("drawn", 0.75).register(spark, database), random_integer("die", 6).register(spark, database)
+    drawn = random_test("drawn", 0.75).register(spark, database)
+    die = random_integer("die", 6).register(spark, database)
     assert abs(spark.range(10_000).where(f"{drawn}()").count() - 7500) < 300
     assert rows(spark.range(1000).selectExpr(f"{die}()").distinct()) == [(face,) for face in range(6)]

@@ -66,6 +66,8 @@ def test_a_strict_load_takes_all_lines_or_none(spark, tmp_path, table):
 def test_only_events_with_metrics_are_reported(spark, tmp_path):
     details = json.dumps({"flow_progress": {"metrics": {"num_output_rows": 2**40}}})
     event = {"timestamp": "2020-07-01T02:00:00+02:00", "origin": {"flow_name": "gold"}, "details": details}
-    folder = land(tmp_path, "log.json", json.dumps(event), json.dumps(event)[:-1], json.dumps(event | {"details": "{}"}))
-    assert rows(logged_output_rows(spark, folder, scratch_database(spark, "test"))) == [("gold", datetime(2020, 7, 1), 2**40)]
+    whole, without_metrics = json.dumps(event), json.dumps(event | {"details": "{}"})
+    folder = land(tmp_path, "log.json", whole, whole[:-1], without_metrics)
+    reported = logged_output_rows(spark, folder, scratch_database(spark, "test"))
+    assert rows(reported) == [("gold", datetime(2020, 7, 1), 2**40)]
     assert spark.table("flow_metrics").count() == 1

@@ -15,7 +15,9 @@ from tests.support import bag, frame, plan_of, rows
 
 
 def test_any_nesting_is_flattened(spark):
-    schema = "`a.b` struct<c:struct<d:int>,grid:array<array<int>>>, people array<struct<tags:array<string>>>, m map<int,int>"
+    schema = (
+        "`a.b` struct<c:struct<d:int>,grid:array<array<int>>>, people array<struct<tags:array<string>>>, m map<int,int>"
+    )
     nested = frame(spark, [(((1,), [[2, 3], []]), [(["x", "y"],)], [(0, 0)]), (None, [], None)], schema)
     flat = flatten(nested)
     assert flat.columns == ["a.b_c_d", "a.b_grid", "people_tags", "m"]
@@ -65,7 +67,8 @@ def test_profiles_count_nulls_and_distinct_values(spark):
 
 
 def test_estimates_are_close_and_ignore_repeats(spark):
-    values = spark.range(200_000).selectExpr("id", "IF(id < 9, '', NULL) AS blank", "int(NULL) AS unset", "array(id) AS list")
+    columns = ("id", "IF(id < 9, '', NULL) AS blank", "int(NULL) AS unset", "array(id) AS list")
+    values = spark.range(200_000).selectExpr(*columns)
     once = {row[0]: row[1:] for row in rows(estimated_distinct_profile(values))}
     twice = {row[0]: row[2] for row in rows(estimated_distinct_profile(values.union(values).repartition(7)))}
     assert once == {"id": (200_000, pytest.approx(200_000, rel=0.03)), "blank": (9, 1), "unset": (0, 0)}
@@ -112,4 +115,8 @@ def test_schemas_are_compared_without_nullability():
 
 def test_a_schema_report_runs_to_the_longer_list(spark):
     report = schema_report(frame(spark, [(1, 2)], "a int, b int"), "a bigint, c int, d int")
-    assert rows(report) == [(1, "a", "a", True, False, 1), (2, "c", "b", False, True, 1), (3, "d", None, False, False, 1)]
+    assert rows(report) == [
+        (1, "a", "a", True, False, 1),
+        (2, "c", "b", False, True, 1),
+        (3, "d", None, False, False, 1),
+    ]

@@ -69,7 +69,6 @@ EXPECTED = {
     versions.table_at_version: students_sql.STUDENTS_AT_THIRD_VERSION,
     versions.table_at_time: students_sql.STUDENTS_AT_MID_TERM,
     versions.table_history_metrics: students_sql.VERSION_HISTORY,
-    versions.table_restore: students_sql.RESTORED_STUDENTS,
     versions.expire_old_versions: students_sql.VERSION_RETENTION,
     flights.flight_delay_summary: landing_sql.FLIGHT_SUMMARY,
     flights.late_route_report: landing_sql.LATE_ROUTE_SHARES,

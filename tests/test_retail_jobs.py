@@ -52,7 +52,8 @@ def test_an_export_with_other_columns_stops_at_bronze(spark, tmp_path):
 def test_orders_reach_their_city_once(spark, tmp_path):
     known = customer(customer_id="1", customer_name="Ann", city="Chicago")
     customers = land(tmp_path / "customers", "a.csv", HEADER, known)
-    for number, lines in enumerate([[order(1, "Ann", 5, 6), order(None, "Ann", 9)], [order(2, "Ann", 7), order(3, "ann", 1)]]):
+    deliveries = [[order(1, "Ann", 5, 6), order(None, "Ann", 9)], [order(2, "Ann", 7), order(3, "ann", 1)]]
+    for number, lines in enumerate(deliveries):
         layers = OrderLayers(spark, str(tmp_path / "layers"))
         layers.refresh(land(tmp_path / "orders", f"{number}.json", *lines), customers)
     assert rows(layers.silver.read().select("order_number", "city")) == [(1, "Chicago"), (2, "Chicago"), (3, None)]

@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pandas as pd
 import pytest
 
 from millrace.errors import RuleViolation
 from millrace.plans.shop import clicks, event_tables, order_tables, propensity, sales_files, users
+from millrace.plans.shop.expected_sql import DATED_ORDERS
 from millrace.plans.shop.messages import load_raw_messages, message_digests
 from millrace.plans.shop.orders import write_product_flags
 from millrace.plans.shop.refresh import refresh_shop
@@ -74,7 +76,7 @@ def test_personal_data_is_marked_traced_and_replaced(spark, awkward_dir, table,
 
 
 def test_a_wrong_purchase_date_is_refused(spark, table):
-    purchase = spark.sql("SELECT '1' AS id, '0' AS transaction_timestamp, 1D AS price, DATE'2020-06-18' AS purchase_date")
+    purchase = frame(spark, [("1", "0", 1.0, date(2020, 6, 1))], order_tables.DATED_PURCHASE)
     with pytest.raises(RuleViolation, match="purchase_date"):
         order_tables.merge_purchases(purchase, table)
 
@@ -100,7 +102,7 @@ def test_the_history_departs_from_the_agreed_columns(spark, awkward_dir):
 
 def test_file_stats_cover_every_day(spark, any_dir):
     stats = order_tables.table_file_stats(spark, any_dir)
-    days = "SELECT make_timestamp(transaction_timestamp)::DATE AS order_date, count(*) AS row_count FROM shop_orders GROUP BY 1"
+    days = f"WITH {DATED_ORDERS} SELECT order_date, count(*) AS row_count FROM dated GROUP BY order_date"
     assert_matches_sql(stats.select("order_date", "row_count"), days, any_dir)
     assert stats.where("file_count NOT BETWEEN 1 AND row_count OR total_bytes <= 0").isEmpty()
 
@@ -149,7 +151,8 @@ def test_a_sample_keeps_about_three_quarters(spark, data_dir):
 
 
 def test_scores_rank_held_out_buyers_first(spark, larger_dir):
-    scored = pd.DataFrame(rows(propensity.purchase_propensity(spark, larger_dir)), columns=["id", "bought", "held", "score"])
+    scores = rows(propensity.purchase_propensity(spark, larger_dir))
+    scored = pd.DataFrame(scores, columns=["id", "bought", "held", "score"])
     held_out = scored[scored.held]
     buyers, others = held_out.bought.sum(), (~held_out.bought).sum()
     area_under_curve = (held_out.score.rank()[held_out.bought].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
@@ -159,7 +162,8 @@ def test_scores_rank_held_out_buyers_first(spark, larger_dir):
 
 def test_every_visitor_gets_a_probability(spark, any_dir):
     scored = propensity.purchase_propensity(spark, any_dir)
-    visitors = """SELECT user_id, count(*) FILTER (event_name = 'finalize') > 0 AS bought, user_id[-1] IN ('0', '1') AS held_out
+    visitors = """SELECT user_id, count(*) FILTER (event_name = 'finalize') > 0 AS bought,
+                         user_id[-1] IN ('0', '1') AS held_out
                   FROM web_events WHERE user_id IS NOT NULL GROUP BY user_id"""
     assert_matches_sql(scored.where("score BETWEEN 0 AND 1").drop("score"), visitors, any_dir)
 
@@ -167,8 +171,9 @@ def test_every_visitor_gets_a_probability(spark, any_dir):
 def test_held_out_visitors_never_influence_the_model(spark):
     known = [("a2", "foam"), ("a2", "finalize"), ("b2", "press"), ("c0", "foam")]
     contrary = [(f"{n}1", page) for n in range(20) for page in ("press", "finalize")]
+    schema = "user_id string, event_name string"
     scores = [
-        dict(rows(propensity.score_visitors(frame(spark, events, "user_id string, event_name string")).drop("bought", "held_out")))
+        {row[0]: row[-1] for row in rows(propensity.score_visitors(frame(spark, events, schema)))}
         for events in (known, known + contrary)
     ]
     assert scores[0] == pytest.approx({user: scores[1][user] for user in scores[0]})

@@ -10,7 +10,15 @@ from pyspark.sql.types import StructType
 
 from millrace.plans.landing.zone import inventory
 from millrace.session import scratch_folder, scratch_root, session_settings, unique_name
-from millrace.sources.catalog import Scope, create_view, describe, ensure_table, list_tables, register_files, scratch_database
+from millrace.sources.catalog import (
+    Scope,
+    create_view,
+    describe,
+    ensure_table,
+    list_tables,
+    register_files,
+    scratch_database,
+)
 from millrace.sources.datasets import inline_table
 from millrace.sources.delimited import CsvFormat
 from millrace.sources.files import read_documents, read_json_lines, with_lineage, write_json_lines
@@ -44,7 +52,8 @@ def test_a_bad_field_is_null_unless_the_read_is_strict(spark, tmp_path):
 
 
 def test_lines_split_into_any_number_of_fields(spark):
-    cases = {"": [""], ",": ["", ""], '"a,b",c': ["a,b", "c"], '"""",""': ['"', ""], 'a"b,c"': ['a"b', 'c"'], '"a,b': ['"a,b']}
+    cases = {"": [""], ",": ["", ""], '"a,b",c': ["a,b", "c"], '"""",""': ['"', ""]}
+    cases |= {'a"b,c"': ['a"b', 'c"'], '"a,b': ['"a,b']}
     lines = frame(spark, [(line,) for line in cases], "line string")
     assert rows(lines.select("line", CsvFormat().split("line"))) == bag(cases.items())
 
@@ -63,7 +72,8 @@ def test_rows_name_their_file_or_their_export(spark, tmp_path):
     land(tmp_path, "plain 100%+.txt", "a")
     land(tmp_path, "part-time.txt", "b")
     frame(spark, [("c",)], "value string").write.text(str(tmp_path / "whole export.txt"))
-    frame(spark, [("d", "x=1 %/y")], "value string, file_name string").write.partitionBy("file_name").text(str(tmp_path / "p"))
+    named = frame(spark, [("d", "x=1 %/y")], "value string, file_name string")
+    named.write.partitionBy("file_name").text(str(tmp_path / "delivery"))
     scan = with_lineage(spark.read.text(str(tmp_path), recursiveFileLookup=True))
     assert rows(scan.select("value", "source_file")) == list(
         zip("abcd", ["plain 100%+.txt", "part-time.txt", "whole export.txt", "x=1 %/y"], strict=True)

@@ -12,7 +12,7 @@ from millrace.operators.quality import OnViolation, Rule
 from millrace.session import RECOMMENDED_SETTINGS, session_settings
 from millrace.streaming.ingest import ingest_files, source_schema, stream_files
 from millrace.streaming.joins import join_streams
-from millrace.streaming.layers import accumulate, propagate, propagate_join, recompute
+from millrace.streaming.layers import accumulate, propagate, propagate_join
 from millrace.streaming.sinks import append_to_folder, append_to_table, publish_totals, write_each_batch_once
 from millrace.streaming.windows import append_closed_periods, period_totals
 from millrace.tables import Table
@@ -131,7 +131,7 @@ def test_streams_join_whichever_side_comes_first(spark, tmp_path, progress):
 
 
 def test_layers_take_only_new_rows(spark, tmp_path, either_scale):
-    bronze, silver, totals, top = (Table(spark, str(tmp_path / name)) for name in "abcd")
+    bronze, silver, totals = (Table(spark, str(tmp_path / name)) for name in "abc")
     bronze.create("k int, v int")
     totals.create("k int, v bigint")
     for delivery in ([(1, 1), (None, 2), (1, -9)], [(1, 10), (None, 20), (2, 30)], None):
@@ -139,9 +139,8 @@ def test_layers_take_only_new_rows(spark, tmp_path, either_scale):
             bronze.append(frame(spark, delivery, "k int, v int"))
         propagate(bronze, silver, lambda new: new, [Rule("positive", "v > 0", OnViolation.DROP)])
         accumulate(silver, totals, ["k"], lambda new: new.groupBy("k").agg(F.sum("v").alias("v")))
-        recompute(totals, top, lambda everything: everything.selectExpr("max(v) AS v"))
-    assert (rows(totals.read()), rows(top.read())) == (bag([(1, 11), (None, 22), (2, 30)]), [(30,)])
-    assert [table.version().version_no for table in (silver, totals, top)] == [2, 2, 2]
+    assert rows(totals.read()) == bag([(1, 11), (None, 22), (2, 30)])
+    assert [table.version().version_no for table in (silver, totals)] == [2, 2]
 
 
 def test_an_incremental_join_forms_each_pair_once(spark, tmp_path):

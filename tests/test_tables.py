@@ -45,7 +45,8 @@ def numbers(spark, table) -> Table:
 @pytest.fixture
 def daily(spark, table) -> Table:
     """Two rows on each of four days, one of which is null."""
-    table.replace(frame(spark, [(DAYS[n % 4], n) for n in range(8)], "day date, n int"), partition_by="day", comment="It's")
+    days = frame(spark, [(DAYS[n % 4], n) for n in range(8)], "day date, n int")
+    table.replace(days, partition_by="day", comment="It's")
     return table
 
 
@@ -65,7 +66,8 @@ def test_every_write_is_a_readable_version(spark, table, either_scale):
     table.append(frame(spark, [(1, 1.0), (2, 5.5), (3, None), (4, 4.0)], schema))
     table.update("id <= 2", {"v": "v + 1"})
     table.delete("v > 6")
-    table.merge(frame(spark, [(1, 9.0), (3, None), (5, 5.0)], schema), ["id"], [Delete("s.v IS NULL"), Update(), Insert()])
+    source = frame(spark, [(1, 9.0), (3, None), (5, 5.0)], schema)
+    table.merge(source, ["id"], [Delete("s.v IS NULL"), Update(), Insert()])
     table.delete()
     table.restore(4)
 
@@ -103,7 +105,8 @@ def test_changes_rewrite_only_the_files_with_affected_rows(spark, numbers, large
     assert len(original & files(numbers)) == 3
     numbers.delete("id BETWEEN 10 AND 19")
     assert len(original & files(numbers)) == 2
-    merged = numbers.merge(frame(spark, [(25, "new"), (99, "new")], "id bigint, v string"), ["id"], [Update(), Insert()])
+    source = frame(spark, [(25, "new"), (99, "new")], "id bigint, v string")
+    merged = numbers.merge(source, ["id"], [Update(), Insert()])
     assert len(original & files(numbers)) == 1
     assert counts(merged) == (1, 1, 0, 31)
     kept = [n for n in [*range(40), 99] if n not in range(10, 20)]
@@ -253,7 +256,7 @@ def test_a_deep_copy_takes_only_what_changed(spark, daily, tmp_path):
     copy.delete("n = 3")
     second = deep_copy(daily, copy)
     assert rows(sync_report(copy, first, second)) == bag(
-        [(DAYS[0], "removed", 2, 0), (DAYS[1], "recopied", 2, 2), (DAYS[2], "unchanged", 2, 2), (None, "recopied", 2, 2)]
+        zip(DAYS, ["removed", "recopied", "unchanged", "recopied"], [2, 2, 2, 2], [0, 2, 2, 2], strict=True)
     )
     assert (rows(copy.read()), second.row_count) == (rows(daily.read()), 6)
     assert deep_copy(daily, Table(spark, copy.location)).version_no == second.version_no
