@@ -18,7 +18,7 @@ from millrace.plans.retail.orders import CITIES, OrderLayers
 from millrace.plans.shop.refresh import refresh_shop
 from millrace.plans.students.feed import apply_feed
 from millrace.plans.trackers.layers import TrackerLayers
-from millrace.plans.trackers.live import DeviceCounts, PeriodAverages
+from millrace.plans.trackers.live import REFRESH_INTERVAL, DeviceCounts, PeriodAverages
 from millrace.session import build_session
 from millrace.streaming.ingest import ingest_files
 from millrace.tables import Table
@@ -170,7 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(trackers_two_feeds, "source", "storage", "database")
     command(trackers_repair, "patient_files", "storage")
     command(trackers_reset, "storage")
-    command(trackers_live, "source", "storage").add_argument("--every", help='an interval, such as "4 seconds"')
+    options = command(trackers_live, "source", "storage")
+    options.add_argument("--every", nargs="?", const=REFRESH_INTERVAL, help=f"by default {REFRESH_INTERVAL}")
     command(retail_customers, "source", "storage")
     options = command(retail_orders, "order_files", "customer_files", "storage")
     options.add_argument("--cities", nargs="+", default=CITIES)

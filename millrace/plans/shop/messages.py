@@ -50,8 +50,9 @@ def load_raw_messages(folder: str, source_name: str, raw: Table) -> Version:
     records = register_files(raw.spark, source_name, folder, "json", MESSAGE, {"mode": "FAILFAST"})
     raw.create(MESSAGE)
     loaded = raw.append(records)
-    require_schema(loaded.definition.schema, records.schema)
-    if (stored_rows := raw.read().count()) != loaded.rows_inserted:
+    written = raw.spark.read.parquet(*loaded.paths) if loaded.paths else raw.read()
+    require_schema(written.schema, MESSAGE)
+    if (stored_rows := written.count()) != loaded.rows_inserted:
         raise MillraceError(f"read {loaded.rows_inserted} records, but {raw.location} holds {stored_rows}")
     return loaded
 

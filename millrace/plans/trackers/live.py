@@ -17,6 +17,7 @@ from millrace.streaming.sinks import append_to_folder, publish_totals
 from millrace.streaming.windows import append_closed_periods, period_totals
 from millrace.tables import Table
 
+REFRESH_INTERVAL = "4 seconds"
 PERIOD_SECONDS = 180
 ALLOWED_LATENESS = "24 hours"
 PERIOD = "device_id int, end_time timestamp, reading_count bigint, avg_heartrate double"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, but only for the settings on which the session has made no choice."""
+    return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list many folders with one task per core rather than one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

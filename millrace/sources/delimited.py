@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.sources.files import read_files
 from millrace.sources.folder import Folder
 
 # A Unicode noncharacter. As the reader's null marker it leaves a quoted empty field an empty string.
@@ -42,17 +43,17 @@ class CsvFormat:
     def read_options(self) -> dict[str, str]:
         """Options for Spark's CSV reader."""
         exact = {"multiLine": "true", "nullValue": _NEVER_A_VALUE} if self.free_text else {}
-        return {**self.write_options, "recursiveFileLookup": "true", **exact}
+        return {**self.write_options, **exact}
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str, *, strict: bool = False) -> DataFrame:
         """Read files by position. A bad or missing field is null, or fails the read if ``strict``."""
-        return spark.read.options(**self.read_options).csv(path, schema, mode="FAILFAST" if strict else "PERMISSIVE")
+        return read_files(spark, path, "csv", schema, mode="FAILFAST" if strict else "PERMISSIVE", **self.read_options)
 
     def header(self, spark: SparkSession, path: str) -> list[str]:
         """The column names in one of the files; empty if there is no file yet."""
-        if not Folder(spark, path).has() or not spark.read.text(path, recursiveFileLookup=True).inputFiles():
+        if not Folder(spark, path).has() or not read_files(spark, path, "text").inputFiles():
             return []
-        return spark.read.options(**self.read_options).csv(path).columns
+        return read_files(spark, path, "csv", **self.read_options).columns
 
     def append(self, df: DataFrame, folder: str) -> None:
         """Add rows to a folder as new files, each with a header."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.json import parse_object
+from millrace.session import listing_by_core
 
 LINEAGE = "receipt_time timestamp, source_file string, source_path string"
 LINEAGE_COLUMNS = ("receipt_time", "source_file", "source_path")
@@ -45,22 +46,29 @@ def with_lineage(scan: DataFrame) -> DataFrame:
     return scan.select("*", *[value.alias(name) for name, value in zip(LINEAGE_COLUMNS, values, strict=True)])
 
 
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None, **options: str
+) -> DataFrame:
+    """Scan the files at any depth under a folder or a name pattern."""
+    with listing_by_core(spark):
+        return spark.read.load(path, file_format, schema, recursiveFileLookup=True, **options)
+
+
 def read_binary(spark: SparkSession, folder: str) -> DataFrame:
     """One record per file under a folder: file_name, path, modificationTime, length and content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(source_file().alias("file_name"), "*")
+    return read_files(spark, folder, "binaryFile").select(source_file().alias("file_name"), "*")
 
 
 def read_documents(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """One row per file that holds a complete JSON object over any number of lines, with its file_name."""
-    texts = spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
+    texts = read_files(spark, pattern, "text", wholetext="true")
     parsed = F.array_compact(F.array(parse_object("value", schema)))
     return texts.select(source_file().alias("file_name"), F.inline(parsed))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One row per JSON line. Without a schema Spark infers one, at the cost of a second pass."""
-    return spark.read.json(path, schema, recursiveFileLookup=True)
+    return read_files(spark, path, "json", schema)
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:

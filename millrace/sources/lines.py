@@ -14,12 +14,12 @@ from millrace.operators.nested import expand
 from millrace.operators.sequences import with_position
 from millrace.operators.sizing import measured, on_all_cores
 from millrace.sources.delimited import CsvFormat
-from millrace.sources.files import source_file
+from millrace.sources.files import read_files, source_file
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number the lines of each file from 1, also where a large file is read by many tasks. Files are known by name."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = read_files(spark, folder, "text").select(
         source_file().alias("file_name"),
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),

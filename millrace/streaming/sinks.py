@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.operators.quality import Rule
-from millrace.session import session_settings
+from millrace.session import listing_by_core, session_defaults
 from millrace.tables import Table
 from millrace.tables.table import Progress
 
@@ -78,12 +78,14 @@ def publish_totals(totals: DataFrame, table: Table, checkpoint: str, *, interval
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    # Where the session has made no choice, fit the cluster: state partitions can never be coalesced,
-    # and by default every trigger would start one listing task per folder.
-    cores = str(spark.sparkContext.defaultParallelism)
-    widths = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    defaults = {
+        # State partitions can never be coalesced, so they should fit the cluster from the start.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Parsing costs far more than opening. At Spark's 4 MB, many small files push the large ones into one task.
+        "spark.sql.files.openCostInBytes": "256KB",
+    }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_settings(spark, {key: spark.conf.get(key, None) or cores for key in widths}):
+    with session_defaults(spark, defaults), listing_by_core(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not interval:
         query.awaitTermination()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.names import all_quoted, quoted
+from millrace.session import listing_by_core
 from millrace.sources.folder import plain_path
 from millrace.tables.history import Definition
 
@@ -54,7 +55,8 @@ def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *ext
             reader = reader.option("basePath", f"{location}/data")
         return reader.parquet(*owned).select(*all_quoted(definition.schema.names), *extra)
 
-    return reduce(DataFrame.union, [read(*group) for group in by_owner(paths).items()] or [read(None, [])])
+    with listing_by_core(spark):
+        return reduce(DataFrame.union, [read(*group) for group in by_owner(paths).items()] or [read(None, [])])
 
 
 def file_column() -> Column:
