@@ -24,7 +24,7 @@ LARGE_SCALE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session in a zone other than UTC, so that any dependence on the zone shows."""
+    """A local session that retries a task once. Its zone is not UTC, so that any dependence on the zone shows."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
@@ -34,7 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
     return session

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from millrace.errors import ConcurrentWrite, NotAppendOnly, RuleViolation, SchemaMismatch, TableExists, UnknownVersion
@@ -130,6 +131,19 @@ def test_a_failed_write_leaves_no_trace(numbers):
     assert files_on_disk(numbers) == files(numbers)
 
 
+def test_retried_tasks_store_and_count_each_row_once(spark, table):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    table.create("id bigint")
+    flaky = spark.range(50_000).mapInArrow(lose_first_attempts, "id bigint")
+    written = table.append(flaky, rules=[Rule("even", "id % 2 = 0", OnViolation.DROP)])
+    assert (written.rows_inserted, written.rule_failures) == (25_000, {"even": 25_000})
+    assert rows(table.read().selectExpr("count(*) AS n", "count(DISTINCT id)")) == [(25_000, 25_000)]
+
+
 def test_staged_rows_are_invisible_and_the_slower_writer_loses(spark, numbers):
     base = numbers.version()
     staged = numbers.stage(base.definition, numbers.read())
