@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def fit_to_schema(df: DataFrame, line: str, schema: StructType, *, fold_case: bo
     places = [f"_place_{index}" for index in range(len(schema))]
     values = [f"_value_{index}" for index in range(len(schema))]
 
-    # Each step is a projection of its own, so that Spark computes its results once per row.
+    # Each step is a projection of its own, so that Spark computes its results once per row. A place
+    # is a field's index in its line, or one past the end if the line lacks the field.
     parsed = df.select("*", object_fields(line).alias("_fields"), written_members(line).alias("_members"))
     folded = "transform(map_entries(_fields), _field -> IF(_field.value IS NULL, NULL, lower(_field.key)))"
     listed = parsed.selectExpr("*", f"reverse({folded if fold_case else 'map_keys(_fields)'}) AS _last_first")
@@ -65,7 +66,9 @@ def fit_to_schema(df: DataFrame, line: str, schema: StructType, *, fold_case: bo
             for value, place, field in zip(values, places, schema, strict=True)
         ],
     )
-    judged = converted.selectExpr("*", f"{_misfits(schema.names, places, values, fold_case)} AS _misfits")
+    taken = "".join(f", IF({value} IS NULL, -1, {place})" for value, place in zip(values, places, strict=True))
+    filled = converted.selectExpr("*", f"array_remove(array(-1{taken}), -1) AS _taken")
+    judged = filled.selectExpr("*", f"{_misfits(schema.names, fold_case)} AS _misfits")
     return judged.selectExpr(
         *all_quoted(carried),
         *values,
@@ -89,11 +92,10 @@ def _value_at(place: str, data_type: DataType) -> Column:
     return F.expr(f"IF({text} IS NULL, NULL, coalesce({unquoted_value(f'get(_members, {place})')}, {text}))")
 
 
-def _misfits(names: Sequence[str], places: Sequence[str], values: Sequence[str], fold_case: bool) -> str:
+def _misfits(names: Collection[str], fold_case: bool) -> str:
     """SQL for the places of the fields to rescue. Most lines need no search: each of their fields filled a column."""
-    filled = " + ".join(f"int({value} IS NOT NULL)" for value in values) or "0"
-    taken = ", ".join(f"IF({value} IS NULL, -1, {place})" for value, place in zip(values, places, strict=True)) or "-1"
     name = "lower(map_keys(_fields)[_at])" if fold_case else "map_keys(_fields)[_at]"
-    is_harmless = f"map_values(_fields)[_at] IS NULL AND array_contains({_text_list(names)}, {name})"
-    search = f"filter(sequence(0, array_size(_last_first) - 1), _at -> _at NOT IN ({taken}) AND NOT ({is_harmless}))"
-    return f"IF(array_size(_last_first) = {filled}, array(), {search})"
+    is_known_null = f"map_values(_fields)[_at] IS NULL AND array_contains({_text_list(names)}, {name})"
+    return f"""IF(array_size(_last_first) = array_size(_taken), array(),
+                  filter(sequence(0, array_size(_last_first) - 1),
+                         _at -> NOT array_contains(_taken, _at) AND NOT ({is_known_null})))"""

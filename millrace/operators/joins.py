@@ -46,14 +46,14 @@ def balanced_join(
     if not null_safe:
         right = right.where(all_filled(keys))
 
-    hashed = _comparable_keys(left, right, keys)
+    hashed = comparable_keys(left, right, keys)
     heavy_left = heavy_keys(left, hashed)
     heavy_right = None if right_unique else heavy_keys(right, hashed)
     if how == "left" and heavy_right:
         # Each copy of a left row sees only a piece of its partners, so none can tell that it has no partner.
-        matched = _salted_join(left, right, keys, "inner", null_safe, heavy_left, heavy_right)
+        matched = salted_join(left, right, keys, "inner", null_safe, heavy_left, heavy_right)
         return matched.unionByName(anti_join(left, right, keys, null_safe=null_safe), allowMissingColumns=True)
-    return _salted_join(left, right, keys, how, null_safe, heavy_left, heavy_right)
+    return salted_join(left, right, keys, how, null_safe, heavy_left, heavy_right)
 
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
@@ -90,33 +90,20 @@ def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())
 
 
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    present = other.select(all_quoted(keys))
-    if fits_broadcast(present):
-        return plain_join(rows, F.broadcast(present), keys, how, null_safe)
-    wanted = rows.select(all_quoted(keys))
-    if fits_broadcast(wanted):
-        # The large side is scanned but not shuffled. What is found in it cannot outgrow what was wanted.
-        found = plain_join(present, F.broadcast(wanted), keys, "left_semi", null_safe).distinct()
-        return plain_join(rows, F.broadcast(found), keys, how, null_safe)
-    heavy = heavy_keys(rows, _comparable_keys(rows, other, keys))
-    return _salted_join(rows, present.distinct(), keys, how, null_safe, heavy, None)
-
-
-def _comparable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+def comparable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The keys in the types that both sides widen to, so that equal keys hash alike."""
     common = left.select(all_quoted(keys)).union(right.select(all_quoted(keys))).schema
     return [F.col(quoted(field.name)).cast(field.dataType) for field in common]
 
 
-def _salted_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    null_safe: bool,
-    heavy_left: HeavyKeys | None,
-    heavy_right: HeavyKeys | None,
+    null_safe: bool = False,
+    heavy_left: HeavyKeys | None = None,
+    heavy_right: HeavyKeys | None = None,
 ) -> DataFrame:
     """Cut each side's heavy keys into pieces, and copy the other side's rows of those keys to every piece."""
     salts = []
@@ -129,6 +116,19 @@ def _salted_join(
     return plain_join(left, right, [*keys, *salts], how, null_safe).drop(*salts)
 
 
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    present = other.select(all_quoted(keys))
+    if fits_broadcast(present):
+        return plain_join(rows, F.broadcast(present), keys, how, null_safe)
+    wanted = rows.select(all_quoted(keys))
+    if fits_broadcast(wanted):
+        # The large side is scanned but not shuffled. What is found in it cannot outgrow what was wanted.
+        found = plain_join(present, F.broadcast(wanted), keys, "left_semi", null_safe).distinct()
+        return plain_join(rows, F.broadcast(found), keys, how, null_safe)
+    heavy = heavy_keys(rows, comparable_keys(rows, other, keys))
+    return salted_join(rows, present.distinct(), keys, how, null_safe, heavy)
+
+
 def _scatter(df: DataFrame, heavy: HeavyKeys, salt: str) -> DataFrame:
     # A retried task must pick the same pieces, so the choice rests on neither chance nor row order.
     # The partition number spreads rows that are exact copies of each other.

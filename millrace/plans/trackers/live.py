@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import whole_second
 from millrace.operators.quality import enforce
-from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names
+from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names, tracker_lines
 from millrace.session import scratch_folder
 from millrace.sources.datasets import load_stream
 from millrace.streaming.ingest import stream_lines
@@ -74,12 +74,12 @@ class PeriodAverages:
 
 def readings_live_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings with their patients' names, joined stream to stream without stored layers in between."""
-    lines = load_stream(spark, data_dir, "recording_lines")
-    readings = enforce(parse_readings(lines, "file_name", "line_no"), [POSITIVE_HEARTRATE])
+    lines, storage = load_stream(spark, data_dir, "recording_lines"), scratch_folder(spark, "live_pairs")
+    readings = enforce(parse_readings(lines, "line_no"), [POSITIVE_HEARTRATE])
     patients = patient_names(load_stream(spark, data_dir, "patients"))
-    pairs = join_streams(readings, patients, ["mrn"], pieces=spark.sparkContext.defaultParallelism).select(
+    landed = parse_readings(tracker_lines(spark, data_dir))
+    pairs = join_streams(readings, patients, ["mrn"], landed, f"{storage}/progress").select(
         "device_id", "mrn", "heartrate", whole_second("time").alias("reading_time"), "name"
     )
-    storage = scratch_folder(spark, "live_pairs")
     append_to_folder(pairs, f"{storage}/pairs", f"{storage}/progress")
     return spark.read.schema(pairs.schema).parquet(f"{storage}/pairs")

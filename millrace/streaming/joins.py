@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import all_quoted
+from millrace.operators.joins import comparable_keys, salted_join
+from millrace.operators.sizing import HeavyKeys, heavy_keys
+from millrace.sources.folder import Folder
 
+_HEAVY_KEYS = "heavy_keys.json"
 
-def join_streams(many: DataFrame, few: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+
+def join_streams(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], typical: DataFrame, checkpoint: str
+) -> DataFrame:
     """An inner join without a time limit, so its state holds both streams whole.
 
-    Which keys will be heavy is unknown when a stream starts. Every key of ``many`` is therefore
-    spread over ``pieces`` state partitions and every row of ``few`` is copied to each. The number
-    must stay the same for as long as the checkpoint lives. For long histories prefer
-    :func:`millrace.streaming.layers.propagate_join`, which keeps no state.
+    The keys that are heavy in ``typical``, a batch of rows like those of ``many``, are spread over
+    several state partitions. State cannot move later, so that choice is made once and kept with
+    the checkpoint. For long histories prefer :func:`millrace.streaming.layers.propagate_join`.
     """
-    scattered = many.withColumn("_piece", F.pmod(F.hash(*all_quoted(many.columns)), pieces))
-    copied = few.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    return scattered.join(copied, [*keys, "_piece"]).drop("_piece")
+    folder, hashed = Folder(many.sparkSession, checkpoint), comparable_keys(many, few, keys)
+    if not folder.has(_HEAVY_KEYS):
+        found = heavy_keys(typical, hashed)
+        folder.write_record(_HEAVY_KEYS, found and {"hashes": found.hashes, "pieces": found.pieces})
+    chosen = folder.read_record(_HEAVY_KEYS)
+    return salted_join(many, few, keys, "inner", heavy_left=chosen and HeavyKeys(F.xxhash64(*hashed), **chosen))

@@ -8,7 +8,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
+
+from millrace.errors import SchemaMismatch
 
 HISTORY_SCHEMA = (
     "version_no bigint, committed_at timestamp_ntz, operation string, parameters map<string,string>, "
@@ -33,6 +35,11 @@ class Definition:
     constraints: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
 
+    def __post_init__(self):
+        # A folder name cannot tell empty text from null, and would hold a timestamp in the writer's zone.
+        if any(not isinstance(self.schema[name].dataType, (DateType, IntegralType)) for name in self.partitions):
+            raise SchemaMismatch(f"only a date or an integer can partition a table, not {self.partition_by}")
+
     @property
     def partitions(self) -> list[str]:
         """The partition column as a list, which is empty if there is none."""

@@ -36,6 +36,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        if not set(location).isdisjoint("*?[]{}"):
+            raise ValueError(f"Spark would read this location as a name pattern: {location}")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.location = self.folder.path
@@ -91,9 +93,13 @@ class Table:
         return parts.scan(self.spark, version.definition, version.paths)
 
     def read_added(self, after: int, until: int) -> DataFrame:
-        """The rows that versions ``after + 1`` to ``until`` appended. Compactions in between are passed over."""
-        previous = self.version(after) if after >= 0 else NO_TABLE
-        added = []
+        """The rows that versions ``after + 1`` to ``until`` appended, or all rows if ``after`` is -1.
+
+        Compactions in between are passed over. Any other change raises ``NotAppendOnly``.
+        """
+        if after < 0:
+            return self.read(until)
+        previous, added = self.version(after), []
         for number in range(after + 1, until + 1):
             version = self.version(number)
             replaced_files = not set(previous.paths) <= set(version.paths)

@@ -8,9 +8,8 @@ from millrace.plans.trackers.layers import TrackerLayers
 from millrace.session import unique_name
 from millrace.tables import Table
 from tests.awkward_data import SALES_HEADER
+from tests.samples import CUSTOMER_HEADER, customer, order, reading
 from tests.support import assert_matches_sql, land, rows
-from tests.test_retail_jobs import HEADER, customer, order
-from tests.test_tracker_jobs import reading
 
 
 @pytest.fixture
@@ -59,7 +58,7 @@ def test_tracker_commands(spark, run, tmp_path):
 
 def test_retail_shop_and_student_commands(spark, run, awkward_dir, tmp_path):
     known = customer(customer_id="1", customer_name="Ann", city="Reno", postcode="1")
-    customers = land(tmp_path / "customers", "a.csv", HEADER, known)
+    customers = land(tmp_path / "customers", "a.csv", CUSTOMER_HEADER, known)
     orders = land(tmp_path / "orders", "a.json", order(1, "Ann", 5))
     run("retail-customers", customers, tmp_path / "states")
     run("retail-orders", orders, customers, tmp_path / "sales", "--cities", "Reno")

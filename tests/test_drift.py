@@ -44,6 +44,12 @@ def test_case_can_be_folded(spark):
     assert_fits(spark, "a string", cases, fold_case=True)
 
 
+def test_a_wide_object_fills_a_wide_schema(spark):
+    fields = {f"f{number}": number for number in range(600)}
+    schema = ", ".join(f"{name} string" for name in fields)
+    assert_fits(spark, schema, {json.dumps(fields): (*map(str, fields.values()), None, [], False)})
+
+
 def test_a_very_deep_value_rescues_the_whole_line(spark):
     line = '{"deep": ' + "[" * (SPELLING_DEPTH + 1) + "]" * (SPELLING_DEPTH + 1) + ', "a": 1}'
     assert_fits(spark, "a string", {line: ("1", line, ["deep"], False)})

@@ -1,30 +1,18 @@
 """The retail jobs, run delivery by delivery. Customers and orders are made up for the tests."""
 
-import json
 from datetime import date
 
 import pytest
 
 from millrace.errors import SchemaMismatch
 from millrace.plans.retail.access import customers_in, publish_state_view
-from millrace.plans.retail.customers import CUSTOMER_COLUMNS, CustomerLayers, stream_state_counts
+from millrace.plans.retail.customers import CustomerLayers, stream_state_counts
 from millrace.plans.retail.orders import OrderLayers
 from millrace.sources.catalog import ensure_table, scratch_database
 from millrace.sources.datasets import load
+from tests.samples import CUSTOMER_HEADER, customer, order
 from tests.support import bag, land, rows
 
-HEADER = ",".join(CUSTOMER_COLUMNS)
-
-
-def customer(**values: str) -> str:
-    return ",".join(values.get(name, "") for name in CUSTOMER_COLUMNS)
-
-
-def order(number, name, *prices) -> str:
-    products = [{"curr": "USD", "id": "p", "price": price, "qty": 2} for price in prices]
-    fields = {"order_number": number, "customer_id": "1", "customer_name": name, "order_datetime": "86399"}
-    return json.dumps(fields | {"ordered_products": products})
-
 
 def test_both_customer_jobs_count_each_row_once(spark, tmp_path, table):
     deliveries = [
@@ -33,7 +21,7 @@ def test_both_customer_jobs_count_each_row_once(spark, tmp_path, table):
         [],
     ]
     for number, lines in enumerate(deliveries):
-        source = land(tmp_path / "in", f"{number}.csv", HEADER, *lines)
+        source = land(tmp_path / "in", f"{number}.csv", CUSTOMER_HEADER, *lines)
         stream_state_counts(source, table, str(tmp_path / "progress"))
         layers = CustomerLayers(spark, str(tmp_path / "layers"))
         layers.refresh(source)
@@ -51,7 +39,7 @@ def test_an_export_with_other_columns_stops_at_bronze(spark, tmp_path):
 
 def test_orders_reach_their_city_once(spark, tmp_path):
     known = customer(customer_id="1", customer_name="Ann", city="Chicago")
-    customers = land(tmp_path / "customers", "a.csv", HEADER, known)
+    customers = land(tmp_path / "customers", "a.csv", CUSTOMER_HEADER, known)
     deliveries = [[order(1, "Ann", 5, 6), order(None, "Ann", 9)], [order(2, "Ann", 7), order(3, "ann", 1)]]
     for number, lines in enumerate(deliveries):
         layers = OrderLayers(spark, str(tmp_path / "layers"))

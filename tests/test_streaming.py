@@ -121,12 +121,13 @@ def test_periods_close_once_and_late_rows_are_dropped(spark, source, tmp_path, p
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_streams_join_whichever_side_comes_first(spark, tmp_path, progress):
+def test_streams_join_whichever_side_comes_first(spark, tmp_path, progress, large_scale):
     left, right = (stream_files(spark, str(tmp_path / side), "csv", f"k int, {side} string") for side in "ab")
     for number, (a_lines, b_lines) in enumerate([(["1,x", "1,y"], ["2,p"]), (["2,z"], ["1,q"])]):
         land(tmp_path / "a", f"{number}.csv", *a_lines)
         land(tmp_path / "b", f"{number}.csv", *b_lines)
-        append_to_folder(join_streams(left, right, ["k"], pieces=3), str(tmp_path / "pairs"), progress)
+        heavy_now = frame(spark, [(number + 1,)] * 9, "k int")
+        append_to_folder(join_streams(left, right, ["k"], heavy_now, progress), str(tmp_path / "pairs"), progress)
     assert rows(spark.read.parquet(str(tmp_path / "pairs"))) == [(1, "x", "q"), (1, "y", "q"), (2, "z", "p")]
 
 

@@ -61,6 +61,13 @@ def test_creating_twice_fails_unless_guarded(table):
     assert (table.read().dtypes, table.read().count()) == ([("id", "int")], 0)
 
 
+def test_unsafe_locations_and_partition_columns_are_refused(spark, table):
+    with pytest.raises(ValueError, match="name pattern"):
+        Table(spark, f"{table.location}[1]")
+    with pytest.raises(SchemaMismatch, match="date or an integer"):
+        table.create("name string", partition_by="name")
+
+
 def test_every_write_is_a_readable_version(spark, table, either_scale):
     schema = "id int, v double"
     table.create(schema)

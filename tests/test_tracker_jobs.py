@@ -1,6 +1,5 @@
 """The tracker jobs, run delivery by delivery. Patients, readings and broken lines are made up for the tests."""
 
-import json
 from datetime import date, datetime
 
 import pytest
@@ -14,16 +13,13 @@ from millrace.plans.trackers.quality import load_gated, split_readings
 from millrace.session import unique_name
 from millrace.streaming.ingest import ingest_files
 from millrace.tables import Table
+from tests.samples import reading
 from tests.support import bag, frame, land, plan_of, rows
 
 DAY = 86_400
 FIRST, SECOND = date(1970, 1, 1), date(1970, 1, 2)
 
 
-def reading(mrn, time, heartrate, device_id=1) -> str:
-    return json.dumps({"device_id": device_id, "mrn": mrn, "time": time, "heartrate": heartrate})
-
-
 def numbered(spark, *batches):
     lines = [(f"{batch}.json", n, batch, line) for batch, texts in enumerate(batches) for n, line in enumerate(texts)]
     return frame(spark, lines, "file_name string, line_no bigint, batch_no int, line string")
