@@ -98,13 +98,17 @@ def new_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], inserts: Sequence[Insert], *, null_safe: bool = False
 ) -> DataFrame:
     """Only the rows that a merge inserts. The source is not deduplicated."""
-    candidates = source.alias("s").where(" OR ".join(f"({clause.when})" for clause in inserts) or "false")
-    unmatched = anti_join(candidates, target, keys, null_safe=null_safe).selectExpr(
+    unmatched = anti_join(insertable(source, inserts), target, keys, null_safe=null_safe).selectExpr(
         f"CAST(NULL AS {type_sql(target.schema)}) AS t", "struct(*) AS s", "0 AS _matches"
     )
     return _apply(unmatched, target.schema, source.columns, inserts)
 
 
+def insertable(source: DataFrame, inserts: Sequence[Insert]) -> DataFrame:
+    """The source rows that some clause would insert if they matched nothing."""
+    return source.alias("s").where(" OR ".join(f"({clause.when})" for clause in inserts) or "false")
+
+
 def adding(columns: Sequence[str]) -> Update:
     """The clause that adds the source's amounts to the target's. Like ``sum``, it skips a null."""
     return Update(values={name: "coalesce(t.{0} + s.{0}, t.{0}, s.{0})".format(quoted(name)) for name in columns})

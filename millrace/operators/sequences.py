@@ -23,7 +23,7 @@ from millrace.session import shuffle_width, stored
 
 Order = Sequence[Column | str]
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 512
 _SLICE, _ROW, _POSITION = "_slice", "_row", "_position"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1

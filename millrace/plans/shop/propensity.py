@@ -37,15 +37,12 @@ def learn_score(training: DataFrame, label: str, counts: Sequence[str]) -> Colum
     Rows that look alike are learnt from once, with their number as a weight, which shrinks every pass of the fit.
     """
     features = [f"log1p({name})" for name in all_quoted(counts)]
-    patterns = training.groupBy(F.col(label).cast("double").alias("label"), *all_quoted(counts)).count().persist()
-    try:
-        rate = patterns.selectExpr("sum(label * count) / sum(count)").first()[0]
-        if rate is None or rate in (0, 1):
-            return F.lit(0.5 if rate is None else rate)
-        examples = patterns.withColumn("features", array_to_vector(F.array(*map(F.expr, features))))
-        model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(examples)
-    finally:
-        patterns.unpersist()
+    patterns = stored(training.groupBy(F.col(label).cast("double").alias("label"), *all_quoted(counts)).count())
+    rate = patterns.selectExpr("sum(label * count) / sum(count)").first()[0]
+    if rate is None or rate in (0, 1):
+        return F.lit(0.5 if rate is None else rate)
+    examples = patterns.withColumn("features", array_to_vector(F.array(*map(F.expr, features))))
+    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
     terms = [f"{weight!r}D * {feature}" for weight, feature in zip(weights, features, strict=True)]
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")

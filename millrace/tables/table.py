@@ -193,9 +193,10 @@ class Table:
         base = self.version()
         writing = [clause for clause in clauses if not isinstance(clause, Delete)]
         assigned = {name for clause in writing for name in clause.values or source.columns}
-        with computed_once(source) as feed:
-            if not base.paths or all(isinstance(clause, Insert) for clause in clauses):
-                inserts = [clause for clause in clauses if isinstance(clause, Insert)]
+        inserts = [clause for clause in clauses if isinstance(clause, Insert)]
+        only_inserts = not base.paths or len(inserts) == len(clauses)
+        with computed_once(changes.insertable(source, inserts) if only_inserts else source) as feed:
+            if only_inserts:
                 rows = changes.new_rows(self.read(base.version_no), feed, keys, inserts, null_safe=null_safe)
                 change, keep = self.stage(base.definition, _to_regenerate(rows, base, assigned)), base.paths
             else:

@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -159,3 +160,9 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or scratch_root(spark)
     assert scratch_folder(spark, "a").startswith(shared)
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="every executor"):
+        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
