@@ -11,7 +11,7 @@ from millrace.plans.landing.zone import CSV_FOLDERS, folder_lines
 from millrace.plans.shop.order_tables import store_by_day
 from millrace.plans.shop.orders import with_order_date
 from millrace.session import stored
-from millrace.sources.catalog import describe, refreshed, register_files
+from millrace.sources.catalog import describe, publish, refreshed, register_files
 from millrace.sources.datasets import load
 from millrace.sources.files import with_lineage
 from millrace.sources.lines import data_lines, parse_lines
@@ -53,9 +53,9 @@ def register_sales(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return register_files(spark, name, folder, "csv", SALE, SALES_CSV.read_options)
 
 
-def load_sales(folder: str, source_name: str, sales: Table) -> Version:
-    """Register a folder as ``source_name`` and replace a typed table with all its rows."""
-    return sales.replace(register_sales(sales.spark, source_name, folder))
+def load_sales(folder: str, sales: Table) -> Version:
+    """Name a folder of order files as the view sales_files, and replace a typed table with all its rows."""
+    return sales.replace(publish(SALES_CSV.read(sales.spark, folder, SALE), "sales_files"))
 
 
 def append_sales_files(rows: DataFrame, name: str) -> DataFrame:

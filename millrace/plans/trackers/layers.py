@@ -71,6 +71,7 @@ class TrackerLayers:
         """Like :meth:`refresh` where patients keep arriving too, in ``source/readings`` and ``source/patients``.
 
         A reading finds its patient whichever comes first. Silver and gold are published in ``database``.
+        A storage location serves one of the two ways of refreshing until it is reset.
         """
         self._ingest_readings(f"{source}/readings")
         ingest_files(f"{source}/patients", "csv", self.patients, f"{self.location}/progress/patients")

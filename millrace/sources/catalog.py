@@ -92,6 +92,11 @@ def ensure_table(spark: SparkSession, name: str, seed: Callable[[], DataFrame])
     return spark.table(qualified(name))
 
 
+def list_databases(spark: SparkSession, pattern: str = "*") -> list[str]:
+    """The names of the databases that match a pattern, in which ``*`` stands for any text."""
+    return sorted(row.namespace for row in spark.sql(f"SHOW DATABASES LIKE {sql_text(pattern)}").collect())
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """The names of a database's tables and lasting views."""
     listed = spark.sql(f"SHOW TABLES IN {qualified(database)}").collect()

@@ -16,7 +16,7 @@ from millrace.tables.audit import Change
 from millrace.tables.history import NO_TABLE, Version
 from millrace.tables.table import Table
 
-_COPY_VERSION = "synchronized as"
+_LAST_COPY = "last deep copy"
 
 
 def deep_copy(source: Table, copy: Table) -> Version:
@@ -27,12 +27,11 @@ def deep_copy(source: Table, copy: Table) -> Version:
     """
     wanted, base = source.version(), copy.latest()
     stale = set(parts.by_partition(wanted.paths + base.paths))
-    if source.location in base.progress and _COPY_VERSION in base.progress and base.definition == wanted.definition:
-        synchronized = copy.version(base.progress[_COPY_VERSION])
-        if synchronized.parameters["source"] == source.location:
-            stale = _differing(source.version(base.progress[source.location]), wanted) | _differing(synchronized, base)
-            if not stale:
-                return base
+    last = copy.version(base.progress[_LAST_COPY]) if _LAST_COPY in base.progress else NO_TABLE
+    if last.parameters.get("source") == source.location and base.definition == wanted.definition:
+        stale = _differing(source.version(int(last.parameters["version"])), wanted) | _differing(last, base)
+        if not stale:
+            return base
 
     fresh = [path for path in wanted.paths if parts.partition_of(path) in stale]
     change = copy.stage(wanted.definition, parts.scan(source.spark, wanted.definition, fresh))
@@ -43,7 +42,7 @@ def deep_copy(source: Table, copy: Table) -> Version:
         keep=[path for path in base.paths if parts.partition_of(path) not in stale],
         definition=wanted.definition,
         parameters={"source": source.location, "version": str(wanted.version_no)},
-        progress={source.location: wanted.version_no, _COPY_VERSION: base.version_no + 1},
+        progress={_LAST_COPY: base.version_no + 1},
     )
 
 

@@ -243,6 +243,8 @@ class Table:
 
         ``at`` dates a version that replays past events. Commit times never run backwards.
         """
+        if progress and all(base.has_applied(feed, position) for feed, position in progress.items()):
+            raise ConcurrentWrite(f"another run has meanwhile applied {progress} to {self.location}")
         change = change or Change()
         version = Version(
             **vars(change) | {"paths": (*(base.paths if keep is None else keep), *change.paths)},

@@ -36,7 +36,9 @@ def test_raw_messages_keep_every_byte(spark, awkward_dir, tmp_path, table, name)
 
 
 def test_order_files_load_typed_and_can_be_appended_to(spark, tmp_path, table, name):
-    sales_files.load_sales(land(tmp_path / "in put", "a.csv", SALES_HEADER, *SALES), name, table)
+    folder = land(tmp_path / "in put", "a.csv", SALES_HEADER, *SALES)
+    sales_files.load_sales(folder, table)
+    sales_files.register_sales(spark, name, folder)
     expected = [(1, " a@example.test ", 5, 1, 2.5, 1, "[{'item_id':'A|B'}]"), (None, None, None, None, 3.0, None, None)]
     assert rows(table.read()) == expected
     assert rows(sales_files.append_and_compare(table.read(), name)) == [(1, 1, 2, 5.0), (None, 1, 2, 6.0)]

@@ -16,6 +16,7 @@ from millrace.sources.catalog import (
     create_view,
     describe,
     ensure_table,
+    list_databases,
     list_tables,
     register_files,
     scratch_database,
@@ -106,6 +107,7 @@ def test_views_live_as_long_as_their_scope(spark):
     assert [spark.catalog.tableExists(name) for name in (lasting, own, shared)] == [True, True, True]
     assert [spark.newSession().catalog.tableExists(name) for name in (lasting, own, shared)] == [True, False, True]
     assert list_tables(spark, database) == ["lasting"]
+    assert list_databases(spark, f"{database[:-1]}*") == [database]
 
 
 def test_registering_again_shows_new_files(spark, tmp_path):

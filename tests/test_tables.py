@@ -161,6 +161,13 @@ def test_staged_rows_are_invisible_and_the_slower_writer_loses(spark, numbers):
     assert numbers.read().count() == 39
 
 
+def test_two_runs_cannot_apply_the_same_batch(spark, numbers):
+    numbers.append(numbers.read(0), progress={"feed": 3})
+    with pytest.raises(ConcurrentWrite):
+        Table(spark, numbers.location).append(numbers.read(0), progress={"feed": 3})
+    assert numbers.read().count() == 80
+
+
 @pytest.mark.parametrize("columns", [["id"], ["id", "v", "1 AS extra"], ["int(id) AS id", "v"], ["id", "v AS w"]])
 def test_other_columns_are_refused(numbers, columns):
     for write in (numbers.append, numbers.overwrite):
