@@ -87,6 +87,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interva
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with session_defaults(spark, defaults), listing_by_core(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    if not interval:
-        query.awaitTermination()
+        if not interval:
+            # The file source takes its settings from this session at every batch, not from the query's copy.
+            query.awaitTermination()
     return query
