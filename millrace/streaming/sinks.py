@@ -83,6 +83,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interva
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Parsing costs far more than opening. At Spark's 4 MB, many small files push the large ones into one task.
         "spark.sql.files.openCostInBytes": "256KB",
+        # The JVM does not compile longer methods, and fitting a line to a dozen columns generates one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with session_defaults(spark, defaults), listing_by_core(spark):
