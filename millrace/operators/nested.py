@@ -22,6 +22,14 @@ def expand(df: DataFrame, struct: Column, *keep: Column | str) -> DataFrame:
     return df.select(*keep, F.inline(F.array(struct)))
 
 
+def only_fields(elements: str, *fields: str) -> Column:
+    """A list of structs cut down to some fields; a null element gets null fields.
+
+    Spark reads every field of a list that is exploded or filtered whole, but only these from this form.
+    """
+    return F.arrays_zip(*[F.col(quoted(elements))[field].alias(field) for field in fields])
+
+
 def flatten(df: DataFrame, separator: str = "_", keep_lists: Collection[str] = ()) -> DataFrame:
     """Flatten any nesting: struct fields become ``parent_child`` columns and list elements become rows.
 

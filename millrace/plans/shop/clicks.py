@@ -11,7 +11,7 @@ from millrace.operators.profiling import estimated_distinct_profile, preview
 from millrace.operators.reshape import pivot_count
 from millrace.operators.schemas import require_schema
 from millrace.operators.sequences import with_position
-from millrace.plans.shop.orders import ORDER_TOTALS, PRODUCT_COLUMNS, ordered_items, quantities_per_order
+from millrace.plans.shop.orders import ORDER_TOTALS, PRODUCT_COLUMNS, quantities_per_order
 from millrace.sources.catalog import publish, scratch_database
 from millrace.sources.datasets import load
 
@@ -72,9 +72,9 @@ def join_clickpaths(counts: DataFrame, users: DataFrame, transactions: DataFrame
 
 def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and order: what the user clicked and how many of each product they ordered."""
-    items = ordered_items(load(spark, data_dir, "shop_orders"), load(spark, data_dir, "item_lookup"))
+    transactions = quantities_per_order(load(spark, data_dir, "shop_orders"), load(spark, data_dir, "item_lookup"))
     users = load(spark, data_dir, "shop_users")
-    return join_clickpaths(user_event_pivot(spark, data_dir), users, quantities_per_order(items))
+    return join_clickpaths(user_event_pivot(spark, data_dir), users, transactions)
 
 
 def user_cart_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.money import sum_cents, to_cents
 from millrace.functions.times import utc_day
 from millrace.operators.joins import balanced_join, grid
+from millrace.operators.nested import only_fields
 from millrace.operators.reshape import count_across, pivot_sum
 from millrace.sources.catalog import publish
 from millrace.sources.datasets import load
@@ -36,14 +37,16 @@ def ordered_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     return balanced_join(items, products, ["item_id"], right_unique=True)
 
 
-def quantities_per_order(items: DataFrame) -> DataFrame:
-    """One wide row per order with the quantity of each product; null for those that it does not hold."""
+def quantities_per_order(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One wide row per order of known products, with the quantity of each; null for those that it does not hold."""
+    items = ordered_items(orders.withColumn("items", only_fields("items", "item_id", "quantity")), products)
     return pivot_sum(items, ["order_id", "email", *ORDER_TOTALS], "item_id", PRODUCT_COLUMNS, "quantity")
 
 
 def write_transactions(orders: DataFrame, products: DataFrame, transactions: Table) -> None:
-    """Publish the view ordered_items, and replace the table of quantities per order from it."""
-    transactions.replace(quantities_per_order(publish(ordered_items(orders, products), "ordered_items")))
+    """Publish the view ordered_items, and replace the table of quantities per order."""
+    publish(ordered_items(orders, products), "ordered_items")
+    transactions.replace(quantities_per_order(orders, products))
 
 
 def order_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def order_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def king_item_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with king-size items, and those items' revenues in cents, singly and in total."""
-    kings = F.filter("items", lambda item: item["item_id"].endswith("K"))
+    kings = F.filter(only_fields("items", "item_id", "item_revenue_in_usd"), lambda item: item["item_id"].endswith("K"))
     orders = load(spark, data_dir, "shop_orders").withColumn("kings", kings).where("array_size(kings) > 0")
     revenues = orders.select(
         "order_id",
@@ -102,7 +105,7 @@ def unpivot_count(spark: SparkSession, data_dir: str, places: int = 4) -> DataFr
 def item_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold of every product on every day that has orders, 0 where there were none."""
     orders = with_order_date(load(spark, data_dir, "shop_orders")).where("transaction_timestamp IS NOT NULL")
-    items = orders.select("order_date", F.inline("items"))
+    items = orders.select("order_date", F.inline(only_fields("items", "item_id", "quantity")))
     sold = items.groupBy("item_id", "order_date").agg(F.sum("quantity").alias("units"))
     cells = grid(orders.select("order_date").distinct(), load(spark, data_dir, "item_lookup").select("item_id"))
     return cells.join(sold, ["item_id", "order_date"], "left").fillna({"units": 0})

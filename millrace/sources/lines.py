@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(lines, ["part", "block", "arrival"], "line_no", groups=["file_name"])
+    numbered = with_position(lines, [F.length("part"), "part", "block", "arrival"], "line_no", groups=["file_name"])
     return numbered.select("file_name", "line_no", "line")
 
 
