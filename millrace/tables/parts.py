@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from millrace.tables.history import Definition
 
 WRITE_PREFIX = "data/table_write="
 FILE = "_file"
+MAX_SINGLE_FILES = 20_000
 
 
 def owner(path: str) -> str:
@@ -46,6 +47,11 @@ def by_partition(paths: Iterable[str]) -> dict[str, set[str]]:
     return groups
 
 
+def lies_in(path: str, paths: Collection[str]) -> bool:
+    """Whether a file or folder is one of the paths, or a file in one of them."""
+    return path in paths or posixpath.dirname(path) in paths
+
+
 def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *extra: Column) -> DataFrame:
     """The rows under some paths, with ``extra`` columns taken from the files' metadata."""
 
@@ -59,11 +65,6 @@ def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *ext
         return reduce(DataFrame.union, [read(*group) for group in by_owner(paths).items()] or [read(None, [])])
 
 
-def file_column() -> Column:
-    """The address of the file that a row lies in, as column ``FILE``."""
-    return F.col("_metadata.file_path").alias(FILE)
-
-
 def files_under(spark: SparkSession, definition: Definition, paths: Sequence[str]) -> list[str]:
     """The data files under some paths, without marker files."""
     return sorted(plain_path(uri) for uri in scan(spark, definition, paths).inputFiles())
@@ -79,6 +80,23 @@ def without_files(
     return [path for path in paths if path not in opened and path not in leaving] + neighbours
 
 
+def split_affected(
+    spark: SparkSession, definition: Definition, paths: Sequence[str], affected: Callable[[DataFrame], DataFrame]
+) -> tuple[list[str], list[str]]:
+    """The paths that hold a row which ``affected`` lets through, and the paths of all other rows.
+
+    Up to ``MAX_SINGLE_FILES`` files are singled out. A broader change takes their whole folders instead.
+    """
+    located = scan(spark, definition, paths, F.col("_metadata.file_path").alias(FILE))
+    hits = affected(located).select(FILE).distinct()
+    files = [plain_path(file) for (file,) in hits.limit(MAX_SINGLE_FILES + 1).collect()]
+    if len(files) <= MAX_SINGLE_FILES:
+        return files, without_files(spark, definition, paths, files)
+    parents = hits.select(F.regexp_replace(FILE, "/[^/]*$", "")).distinct()
+    folders = {plain_path(folder) for (folder,) in parents.collect()}
+    return [path for path in paths if lies_in(path, folders)], [path for path in paths if not lies_in(path, folders)]
+
+
 def laid_out(rows: DataFrame, definition: Definition) -> DataFrame:
     """Gather equal layout values. Rebalancing also splits a heavy value and merges light ones."""
     layout = [quoted(name) for name in (definition.partition_by, definition.cluster_by) if name]

@@ -20,7 +20,7 @@ from millrace.operators.quality import Rule, require_rules
 from millrace.operators.schemas import as_struct, widened
 from millrace.operators.sizing import computed_once, fits_broadcast
 from millrace.session import scratch_folder
-from millrace.sources.folder import Folder, Journal, plain_path
+from millrace.sources.folder import Folder, Journal
 from millrace.tables import parts
 from millrace.tables.audit import Change, write_audited
 from millrace.tables.history import HISTORY_SCHEMA, NO_TABLE, Definition, Version
@@ -283,10 +283,8 @@ class Table:
         """
         rows, keep = self.read(base.version_no), []
         if base.definition.partition_by or not fits_broadcast(rows):
-            located = parts.scan(self.spark, base.definition, base.paths, parts.file_column())
-            touched = [plain_path(row[0]) for row in affected(located).select(parts.FILE).distinct().collect()]
+            touched, keep = parts.split_affected(self.spark, base.definition, base.paths, affected)
             rows = parts.scan(self.spark, base.definition, touched)
-            keep = parts.without_files(self.spark, base.definition, base.paths, touched)
         change = self.stage(base.definition, _to_regenerate(changed(rows), base, assigned))
         if change.rows_inserted or change.rows_updated or change.rows_deleted:
             return change, keep

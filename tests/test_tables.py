@@ -13,7 +13,7 @@ from millrace.operators.changes import Delete, Insert, Update
 from millrace.operators.quality import OnViolation, Rule
 from millrace.sources.catalog import describe, scratch_database
 from millrace.sources.folder import plain_path
-from millrace.tables import Table
+from millrace.tables import Table, parts
 from millrace.tables.copies import deep_copy, shallow_clone, sync_report
 from millrace.tables.layout import cluster, compact, file_ranges, file_stats
 from millrace.tables.naming import register
@@ -121,6 +121,18 @@ def test_changes_rewrite_only_the_files_with_affected_rows(spark, numbers, large
     assert rows(numbers.read()) == bag((n, "new" if n in (3, 25, 99) else "old") for n in kept)
 
 
+def test_a_broad_change_rewrites_whole_folders(spark, numbers, large_scale, monkeypatch):
+    numbers.delete("id = 0")
+    earlier = files(numbers)
+    numbers.append(frame(spark, [(100, "apart")], "id bigint, v string"))
+    apart = files(numbers) - earlier
+    monkeypatch.setattr(parts, "MAX_SINGLE_FILES", 1)
+    assert counts(numbers.delete("id IN (5, 15, 25)")) == (0, 0, 3, 37)
+    assert apart <= files(numbers)
+    assert not earlier & files(numbers)
+    assert rows(numbers.read().select("id")) == bag((n,) for n in {*range(1, 40), 100} - {5, 15, 25})
+
+
 def test_changes_without_effect_and_plain_inserts_rewrite_nothing(spark, numbers, either_scale):
     original = files(numbers)
     assert counts(numbers.delete("id < 0")) == (0, 0, 0, 40)
@@ -322,6 +334,14 @@ def test_expiry_removes_what_only_old_versions_need(numbers, large_scale):
             look_back(0)
 
 
+def test_expiry_can_follow_each_change(numbers, large_scale):
+    for doomed in (0, 15, 1):
+        numbers.delete(f"id = {doomed}")
+        assert len(expire_versions(numbers, now=LATER, dry_run=False).removed) == 1
+        assert files_on_disk(numbers) == files(numbers)
+    assert numbers.read().count() == 37
+
+
 def test_a_short_retention_needs_an_override(numbers):
     numbers.delete()
     with pytest.raises(ValueError, match="168 hours"):
