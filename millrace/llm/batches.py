@@ -38,6 +38,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. For integers, sorting is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
+
+
 def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each value's place among the distinct values, and those in order of first appearance."""
     encoded = pc.dictionary_encode(values)

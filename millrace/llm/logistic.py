@@ -11,6 +11,9 @@ from millrace.llm.batches import bounds_of
 FEATURE_BITS = 22
 _SWEEPS = 40
 _FULL_SWEEP_EVERY = 8
+# Chi-squared statistics: one that many of all the features reach by chance, and one that none does.
+_DOUBTFUL, _CONVINCING = 25.0, 50.0
+_L1_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -54,32 +57,36 @@ class LinearModel:
 
 
 def fit_logistic(examples: Examples, labels: np.ndarray, penalty: float, max_features: int) -> LinearModel:
-    """Fit under an L1 ``penalty``, on the features that a chi-squared test ranks highest.
+    """Fit an adaptive elastic net on the features that a chi-squared test ranks highest.
 
+    The ``penalty`` falls as a feature's statistic rises. Telling words thus keep their weight even where others
+    explain the same rows, and chance words, which would add up in a long text, get little.
     If the labels never vary, the model always gives that label, and without labels it gives 0.
     """
     input_count = examples.inputs.shape[1]
     if labels.all() or not labels.any():
         return LinearModel(np.empty(0, int), np.empty(0), np.zeros(input_count), np.inf if labels.any() else -np.inf)
-    features = _most_telling(examples, labels, max_features)
+    features, statistics = _most_telling(examples, labels, max_features)
     rows, places = examples.occurrences(features)
     members = np.split(rows[np.argsort(places, kind="stable")], bounds_of(np.bincount(places))[1:])[:-1]
     everyone = np.arange(len(labels))
     columns = [(everyone, np.ones(len(labels)), 0.0)]
     columns += [(everyone, values, penalty) for values in examples.inputs.T]
-    columns += [(holders, np.ones(len(holders)), penalty) for holders in members]
+    penalties = penalty * (_CONVINCING / np.maximum(statistics, _DOUBTFUL)) ** 2
+    columns += [(holders, np.ones(len(holders)), cost) for holders, cost in zip(members, penalties, strict=True)]
     weights = _coordinate_descent(columns, labels)
     used = np.flatnonzero(weights[1 + input_count :])
     return LinearModel(features[used], weights[1 + input_count + used], weights[1 : 1 + input_count], weights[0])
 
 
-def _most_telling(examples: Examples, labels: np.ndarray, count: int) -> np.ndarray:
+def _most_telling(examples: Examples, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     seen = np.bincount(examples.features)
     positive = np.bincount(examples.where(labels).features, minlength=len(seen))
     features = np.flatnonzero((seen > 0) & (seen < len(labels)))
     seen, positive = seen[features], positive[features]
-    statistic = (positive - seen * labels.mean()) ** 2 / (seen * (1 - seen / len(labels)))
-    return np.sort(features[np.argsort(-statistic, kind="stable")[:count]])
+    statistic = (positive - seen * labels.mean()) ** 2 / (seen * (1 - seen / len(labels)) * labels.var())
+    best = np.sort(np.argsort(-statistic, kind="stable")[:count])
+    return features[best], statistic[best]
 
 
 def _coordinate_descent(columns: list[tuple[np.ndarray, np.ndarray, float]], labels: np.ndarray) -> np.ndarray:
@@ -90,13 +97,13 @@ def _coordinate_descent(columns: list[tuple[np.ndarray, np.ndarray, float]], lab
         for at in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(columns)):
             rows, values, penalty = columns[at]
             margin = margins[rows]
-            slope = (_sigmoid(margin) - labels[rows]) @ values
-            if weights[at] == 0 and abs(slope) <= penalty:
+            slope, pull = (_sigmoid(margin) - labels[rows]) @ values + penalty * weights[at], penalty * _L1_SHARE
+            if weights[at] == 0 and abs(slope) <= pull:
                 continue
             steepest = _sigmoid(np.maximum(np.abs(margin) - 1, 0))
-            curvature = (steepest * (1 - steepest)) @ values**2 + 1e-9
+            curvature = (steepest * (1 - steepest)) @ values**2 + penalty + 1e-9
             target = weights[at] - slope / curvature
-            step = np.clip(np.sign(target) * max(abs(target) - penalty / curvature, 0) - weights[at], -1, 1)
+            step = np.clip(np.sign(target) * max(abs(target) - pull / curvature, 0) - weights[at], -1, 1)
             weights[at] += step
             margins[rows] += step * values
     return weights

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.batches import bounds_of, changes, chunks, mix, numbered, ranges
+from millrace.llm.batches import bounds_of, chunks, distinct, mix, numbered, ranges
 from millrace.llm.corpus import texts
 from millrace.llm.words import SpanHasher, hash_words, is_visible
 
@@ -25,7 +25,7 @@ def shingle_sets(values: Sequence[str], words: int) -> list[np.ndarray]:
     counts = np.maximum(np.diff(bounds) - words + 1, 1)
     starts = ranges(bounds[:-1], counts)
     shingles = SpanHasher(hashes)(starts, np.minimum(starts + words, np.repeat(bounds[1:], counts)))
-    return [ordered[changes(ordered)] for ordered in map(np.sort, np.split(shingles, bounds_of(counts)[1:-1]))]
+    return [distinct(of_text) for of_text in np.split(shingles, bounds_of(counts)[1:-1])]
 
 
 def sample_sets(docs: DataFrame, words: int) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from millrace.functions.names import quoted
-from millrace.llm.batches import bounds_of, changes, chunks, text_slices
+from millrace.llm.batches import bounds_of, chunks, distinct, text_slices
 from millrace.llm.corpus import texts
 from millrace.llm.logistic import FEATURE_BITS, Examples, LinearModel, fit_logistic
-from millrace.llm.words import hash_words
+from millrace.llm.words import SpanHasher, is_alphanumeric, slabs
 
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 6, 8)
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Training:
     """How a chain is fitted.
 
     ``max_rows`` bounds the sample of labelled documents, chosen by a hash of the id, whose features are
-    fitted in one process. A model has weights for at most ``max_features`` words and stems, under an L1 ``penalty``.
+    fitted in one process. A model has weights for at most ``max_features`` words and stems, shrunk by ``penalty``.
     """
 
     max_rows: int = 20_000
@@ -125,10 +125,11 @@ def fit_chain(examples: Examples, targets: np.ndarray, folds: np.ndarray, traini
 def examples_of(values: Sequence[str | None]) -> Examples:
     """The set of hashed words and word stems of each text. Presence counts, so length dilutes nothing."""
     cells = []
-    for stem in (None, STEM_LENGTH):
-        hashes, bounds = hash_words(values, stem=stem)
-        rows = np.repeat(np.arange(len(values)), np.diff(bounds))
-        cells.append(rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).astype(np.int64))
-    ordered = np.sort(np.concatenate(cells))
-    rows, features = np.divmod(ordered[changes(ordered)], 1 << FEATURE_BITS)
+    for slab in slabs(values):
+        starts, ends = slab.words(is_alphanumeric)
+        hasher, rows = SpanHasher(slab.codes), slab.rows_at(starts)
+        for length in (*STEM_LENGTHS, len(slab.codes)):
+            hashes = hasher(starts, np.minimum(ends, starts + length))
+            cells.append(distinct(rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).astype(np.int64)))
+    rows, features = np.divmod(distinct(np.concatenate(cells)), 1 << FEATURE_BITS)
     return Examples(features.astype(np.int32), np.bincount(rows, minlength=len(values)), np.empty((len(values), 0)))

@@ -42,6 +42,14 @@ class Slab:
         """The outcome of a test for every code point up to the slab's largest."""
         return test(np.arange(self.codes.max() + 1, dtype=np.uint32).view("U1"))
 
+    def words(self, in_word: CharacterTest) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts and ends."""
+        kinds = self.table(in_word).astype(np.int8)
+        kinds[_UNSPACED] *= 2
+        kind = kinds[self.codes]
+        border = (kind[1:] != 1) | (kind[:-1] != 1)
+        return np.flatnonzero(border & (kind[1:] > 0)) + 1, np.flatnonzero(border & (kind[:-1] > 0)) + 1
+
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of some ascending positions lies in."""
         return np.repeat(self.rows, np.diff(np.searchsorted(positions, self.starts), append=len(positions)))
@@ -67,22 +75,12 @@ def is_alphanumeric(characters: np.ndarray) -> np.ndarray:
     return np.strings.isalnum(characters)
 
 
-def hash_words(
-    texts: Sequence[str | None], in_word: CharacterTest = is_alphanumeric, stem: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts in order, and the bounds of each text's words.
-
-    With ``stem``, a hash covers only that many of its word's first characters.
-    """
+def hash_words(texts: Sequence[str | None], in_word: CharacterTest = is_alphanumeric) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts in order, and the bounds of each text's words."""
     hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
     for slab in slabs(texts):
-        kinds = slab.table(in_word).astype(np.int8)
-        kinds[_UNSPACED] *= 2
-        kind = kinds[slab.codes]
-        border = (kind[1:] != 1) | (kind[:-1] != 1)
-        starts = np.flatnonzero(border & (kind[1:] > 0)) + 1
-        ends = np.flatnonzero(border & (kind[:-1] > 0)) + 1
-        hashes.append(SpanHasher(slab.codes)(starts, np.minimum(ends, starts + stem) if stem else ends))
+        starts, ends = slab.words(in_word)
+        hashes.append(SpanHasher(slab.codes)(starts, ends))
         counts += np.bincount(slab.rows_at(starts), minlength=len(texts))
     return np.concatenate(hashes), bounds_of(counts)
 

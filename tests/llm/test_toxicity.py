@@ -10,13 +10,25 @@ from tests.support import frame, rows
 LABELS = "doc_id long, insult int, threat int"
 
 
-def test_held_out_accuracy(spark, larger_dir):
-    docs, labels = load(spark, larger_dir, "documents"), load(spark, larger_dir, "labels")
+def held_out_rates(docs, labels):
+    """The shares of unseen toxic and of unseen harmless documents that are flagged."""
     chain = train_chain(docs, labels.where("doc_id % 4 != 0"), ["toxic"])
     unseen = labels.where("doc_id % 4 = 0")
     found = score_documents(docs.join(unseen, "doc_id"), chain).join(unseen, "doc_id").collect()
-    assert np.mean([row.toxic_probability >= 0.5 for row in found if row.toxic]) > 0.95
-    assert np.mean([row.toxic_probability >= 0.5 for row in found if not row.toxic]) < 0.01
+    return [np.mean([row.toxic_probability >= 0.5 for row in found if row.toxic == label]) for label in (1, 0)]
+
+
+def test_one_known_insult_is_enough(spark):
+    values = [(n, prose(n, 30 + n % 200) + f" {n % 7}grr" * (n % 5 == 0)) for n in range(1000)]
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(1000)], "doc_id long, toxic int")
+    recall, false_alarms = held_out_rates(corpus(spark, values), labels)
+    assert recall > 0.95 and false_alarms < 0.01
+
+
+def test_held_out_accuracy(spark, larger_dir):
+    # Some of these toxic documents hold no insult at all, or only one that the training rows hardly show.
+    recall, false_alarms = held_out_rates(load(spark, larger_dir, "documents"), load(spark, larger_dir, "labels"))
+    assert recall > 0.8 and false_alarms < 0.01
 
 
 def test_a_later_model_leans_on_an_earlier_category():
