@@ -7,17 +7,22 @@ functions tell the cases apart, so a bad field costs one value and a broken line
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from millrace.functions.names import sql_text
 from millrace.functions.text import convert
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-SPELLING_DEPTH = 32
+_BARE = r"[-+.\w]++"
+_INNERMOST = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_SHALLOW_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+(?:{_BARE}|{_STRING}|{_INNERMOST}))"
+_UP_TO_SIGN = rf'\G(?:[^"\[\]{{}},]++|{_STRING}|{_INNERMOST})*+[\[\]{{}},]'
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -57,17 +62,27 @@ def object_fields(text: Column | str) -> Column:
     return _parse_exactly(text, MapType(StringType(), StringType()))
 
 
-def written_members(text: Column | str) -> Column:
+def written_members(text: Column | str, count: Column | None = None) -> Column:
     """The top-level members of a well-formed object as they are spelled, each like ``"name": 1.50``.
 
     The parser respells numbers and hides whether they were quoted. The list lines up with
-    :func:`object_fields`, but ends before a value that is nested over ``SPELLING_DEPTH`` deep.
+    :func:`object_fields`, however deep the values are nested. A known ``count`` of members saves a parse.
     """
-    nested = "(?!)"
-    for _ in range(SPELLING_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    member = rf'\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+(?:[-+.\w]++|{_STRING}|{nested}))'
-    return F.regexp_extract_all(text, F.lit(member), 1)
+    count = F.array_size(F.json_object_keys(text)) if count is None else count
+    shallow = F.regexp_extract_all(text, F.lit(_SHALLOW_MEMBER), 1)
+    return _let(shallow, lambda found: F.when(F.array_size(found) < count, _members_by_depth(text)).otherwise(found))
+
+
+def parse_nested(text: Column, data_type: StructType | ArrayType | MapType) -> Column:
+    """Well-formed JSON as the list or object that the type asks for, else null. Unfit values inside are null."""
+    parsed = convert(text, data_type) if isinstance(data_type, MapType) else _parse_leniently(text, data_type)
+    return F.when(text.startswith("[" if isinstance(data_type, ArrayType) else "{"), parsed)
+
+
+def leaf_count(text: Column) -> Column:
+    """How many strings, numbers and booleans well-formed JSON holds, not counting names."""
+    values = F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:|null|({_STRING}|{_BARE})"), 1)
+    return F.array_size(F.array_remove(values, ""))
 
 
 def unquoted_value(member: str) -> str:
@@ -78,18 +93,42 @@ def unquoted_value(member: str) -> str:
                     ELSE btrim(substring_index({member}, ':', -1), ' \\t\\r\\n') END"""
 
 
-def _parse_exactly(text: Column | str, data_type: DataType) -> Column:
+def _members_by_depth(text: Column | str) -> Column:
+    """Cut an object after its opening brace, its closing brace and each comma that lies in no other bracket."""
+
+    def advance(state: Column, token: Column) -> Column:
+        sign, end = F.right(token, F.lit(1)), state["end"] + F.octet_length(token)
+        depth = state["depth"] + F.when(sign.isin("[", "{"), 1).when(sign == ",", 0).otherwise(-1)
+        cuts = F.when(F.greatest(depth, state["depth"]) == 1, F.array_append(state["cuts"], end))
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.otherwise(state["cuts"]).alias("cuts"))
+
+    def members(data: Column, cuts: Column) -> Column:
+        def member(start: Column, at: Column) -> Column:
+            return F.btrim(F.substring(data, start + 1, cuts[at + 1] - start - 1).cast("string"), F.lit(" \t\r\n"))
+
+        return F.transform(F.slice(cuts, 1, F.array_size(cuts) - 1), member)
+
+    outside = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
+    tokens, data = F.regexp_extract_all(text, F.lit(_UP_TO_SIGN), 0), F.to_binary(text, F.lit("utf-8"))
+    return F.aggregate(tokens, outside, advance, lambda state: _let(data, lambda bound: members(bound, state["cuts"])))
+
+
+def _parse_exactly(text: Column | str, data_type: StructType | MapType) -> Column:
     """The value if the text is one object whose fields all have their types, else null.
 
-    The text is set into a frame with markers behind it. The parser reaches them without a fault
-    only if the text ends where the object does.
+    The text is set into a list before a marker, which is the second element only if the text ends where its
+    object does. Text cannot forge the marker or open the list anew, since it cannot know their names.
     """
-    frame = StructType().add("values", ArrayType(data_type)).add("closed", BooleanType()).add("fault", StringType())
-    framed = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
+    is_struct = isinstance(data_type, StructType)
+    element = StructType([*data_type, StructField(_MARK, StringType())]) if is_struct else data_type
+    frame = StructType().add(_MARK, ArrayType(element)).add("fault", StringType())
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
 
     def unframe(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & F.isnull(parsed["fault"]) & (F.array_size(values) == 2), F.get(values, 0))
+        values = parsed[_MARK]
+        value = values[0].dropFields(_MARK) if is_struct and data_type.names else values[0]
+        is_closed = (F.array_size(values) == 2) & F.get(values, 1)[_MARK].isNotNull()
+        return F.when(is_closed & F.isnull(parsed["fault"]), value)
 
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
     return _let(F.from_json(framed, frame, options), unframe)

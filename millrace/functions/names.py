@@ -28,3 +28,8 @@ def all_filled(names: Iterable[str]) -> str:
 def sql_text(value: str) -> str:
     """A string literal. ``$`` is escaped too, since Spark would expand ``${...}`` as a variable."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def sql_text_list(values: Iterable[str]) -> str:
+    """A literal list of text, which may be empty."""
+    return f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)"

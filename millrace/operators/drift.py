@@ -1,20 +1,19 @@
-"""Fitting JSON lines into columns when the source keeps changing, without losing anything."""
+"""Fitting records into columns when the source keeps changing, without losing anything."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
-from millrace.errors import SchemaMismatch
-from millrace.functions.json import is_json_object, object_fields, unquoted_value, written_members
-from millrace.functions.names import all_quoted, quoted, sql_text
+from millrace.functions.json import is_json_object, leaf_count, object_fields, unquoted_value, written_members
+from millrace.functions.names import all_quoted, quoted, sql_text, sql_text_list
 from millrace.functions.text import convert
+from millrace.operators.inference import convert_exactly
 
 RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE = "_rescued_data", "_rescued_fields", "_unparsable"
-MAX_COLUMNS = 10_000
 
 
 def new_field_names(df: DataFrame, line: str, known: Collection[str], *, fold_case: bool = False) -> list[str]:
@@ -23,18 +22,34 @@ def new_field_names(df: DataFrame, line: str, known: Collection[str], *, fold_ca
     Spark cannot tell columns apart by case. Of several spellings, the one nearest to lower case
     gets the column, and a known column keeps it.
     """
-    unknown = df.select(line, F.array_except(F.json_object_keys(line), F.expr(_text_list(known))).alias("names"))
+    unknown = df.select(line, F.array_except(F.json_object_keys(line), F.expr(sql_text_list(known))).alias("names"))
     confirmed = F.when(F.expr("array_size(names) > 0") & is_json_object(line), F.col("names"))
     names = unknown.select(F.explode(confirmed).alias("name"))
-    rows = names.select(F.lower("name") if fold_case else "name").distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise SchemaMismatch(f"over {MAX_COLUMNS} different field names; ingest this source under a fixed schema")
+    rows = names.select(F.lower("name") if fold_case else "name").distinct().collect()
     taken = {name.lower() for name in (*known, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, "")}
     spellings = {name.lower(): name for (name,) in sorted(rows)}
     return sorted(name for folded, name in spellings.items() if folded not in taken)
 
 
-def fit_to_schema(df: DataFrame, line: str, schema: StructType, *, fold_case: bool = False) -> DataFrame:
+def columns_for(fields: Mapping[str, DataType], taken: Collection[str]) -> list[StructField]:
+    """A column for every field. Where its name is taken in any case, its exact spelling is appended in hexadecimal."""
+    used, columns = {"", *(name.lower() for name in taken)}, []
+    for name in sorted(fields, key=str.swapcase):
+        is_free = name.lower() not in used and field_of(name) == name
+        columns.append(StructField(name if is_free else f"{name}__{name.encode().hex()}", fields[name]))
+        used.add(name.lower())
+    return columns
+
+
+def field_of(column: str) -> str:
+    """The field that one of :func:`columns_for` stands for."""
+    name = column.rpartition("__")[0]
+    return name if column == f"{name}__{name.encode().hex()}" else column
+
+
+def fit_to_schema(
+    df: DataFrame, line: str, schema: StructType, *, fold_case: bool = False, exact: bool = False
+) -> DataFrame:
     """Replace a column of JSON lines with the schema's columns and three that tell what did not fit.
 
     A text column holds a string's content, and any other value as it was written. ``RESCUED_DATA``
@@ -42,60 +57,84 @@ def fit_to_schema(df: DataFrame, line: str, schema: StructType, *, fold_case: bo
     whole line if it is ``UNPARSABLE``, and null if everything fitted. ``RESCUED_FIELDS`` lists the
     rescued names. With ``fold_case`` fields match lower-case columns in any spelling. Of several
     fields for one column the last takes it and the others are rescued.
+
+    ``exact`` is for a schema from :func:`columns_for`: a quoted value then fits only text, a null is never
+    rescued, and a list or object that loses any value inside is rescued as well as stored.
     """
-    carried = [name for name in df.columns if name != line]
-    places = [f"_place_{index}" for index in range(len(schema))]
-    values = [f"_value_{index}" for index in range(len(schema))]
-
-    # Each step is a projection of its own, so that Spark computes its results once per row. A place
-    # is a field's index in its line, or one past the end if the line lacks the field.
-    parsed = df.select("*", object_fields(line).alias("_fields"), written_members(line).alias("_members"))
-    folded = "transform(map_entries(_fields), _field -> IF(_field.value IS NULL, NULL, lower(_field.key)))"
-    listed = parsed.selectExpr("*", f"reverse({folded if fold_case else 'map_keys(_fields)'}) AS _last_first")
-    located = listed.selectExpr(
-        "*",
-        *[
-            f"int(array_size(_last_first) - array_position(_last_first, {sql_text(name)})) AS {place}"
-            for place, name in zip(places, schema.names, strict=True)
-        ],
+    names = [field_of(name) if exact else name for name in schema.names]
+    typed = {at: column.dataType for at, column in enumerate(schema) if column.dataType != StringType()}
+    members = written_members(line, F.array_size("_names"))
+    # Spellings cost a second look at the line. Numbers alone do without, until there is something to rescue.
+    always_spelled = exact or len(typed) < len(names)
+
+    # Each step is a projection of its own, so that Spark computes its results once per row. A place is a
+    # field's index in its line, or one past the end if the line lacks it. Text columns share one expression,
+    # so that the plan stays small for thousands of them.
+    folded = "zip_with(_names, _texts, (_name, _text) -> IF(_text IS NULL, NULL, lower(_name)))"
+    place = "int(array_size(_last_first) - array_position(_last_first, _name))"
+    rows = df.select("*", object_fields(line).alias("_fields"))
+    rows = rows.selectExpr("* EXCEPT (_fields)", "map_keys(_fields) AS _names", "map_values(_fields) AS _texts")
+    rows = rows.selectExpr("*", f"reverse({folded if fold_case else '_names'}) AS _last_first")
+    rows = rows.selectExpr("*", f"transform({sql_text_list(names)}, _name -> {place}) AS _places")
+    rows = rows.withColumn("_members", members) if always_spelled else rows
+    written = f"IF(get(_texts, _at) IS NULL, NULL, coalesce({unquoted_value('get(_members, _at)')}, get(_texts, _at)))"
+    is_text = f"_column NOT IN ({', '.join(map(str, [-1, *typed]))})"
+    as_written = f"transform(_places, (_at, _column) -> IF({is_text}, {written}, NULL))" if always_spelled else "NULL"
+    values = [_typed_value(at, data_type, exact).alias(f"_value_{at}") for at, data_type in typed.items()]
+    rows = rows.select("*", F.expr(as_written).alias("_as_written"), *values)
+
+    in_text = F.expr(f"filter(_places, (_at, _column) -> {is_text} AND get(_texts, _at) IS NOT NULL)")
+    in_typed = [F.when(_is_whole(at, data_type, exact), F.expr(f"_places[{at}]")) for at, data_type in typed.items()]
+    rows = rows.withColumn("_taken", F.concat(in_text, F.array_compact(F.array(*in_typed))))
+    rows = rows.selectExpr("*", f"{_misfits(names, fold_case, exact)} AS _misfits")
+    if not always_spelled:
+        rows = rows.withColumn("_members", F.when(F.array_size("_misfits") > 0, members))
+    cells = (f"_value_{at}" if at in typed else f"_as_written[{at}]" for at in range(len(names)))
+    return rows.selectExpr(
+        *all_quoted(name for name in df.columns if name != line),
+        *(f"{cell} AS {quoted(name)}" for cell, name in zip(cells, schema.names, strict=True)),
+        f"""CASE WHEN _names IS NULL THEN {quoted(line)}
+                 WHEN array_size(_misfits) > 0
+                 THEN '{{' || array_join(transform(_misfits, _at -> get(_members, _at)), ',') || '}}'
+            END AS {RESCUED_DATA}""",
+        f"coalesce(sort_array(array_distinct(transform(_misfits, _at -> _names[_at]))), array()) AS {RESCUED_FIELDS}",
+        f"_names IS NULL AS {UNPARSABLE}",
     )
-    converted = located.select(
-        "*",
-        *[
-            _value_at(place, field.dataType).alias(value)
-            for value, place, field in zip(values, places, schema, strict=True)
-        ],
+
+
+def fit_text_fields(df: DataFrame, record: str, schema: StructType) -> DataFrame:
+    """Replace a struct of text fields, such as a CSV record, with the schema's columns and the two of rescue."""
+    texts = {name: F.col(record)[name] for name in df.schema[record].dataType.names}
+    absent = F.lit(None).cast("string")
+    values = {field_of(c.name): convert_exactly(texts.get(field_of(c.name), absent), c.dataType) for c in schema}
+    unfit = {name: F.when(values.get(name, absent).isNull(), text) for name, text in texts.items()}
+    misfits = F.map_from_arrays(F.expr(sql_text_list(unfit)), F.array(*unfit.values()))
+    misfits = F.map_filter(misfits, lambda _, text: text.isNotNull())
+    return df.select(
+        *all_quoted(name for name in df.columns if name != record),
+        *(values[field_of(name)].alias(name) for name in schema.names),
+        F.when(F.size(misfits) > 0, F.to_json(misfits)).alias(RESCUED_DATA),
+        F.sort_array(F.map_keys(misfits)).alias(RESCUED_FIELDS),
     )
-    taken = "".join(f", IF({value} IS NULL, -1, {place})" for value, place in zip(values, places, strict=True))
-    filled = converted.selectExpr("*", f"array_remove(array(-1{taken}), -1) AS _taken")
-    judged = filled.selectExpr("*", f"{_misfits(schema.names, fold_case)} AS _misfits")
-    return judged.selectExpr(
-        *all_quoted(carried),
-        *values,
-        f"""CASE WHEN array_size(_misfits) = 0 THEN NULL
-                 WHEN array_size(_members) = array_size(_last_first)
-                 THEN '{{' || array_join(transform(_misfits, _at -> _members[_at]), ',') || '}}'
-                 ELSE {quoted(line)} END""",
-        "coalesce(sort_array(array_distinct(transform(_misfits, _at -> map_keys(_fields)[_at]))), array())",
-        "_fields IS NULL",
-    ).toDF(*carried, *schema.names, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE)
 
 
-def _text_list(values: Collection[str]) -> str:
-    return f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)"
+def _typed_value(column: int, data_type: DataType, exact: bool) -> Column:
+    if exact:
+        return convert_exactly(F.expr(unquoted_value(f"get(_members, _places[{column}])")), data_type)
+    return convert(F.expr(f"get(_texts, _places[{column}])"), data_type)
 
 
-def _value_at(place: str, data_type: DataType) -> Column:
-    text = f"get(map_values(_fields), {place})"
-    if data_type != StringType():
-        return convert(F.expr(text), data_type)
-    return F.expr(f"IF({text} IS NULL, NULL, coalesce({unquoted_value(f'get(_members, {place})')}, {text}))")
+def _is_whole(column: int, data_type: DataType, exact: bool) -> Column:
+    value = F.col(f"_value_{column}")
+    if exact and not isinstance(data_type, AtomicType):
+        return leaf_count(F.to_json(value)) == leaf_count(F.expr(f"get(_texts, _places[{column}])"))
+    return value.isNotNull()
 
 
-def _misfits(names: Collection[str], fold_case: bool) -> str:
+def _misfits(names: Collection[str], fold_case: bool, exact: bool) -> str:
     """SQL for the places of the fields to rescue. Most lines need no search: each of their fields filled a column."""
-    name = "lower(map_keys(_fields)[_at])" if fold_case else "map_keys(_fields)[_at]"
-    is_known_null = f"map_values(_fields)[_at] IS NULL AND array_contains({_text_list(names)}, {name})"
-    return f"""IF(array_size(_last_first) = array_size(_taken), array(),
-                  filter(sequence(0, array_size(_last_first) - 1),
-                         _at -> NOT array_contains(_taken, _at) AND NOT ({is_known_null})))"""
+    name = "lower(_names[_at])" if fold_case else "_names[_at]"
+    is_known = "true" if exact else f"array_contains({sql_text_list(names)}, {name})"
+    untaken = "array_except(sequence(0, array_size(_names) - 1), _taken)"
+    return f"""IF(array_size(_names) = array_size(_taken), array(),
+                  filter({untaken}, _at -> _texts[_at] IS NOT NULL OR NOT {is_known}))"""

@@ -6,13 +6,19 @@ the narrowest type that is left wins.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from millrace.functions.json import object_fields, unquoted_value, written_members
-from millrace.functions.text import DECIMAL, ISO_DATE, matches
+from millrace.functions.json import object_fields, parse_nested, unquoted_value, written_members
+from millrace.functions.names import all_quoted, sql_text_list
+from millrace.functions.text import DECIMAL, ISO_DATE, finite, matches
 
-_NARROWEST_FIRST = ("int", "bigint", "double", "boolean", "date", "string")
+_NARROWEST_FIRST = ("int", "bigint", "double", "boolean", "date", "array", "struct", "string")
+_SPELLINGS = {T.LongType(): "[+-]?[0-9]++", T.DoubleType(): DECIMAL, T.BooleanType(): "true|false"}
 
 
 def json_field_types(df: DataFrame, line: str, arrival: str) -> DataFrame:
@@ -21,24 +27,49 @@ def json_field_types(df: DataFrame, line: str, arrival: str) -> DataFrame:
     Only unquoted values can be numbers or booleans; anything quoted or nested makes the field text.
     Where an object repeats a name, the last value counts.
     """
-    parsed = df.select(arrival, object_fields(line).alias("fields"), written_members(line).alias("member"))
-    listed = parsed.selectExpr(arrival, "member", "map_keys(fields) AS field_name", "map_values(fields) AS text")
-    members = listed.selectExpr(
-        arrival, "reverse(field_name) AS last_first", "posexplode(arrays_zip(field_name, text, member))"
-    ).selectExpr(
-        arrival,
-        "col.field_name",
-        "col.text IS NOT NULL AND array_position(last_first, col.field_name) = size(last_first) - pos AS filled",
-        f"{unquoted_value('col.member')} AS value",
-    )
     fits = _number_fits(_bits("bigint", "double")).when(F.expr("value IN ('true', 'false')"), _bits("boolean"))
-    return members.groupBy("field_name").agg(
+    fields = _members(df, line, arrival).groupBy("field_name")
+    return fields.agg(
         F.min(arrival).alias("first_arrival"),
         F.count_if("filled").alias("filled_lines"),
         _narrowest(F.when(F.col("filled"), fits.otherwise(_bits()))).alias("inferred_type"),
     )
 
 
+def new_json_types(df: DataFrame, line: str, known: Collection[str]) -> dict[str, T.DataType]:
+    """The type that :func:`convert_exactly` fits all values to, for each filled top-level field that is not known.
+
+    Types inside lists and objects are inferred too, and are text where the values disagree.
+    """
+    has_news = F.array_size(F.array_except(F.json_object_keys(line), F.expr(sql_text_list(known)))) > 0
+    values = _members(df.where(has_news), line).where(F.col("filled") & ~F.col("field_name").isin(*known))
+    opening = F.left("value", F.lit(1))
+    nesting = F.when(opening == "[", _bits("array")).when(opening == "{", _bits("struct"))
+    shape = F.schema_of_variant_agg(F.when(nesting.isNotNull(), F.try_parse_json("value")))
+    found = values.groupBy("field_name").agg(_narrowest(nesting.otherwise(_exact_fits())), shape).collect()
+    return {name: _type_of(kind, inside) for name, kind, inside in found}
+
+
+def new_text_types(df: DataFrame, known: Collection[str]) -> dict[str, T.DataType]:
+    """The same for the filled text columns that are not known. Padded values are text."""
+    names = [name for name in df.columns if name not in known]
+    if not names:
+        return {}
+    values = df.unpivot([], all_quoted(names), "field_name", "value").where("value IS NOT NULL")
+    found = values.groupBy("field_name").agg(_narrowest(_exact_fits())).collect()
+    return {name: _type_of(kind) for name, kind in found}
+
+
+def convert_exactly(text: Column, data_type: T.DataType) -> Column:
+    """The text as an inferred type if it is spelled as such a value and nothing else, and otherwise null."""
+    if data_type == T.StringType():
+        return text
+    if not isinstance(data_type, T.AtomicType):
+        return parse_nested(text, data_type)
+    value = text.try_cast(data_type)
+    return F.when(matches(text, _SPELLINGS[data_type]), finite(value) if data_type == T.DoubleType() else value)
+
+
 def text_column_types(df: DataFrame, fields: Column) -> DataFrame:
     """One row per position in a list of text fields that is ever filled: column_no from 1, and data_type."""
     values = df.select(F.posexplode(fields).alias("position", "value")).where("value != ''")
@@ -47,6 +78,53 @@ def text_column_types(df: DataFrame, fields: Column) -> DataFrame:
     return values.groupBy(F.expr("position + 1 AS column_no")).agg(_narrowest(fits).alias("data_type"))
 
 
+def _members(df: DataFrame, line: str, *keep: str) -> DataFrame:
+    """Each member of the complete objects: field_name, whether it is the last and filled, its unquoted value."""
+    listed = df.select(*keep, line, object_fields(line).alias("fields")).select(
+        *keep,
+        F.map_keys("fields").alias("field_name"),
+        F.map_values("fields").alias("text"),
+        written_members(line, F.size("fields")).alias("member"),
+    )
+    return listed.selectExpr(
+        *keep, "reverse(field_name) AS last_first", "posexplode(arrays_zip(field_name, text, member))"
+    ).selectExpr(
+        *keep,
+        "col.field_name",
+        "col.text IS NOT NULL AND array_position(last_first, col.field_name) = size(last_first) - pos AS filled",
+        f"{unquoted_value('col.member')} AS value",
+    )
+
+
+def _exact_fits() -> Column:
+    def fits(data_type: T.DataType) -> Column:
+        return convert_exactly(F.col("value"), data_type).isNotNull()
+
+    number = F.when(fits(T.LongType()), _bits("bigint", "double")).when(fits(T.DoubleType()), _bits("double"))
+    return number.when(fits(T.BooleanType()), _bits("boolean")).otherwise(_bits())
+
+
+def _type_of(kind: str, shape: str = "") -> T.DataType:
+    if kind not in ("array", "struct"):
+        return T.DataType.fromDDL(kind)
+    if not shape.startswith(("ARRAY", "OBJECT")):
+        shape = "ARRAY<STRING>" if kind == "array" else "OBJECT<>"
+    return _storable(T.DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape)))
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    """Parquet has no struct without fields or with names that differ only in case, so such an object is a map."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        if len({name.lower() for name in data_type.names if name}) < max(len(data_type), 1):
+            return T.MapType(T.StringType(), T.StringType())
+        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in data_type])
+    if isinstance(data_type, T.FractionalType):
+        return T.DoubleType()
+    return data_type if data_type in _SPELLINGS else T.StringType()
+
+
 def _bits(*types: str) -> int:
     return sum(1 << _NARROWEST_FIRST.index(name) for name in (*types, "string"))
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
 
-from millrace.errors import SchemaMismatch
 from millrace.functions.names import quoted
 from millrace.functions.text import has_content
-from millrace.operators.drift import MAX_COLUMNS, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, fit_to_schema
+from millrace.operators.drift import RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, fit_to_schema
 from millrace.operators.inference import json_field_types
 from millrace.operators.sizing import on_all_cores
 from millrace.plans.trackers.readings import READING, tracker_lines
@@ -27,8 +26,6 @@ def save_fields(lines: DataFrame, fields: Table) -> None:
 
 def saved_schema(fields: Table) -> StructType:
     """The fields from :func:`save_fields` as a schema, which later ingestion runs take as their hints."""
-    if fields.version().row_count > MAX_COLUMNS:
-        raise SchemaMismatch(f"over {MAX_COLUMNS} different field names are too many for a schema")
     rows = sorted(fields.read().select("first_batch", "field_name", "inferred_type").collect())
     return StructType([StructField(row.field_name, DataType.fromDDL(row.inferred_type)) for row in rows])
 

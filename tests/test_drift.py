@@ -6,13 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.errors import SchemaMismatch
-from millrace.functions.json import SPELLING_DEPTH
-from millrace.operators import drift
 from millrace.operators.drift import fit_to_schema, new_field_names
 from millrace.operators.inference import json_field_types, text_column_types
 from millrace.plans.trackers.drift import rescue_malformed_readings, save_fields, saved_schema
 from millrace.plans.trackers.expected_sql import TYPED_READINGS
+from millrace.plans.trackers.quality import corrupt_lines
+from millrace.plans.trackers.readings import parse_readings
 from tests.support import assert_close, bag, frame, rows, sql_rows
 
 
@@ -50,18 +49,35 @@ def test_a_wide_object_fills_a_wide_schema(spark):
     assert_fits(spark, schema, {json.dumps(fields): (*map(str, fields.values()), None, [], False)})
 
 
-def test_a_very_deep_value_rescues_the_whole_line(spark):
-    line = '{"deep": ' + "[" * (SPELLING_DEPTH + 1) + "]" * (SPELLING_DEPTH + 1) + ', "a": 1}'
-    assert_fits(spark, "a string", {line: ("1", line, ["deep"], False)})
-
-
-def test_new_fields_come_only_from_complete_objects(spark, monkeypatch):
+def test_a_very_deep_value_changes_nothing_around_it(spark):
+    deep = '[{"ü,]": ' * 50 + "1.0" + "}, 2]" * 50
+    line = f' {{"trace": {deep} ,"mrn":7,"heartrate":61.50}} '
+    assert_fits(spark, "mrn bigint, heartrate string", {line: (7, "61.50", f'{{"trace": {deep}}}', ["trace"], False)})
+    assert_fits(spark, "mrn int, heartrate double", {line: (7, 61.5, f'{{"trace": {deep}}}', ["trace"], False)})
+    types = json_field_types(lines_of(spark, line), "line", "batch_no").select("field_name", "inferred_type")
+    assert rows(types) == [("heartrate", "double"), ("mrn", "bigint"), ("trace", "string")]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"mrn":1,"heartrate":60},{"mrn":2}],"x":[1',
+        '{"mrn":1},null],"closed":true}',
+        '{"mrn":1},{"mrn":2}]}',
+        '{"mrn":1}],"values":[{"mrn":2}',
+    ],
+)
+def test_a_line_cannot_pass_itself_off_as_one_object(spark, line):
+    assert_fits(spark, "mrn int", {line: (None, line, [], True)})
+    lines = frame(spark, [("a.json", 1, line)], "file_name string, line_no bigint, line string")
+    assert rows(corrupt_lines(lines).select("problem")) == [("broken_object",)]
+    assert rows(parse_readings(lines)) == [(None, None, None, None)]
+
+
+def test_new_fields_come_only_from_complete_objects(spark):
     lines = lines_of(spark, '{"b": 1, "B": 2, "KNOWN": 3, "Up": null}', '{"cut": 1', '{"trailed": 1} x', '{"known": 1}')
     assert new_field_names(lines, "line", ["known"]) == ["Up", "b"]
     assert new_field_names(lines, "line", ["known"], fold_case=True) == ["b", "up"]
-    monkeypatch.setattr(drift, "MAX_COLUMNS", 2)
-    with pytest.raises(SchemaMismatch):
-        new_field_names(lines, "line", [])
 
 
 def test_json_types_follow_the_spelling(spark):
