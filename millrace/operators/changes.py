@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millrace.errors import SchemaMismatch
-from millrace.functions.names import quoted
-from millrace.operators.joins import anti_join, balanced_join, plain_join
+from millrace.functions.names import all_filled, quoted
+from millrace.operators.joins import anti_join, balanced_join, comparable_keys, plain_join, salted_join
 from millrace.operators.schemas import type_sql
 from millrace.operators.sizing import fits_broadcast, heavy_keys
 
@@ -77,19 +77,21 @@ def merge_rows(
     Null keys match nothing unless ``null_safe``. Repeated target rows each take the change, but
     two source rows for one target row fail the job.
 
-    Two large inputs with even keys meet in one full outer join. That join can neither broadcast a
-    side nor split a heavy key, so all other merges are a left join plus an anti join, which can.
+    A large source meets the target in one full outer join, in which heavy keys are split. A small one is
+    broadcast past the target, which is then not shuffled. Either way the target's rows are read once,
+    and its keys once more.
     """
     inserts = [clause for clause in clauses if isinstance(clause, Insert)]
     rows, feed = _packed(target, keys, "t"), _packed(source, keys, "s")
     join_keys = rows.columns[:-1]
-
-    if inserts and not (fits_broadcast(feed) or heavy_keys(rows, join_keys) or heavy_keys(feed, join_keys)):
-        counted = feed.withColumn("_matches", F.count("*").over(Window.partitionBy(join_keys)))
-        return _apply(plain_join(rows, counted, join_keys, "full", null_safe), target.schema, source.columns, clauses)
-
-    one_per_key = feed.groupBy(join_keys).agg(F.expr("any_value(s) AS s"), F.expr("count(*) AS _matches"))
-    paired = balanced_join(rows, one_per_key, join_keys, "left", null_safe=null_safe, right_unique=True)
+    if inserts and not fits_broadcast(feed):
+        return _apply(_all_pairs(rows, feed, join_keys, null_safe), target.schema, source.columns, clauses)
+
+    one_per_key = _one_per_key(feed, join_keys)
+    if fits_broadcast(feed):
+        paired = plain_join(rows, F.broadcast(one_per_key), join_keys, "left", null_safe)
+    else:
+        paired = balanced_join(rows, one_per_key, join_keys, "left", null_safe=null_safe, right_unique=True)
     existing = _apply(paired, target.schema, source.columns, [c for c in clauses if not isinstance(c, Insert)])
     return existing.union(new_rows(target, source, keys, inserts, null_safe=null_safe)) if inserts else existing
 
@@ -124,6 +126,30 @@ def _packed(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.selectExpr(*[f"{quoted(key)} AS _key_{index}" for index, key in enumerate(keys)], f"struct(*) AS {name}")
 
 
+def _one_per_key(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return feed.groupBy(*keys).agg(F.expr("any_value(s) AS s"), F.expr("count(*) AS _matches"))
+
+
+def _all_pairs(rows: DataFrame, feed: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """A full outer join that tells each source row how many share its key.
+
+    A key that is heavy in the target is cut into pieces that each get a copy of its source row. A key that
+    is heavy in the source can only be new, so its rows go around the join, and one stands in for them to
+    fail the merge otherwise. Copies and stand-ins that find no partner are dropped.
+    """
+    # A hash passes over nulls, so the flags keep (null, x) apart from (x, null).
+    hashed = [*comparable_keys(rows, feed, keys), *map(F.isnull, keys)]
+    heavy, crowded = heavy_keys(rows, hashed), heavy_keys(feed, hashed)
+    is_copied = heavy.is_heavy if heavy else F.lit(False)
+    can_match = F.expr("true" if null_safe else all_filled(keys))
+    goes_around = (crowded.is_heavy if crowded else F.lit(False)) | (is_copied & ~can_match)
+
+    counted = feed.where(~goes_around).withColumn("_matches", F.count("*").over(Window.partitionBy(*keys)))
+    partners = counted.union(_one_per_key(feed.where(goes_around), keys)).withColumn("_spare", is_copied | goes_around)
+    joined = salted_join(rows, partners, keys, "full", null_safe, heavy).where("t IS NOT NULL OR NOT _spare")
+    return joined.unionByName(feed.where(goes_around).select("s"), allowMissingColumns=True)
+
+
 def _apply(paired: DataFrame, schema: StructType, source_columns: list[str], clauses: Sequence[Clause]) -> DataFrame:
     """Pick a clause for each pair of ``t`` and ``s``, either of which may be null, and carry it out."""
 

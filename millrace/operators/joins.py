@@ -7,7 +7,6 @@ broadcast a side whose size allows it and otherwise salt exactly the keys that n
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from millrace.functions.names import all_filled, all_quoted, quoted
-from millrace.operators.sizing import HeavyKeys, fits_broadcast, heavy_keys
-
-BUNDLE_ROWS = 1000
+from millrace.operators.sizing import HeavyKeys, KeyCounts, fits_broadcast, heavy_keys
 
 
 def balanced_join(
@@ -28,16 +25,20 @@ def balanced_join(
     *,
     null_safe: bool = False,
     right_unique: bool = False,
+    left_keys: KeyCounts | None = None,
+    right_keys: KeyCounts | None = None,
 ) -> DataFrame:
     """An inner, left, right or full join on equally named keys. Put the smaller side on the right.
 
     The result has the keys once. ``null_safe`` lets null keys match each other. ``right_unique``
-    says that no key repeats on the right, which saves looking for heavy keys there.
+    says that no key repeats on the right, which saves looking for heavy keys there. That search
+    computes a side's keys, so give ``left_keys`` or ``right_keys`` for a side that is more than a scan.
     """
     if how == "right":
-        return balanced_join(right, left, keys, "left", null_safe=null_safe)
+        return balanced_join(right, left, keys, "left", null_safe=null_safe, left_keys=right_keys, right_keys=left_keys)
     if how == "full":
-        kept = balanced_join(left, right, keys, "left", null_safe=null_safe, right_unique=right_unique)
+        known = {"right_unique": right_unique, "left_keys": left_keys, "right_keys": right_keys}
+        kept = balanced_join(left, right, keys, "left", null_safe=null_safe, **known)
         return kept.unionByName(anti_join(right, left, keys, null_safe=null_safe), allowMissingColumns=True)
     if how not in ("inner", "left"):
         raise ValueError(f"unknown join type: {how}")
@@ -47,8 +48,8 @@ def balanced_join(
         right = right.where(all_filled(keys))
 
     hashed = comparable_keys(left, right, keys)
-    heavy_left = heavy_keys(left, hashed)
-    heavy_right = None if right_unique else heavy_keys(right, hashed)
+    heavy_left = (left_keys or KeyCounts(left)).heavy(hashed)
+    heavy_right = None if right_unique else (right_keys or KeyCounts(right)).heavy(hashed)
     if how == "left" and heavy_right:
         # Each copy of a left row sees only a piece of its partners, so none can tell that it has no partner.
         matched = salted_join(left, right, keys, "inner", null_safe, heavy_left, heavy_right)
@@ -67,19 +68,8 @@ def anti_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_sa
 
 
 def grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
-    """One row per combination of a row and an ``axis`` row: the cells of a report, empty ones included.
-
-    The axis is packed into bundles of about ``BUNDLE_ROWS`` and fetched by bundle number, so that
-    no task has to hold all of it.
-    """
-    bundles = max(1, math.ceil(axis.count() / BUNDLE_ROWS))
-    columns = all_quoted(axis.columns)
-    packed = axis.groupBy(F.pmod(F.hash(*columns), bundles).alias("_bundle")).agg(
-        F.collect_list(F.struct(*columns)).alias("_members")
-    )
-    wanted = rows.withColumn("_bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
-    fetched = balanced_join(wanted, packed, ["_bundle"], right_unique=True)
-    return fetched.select(*all_quoted(rows.columns), F.inline("_members"))
+    """The cross join that gives the cells of a report, empty ones included. A small enough axis is broadcast."""
+    return rows.crossJoin(F.broadcast(axis) if fits_broadcast(axis) else axis.hint("shuffle_replicate_nl"))
 
 
 def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

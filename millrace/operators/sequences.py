@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from millrace.functions.names import all_quoted, quoted
 from millrace.operators.joins import balanced_join
-from millrace.operators.sizing import heavy_keys, measured
+from millrace.operators.sizing import KeyCounts, measured
 from millrace.session import shuffle_width, stored
 
 Order = Sequence[Column | str]
@@ -46,8 +46,13 @@ class Neighbour:
         return shift(quoted(self.column), abs(self.offset), self.default).over(window)
 
 
-def with_position(df: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1 without gaps, overall or within each group. Ties get consecutive numbers."""
+def with_position(
+    df: DataFrame, order: Order, name: str, groups: Sequence[str] = (), sizes: KeyCounts | None = None
+) -> DataFrame:
+    """Number the rows from 1 without gaps, overall or within each group. Ties get consecutive numbers.
+
+    ``sizes`` saves a pass over the rows where the sizes of the groups are known.
+    """
 
     def in_window(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
@@ -59,7 +64,7 @@ def with_position(df: DataFrame, order: Order, name: str, groups: Sequence[str]
         started = balanced_join(rows, measured(starts), groups, null_safe=True, right_unique=True)
         return started.withColumn(name, F.expr(f"{_POSITION} - _start + 1")).drop(_POSITION, "_start")
 
-    return _by_group_size(df, order, groups, in_window, from_positions)
+    return _by_group_size(df, order, groups, in_window, from_positions, sizes)
 
 
 def with_neighbours(
@@ -144,13 +149,14 @@ def _by_group_size(
     groups: Sequence[str],
     in_window: Callable[[DataFrame, WindowSpec], DataFrame],
     from_positions: Callable[[DataFrame], DataFrame],
+    sizes: KeyCounts | None = None,
 ) -> DataFrame:
     """Send light groups through a window, and heavy ones, laid end to end, through overall positions."""
     if not groups:
         return from_positions(_positioned(df, order))
     keys = all_quoted(groups)
     window = Window.partitionBy(*keys).orderBy(*order)
-    heavy = heavy_keys(df, keys)
+    heavy = (sizes or KeyCounts(df)).heavy(keys)
     if heavy is None:
         return in_window(df, window)
     spread = from_positions(_positioned(df.where(heavy.is_heavy), [*keys, *order]))

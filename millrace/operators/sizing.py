@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millrace.session import scratch_root, shuffle_width, stored
-from millrace.sources.folder import Folder
+from millrace.scratch import Scratch
+from millrace.session import scratch_folder, shuffle_width, stored
 
 HEAVY_KEY_MIN_ROWS = "spark.millrace.heavyKey.minRows"
 _DEFAULT_MIN_ROWS = "10000"
@@ -33,9 +33,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 def measured(summary: DataFrame) -> DataFrame:
     """Store an aggregate that the optimizer takes to be as large as its input.
 
-    Its real size then lets a join broadcast it and leave the other side in place.
+    Its real size then lets a join broadcast it and leave the other side in place. Scratch space is required
+    whatever the size, so that a job which lacks it fails on trial data too.
     """
-    return summary if fits_broadcast(summary) else stored(summary)
+    path = scratch_folder(summary.sparkSession, "stage")
+    return summary if fits_broadcast(summary) else stored(summary, path)
 
 
 def on_all_cores(df: DataFrame, selectivity: float = 1.0) -> DataFrame:
@@ -58,22 +60,16 @@ def computed_once(df: DataFrame) -> Iterator[DataFrame]:
 
     A large or random input is stored for the length of the block, which also reveals its real size.
     """
-    if fits_broadcast(df) and df._jdf.queryExecution().optimizedPlan().deterministic():
-        yield df
-        return
-    scratch = Folder(df.sparkSession, scratch_root(df.sparkSession))
-    path = scratch.reserve("stage")
-    try:
-        yield stored(df, path)
-    finally:
-        scratch.discard(path)
+    with Scratch(df.sparkSession) as scratch:
+        repeatable = fits_broadcast(df) and df._jdf.queryExecution().optimizedPlan().deterministic()
+        yield df if repeatable else scratch.store(df)
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that would overload a task, and the number of pieces to cut each into.
 
-    Keys are known by their hash. A light key that shares one is merely treated with needless care.
+    Keys are known by their 64-bit hash.
     """
 
     key_hash: Column
@@ -86,20 +82,36 @@ class HeavyKeys:
         return self.key_hash.isin(*self.hashes)
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[Column | str]) -> HeavyKeys | None:
+@dataclass(frozen=True)
+class KeyCounts:
+    """Cheap rows whose keys are spread like those of a costly input, such as its base table or a stored summary.
+
+    Each row stands for one, or for as many as its column ``count`` says.
+    """
+
+    rows: DataFrame
+    count: str | None = None
+
+    def heavy(self, keys: Sequence[Column | str]) -> HeavyKeys | None:
+        """See :func:`heavy_keys`."""
+        return heavy_keys(self.rows, keys, self.count)
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[Column | str], count: str | None = None) -> HeavyKeys | None:
     """The keys with more than half of a task's fair share of the rows, if there are any.
 
     There are always fewer such keys than twice the shuffle width, whatever the size of the input.
-    Shares are estimated from a sample of the keys. They decide only where rows are processed, never
-    which rows are, so results do not depend on the estimate.
+    Shares are added up from the column ``count``, or else estimated from a sample of the keys. They decide
+    only where rows are processed, never which rows are, so results do not depend on the estimate.
     """
     spark = df.sparkSession
     shares = 2 * shuffle_width(spark)
     key_hash = F.xxhash64(*keys)
     min_rows = int(spark.conf.get(HEAVY_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-    fraction = min(1.0, _MIN_SIGHTINGS / min_rows)
+    fraction = 1.0 if count else min(1.0, _MIN_SIGHTINGS / min_rows)
     total = Observation()
-    counts = df.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").agg(F.count("*").alias("rows"))
+    sighted = df.select(key_hash.alias("key"), F.expr(count or "1").alias("rows")).sample(fraction, seed=0)
+    counts = sighted.groupBy("key").agg(F.sum("rows").alias("rows"))
     largest = counts.observe(total, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).limit(shares).collect()
     if not largest or largest[0].rows <= min_rows * fraction:
         return None

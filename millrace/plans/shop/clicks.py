@@ -11,6 +11,7 @@ from millrace.operators.profiling import estimated_distinct_profile, preview
 from millrace.operators.reshape import pivot_count
 from millrace.operators.schemas import require_schema
 from millrace.operators.sequences import with_position
+from millrace.operators.sizing import KeyCounts
 from millrace.plans.shop.orders import ORDER_TOTALS, PRODUCT_COLUMNS, quantities_per_order
 from millrace.sources.catalog import publish, scratch_database
 from millrace.sources.datasets import load
@@ -59,22 +60,24 @@ def user_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_counts(load(spark, data_dir, "web_events"))
 
 
-def join_clickpaths(counts: DataFrame, users: DataFrame, transactions: DataFrame) -> DataFrame:
+def join_clickpaths(counts: DataFrame, users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Put users' event counts beside each order placed under their email, published as the view clickpaths."""
     # Both sides of this first join have one row per user, so only the join on email can be uneven.
-    visitors = counts.join(users.select("user_id", "email").where("email IS NOT NULL"), "user_id")
-    paths = balanced_join(transactions, visitors, ["email"]).select(
-        "user_id", *EVENT_NAMES, "order_id", *ORDER_TOTALS, *PRODUCT_COLUMNS
-    )
+    # Its heavy emails are sought in the stored tables, so that neither pivot is computed twice.
+    reachable = users.select("user_id", "email").where("email IS NOT NULL")
+    placed = orders.where("email IS NOT NULL")
+    visitors, transactions = counts.join(reachable, "user_id"), quantities_per_order(placed, products)
+    emails = {"left_keys": KeyCounts(placed), "right_keys": KeyCounts(reachable)}
+    paths = balanced_join(transactions, visitors, ["email"], **emails)
+    paths = paths.select("user_id", *EVENT_NAMES, "order_id", *ORDER_TOTALS, *PRODUCT_COLUMNS)
     require_schema(paths.schema, CLICKPATH)
     return publish(paths, "clickpaths")
 
 
 def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and order: what the user clicked and how many of each product they ordered."""
-    transactions = quantities_per_order(load(spark, data_dir, "shop_orders"), load(spark, data_dir, "item_lookup"))
-    users = load(spark, data_dir, "shop_users")
-    return join_clickpaths(user_event_pivot(spark, data_dir), users, transactions)
+    users, orders, products = (load(spark, data_dir, name) for name in ("shop_users", "shop_orders", "item_lookup"))
+    return join_clickpaths(user_event_pivot(spark, data_dir), users, orders, products)
 
 
 def user_cart_history(spark: SparkSession, data_dir: str) -> DataFrame:

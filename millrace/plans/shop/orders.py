@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.money import sum_cents, to_cents
 from millrace.functions.times import utc_day
-from millrace.operators.joins import balanced_join, grid
+from millrace.operators.joins import grid
 from millrace.operators.nested import only_fields
 from millrace.operators.reshape import count_across, pivot_sum
 from millrace.sources.catalog import publish
@@ -34,7 +34,7 @@ def with_order_date(orders: DataFrame) -> DataFrame:
 def ordered_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per ordered item that is a known product: the order, the item, and the product's name and price."""
     items = orders.selectExpr("* EXCEPT (items)", "inline(items)")
-    return balanced_join(items, products, ["item_id"], right_unique=True)
+    return items.join(products, "item_id")
 
 
 def quantities_per_order(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import whole_second
 from millrace.operators.quality import enforce
-from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names, tracker_lines
+from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names
 from millrace.session import scratch_folder
-from millrace.sources.datasets import load_stream
+from millrace.sources.datasets import load, load_stream
 from millrace.streaming.ingest import stream_lines
 from millrace.streaming.joins import join_streams
 from millrace.streaming.sinks import append_to_folder, publish_totals
@@ -77,7 +77,9 @@ def readings_live_join(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, storage = load_stream(spark, data_dir, "recording_lines"), scratch_folder(spark, "live_pairs")
     readings = enforce(parse_readings(lines, "line_no"), [POSITIVE_HEARTRATE])
     patients = patient_names(load_stream(spark, data_dir, "patients"))
-    landed = parse_readings(tracker_lines(spark, data_dir))
+    # Only the lines that the search for heavy patients samples are parsed for it.
+    mrn = "try_cast(get_json_object(line, '$.mrn') AS bigint) AS mrn"
+    landed = load(spark, data_dir, "recording_lines").selectExpr(mrn)
     pairs = join_streams(readings, patients, ["mrn"], landed, f"{storage}/progress").select(
         "device_id", "mrn", "heartrate", whole_second("time").alias("reading_time"), "name"
     )

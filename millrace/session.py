@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +72,15 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_scratch()
     return root.rstrip("/")
 
 
+@cache
+def _single_machine_scratch() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='millrace-')}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared scratch space."""
     return f"{scratch_root(spark)}/{unique_name(label)}"

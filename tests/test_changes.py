@@ -85,3 +85,14 @@ def test_two_source_rows_for_one_target_row_are_refused(spark, strategy):
     target, source = frame(spark, [(1, 0)], "k int, v int"), frame(spark, [(1, 1), (1, 2)], "k int, v int")
     with pytest.raises(PySparkException, match=AMBIGUOUS_MERGE):
         merge_rows(target, source, ["k"], [Update(), Insert()]).collect()
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_keys_may_be_heavy_on_either_side(spark, strategy, null_safe):
+    schema = "a int, b int, v string"
+    target = frame(spark, [(1, 1, "old")] * 20 + [(None, 2, "old")] * 20 + [(3, 3, "old")], schema)
+    new = [(4, 4, "new")] * 20 + [(2, None, "new")]
+    source = frame(spark, [(1, 1, "new"), (None, 2, "new"), *new], schema)
+    with_null = [(None, 2, "new")] * 20 if null_safe else [(None, 2, "old")] * 20 + [(None, 2, "new")]
+    merged = merge_rows(target, source, ["a", "b"], [Update(), Insert()], null_safe=null_safe)
+    assert rows(surviving(merged)) == bag([(1, 1, "new")] * 20 + [(3, 3, "old"), *with_null, *new])

@@ -5,10 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import joins
 from millrace.operators.joins import anti_join, balanced_join, grid, semi_join
 from millrace.operators.sets import rows_in_both, rows_only_in
-from millrace.operators.sizing import computed_once, estimated_bytes, heavy_keys, on_all_cores
+from millrace.operators.sizing import computed_once, estimated_bytes, fits_broadcast, heavy_keys, on_all_cores
 from millrace.session import session_settings
 from millrace.sources.folder import Folder, plain_path
 from tests.support import bag, frame, plan_of, rows
@@ -75,12 +74,11 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert heavy_keys(keys.limit(0), ["k"]) is None
 
 
-def test_grid_has_every_cell_once(spark, either_scale, monkeypatch):
-    monkeypatch.setattr(joins, "BUNDLE_ROWS", 4)
-    cells = grid(spark.range(5).toDF("day"), spark.range(11).toDF("item"))
+def test_grid_has_every_cell_once_and_broadcasts_only_a_small_axis(spark, either_scale):
+    axis = spark.range(11).toDF("item")
+    cells = grid(spark.range(5).toDF("day"), axis)
     assert rows(cells) == bag((day, item) for day in range(5) for item in range(11))
-    assert "Cartesian" not in plan_of(cells)
-    assert "NestedLoop" not in plan_of(cells)
+    assert ("Broadcast" in plan_of(cells)) == fits_broadcast(axis)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1000"])
