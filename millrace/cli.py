@@ -15,12 +15,18 @@ from millrace import plans
 from millrace.errors import MillraceError
 from millrace.plans.retail.customers import CustomerLayers
 from millrace.plans.retail.orders import CITIES, OrderLayers
+from millrace.plans.shop.activity import ActivityLayers
 from millrace.plans.shop.refresh import refresh_shop
 from millrace.plans.students.feed import apply_feed
+from millrace.plans.trackers.continuous import ContinuousLayers
+from millrace.plans.trackers.drift import saved_schema
 from millrace.plans.trackers.layers import TrackerLayers
 from millrace.plans.trackers.live import REFRESH_INTERVAL, DeviceCounts, PeriodAverages
+from millrace.plans.trackers.readings import PATIENT
 from millrace.session import build_session
-from millrace.streaming.ingest import ingest_files
+from millrace.sources.delimited import CsvFormat
+from millrace.streaming.ingest import EXPORT_CSV, SPLITTABLE_CSV, ingest_files
+from millrace.streaming.typed import ingest_typed
 from millrace.tables import Table
 from millrace.tables.copies import deep_copy, shallow_clone
 from millrace.tables.layout import cluster, compact, suggested_file_bytes
@@ -52,25 +58,29 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each new JSON or CSV file once into a bronze table."""
-    table = Table(spark, args.table)
-    ingest_files(args.source, args.format, table, args.progress, hints=args.hints, max_files=args.max_files)
+    options = {"max_files": args.max_files, **({"csv": _csv(args)} if args.format == "csv" else {})}
+    if args.infer_types:
+        ingest_typed(args.source, args.format, Table(spark, args.table), args.progress, **options)
+    else:
+        hints = saved_schema(Table(spark, args.saved_fields)) if args.saved_fields else args.hints
+        ingest_files(args.source, args.format, Table(spark, args.table), args.progress, hints=hints, **options)
 
 
 def trackers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry new tracker files through bronze, silver and gold."""
-    layers = TrackerLayers(spark, args.storage)
+    layers = TrackerLayers(spark, args.storage, args.database, _csv(args))
     layers.refresh(args.source, args.patient_files, args.label)
     layers.run_log().orderBy("run_no", ascending=False).show(1)
 
 
 def trackers_two_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
-    """The same where patients keep arriving too, publishing silver and gold in a database."""
-    TrackerLayers(spark, args.storage).refresh_from_two_feeds(args.source, args.database)
+    """The same where patients keep arriving too, publishing all tables in a database."""
+    TrackerLayers(spark, args.storage, args.database, _csv(args)).refresh_from_two_feeds(args.source)
 
 
 def trackers_repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the readings that were refused for their sign to silver."""
-    TrackerLayers(spark, args.storage).repair_signs(args.patient_files)
+    TrackerLayers(spark, args.storage, csv=_csv(args)).repair_signs(args.patient_files)
 
 
 def trackers_reset(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,14 +98,26 @@ def trackers_live(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def trackers_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the tables bronze, silver and gold of a database by streaming SQL; with --every, keep doing so."""
+    layers = ContinuousLayers(spark, args.storage, args.database)
+    layers.start(args.source, _csv(args).read(spark, args.patient_files, PATIENT), args.every)
+    try:
+        if args.every:
+            spark.streams.awaitAnyTermination()
+    finally:
+        layers.stop()
+
+
 def retail_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry new customer files through to counts per state."""
-    CustomerLayers(spark, args.storage).refresh(args.source)
+    CustomerLayers(spark, args.storage, args.database, _csv(args)).refresh(args.source)
 
 
 def retail_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry new order and customer files through to daily sales per city."""
-    OrderLayers(spark, args.storage, args.cities).refresh(args.order_files, args.customer_files)
+    layers = OrderLayers(spark, args.storage, args.cities, args.database, _csv(args))
+    layers.refresh(args.order_files, args.customer_files)
 
 
 def shop(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +125,11 @@ def shop(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_shop(spark, args.data_dir, args.order_files, args.storage).show()
 
 
+def active_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry the click history and new message files through to the number of users per day."""
+    ActivityLayers(spark, args.storage, args.database).refresh(args.message_files, spark.read.parquet(args.history))
+
+
 def students(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the deliveries of a Parquet change feed that the table does not hold yet."""
     apply_feed(spark.read.parquet(args.feed), Table(spark, args.table))
@@ -129,12 +156,13 @@ def optimize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the files that only old versions need; with --apply, those versions can no longer be read."""
+    """List the folders that only old versions need; with --apply, those versions can no longer be read."""
     table = Table(spark, args.table)
     expiry = expire_versions(table, args.hours, dry_run=not args.apply, allow_short_retention=args.allow_short)
     log.info("%s %d versions", "expired" if args.apply else "would expire", len(expiry.versions))
-    for file in expiry.left:
-        print(file)
+    log.info("removed %d folders and left %d, which earlier runs wrote", len(expiry.removed), len(expiry.left))
+    for folder in expiry.left:
+        print(folder)
 
 
 def copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,11 +175,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *positional: str) -> argparse.ArgumentParser:
+    def command(run: Callable, *arguments: str, multiline: bool | None = None) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for name in positional:
+        for name in arguments:
             options.add_argument(name)
+        if multiline is not None:
+            about = "whether CSV fields may hold line breaks, so that files cannot be split (default: %(default)s)"
+            options.add_argument("--multiline", action=argparse.BooleanOptionalAction, default=multiline, help=about)
         return options
 
     options = command(report)
@@ -161,21 +192,29 @@ def build_parser() -> argparse.ArgumentParser:
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in reports().items())
 
-    options = command(ingest, "source", "table", "progress")
+    options = command(ingest, "source", "table", "progress", multiline=False)
     options.add_argument("--format", choices=("json", "csv"), default="json")
-    options.add_argument("--hints", default="", help='column types, such as "time double"')
+    types = options.add_mutually_exclusive_group()
+    types.add_argument("--hints", default="", help='column types, such as "time double"; other columns are text')
+    types.add_argument("--saved-fields", metavar="TABLE", help="take the hints from a table of discovered fields")
+    types.add_argument("--infer-types", action="store_true", help="infer every column's type from its first values")
     options.add_argument("--max-files", type=int, help="files per batch")
 
-    command(trackers, "source", "patient_files", "storage").add_argument("--label", help="a name for the run log")
-    command(trackers_two_feeds, "source", "storage", "database")
-    command(trackers_repair, "patient_files", "storage")
+    options = command(trackers, "source", "patient_files", "storage", "--database", multiline=True)
+    options.add_argument("--label", help="a name for the run in the log and the tables' histories")
+    command(trackers_two_feeds, "source", "storage", "database", multiline=True)
+    command(trackers_repair, "patient_files", "storage", multiline=True)
     command(trackers_reset, "storage")
-    options = command(trackers_live, "source", "storage")
-    options.add_argument("--every", nargs="?", const=REFRESH_INTERVAL, help=f"by default {REFRESH_INTERVAL}")
-    command(retail_customers, "source", "storage")
-    options = command(retail_orders, "order_files", "customer_files", "storage")
+    for options in (
+        command(trackers_live, "source", "storage"),
+        command(trackers_sql, "source", "patient_files", "storage", "database", multiline=True),
+    ):
+        options.add_argument("--every", nargs="?", const=REFRESH_INTERVAL, help=f"by default {REFRESH_INTERVAL}")
+    command(retail_customers, "source", "storage", "--database", multiline=True)
+    options = command(retail_orders, "order_files", "customer_files", "storage", "--database", multiline=True)
     options.add_argument("--cities", nargs="+", default=CITIES)
     command(shop, "data_dir", "order_files", "storage")
+    command(active_users, "message_files", "history", "storage", "--database")
     command(students, "feed", "table")
 
     command(history, "table")
@@ -202,3 +241,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         log.error("%s", refusal)
         return 1
     return 0
+
+
+def _csv(args: argparse.Namespace) -> CsvFormat:
+    return EXPORT_CSV if args.multiline else SPLITTABLE_CSV

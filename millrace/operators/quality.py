@@ -51,11 +51,15 @@ def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(f"CASE {failures} ELSE {passes(rules)} END" if failures else passes(rules))
 
 
-def refused(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that break a rule, with the broken rules' names in alphabetical order as failed_rules."""
+def with_failed_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add failed_rules, the names of the rules that a row breaks, in alphabetical order."""
     names = ", ".join(f"IF({rule.broken}, {sql_text(rule.name)}, NULL)" for rule in sorted(rules, key=lambda r: r.name))
-    breaking = df.where(" OR ".join(rule.broken for rule in rules))
-    return breaking.selectExpr("*", f"array_compact(array({names})) AS failed_rules")
+    return df.selectExpr("*", f"array_compact(array({names})) AS failed_rules")
+
+
+def refused(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break a rule, with their failed_rules."""
+    return with_failed_rules(df.where(" OR ".join(rule.broken for rule in rules)), rules)
 
 
 def require_rules(df: DataFrame, rules: Sequence[Rule]) -> None:

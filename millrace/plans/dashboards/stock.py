@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.changes import Insert, Update
 from millrace.tables import Table, Version
+from millrace.tables.history import ID_BUCKET
 
 STOCK_KEY = ("l_partkey", "l_suppkey")
 
 
 def open_stock(quantities: DataFrame, stock: Table) -> Version:
     """Start the stock table from one quantity per key. Its outcome column tells what deliveries did to a row."""
-    return stock.replace(quantities.selectExpr(*STOCK_KEY, "quantity", "'kept' AS outcome"))
+    rows = quantities.selectExpr(*STOCK_KEY, "quantity", "'kept' AS outcome")
+    return stock.replace(rows, partition_by="l_partkey", partition_transform=ID_BUCKET)
 
 
 def book_deliveries(deliveries: DataFrame, stock: Table) -> Version:

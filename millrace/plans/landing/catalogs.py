@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from millrace.operators.nested import flatten
 from millrace.operators.schemas import text_schema
-from millrace.sources.files import read_documents, read_json_lines, write_json_lines
+from millrace.sources.files import Naming, read_documents, read_json_lines, source_file, write_json_lines
 
 CATALOG = (
     "feed struct<source:string,page:bigint>, "
@@ -19,17 +19,17 @@ CATALOG = (
 )
 
 
-def read_catalogs(spark: SparkSession, pattern: str) -> DataFrame:
+def read_catalogs(spark: SparkSession, pattern: str, naming: Naming = source_file) -> DataFrame:
     """One row per parsable document whose path matches the pattern: file_name, feed and products."""
-    return read_documents(spark, pattern, StructType.fromDDL(CATALOG))
+    return read_documents(spark, pattern, StructType.fromDDL(CATALOG), naming)
 
 
-def split_into_json_lines(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
+def split_into_json_lines(spark: SparkSession, pattern: str, folder: str, naming: Naming = source_file) -> DataFrame:
     """Write one JSON line per product into a new folder, and return the records as read back.
 
     Unlike the documents, such files can be split among tasks. A document without products leaves one empty record.
     """
-    products = read_catalogs(spark, pattern).select("file_name", F.inline_outer("products"))
+    products = read_catalogs(spark, pattern, naming).select("file_name", F.inline_outer("products"))
     write_json_lines(products, folder)
     return read_json_lines(spark, folder, products.schema)
 

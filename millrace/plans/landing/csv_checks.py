@@ -31,7 +31,7 @@ def column_types(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     first_header = file_headers.agg(F.min_by("header", "file_name").alias("header"))
     names = first_header.select(F.posexplode(csv.split("header")))
     columns = names.selectExpr("pos + 1 AS column_no", "col AS column_name")
-    types = text_column_types(after_header(lines, file_headers.drop("header")), csv.split("line"))
+    types = text_column_types(after_header(lines, file_headers), csv.split("line"))
     return columns.join(types, "column_no", "left").fillna({"data_type": "string"})
 
 
@@ -53,7 +53,7 @@ def load_strictly(lines: DataFrame, csv: CsvFormat, table: Table) -> Version:
     widest = file_headers.orderBy(F.desc("width"), "file_name").select("names").first()
     names = _column_names(widest.names if widest else [""])
 
-    data = after_header(lines, file_headers.select("file_name", "header_no", "width")).where(has_content("line"))
+    data = after_header(lines, file_headers.drop("names")).where(has_content("line"))
     rows = data.select(csv.split("line").alias("fields"), "width").selectExpr(
         *[f"nullif(get(fields, {index}), '')" for index in range(len(names))], "array_size(fields) = width"
     )

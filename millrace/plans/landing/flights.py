@@ -12,7 +12,9 @@ from millrace.functions.names import qualified
 from millrace.operators.reshape import by_unordered_pair
 from millrace.plans.landing.zone import CSV_FOLDERS, folder_lines
 from millrace.session import stored
-from millrace.sources.catalog import Scope, create_view, register_files
+from millrace.sources.catalog import Scope, create_view, list_visible, register_files
+from millrace.sources.datasets import inline_table
+from millrace.sources.files import Naming
 from millrace.sources.lines import data_lines, drop_row_range, parse_lines, read_lines, skip_rows
 
 FLIGHT = "flight_date date, delay int, distance int, origin string, destination string"
@@ -23,6 +25,11 @@ FLIGHT_VIEWS = {
     "distance_gt_1000": (Scope.APPLICATION, "distance > 1000"),
     "atl_den_late": (Scope.SESSION, "origin = 'ATL' AND destination = 'DEN' AND delay > 120"),
 }
+SCOPED_VIEWS = {
+    "route_flights": FLIGHT_VIEWS["abq_lax"],
+    "late_flights": FLIGHT_VIEWS["delay_gt_120"],
+    "long_flights": FLIGHT_VIEWS["distance_gt_1000"],
+}
 LATE_ROUTES = """
 WITH routes(origin, destination, late_flights, longest_delay) AS (
     WITH late AS (
@@ -39,7 +46,7 @@ ORDER BY late_flights DESC, origin, destination
 def publish_flight_views(spark: SparkSession, folder: str, database: str) -> DataFrame:
     """Register flight files as an external table, publish ``FLIGHT_VIEWS``, and return each view's rows by name."""
     table = f"{database}.flights"
-    register_files(spark, table, folder, "csv", FLIGHT, FLIGHT_CSV.read_options)
+    register_files(spark, table, folder, "csv", FLIGHT, FLIGHT_CSV.read_options, recursive=True)
     selections = []
     for name, (scope, condition) in FLIGHT_VIEWS.items():
         home = f"{database}.{name}" if scope is Scope.LASTING else name
@@ -48,6 +55,34 @@ def publish_flight_views(spark: SparkSession, folder: str, database: str) -> Dat
     return reduce(DataFrame.union, selections)
 
 
+def views_per_session(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Register flights and ``SCOPED_VIEWS`` in a new session, and list what it and a second session see.
+
+    One row per session_no and object_name: where it is listed_under, is_temporary, its row_count as that
+    session reads it, and the session's current_database. The caller's own session is left as it is.
+    """
+    sessions = spark.newSession(), spark.newSession()
+    sessions[0].catalog.setCurrentDatabase(qualified(database))
+    register_files(sessions[0], "flights", folder, "csv", FLIGHT, FLIGHT_CSV.read_options, recursive=True)
+    for name, (scope, condition) in SCOPED_VIEWS.items():
+        create_view(sessions[0], name, f"SELECT * FROM {qualified(database)}.flights WHERE {condition}", scope)
+    sessions[1].catalog.setCurrentDatabase(qualified(database))
+
+    report = []
+    for number, session in enumerate(sessions, start=1):
+        current = session.catalog.currentDatabase()
+        for seen in list_visible(session):
+            if seen.name in ("flights", *SCOPED_VIEWS):
+                place = "current" if seen.database == current else seen.database
+                rows = session.table(seen.full_name).count()
+                report.append((number, seen.name, place, seen.is_temporary, rows, current))
+    layout = (
+        "session_no int, object_name string, listed_under string, is_temporary boolean, "
+        "row_count bigint, current_database string"
+    )
+    return inline_table(spark, report, layout)
+
+
 def parse_flights(lines: DataFrame) -> DataFrame:
     """One flight per line that is neither a header nor blank."""
     return parse_lines(data_lines(lines), FLIGHT_CSV, FLIGHT)
@@ -86,9 +121,10 @@ def csv_skip_rows(spark: SparkSession, data_dir: str, skipped: int = 10) -> Data
     return parse_lines(rows, FLIGHT_CSV, FLIGHT, "file_name", "row_no")
 
 
-def read_flights_after(spark: SparkSession, folder: str, skipped: int) -> DataFrame:
+def read_flights_after(spark: SparkSession, folder: str, skipped: int, naming: Naming | None = None) -> DataFrame:
     """The same straight from a folder of files."""
-    return parse_lines(skip_rows(stored(read_lines(spark, folder)), skipped), FLIGHT_CSV, FLIGHT, "file_name", "row_no")
+    rows = skip_rows(stored(read_lines(spark, folder, naming)), skipped)
+    return parse_lines(rows, FLIGHT_CSV, FLIGHT, "file_name", "row_no")
 
 
 def csv_drop_row_range(spark: SparkSession, data_dir: str, first: int = 11, last: int = 20) -> DataFrame:

@@ -29,17 +29,20 @@ def events_with_metrics(log: DataFrame) -> DataFrame:
 
 def logged_output_rows(spark: SparkSession, folder: str, database: str) -> DataFrame:
     """Register a log folder as a table, publish the view flow_metrics, and return num_output_rows per event."""
-    log = register_files(spark, f"{database}.flow_log", folder, "text", "line string", JSON_LINE_END)
+    log = register_files(spark, f"{database}.flow_log", folder, "text", "line string", JSON_LINE_END, recursive=True)
     return publish(events_with_metrics(log), "flow_metrics").selectExpr(
         "flow_name", "logged_at", "try_cast(get_json_object(metrics, '$.num_output_rows') AS bigint) AS num_output_rows"
     )
 
 
-def written_output_rows(flows: Mapping[str, Table]) -> DataFrame:
-    """The same three columns for this library's own jobs, from the histories of the named tables."""
-    logged_at = iso_instant(F.col("committed_at").cast("string")).alias("logged_at")
-    written = F.expr("rows_inserted + rows_updated AS num_output_rows")
-    per_flow = [
-        table.history().select(F.lit(name).alias("flow_name"), logged_at, written) for name, table in flows.items()
-    ]
-    return reduce(DataFrame.union, per_flow)
+def written_output_rows(tables: Mapping[str, Table]) -> DataFrame:
+    """Publish, as the view table_flow_metrics, one row per write in the histories of the named tables.
+
+    It has the write's run, the table_name, written_at and num_output_rows: the rows of an append, and the whole
+    table after any other write. No table is read.
+    """
+    written_at = iso_instant(F.col("committed_at").cast("string")).alias("written_at")
+    written = F.expr("IF(operation = 'APPEND', rows_inserted, row_count) AS num_output_rows")
+    histories = (table.versions.rows().withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    writes = reduce(DataFrame.union, histories).where("operation != 'CREATE TABLE'")
+    return publish(writes.select("run", "table_name", written, written_at), "table_flow_metrics")

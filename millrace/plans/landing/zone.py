@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.sources.datasets import load
 from millrace.sources.delimited import CsvFormat
-from millrace.sources.files import read_binary
+from millrace.sources.files import Naming, read_binary, source_file
 
 CSV_FOLDERS = {"flights": CsvFormat(","), "sales_csv": CsvFormat("|")}
 
@@ -17,8 +17,8 @@ def folder_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return load(spark, data_dir, "landing_lines").where(F.col("folder") == folder).drop("folder")
 
 
-def inventory(spark: SparkSession, folder: str) -> DataFrame:
+def inventory(spark: SparkSession, folder: str, naming: Naming = source_file) -> DataFrame:
     """Each file under a folder with its size and the SHA-256 of its bytes."""
-    return read_binary(spark, folder).selectExpr(
+    return read_binary(spark, folder, naming).selectExpr(
         "file_name", "length AS length_bytes", "sha2(content, 256) AS content_sha256"
     )

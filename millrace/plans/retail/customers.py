@@ -11,9 +11,10 @@ from millrace.functions.text import DECIMAL
 from millrace.operators.drift import RESCUED_DATA
 from millrace.operators.quality import OnViolation, Rule, require_rules
 from millrace.operators.schemas import require_schema, text_schema
+from millrace.sources.delimited import CsvFormat
 from millrace.sources.files import LINEAGE
 from millrace.streaming.ingest import EXPORT_CSV, ingest_files, stream_files
-from millrace.streaming.layers import accumulate, propagate
+from millrace.streaming.layers import accumulate, name_layers, propagate
 from millrace.streaming.sinks import publish_totals
 from millrace.tables import Table
 
@@ -36,10 +37,12 @@ def count_by_state(customers: DataFrame) -> DataFrame:
     return customers.groupBy("state").agg(F.count("customer_id").alias("customer_count"))
 
 
-def stream_state_counts(source: str, counts: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def stream_state_counts(
+    source: str, counts: Table, checkpoint: str, interval: str | None = None, csv: CsvFormat = EXPORT_CSV
+) -> StreamingQuery:
     """Keep a table of counts current straight from the files, whose header names their columns."""
-    names = EXPORT_CSV.header(counts.spark, source) or CUSTOMER_COLUMNS
-    options = {**EXPORT_CSV.read_options, "enforceSchema": "false"}
+    names = csv.header(counts.spark, source) or CUSTOMER_COLUMNS
+    options = {**csv.read_options, "enforceSchema": "false"}
     customers = stream_files(counts.spark, source, "csv", text_schema(names), options)
     return publish_totals(count_by_state(customers), counts, checkpoint, interval=interval)
 
@@ -47,17 +50,20 @@ def stream_state_counts(source: str, counts: Table, checkpoint: str, interval: s
 class CustomerLayers:
     """Bronze holds every exported row as text, silver those with a valid postcode, gold their counts per state."""
 
-    def __init__(self, spark: SparkSession, storage: str):
+    def __init__(self, spark: SparkSession, storage: str, database: str | None = None, csv: CsvFormat = EXPORT_CSV):
         self.storage = storage
+        self.csv = csv
         self.bronze = Table(spark, f"{storage}/bronze")
         self.silver = Table(spark, f"{storage}/silver")
         self.gold = Table(spark, f"{storage}/gold")
+        names = {"customers_bronze": self.bronze, "customers_silver": self.silver, "customers_by_state": self.gold}
+        name_layers(names, database, storage)
 
     def refresh(self, source: str) -> None:
         """Carry the new files through all layers, validating each before the next is built from it."""
         self.gold.create(STATE_COUNTS, if_not_exists=True)
         require_schema(self.gold.version().definition.schema, STATE_COUNTS)
-        ingest_files(source, "csv", self.bronze, f"{self.storage}/progress")
+        ingest_files(source, "csv", self.bronze, f"{self.storage}/progress", csv=self.csv)
         if not self.bronze.exists():
             return
         require_schema(self.bronze.version().definition.schema, CUSTOMER_LAYER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import quote_plus
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from millrace.functions.text import to_number
 from millrace.functions.times import utc_day_of, whole_second
 from millrace.operators.drift import RESCUED_DATA
-from millrace.operators.joins import balanced_join
 from millrace.operators.quality import OnViolation, Rule, rule_report
 from millrace.sources.datasets import load
+from millrace.sources.delimited import CsvFormat
 from millrace.sources.files import with_lineage
-from millrace.streaming.ingest import ingest_files, stream_files
-from millrace.streaming.layers import accumulate, propagate
+from millrace.streaming.ingest import EXPORT_CSV, ingest_files, stream_files
+from millrace.streaming.layers import accumulate, name_layers, propagate
 from millrace.streaming.sinks import append_to_table
 from millrace.tables import Table
 
@@ -44,7 +45,11 @@ ORDER_EXPECTATIONS = (
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give orders a time and a day, and the details of every customer row with their id and name, if any."""
+    """Give orders a time and a day, and the details of every customer row with their id and name, if any.
+
+    An order without a number takes no partners, so that the rule which drops it counts it once.
+    Both sides are plain scans, which leaves a busy customer to adaptive skew handling.
+    """
     timed = orders.withColumn("order_datetime", whole_second(to_number(F.col("order_datetime")))).select(
         "order_number",
         *CUSTOMER_KEY,
@@ -53,7 +58,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         utc_day_of("order_datetime").alias("order_date"),
         "ordered_products",
     )
-    return balanced_join(timed, customers.select(*CUSTOMER_KEY, *CUSTOMER_DETAILS), CUSTOMER_KEY, "left")
+    known = customers.selectExpr("customer_id AS known_id", "customer_name AS known_name", *CUSTOMER_DETAILS)
+    matches = f"customer_id = known_id AND customer_name = known_name AND {VALID_ORDER_NUMBER.condition}"
+    return timed.join(known, F.expr(matches), "left").drop("known_id", "known_name")
 
 
 def daily_sales(orders: DataFrame, city: str) -> DataFrame:
@@ -68,13 +75,24 @@ def daily_sales(orders: DataFrame, city: str) -> DataFrame:
 class OrderLayers:
     """The order job's tables under one storage location. It can be stopped at any point and run again."""
 
-    def __init__(self, spark: SparkSession, storage: str, cities: Sequence[str] = CITIES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        storage: str,
+        cities: Sequence[str] = CITIES,
+        database: str | None = None,
+        csv: CsvFormat = EXPORT_CSV,
+    ):
         self.spark = spark
+        self.csv = csv
         self.storage = storage
         self.raw_orders, self.customers, self.silver = (
             Table(spark, f"{storage}/{name}") for name in ("raw_orders", "customers", "orders")
         )
         self.gold = {city: Table(spark, f"{storage}/sales_in_{quote_plus(city)}") for city in cities}
+        names = {"raw_orders": self.raw_orders, "customers": self.customers, "orders": self.silver}
+        names |= {re.sub("[^a-z0-9]", "_", f"sales in {city.lower()}"): table for city, table in self.gold.items()}
+        name_layers(names, database, storage)
 
     def refresh(self, order_files: str, customer_files: str) -> None:
         """Run all layers in order. An order is enriched from the customers that have landed when it is processed."""
@@ -85,7 +103,7 @@ class OrderLayers:
 
     def refresh_silver(self, order_files: str, customer_files: str) -> None:
         """Ingest both folders, and append the new orders that have a number; silver's history counts the others."""
-        ingest_files(customer_files, "csv", self.customers, f"{self.storage}/progress/customers")
+        ingest_files(customer_files, "csv", self.customers, f"{self.storage}/progress/customers", csv=self.csv)
         orders = stream_files(self.spark, order_files, "json", RAW_ORDER, {"columnNameOfCorruptRecord": RESCUED_DATA})
         append_to_table(with_lineage(orders), self.raw_orders, f"{self.storage}/progress/orders")
         enrich = partial(enrich_orders, customers=self.customers.read())

@@ -10,16 +10,22 @@ from millrace.operators.changes import Insert
 from millrace.plans.shop.messages import new_events
 from millrace.sources.datasets import load
 from millrace.tables import Table, Version
+from millrace.tables.history import DAY_OF_MICROS
 from millrace.tables.layout import TARGET_FILE_BYTES, cluster, compact, file_ranges, file_sizes
 
 CLUSTER_COLUMNS = ("user_id", "event_timestamp")
 MIN_CLUSTERED_FILES = 32
 
 
+def store_events(history: DataFrame, events: Table) -> Version:
+    """Replace a table with the click history, one folder per day."""
+    return events.replace(history, partition_by="event_timestamp", partition_transform=DAY_OF_MICROS)
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> Table:
     """A new table that holds the click history."""
     table = Table.scratch(spark, "events")
-    table.replace(load(spark, data_dir, "web_events"))
+    store_events(load(spark, data_dir, "web_events"), table)
     return table
 
 
@@ -56,7 +62,8 @@ def compact_and_count(events: Table, target_bytes: int = TARGET_FILE_BYTES) -> D
 
 def cluster_files_two_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the history out for searches by user or by time, and report the range that each file covers."""
-    events = stored_events(spark, data_dir)
+    events = Table.scratch(spark, "events")
+    events.replace(load(spark, data_dir, "web_events"))
     cluster(events, CLUSTER_COLUMNS, min_files=MIN_CLUSTERED_FILES)
     ranges = file_ranges(events, CLUSTER_COLUMNS)
     return ranges.selectExpr("xxhash64(file) AS file_no", "* EXCEPT (file, file_bytes)")

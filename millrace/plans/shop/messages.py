@@ -47,7 +47,7 @@ EXAMPLE_EVENT = {
 
 def load_raw_messages(folder: str, source_name: str, raw: Table) -> Version:
     """Register JSON files of broker records as ``source_name`` and copy them, byte for byte, into a new table."""
-    records = register_files(raw.spark, source_name, folder, "json", MESSAGE, {"mode": "FAILFAST"})
+    records = register_files(raw.spark, source_name, folder, "json", MESSAGE, {"mode": "FAILFAST"}, recursive=True)
     raw.create(MESSAGE)
     loaded = raw.append(records)
     written = raw.spark.read.parquet(*loaded.paths) if loaded.paths else raw.read()

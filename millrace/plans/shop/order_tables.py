@@ -17,6 +17,7 @@ from millrace.sources.catalog import create_database, describe, list_tables
 from millrace.sources.datasets import inline_table, load
 from millrace.sources.folder import Folder
 from millrace.tables import Table, Version
+from millrace.tables.history import DAY_OF_MICROS
 from millrace.tables.layout import file_stats
 
 log = logging.getLogger(__name__)
@@ -31,9 +32,9 @@ ORDER_CONSTRAINTS = {
 
 
 def stored_orders(spark: SparkSession, data_dir: str) -> Table:
-    """A new table that holds the order history."""
-    table = Table.scratch(spark, "orders")
-    table.replace(load(spark, data_dir, "shop_orders"))
+    """A new table that holds the order history, one folder per day."""
+    table, orders = Table.scratch(spark, "orders"), load(spark, data_dir, "shop_orders")
+    table.replace(orders, partition_by="transaction_timestamp", partition_transform=DAY_OF_MICROS)
     return table
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.shop.event_tables import merge_email_events
+from millrace.plans.shop.event_tables import merge_email_events, store_events
 from millrace.plans.shop.messages import new_events
 from millrace.plans.shop.sales_files import as_orders, stream_sales
 from millrace.plans.shop.users import merge_user_feed, store_users
@@ -28,7 +28,7 @@ def refresh_shop(spark: SparkSession, data_dir: str, order_files: str, storage:
     users_start = store_users(load(spark, data_dir, "shop_users"), users)
     merge_user_feed(load(spark, data_dir, "users_dirty"), users)
 
-    events_start = events.replace(load(spark, data_dir, "web_events"))
+    events_start = store_events(load(spark, data_dir, "web_events"), events)
     merge_email_events(new_events(spark, data_dir), events)
 
     report = [

@@ -13,6 +13,7 @@ from millrace.plans.shop.orders import with_order_date
 from millrace.session import stored
 from millrace.sources.catalog import describe, publish, refreshed, register_files
 from millrace.sources.datasets import load
+from millrace.sources.delimited import with_decimals, with_decimals_as_text
 from millrace.sources.files import with_lineage
 from millrace.sources.lines import data_lines, parse_lines
 from millrace.streaming.ingest import stream_files
@@ -49,8 +50,12 @@ def table_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_sales(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Name a folder of order files, with its schema, header and delimiter, as an external table."""
-    return register_files(spark, name, folder, "csv", SALE, SALES_CSV.read_options)
+    """Name a folder of order files, with its schema, header and delimiter, as an external table.
+
+    The table holds revenues as they are written. The rows returned here have them as numbers.
+    """
+    layout, options = with_decimals_as_text(SALE).toDDL(), SALES_CSV.read_options
+    return with_decimals(register_files(spark, name, folder, "csv", layout, options, recursive=True), SALE)
 
 
 def load_sales(folder: str, sales: Table) -> Version:
@@ -61,7 +66,7 @@ def load_sales(folder: str, sales: Table) -> Version:
 def append_sales_files(rows: DataFrame, name: str) -> DataFrame:
     """Add rows as new files to the folder behind a registered table, and return the table showing them."""
     SALES_CSV.append(rows, describe(rows.sparkSession, name).location)
-    return refreshed(rows.sparkSession, name)
+    return with_decimals(refreshed(rows.sparkSession, name), SALE)
 
 
 def append_and_compare(rows: DataFrame, name: str) -> DataFrame:
@@ -81,7 +86,7 @@ def append_and_compare(rows: DataFrame, name: str) -> DataFrame:
 
 def stream_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the order files under a folder, as they land."""
-    return stream_files(spark, folder, "csv", SALE, SALES_CSV.read_options)
+    return with_decimals(stream_files(spark, folder, "csv", with_decimals_as_text(SALE), SALES_CSV.read_options), SALE)
 
 
 def load_new_sales(folder: str, sales: Table, checkpoint: str) -> StreamingQuery:
@@ -89,9 +94,9 @@ def load_new_sales(folder: str, sales: Table, checkpoint: str) -> StreamingQuery
     return append_to_table(with_lineage(stream_sales(sales.spark, folder)), sales, checkpoint)
 
 
-def loaded_files(sales: Table) -> DataFrame:
-    """What each file has brought into a table that :func:`load_new_sales` fills."""
-    per_file = sales.read().groupBy(F.col("source_file").alias("file_name"))
+def loaded_files(loaded: DataFrame) -> DataFrame:
+    """What each file has brought, among the rows of a table that :func:`load_new_sales` fills."""
+    per_file = loaded.groupBy(F.col("source_file").alias("file_name"))
     return per_file.agg(F.count("*").alias("rows_loaded"), F.sum("purchase_revenue_in_usd").alias("revenue"))
 
 

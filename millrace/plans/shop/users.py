@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.names import qualified
 from millrace.functions.sql_functions import random_test
 from millrace.functions.times import utc_day
 from millrace.operators.changes import Insert, Update
@@ -16,7 +17,7 @@ from millrace.sources.datasets import load
 from millrace.sources.files import with_lineage
 from millrace.sources.jdbc import DatabaseTable
 from millrace.tables import Table, Version
-from millrace.tables.naming import register
+from millrace.tables.history import ID_BUCKET
 
 DATABASE_URL = "spark.millrace.jdbc.url"
 EXPORTED_COLUMNS = ("user_id", "user_first_touch_timestamp", "email")
@@ -24,7 +25,8 @@ EXPORTED_COLUMNS = ("user_id", "user_first_touch_timestamp", "email")
 
 def store_users(history: DataFrame, users: Table) -> Version:
     """Replace the users table from the history. Its outcome column tells what feeds have since done to a row."""
-    return users.replace(history.withColumn("outcome", F.lit("kept")))
+    rows = history.withColumn("outcome", F.lit("kept"))
+    return users.replace(rows, partition_by="user_id", partition_transform=ID_BUCKET)
 
 
 def merge_user_feed(feed: DataFrame, users: Table) -> Version:
@@ -48,7 +50,8 @@ def publish_personal_data(history: DataFrame, table: Table, name: str) -> DataFr
     """Replace a table with the users read from files, a folder per first-touch day, and publish it under a name."""
     rows = with_lineage(history).withColumn("first_touch_date", utc_day("user_first_touch_timestamp"))
     table.replace(rows, partition_by="first_touch_date", comment="Holds personal data")
-    return register(table, name)
+    table.register(name)
+    return table.spark.table(qualified(name))
 
 
 def users_pii_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def users_pii_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_users(users: DataFrame, target: DatabaseTable) -> DataFrame:
     """Replace a table in a SQL database with the users, and publish it, without a copy, as the view exported_users."""
     target.overwrite(users.select(*EXPORTED_COLUMNS))
-    return publish(target.read(users.sparkSession), "exported_users")
+    borders = target.even_borders(users, "user_first_touch_timestamp")
+    return publish(target.read(users.sparkSession, "user_first_touch_timestamp", borders), "exported_users")
 
 
 def users_database_roundtrip(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from millrace.operators.changes import Delete, Insert, Update
 from millrace.sources.datasets import load
 from millrace.tables import Table
+from millrace.tables.history import ID_BUCKET
 
 STUDENT = "student_id bigint, name string, score double"
+LAYOUT = {"partition_by": "student_id", "partition_transform": ID_BUCKET}
 FEED = "student changes"
 FEED_CLAUSES = (
     Update("s.change_type = 'update'"),
@@ -32,7 +34,7 @@ def apply_feed(changes: DataFrame, students: Table) -> None:
     """
     latest_change = F.expr("CAST(max(changed_at) AS timestamp_ntz)")
     deliveries = sorted(changes.groupBy("batch_no").agg(latest_change).collect())
-    students.create(STUDENT, if_not_exists=True, at=deliveries[0][1] if deliveries else None)
+    students.create(STUDENT, if_not_exists=True, at=deliveries[0][1] if deliveries else None, **LAYOUT)
     for batch_no, changed_at in deliveries:
         if not students.latest().has_applied(FEED, batch_no):
             delivery = last_changes(changes.where(f"batch_no = {batch_no}"))
@@ -53,7 +55,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lifecycle(changes: DataFrame, students: Table) -> None:
     """Create the table, load the first delivery, correct and prune its scores, and merge the rest: versions 0 to 4."""
-    students.create(STUDENT)
+    students.create(STUDENT, **LAYOUT)
     students.append(changes.where("batch_no = 1").select("student_id", "name", "score"))
     students.update("name LIKE 'T%'", {"score": "score + 1"})
     students.delete("score > 6 OR isnan(score)")

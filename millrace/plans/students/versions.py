@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.students.feed import replayed_students
-from millrace.sources.datasets import inline_table
 from millrace.tables import Table
 from millrace.tables.retention import expire_versions
 
@@ -46,17 +46,15 @@ def restored(table: Table, version_no: int) -> DataFrame:
 def retention_report(table: Table) -> DataFrame:
     """Per version: when it was superseded, whether it has expired, and otherwise the rows that reading it gives."""
     newest, oldest = table.version().version_no, table.oldest_readable()
-    rows = [
-        (
-            number,
-            table.version(number + 1).committed_at.isoformat() if number < newest else None,
-            number < oldest,
-            table.read(number).count() if number >= oldest else None,
-        )
-        for number in range(newest + 1)
-    ]
-    layout = "version_no bigint, superseded_at timestamp_ntz, expired boolean, readable_rows bigint"
-    return inline_table(table.spark, rows, layout)
+    readable = reduce(DataFrame.union, (_numbered(table, n).select("version_no") for n in range(oldest, newest + 1)))
+    successors = table.history().selectExpr("read_version AS version_no", "committed_at AS superseded_at")
+    versions = table.history().join(successors, "version_no", "left")
+    return versions.join(readable.groupBy("version_no").count(), "version_no", "left").selectExpr(
+        "version_no",
+        "superseded_at",
+        f"version_no < {oldest} AS expired",
+        f"IF(version_no < {oldest}, NULL, coalesce(count, 0)) AS readable_rows",
+    )
 
 
 def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     students = replayed_students(spark, data_dir)
     now = students.version().committed_at
     planned = expire_versions(students, now=now)
-    log.info("versions %s will expire, which frees %d files", list(planned.versions), len(planned.files))
+    log.info("versions %s will expire, which frees %d folders", list(planned.versions), len(planned.folders))
     expire_versions(students, now=now, dry_run=False)
     return retention_report(students)
 

@@ -17,20 +17,27 @@ from millrace.plans.trackers.readings import (
     typed_readings,
     with_patients,
 )
-from millrace.sources.catalog import create_database
-from millrace.sources.folder import Folder, Journal
+from millrace.sources.delimited import CsvFormat
+from millrace.sources.folder import Folder
+from millrace.sources.ledger import Ledger
 from millrace.streaming.ingest import EXPORT_CSV, ingest_files
-from millrace.streaming.layers import accumulate, propagate, propagate_join
+from millrace.streaming.layers import accumulate, name_layers, propagate, propagate_join
 from millrace.tables import Table, Version
-from millrace.tables.naming import register
+from millrace.tables.history import MONTH
 
 log = logging.getLogger(__name__)
 
 BRONZE_HINTS = "device_id string, mrn string, heartrate string, time double"
 SILVER = "device_id int, mrn bigint, heartrate double, reading_time timestamp, name string, repaired boolean"
 GOLD = "mrn bigint, name string, reading_date date, heartrate_sum double, reading_count bigint, avg_heartrate double"
+CATALOG_NAMES = {
+    "bronze": "recordings_bronze",
+    "patients": "patients",
+    "silver": "recordings_enriched",
+    "gold": "daily_patient_avg",
+}
 RUN_LOG = (
-    "run_no bigint, label string, new_bronze_rows bigint, new_silver_rows bigint, new_gold_rows bigint, "
+    "label string, new_bronze_rows bigint, new_silver_rows bigint, new_gold_rows bigint, "
     "bronze_rows bigint, silver_rows bigint, gold_rows bigint"
 )
 
@@ -39,56 +46,59 @@ class TrackerLayers:
     """The job's tables and progress under one storage location. It can be stopped at any point and run again.
 
     Bronze holds every reading as it came. Silver pairs the readings that have a positive heart
-    rate with their patients. Gold holds the mean per patient and day.
+    rate with their patients. Gold holds the mean per patient and day. With a ``database``, all
+    tables are also known there by their ``CATALOG_NAMES``.
     """
 
-    def __init__(self, spark: SparkSession, storage: str):
-        root = Folder(spark, storage)
+    def __init__(self, spark: SparkSession, storage: str, database: str | None = None, csv: CsvFormat = EXPORT_CSV):
         self.spark = spark
-        self.location = f"{root.path}/generation_{len(Journal(root, 'resets'))}"
-        self.bronze, self.patients, self.silver, self.gold = (
-            Table(spark, f"{self.location}/{name}") for name in ("bronze", "patients", "silver", "gold")
-        )
-        self._runs = Journal(Folder(spark, self.location), "runs")
+        self.csv = csv
+        self.location = f"{Folder(spark, storage).path}/generation_{len(_resets(spark, storage))}"
+        self.tables = {layer: Table(spark, f"{self.location}/{layer}") for layer in CATALOG_NAMES}
+        self.bronze, self.patients, self.silver, self.gold = self.tables.values()
+        self._runs = Ledger(spark, f"{self.location}/runs", RUN_LOG)
+        name_layers({CATALOG_NAMES[layer]: table for layer, table in self.tables.items()}, database, self.location)
 
     @classmethod
     def reset(cls, spark: SparkSession, storage: str) -> TrackerLayers:
         """Start tables and progress afresh in a new folder. The earlier ones are left as they are."""
-        Journal(Folder(spark, storage), "resets").add({"retired": cls(spark, storage).location})
+        _resets(spark, storage).add(retired=cls(spark, storage).location)
         return cls(spark, storage)
 
-    def refresh(self, source: str, patient_files: str, label: str | None = None) -> None:
+    def store_patients(self, patient_files: str, label: str | None = None) -> Version:
+        """Replace the patients table, for runs that are given no patient files."""
+        self.patients.run = label
+        return self.patients.replace(self.csv.read(self.spark, patient_files, PATIENT))
+
+    def refresh(self, source: str, patient_files: str | None = None, label: str | None = None) -> None:
         """Carry the reading files that are new in ``source`` through all layers, log the run, and stop.
 
-        The patient list is read whole from CSV files and must be complete when a reading arrives.
+        The patient list, from CSV files or as last stored, must be complete when a reading arrives.
         """
-        patients = EXPORT_CSV.read(self.spark, patient_files, PATIENT)
-        self._ingest_readings(source)
+        patients = self._patient_list(patient_files)
+        self._ingest_readings(source, label)
         propagate(self.bronze, self.silver, lambda new: _silver_rows(new, patients), [POSITIVE_HEARTRATE])
         self._finish(label)
 
-    def refresh_from_two_feeds(self, source: str, database: str, label: str | None = None) -> None:
+    def refresh_from_two_feeds(self, source: str, label: str | None = None) -> None:
         """Like :meth:`refresh` where patients keep arriving too, in ``source/readings`` and ``source/patients``.
 
-        A reading finds its patient whichever comes first. Silver and gold are published in ``database``.
-        A storage location serves one of the two ways of refreshing until it is reset.
+        A reading finds its patient whichever comes first. A storage location serves one of the two ways
+        of refreshing until it is reset.
         """
-        self._ingest_readings(f"{source}/readings")
-        ingest_files(f"{source}/patients", "csv", self.patients, f"{self.location}/progress/patients")
+        self._ingest_readings(f"{source}/readings", label)
+        ingest_files(f"{source}/patients", "csv", self.patients, f"{self.location}/progress/patients", csv=self.csv)
         if self.patients.exists():
             propagate_join(self.bronze, self.patients, self.silver, _silver_rows, [POSITIVE_HEARTRATE])
         self._finish(label)
-        create_database(self.spark, database, f"{self.location}/database")
-        register(self.silver, f"{database}.recordings_enriched")
-        register(self.gold, f"{database}.daily_patient_avg")
 
-    def repair_signs(self, patient_files: str) -> Version:
+    def repair_signs(self, patient_files: str | None = None) -> Version:
         """Add to silver, with their absolute heart rate, the readings that were refused for their sign.
 
         One is left out if silver already has a reading of that patient in that second. The next
         refresh carries the new rows into gold.
         """
-        patients = EXPORT_CSV.read(self.spark, patient_files, PATIENT)
+        patients = self._patient_list(patient_files)
         refused = typed_readings(self.bronze.read()).where("heartrate <= 0")
         corrected = refused.withColumns({"heartrate": F.abs("heartrate"), "repaired": F.lit(True)})
         repaired = with_patients(corrected, patients)
@@ -101,23 +111,35 @@ class TrackerLayers:
         return self.bronze.version().row_count == self.silver.version().row_count
 
     def daily_averages(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The gold table, or an inclusive range of its days."""
-        days = self.gold.read().select(*DAILY_KEYS, "avg_heartrate")
+        """The gold table, or an inclusive range of its days. Given both ends, only their months are opened."""
+        if first_day and last_day:
+            offsets = self.spark.range((last_day - first_day).days + 1, numPartitions=1)
+            wanted = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("reading_date"))
+            days = self.gold.read_partitions_of(wanted)
+        else:
+            days = self.gold.read()
         if first_day:
             days = days.where(F.col("reading_date") >= first_day)
         if last_day:
             days = days.where(F.col("reading_date") <= last_day)
-        return days
+        return days.select(*DAILY_KEYS, "avg_heartrate")
 
     def run_log(self) -> DataFrame:
         """One row per finished run: what it added to each table, and the tables' sizes afterwards."""
-        return self.spark.read.json([self._runs.path] if len(self._runs) else [], RUN_LOG)
+        return self._runs.rows().selectExpr("entry_no + 1 AS run_no", "* EXCEPT (entry_no)")
+
+    def _patient_list(self, patient_files: str | None) -> DataFrame:
+        return self.csv.read(self.spark, patient_files, PATIENT) if patient_files else self.patients.read()
 
-    def _ingest_readings(self, source: str) -> None:
+    def _ingest_readings(self, source: str, label: str | None) -> None:
+        for table in self.tables.values():
+            table.run = label
         self.silver.create(SILVER, if_not_exists=True)
         self.gold.create(
             GOLD,
             if_not_exists=True,
+            partition_by="reading_date",
+            partition_transform=MONTH,
             cluster_by="reading_date",
             generated={"avg_heartrate": "heartrate_sum / reading_count"},
             comment="Mean heart rate per patient and UTC day",
@@ -127,12 +149,15 @@ class TrackerLayers:
 
     def _finish(self, label: str | None) -> None:
         accumulate(self.silver, self.gold, DAILY_KEYS, daily_totals)
-        previous = self._runs.last() or {"run_no": 0}
-        run = {"run_no": previous["run_no"] + 1, "label": label}
+        previous, run = self._runs.last() or {}, {"label": label}
         for name, table in (("bronze_rows", self.bronze), ("silver_rows", self.silver), ("gold_rows", self.gold)):
             run[name] = table.version().row_count
             run[f"new_{name}"] = run[name] - previous.get(name, 0)
-        self._runs.add(run)
+        self._runs.add(**run)
+
+
+def _resets(spark: SparkSession, storage: str) -> Ledger:
+    return Ledger(spark, f"{storage}/resets", "retired string")
 
 
 def _silver_rows(bronze: DataFrame, patients: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from millrace.errors import RuleViolation
 from millrace.functions.json import is_json_object
 from millrace.functions.text import has_content
-from millrace.operators.quality import OnViolation, Rule, refused
+from millrace.operators.quality import OnViolation, Rule, with_failed_rules
 from millrace.operators.sizing import on_all_cores
 from millrace.plans.trackers.readings import POSITIVE_HEARTRATE, READING, parse_readings, patient_names, tracker_lines
 from millrace.sources.datasets import inline_table, load
-from millrace.tables import Table, Version
+from millrace.tables import Definition, Table, Version, parts
+from millrace.tables.audit import Change, write_audited
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ CLEAN_READING = (
     Rule("time_present", "time IS NOT NULL", OnViolation.DROP),
 )
 DELIVERIES = "deliveries"
+_ANY_RULE = "any_rule"
 
 
 def batch_numbers(lines: DataFrame) -> list[int]:
@@ -70,13 +72,24 @@ def expect_or_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_readings(lines: DataFrame, clean: Table, quarantine: Table) -> Version:
     """Put each reading into one of two tables, replacing their rows.
 
-    Returns the clean table's version, which records the number of failures per rule.
+    The lines are parsed and written once, into a folder for each verdict, and each table takes one of the
+    folders. Returns the clean table's version, which records the number of failures per rule.
     """
-    readings = parse_readings(lines, "file_name", "line_no", "line")
-    values = readings.drop("line")
-    quarantine.replace(refused(readings, CLEAN_READING).select("file_name", "line_no", "line", "failed_rules"))
-    clean.create(values.schema, if_not_exists=True)
-    return clean.overwrite(values, rules=CLEAN_READING)
+    readings = with_failed_rules(parse_readings(lines, "file_name", "line_no", "line"), CLEAN_READING)
+    is_refused = F.array_size("failed_rules") > 0
+    judged = readings.withColumns({"line": F.when(is_refused, F.col("line")), "refused": is_refused.cast("int")})
+    counted = [Rule(rule.name, rule.condition) for rule in CLEAN_READING] + [Rule(_ANY_RULE, "refused = 0")]
+    written = write_audited(clean.folder, Definition(judged.schema, "refused"), judged, counted, arranged=True)
+    failures = dict(written.rule_failures)
+    refused_rows = failures.pop(_ANY_RULE)
+
+    def take(table: Table, verdict: int, columns: DataFrame, row_count: int) -> Version:
+        base, paths = table.latest(), tuple(parts.by_partition(written.paths)[f"refused={verdict}"])
+        change = Change(paths, row_count, 0, base.row_count, written.rows_inserted - row_count, failures)
+        return table.publish(base, "OVERWRITE", change, keep=(), definition=Definition(columns.schema))
+
+    take(quarantine, 1, readings.select("file_name", "line_no", "line", "failed_rules"), refused_rows)
+    return take(clean, 0, readings.drop("line", "failed_rules"), written.rows_inserted - refused_rows)
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.names import qualified, sql_text
+from millrace.functions.names import all_quoted, qualified, sql_text
+from millrace.operators.schemas import as_struct, text_schema, widened
 from millrace.session import scratch_root, unique_name
 from millrace.sources.folder import Folder, plain_path
 
@@ -29,6 +31,21 @@ class Description:
     columns: dict[str, str]
     location: str | None
     comment: str | None
+    is_partitioned: bool
+
+
+@dataclass(frozen=True)
+class Listed:
+    """A table or view that a session sees. Only a view of the session itself has no database."""
+
+    name: str
+    database: str | None
+    is_temporary: bool
+
+    @property
+    def full_name(self) -> str:
+        """The name to query it by, quoted."""
+        return ".".join(all_quoted(filter(None, (self.database, self.name))))
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -45,25 +62,38 @@ def scratch_database(spark: SparkSession, label: str) -> str:
 
 
 def register_files(
-    spark: SparkSession, name: str, folder: str, file_format: str, schema: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    file_format: str,
+    schema: str,
+    options: Mapping[str, str] | None = None,
+    *,
+    recursive: bool = False,
 ) -> DataFrame:
     """Name a folder and its read options as an external table, and return its rows as of now.
 
-    Registering again keeps the table and makes it show files that were added in the meantime.
+    Subfolders named ``column=value`` are the table's partitions. With ``recursive`` their names mean nothing
+    instead, and files at any depth count. Registering again keeps the table and makes it show what was added.
     """
-    settings = {"recursiveFileLookup": "true", **(options or {})}
-    listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in settings.items())
-    location = Folder(spark, folder).path
+    root = Folder(spark, folder)
     if not spark.catalog.tableExists(qualified(name)):
-        source = f"USING {qualified(file_format)} OPTIONS ({listed}) LOCATION {sql_text(location)}"
-        spark.sql(f"CREATE TABLE {qualified(name)} ({schema}) {source}")
-    elif describe(spark, name).location != location:
+        settings = {"recursiveFileLookup": str(recursive).lower(), **(options or {})}
+        listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in settings.items())
+        partitions = [] if recursive else _partition_columns(root)
+        columns = widened(as_struct(schema), text_schema(partitions)).toDDL()
+        layout = f"PARTITIONED BY ({', '.join(all_quoted(partitions))})" if partitions else ""
+        source = f"USING {qualified(file_format)} OPTIONS ({listed}) {layout} LOCATION {sql_text(root.path)}"
+        spark.sql(f"CREATE TABLE {qualified(name)} ({columns}) {source}")
+    elif describe(spark, name).location != root.path:
         raise ValueError(f"{name} already stands for another folder")
     return refreshed(spark, name)
 
 
 def refreshed(spark: SparkSession, name: str) -> DataFrame:
-    """A table's rows, after dropping the file listing and any data that Spark has cached for it."""
+    """A table's rows, after looking for new partitions and dropping what Spark has cached about its files."""
+    if describe(spark, name).is_partitioned:
+        spark.sql(f"REPAIR TABLE {qualified(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(qualified(name))
     return spark.table(qualified(name))
 
@@ -103,6 +133,13 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
+def list_visible(spark: SparkSession) -> list[Listed]:
+    """All that a session reaches: its current database, its own temporary views and those shared between sessions."""
+    databases = (spark.catalog.currentDatabase(), spark.conf.get("spark.sql.globalTempDatabase"))
+    rows = {row for database in databases for row in spark.sql(f"SHOW TABLES IN {qualified(database)}").collect()}
+    return [Listed(row.tableName, row.namespace or None, row.isTemporary) for row in sorted(rows)]
+
+
 def describe(spark: SparkSession, name: str) -> Description:
     """Look a table up. Its kind is MANAGED, EXTERNAL or VIEW."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").collect()
@@ -110,4 +147,13 @@ def describe(spark: SparkSession, name: str) -> Description:
     details = {row.col_name: row.data_type for row in rows[details_from:]}
     columns = dict(spark.table(qualified(name)).dtypes)
     location = plain_path(details["Location"]) if "Location" in details else None
-    return Description(details["Type"], columns, location, details.get("Comment"))
+    is_partitioned = any(row.col_name == "# Partition Information" for row in rows)
+    return Description(details["Type"], columns, location, details.get("Comment"), is_partitioned)
+
+
+def _partition_columns(root: Folder) -> list[str]:
+    """The columns that the levels of ``column=value`` folders are named after."""
+    columns = []
+    while found := root.find("/".join(["[^._]*=*"] * (len(columns) + 1)), folders_only=True):
+        columns.append(unquote(found[0].rpartition("/")[2].partition("=")[0]))
+    return columns

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from millrace.functions.names import quoted
+from millrace.functions.text import to_number
+from millrace.operators.schemas import as_struct
 from millrace.sources.files import read_files
 from millrace.sources.folder import Folder
 
@@ -20,12 +23,13 @@ _NEVER_A_VALUE = "\uffff"
 class CsvFormat:
     """How a family of files is written. Double quotes may enclose a field and are doubled inside one.
 
-    ``free_text`` is for exports in which every value must survive: fields may then hold line
-    breaks, and ``""`` is an empty string rather than null. Such a file is read by one task.
+    With ``keep_empty``, ``""`` is an empty string rather than null. With ``multiline``, fields may hold
+    line breaks; such a file is read by one task, while any other is split among many.
     """
 
     delimiter: str = ","
-    free_text: bool = False
+    keep_empty: bool = False
+    multiline: bool = False
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -42,12 +46,14 @@ class CsvFormat:
     @property
     def read_options(self) -> dict[str, str]:
         """Options for Spark's CSV reader."""
-        exact = {"multiLine": "true", "nullValue": _NEVER_A_VALUE} if self.free_text else {}
-        return {**self.write_options, **exact}
+        null_marker = {"nullValue": _NEVER_A_VALUE} if self.keep_empty else {}
+        return {**self.write_options, **null_marker, "multiLine": str(self.multiline).lower()}
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str, *, strict: bool = False) -> DataFrame:
         """Read files by position. A bad or missing field is null, or fails the read if ``strict``."""
-        return read_files(spark, path, "csv", schema, mode="FAILFAST" if strict else "PERMISSIVE", **self.read_options)
+        mode = "FAILFAST" if strict else "PERMISSIVE"
+        rows = read_files(spark, path, "csv", with_decimals_as_text(schema), mode=mode, **self.read_options)
+        return with_decimals(rows, schema, strict=strict)
 
     def header(self, spark: SparkSession, path: str) -> list[str]:
         """The column names in one of the files; empty if there is no file yet."""
@@ -61,7 +67,12 @@ class CsvFormat:
 
     def parse(self, line: Column | str, schema: str) -> Column:
         """One line as a struct, by the same rules as :meth:`read`."""
-        return F.from_csv(line, schema, {**self.write_options, "header": "false"})
+        parsed = F.from_csv(line, with_decimals_as_text(schema).toDDL(), {**self.write_options, "header": "false"})
+
+        def converted(row: Column) -> Column:
+            return F.struct(*(_converted(row[field.name], field).alias(field.name) for field in as_struct(schema)))
+
+        return F.transform(F.array(parsed), converted)[0] if any(map(_is_decimal, as_struct(schema))) else parsed
 
     def split(self, line: Column | str) -> Column:
         """All fields of a line as a list of text, for when their number is not known."""
@@ -72,6 +83,29 @@ class CsvFormat:
         return F.when(has_quotes, F.transform(written, _unquote)).otherwise(F.split(line, separator))
 
 
+def with_decimals_as_text(schema: StructType | str) -> StructType:
+    """The schema to hand to Spark's CSV reader, which would take ``12d``, ``0x1p3`` and ``NaN`` for numbers."""
+    return StructType([StructField(f.name, StringType()) if _is_decimal(f) else f for f in as_struct(schema)])
+
+
+def with_decimals(rows: DataFrame, schema: StructType | str, *, strict: bool = False) -> DataFrame:
+    """Give rows read under :func:`with_decimals_as_text` their types. Any other text is null, or fails if ``strict``."""
+    decimals = filter(_is_decimal, as_struct(schema))
+    return rows.withColumns({field.name: _converted(F.col(quoted(field.name)), field, strict) for field in decimals})
+
+
+def _is_decimal(field: StructField) -> bool:
+    return isinstance(field.dataType, (FloatType, DoubleType))
+
+
+def _converted(value: Column, field: StructField, strict: bool = False) -> Column:
+    if not _is_decimal(field):
+        return value
+    number = to_number(value).cast(field.dataType)
+    refusal = F.when(value.isNotNull(), F.raise_error(F.concat(F.lit(f"{field.name} is no number: "), value)))
+    return F.coalesce(number, refusal) if strict else number
+
+
 def _unquote(field: Column) -> Column:
     enclosed = r'(?s)\A"(.*)"\z'
     content = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))

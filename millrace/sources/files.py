@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,32 +14,22 @@ from millrace.session import listing_by_core
 LINEAGE = "receipt_time timestamp, source_file string, source_path string"
 LINEAGE_COLUMNS = ("receipt_time", "source_file", "source_path")
 
+# What a result calls a file: an expression over a scan's ``_metadata``.
+Naming = Callable[[], Column]
+
 # A carriage return is white space in JSON, so only a line feed ends a JSON line.
 JSON_LINE_END = {"lineSep": "\n"}
 
-# Spark names the pieces of an export after their task and the write's 36-character id.
-_IS_PART = "startswith(_metadata.file_name, 'part-') AND octet_length(_metadata.file_name) > 50"
-
 
 def source_file() -> Column:
-    """The name, without folders, of the file that a scanned row came from.
-
-    Parallel producers deliver a large file as a folder of parts, called ``orders.csv`` or
-    ``file_name=orders.csv``. The rows of such parts are credited to that name.
-    """
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    export = f"substring_index({folder}, '=', -1)"
-    return F.expr(
-        f"""CASE WHEN NOT contains(_metadata.file_path, '%') THEN IF({_IS_PART}, {export}, _metadata.file_name)
-                 WHEN NOT ({_IS_PART}) THEN {_unescaped("_metadata.file_name")}
-                 WHEN contains({folder}, '=') THEN {_unescaped(_unescaped(export))}
-                 ELSE {_unescaped(folder)} END"""
-    )
+    """The name, without folders, of the file that a scanned row came from."""
+    return unescaped(F.col("_metadata.file_name"))
 
 
-def _unescaped(text: str) -> str:
-    """SQL that resolves the percent escapes of a file address or a partition folder, in which a plus is no space."""
-    return f"try_url_decode(replace({text}, '+', '%2B'))"
+def unescaped(address: Column) -> Column:
+    """Resolve the percent escapes of a file address or a part of one, in which a plus is no space."""
+    decoded = F.try_url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return F.when(address.contains("%"), decoded).otherwise(address)
 
 
 def with_lineage(scan: DataFrame) -> DataFrame:
@@ -54,16 +46,16 @@ def read_files(
         return spark.read.load(path, file_format, schema, recursiveFileLookup=True, **options)
 
 
-def read_binary(spark: SparkSession, folder: str) -> DataFrame:
+def read_binary(spark: SparkSession, folder: str, naming: Naming = source_file) -> DataFrame:
     """One record per file under a folder: file_name, path, modificationTime, length and content."""
-    return read_files(spark, folder, "binaryFile").select(source_file().alias("file_name"), "*")
+    return read_files(spark, folder, "binaryFile").select(naming().alias("file_name"), "*")
 
 
-def read_documents(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+def read_documents(spark: SparkSession, pattern: str, schema: StructType, naming: Naming = source_file) -> DataFrame:
     """One row per file that holds a complete JSON object over any number of lines, with its file_name."""
     texts = read_files(spark, pattern, "text", wholetext="true")
     parsed = F.array_compact(F.array(parse_object("value", schema)))
-    return texts.select(source_file().alias("file_name"), F.inline(parsed))
+    return texts.select(naming().alias("file_name"), F.inline(parsed))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Small bookkeeping records beside the data, on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import json
-import posixpath
 import re
 from typing import Any
 from urllib.parse import unquote
@@ -40,38 +38,10 @@ class Folder:
         self._fs.mkdirs(self._root)
         return self
 
-    def find(self, pattern: str) -> list[str]:
+    def find(self, pattern: str, *, folders_only: bool = False) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
-        return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._resolve(pattern)) or ())
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._fs.globStatus(self._resolve(pattern)) or ())
-
-    def move(self, name: str, new_name: str) -> bool:
-        """Give an entry a name that is still free; false if it is taken."""
-        target = self._resolve(new_name)
-        return not self._fs.exists(target) and self._fs.rename(self._resolve(name), target)
-
-    def read_record(self, name: str) -> Any:
-        """The content of a JSON record."""
-        stream = self._fs.open(self._resolve(name))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def write_record(self, name: str, record: Any) -> None:
-        """Write a new one-line JSON record, which appears whole or not at all."""
-        draft = self.reserve(posixpath.join(posixpath.dirname(name), "_draft"))
-        stream = self._fs.create(self._resolve(draft), False)
-        try:
-            stream.write(json.dumps(record).encode() + b"\n")
-        finally:
-            stream.close()
-        if not self.move(draft, name):
-            self.discard(draft)
-            raise FileExistsError(f"{self.path}/{name}")
+        entries = self._fs.globStatus(self._resolve(pattern)) or ()
+        return sorted(entry.getPath().toString() for entry in entries if not folders_only or entry.isDirectory())
 
     def reserve(self, prefix: str) -> str:
         """Invent a new path with a random ending, which may later be discarded."""
@@ -89,37 +59,6 @@ class Folder:
         return True
 
 
-class Journal:
-    """JSON records numbered from 0 without gaps. They are only ever added."""
-
-    def __init__(self, folder: Folder, name: str):
-        self._folder = folder
-        self._name = name
-        self.path = f"{folder.path}/{name}"
-
-    def __len__(self) -> int:
-        return self._folder.count(f"{self._name}/*.json")
-
-    def __contains__(self, number: int) -> bool:
-        return self._folder.has(self._file(number))
-
-    def _file(self, number: int) -> str:
-        return f"{self._name}/{number:010d}.json"
-
-    def read(self, number: int) -> Any:
-        """The record with that number."""
-        return self._folder.read_record(self._file(number))
-
-    def last(self) -> Any:
-        """The newest record, or None."""
-        size = len(self)
-        return self.read(size - 1) if size else None
-
-    def add(self, record: Any, number: int | None = None) -> None:
-        """Add the next record; ``FileExistsError`` means that another writer took its number."""
-        self._folder.write_record(self._file(len(self) if number is None else number), record)
-
-
 def plain_path(uri: str) -> str:
     """A URL-encoded file address, as scans report it, in the spelling that :class:`Folder` uses."""
     return re.sub(r"^([^:/]+):///", r"\1:/", unquote(uri))

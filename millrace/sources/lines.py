@@ -5,23 +5,34 @@ Spark's readers cannot tell a row's position in its file. Jobs that need it work
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import has_content
 from millrace.operators.joins import balanced_join
 from millrace.operators.nested import expand
 from millrace.operators.sequences import with_position
-from millrace.operators.sizing import measured, on_all_cores
+from millrace.operators.sizing import KeyCounts, measured, on_all_cores
+from millrace.session import stored
 from millrace.sources.delimited import CsvFormat
-from millrace.sources.files import read_files, source_file
+from millrace.sources.files import Naming, read_files, unescaped
+from millrace.sources.folder import Folder
+
 
+def read_lines(spark: SparkSession, folder: str, naming: Naming | None = None) -> DataFrame:
+    """Number the lines of each file from 1, also where a large file is read by many tasks.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of each file from 1, also where a large file is read by many tasks. Files are known by name."""
+    A file is known by its path within the folder. Files to which ``naming`` gives one name count as the
+    parts of one file, in the order of their paths.
+    """
+    path = F.col("_metadata.file_path")
+    depth = len(urlsplit(Folder(spark, folder).path).path.strip("/").split("/"))
+    within = unescaped(F.regexp_replace(path, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/", ""))
     lines = read_files(spark, folder, "text").select(
-        source_file().alias("file_name"),
-        F.col("_metadata.file_name").alias("part"),
+        (naming() if naming else within).alias("file_name"),
+        path.alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
@@ -31,28 +42,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: file_name, and the number and text of its first line as header_no and header."""
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    found = balanced_join(lines, measured(first), ["file_name", "line_no"], right_unique=True)
-    return measured(found.selectExpr("file_name", "line_no AS header_no", "line AS header"))
+    """One stored row per file, from one pass: file_name, line_count, and its first line as header_no and header."""
+    return stored(_per_file(lines, F.min_by("line", "line_no").alias("header")))
 
 
-def after_header(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
-    """Every line but each file's first. Columns of ``file_headers``, if given, are added to the lines."""
-    if file_headers is None:
-        file_headers = measured(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
-    joined = balanced_join(on_all_cores(lines), file_headers, ["file_name"], right_unique=True)
+def after_header(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line but each file's first. Columns that ``files`` has beyond those of :func:`headers` are added."""
+    sizes, firsts = KeyCounts(files, "line_count"), files.drop("line_count", "header")
+    joined = balanced_join(on_all_cores(lines), firsts, ["file_name"], right_unique=True, left_keys=sizes)
     return joined.where("line_no > header_no").drop("header_no")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor blank."""
-    return after_header(lines).where(has_content("line"))
+    return after_header(lines, measured(_per_file(lines))).where(has_content("line"))
 
 
 def skip_rows(lines: DataFrame, skipped: int) -> DataFrame:
     """The data lines of each file after its first ``skipped``, with their row_no in the file."""
-    numbered = with_position(data_lines(lines), ["line_no"], "row_no", groups=["file_name"])
+    files = measured(_per_file(lines))
+    data = after_header(lines, files).where(has_content("line"))
+    numbered = with_position(data, ["line_no"], "row_no", ["file_name"], KeyCounts(files, "line_count"))
     return numbered.where(F.col("row_no") > skipped)
 
 
@@ -65,3 +75,7 @@ def drop_row_range(lines: DataFrame, first: int, last: int) -> DataFrame:
 def parse_lines(lines: DataFrame, csv: CsvFormat, schema: str, *keep: str) -> DataFrame:
     """The columns in ``keep`` followed by the typed fields of each line."""
     return expand(lines, csv.parse("line", schema), *keep)
+
+
+def _per_file(lines: DataFrame, *more: Column) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), F.min("line_no").alias("header_no"), *more)

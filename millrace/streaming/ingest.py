@@ -19,8 +19,10 @@ from millrace.tables import Table
 from millrace.tables.audit import RESERVED_NAMES
 from millrace.tables.table import Progress
 
-BOOKKEEPING = (*LINEAGE_COLUMNS, RESCUED_DATA)
-EXPORT_CSV = CsvFormat(free_text=True)
+BOOKKEEPING = (*LINEAGE_COLUMNS, RESCUED_DATA, RESCUED_FIELDS)
+# Exports of a database, in which every value must survive. Only the first kind can be split among tasks.
+SPLITTABLE_CSV = CsvFormat(keep_empty=True)
+EXPORT_CSV = CsvFormat(keep_empty=True, multiline=True)
 
 
 def stream_files(
@@ -94,7 +96,7 @@ def ingest_csv(
     checkpoint: str,
     *,
     hints: StructType | str = "",
-    csv: CsvFormat = EXPORT_CSV,
+    csv: CsvFormat = SPLITTABLE_CSV,
     max_files: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery | None:

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import comparable_keys, salted_join
 from millrace.operators.sizing import HeavyKeys, heavy_keys
-from millrace.sources.folder import Folder
-
-_HEAVY_KEYS = "heavy_keys.json"
+from millrace.sources.ledger import Ledger
 
 
 def join_streams(
@@ -23,9 +21,11 @@ def join_streams(
     several state partitions. State cannot move later, so that choice is made once and kept with
     the checkpoint. For long histories prefer :func:`millrace.streaming.layers.propagate_join`.
     """
-    folder, hashed = Folder(many.sparkSession, checkpoint), comparable_keys(many, few, keys)
-    if not folder.has(_HEAVY_KEYS):
+    hashed = comparable_keys(many, few, keys)
+    choices = Ledger(many.sparkSession, f"{checkpoint}/heavy_keys", "hashes array<bigint>, pieces int")
+    if not choices.last():
         found = heavy_keys(typical, hashed)
-        folder.write_record(_HEAVY_KEYS, found and {"hashes": found.hashes, "pieces": found.pieces})
-    chosen = folder.read_record(_HEAVY_KEYS)
-    return salted_join(many, few, keys, "inner", heavy_left=chosen and HeavyKeys(F.xxhash64(*hashed), **chosen))
+        choices.add(hashes=found.hashes if found else [], pieces=found.pieces if found else 1)
+    chosen = choices.last()
+    heavy = HeavyKeys(F.xxhash64(*hashed), tuple(chosen["hashes"]), chosen["pieces"]) if chosen["hashes"] else None
+    return salted_join(many, few, keys, "inner", heavy_left=heavy)

@@ -6,17 +6,24 @@ reads only the files appended since, and does nothing if there are none.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from millrace.operators.changes import Insert, adding
 from millrace.operators.quality import Rule
+from millrace.sources.catalog import create_database
 from millrace.tables import Table, Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def name_layers(tables: Mapping[str, Table], database: str | None, storage: str) -> None:
+    """Give a job's tables their names in a database, if the job has one. A table shows once it is written."""
+    for name, table in tables.items() if database else ():
+        table.register(f"{create_database(table.spark, database, f'{storage}/database')}.{name}")
+
+
 def propagate(source: Table, target: Table, transform: Transform, rules: Sequence[Rule] = ()) -> Version:
     """Append the transformed new rows of ``source`` to ``target``, applying and counting the rules."""
     done, newest = _span(source, target)
@@ -49,11 +56,20 @@ def propagate_join(
     return target.append(pairs, rules=rules, progress={left.location: left_newest, right.location: right_newest})
 
 
+def propagate_distinct(source: Table, target: Table, transform: Transform) -> Version:
+    """Add to an existing table those of the transformed new rows that it lacks, each once. Nulls count as equal."""
+    done, newest = _span(source, target)
+    if done == newest:
+        return target.version()
+    rows = transform(source.read_added(done, newest)).distinct()
+    return target.merge(rows, rows.columns, [Insert()], null_safe=True, progress={source.location: newest})
+
+
 def accumulate(source: Table, target: Table, keys: Sequence[str], totals: Transform) -> Version:
     """Add the totals of the new rows to an existing table of running totals. Null keys form groups too.
 
     ``totals`` gives one row of sums and counts per key. No group ever closes, so a row counts
-    however late it comes, and only the files of the groups concerned are rewritten.
+    however late it comes, and only the partitions of the groups concerned are rewritten.
     """
     done, newest = _span(source, target)
     if done == newest:

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.functions.names import qualified
+from millrace.operators.changes import Insert, Update
 from millrace.operators.quality import Rule
 from millrace.session import listing_by_core, session_defaults
 from millrace.tables import Table
@@ -63,6 +65,24 @@ def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, *, interva
     return _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), checkpoint, interval)
 
 
+def append_to_name(
+    stream: DataFrame, name: str, folder: str, checkpoint: str, *, interval: str | None = None
+) -> StreamingQuery:
+    """Append any stream to a catalog table in a folder. SQL reads it by name, and so can other streams."""
+    return _run(stream.sparkSession, stream.writeStream.option("path", folder), checkpoint, interval, name)
+
+
+def upsert_totals(
+    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, *, interval: str | None = None
+) -> StreamingQuery:
+    """Merge the groups that each batch changes in a streaming aggregate into a table. A replay writes the same."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        table.merge(batch, keys, [Update(), Insert()], null_safe=True)
+
+    return _run(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
+
+
 def publish_totals(totals: DataFrame, table: Table, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
     """After each batch, replace a table's rows with the complete result of a streaming aggregate.
 
@@ -77,7 +97,9 @@ def publish_totals(totals: DataFrame, table: Table, checkpoint: str, *, interval
     return _run(totals.sparkSession, writer, checkpoint, interval)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None, name: str | None = None
+) -> StreamingQuery:
     defaults = {
         # State partitions can never be coalesced, so they should fit the cluster from the start.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
@@ -88,7 +110,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interva
     }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with session_defaults(spark, defaults), listing_by_core(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+        query = writer.toTable(qualified(name), "parquet") if name else writer.start()
         if not interval:
             # The file source takes its settings from this session at every batch, not from the query's copy.
             query.awaitTermination()

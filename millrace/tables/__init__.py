@@ -1,8 +1,8 @@
 """Parquet tables that can be changed safely and read as they were.
 
 Every change is an ordinary Spark job that follows the write-audit-publish pattern: it writes a new
-folder, checks the counts observed on the way, and then adds a one-line record that lists the
-table's current folders. No file is ever overwritten, so a failed job leaves the table as it was.
+folder, checks the counts observed on the way, and then appends a row to a history table that points at
+the current partition folders. No file is ever overwritten, so a failed job leaves the table as it was.
 """
 
 from millrace.tables.history import Definition, Version

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.errors import RuleViolation
+from millrace.errors import RuleViolation, SchemaMismatch
 from millrace.functions.names import all_quoted, quoted
 from millrace.operators.changes import ACTION, DELETED, INSERTED, UPDATED
 from millrace.operators.quality import OnViolation, Rule, passes
 from millrace.operators.schemas import require_schema, type_sql
 from millrace.sources.folder import Folder
-from millrace.tables.history import Definition
-from millrace.tables.parts import FILE, WRITE_PREFIX, laid_out
+from millrace.tables.history import HIDDEN_PARTITION, Definition
+from millrace.tables.parts import FILE, WRITE_PREFIX, laid_out, with_partition
 
 # Rows may bring a column of this name for their rules to look at. It is not stored.
 EVIDENCE = "_evidence"
 _STORED = "_stored"
-RESERVED_NAMES = (ACTION, EVIDENCE, _STORED, FILE)
+RESERVED_NAMES = (ACTION, EVIDENCE, _STORED, FILE, HIDDEN_PARTITION, "table_write")
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ def write_audited(
     rules = [*rules, *hard_rules]
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError(f"rule names must differ: {[rule.name for rule in rules]}")
+    rows = with_partition(rows, definition)
     if not arranged:
         rows = laid_out(rows, definition)
 
@@ -67,12 +68,12 @@ def write_audited(
         rows.selectExpr("*", f"{is_present} AND {passes(rules)} AS {_STORED}")
         .observe(audit, *[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
         .where(_STORED)
-        .select(all_quoted(definition.schema.names))
+        .select(all_quoted([*definition.schema.names, *definition.hidden]))
         .write
     )
     path = folder.reserve(f"{WRITE_PREFIX}w")
     try:
-        writer.parquet(path, partitionBy=definition.partition_by)
+        writer.parquet(path, partitionBy=definition.partitions)
         counts = audit.get
         failures = {rule.name: counts[f"rule_{index}"] for index, rule in enumerate(rules)}
         hard = {rule.name for rule in rules if rule.on_violation is OnViolation.FAIL}

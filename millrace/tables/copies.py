@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import TableExists
 from millrace.functions.names import all_quoted
-from millrace.sources.folder import Folder, Journal
+from millrace.sources.ledger import Ledger
 from millrace.tables import parts
 from millrace.tables.audit import Change
 from millrace.tables.history import NO_TABLE, Version
@@ -55,7 +55,8 @@ def sync_report(copy: Table, before: Version, after: Version) -> DataFrame:
     ]
     outcome = "CASE WHEN NOT any(_is) THEN 'removed' WHEN every(_was AND _is) THEN 'unchanged' ELSE 'recopied' END"
     measures = (f"{outcome} AS outcome", "count_if(_was) AS rows_before", "count_if(_is) AS rows_after")
-    return reduce(DataFrame.union, scans).groupBy(all_quoted(after.definition.partitions)).agg(*map(F.expr, measures))
+    rows = parts.with_partition(reduce(DataFrame.union, scans), after.definition)
+    return rows.groupBy(all_quoted(after.definition.partitions)).agg(*map(F.expr, measures))
 
 
 def shallow_clone(source: Table, clone: Table) -> Version:
@@ -64,7 +65,7 @@ def shallow_clone(source: Table, clone: Table) -> Version:
         raise TableExists(clone.location)
     head = source.version()
     for location in parts.by_owner(head.paths):
-        Journal(Folder(source.spark, location), "clones").add({"location": clone.location})
+        _clones(source.spark, location).add(location=clone.location)
     parameters = {"source": source.location, "version": str(head.version_no)}
     change = Change(head.paths, rows_inserted=head.row_count)
     return clone.publish(NO_TABLE, "SHALLOW CLONE", change, definition=head.definition, parameters=parameters)
@@ -72,8 +73,11 @@ def shallow_clone(source: Table, clone: Table) -> Version:
 
 def shallow_clones(table: Table) -> list[Table]:
     """The tables that were started on this table's files, clones of clones included."""
-    clones = Journal(table.folder, "clones")
-    return [Table(table.spark, clones.read(number)["location"]) for number in range(len(clones))]
+    return [Table(table.spark, clone.location) for clone in _clones(table.spark, table.location).rows().collect()]
+
+
+def _clones(spark: SparkSession, location: str) -> Ledger:
+    return Ledger(spark, f"{location}/clones", "location string")
 
 
 def _differing(one: Version, other: Version) -> set[str]:

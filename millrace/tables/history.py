@@ -1,4 +1,4 @@
-"""What is recorded about a table at each write."""
+"""What a table's history holds about each write."""
 
 from __future__ import annotations
 
@@ -11,25 +11,35 @@ from typing import Any
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from millrace.errors import SchemaMismatch
+from millrace.functions.names import quoted
 
-HISTORY_SCHEMA = (
-    "version_no bigint, committed_at timestamp_ntz, operation string, parameters map<string,string>, "
-    "read_version bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint, "
-    "rows_dropped bigint, rule_failures map<string,bigint>"
+HISTORY_COLUMNS = (
+    "committed_at timestamp_ntz, operation string, run string, parameters map<string,string>, "
+    "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint, rows_dropped bigint, "
+    "rule_failures map<string,bigint>, progress map<string,bigint>, definition string, paths array<string>"
 )
+HIDDEN_PARTITION = "table_part"
+
+# Partition transforms. Ids that differ only in their last six characters share a bucket, so that a feed
+# about recent ids touches few of them.
+MONTH = "year({0}) * 100 + month({0})"
+DAY_OF_MICROS = "{0} DIV 86400000000"
+ID_BUCKET = "pmod(xxhash64(left(string({0}), length(string({0})) - 6)), 256)"
 
 
 @dataclass(frozen=True)
 class Definition:
     """A table's columns, its layout and the rules that every write must obey.
 
-    ``partition_by`` gives one folder per value; choose a coarse date or number. ``cluster_by`` keeps
-    equal values together inside the files, which lets filters and merges skip most of them without
-    creating many folders. ``generated`` and ``constraints`` map names to SQL expressions.
+    ``partition_by`` gives one folder per value of a coarse date or number. With a ``partition_transform``, which
+    is SQL for an integer with ``{0}`` for the column, it may be any column. Partitions are what a change rewrites.
+    ``cluster_by`` keeps equal values together inside the files, which lets filters skip most of them.
+    ``generated`` and ``constraints`` map names to SQL expressions.
     """
 
     schema: StructType
     partition_by: str | None = None
+    partition_transform: str | None = None
     cluster_by: str | None = None
     generated: Mapping[str, str] = field(default_factory=dict)
     constraints: Mapping[str, str] = field(default_factory=dict)
@@ -37,21 +47,28 @@ class Definition:
 
     def __post_init__(self):
         # A folder name cannot tell empty text from null, and would hold a timestamp in the writer's zone.
-        if any(not isinstance(self.schema[name].dataType, (DateType, IntegralType)) for name in self.partitions):
-            raise SchemaMismatch(f"only a date or an integer can partition a table, not {self.partition_by}")
+        if self.partition_by and not self.partition_transform:
+            if not isinstance(self.schema[self.partition_by].dataType, (DateType, IntegralType)):
+                raise SchemaMismatch(f"only a date or an integer can partition a table, not {self.partition_by}")
+
+    @property
+    def hidden(self) -> dict[str, str]:
+        """The name and SQL of a partition value that is no column of the table, if there is one."""
+        transform = self.partition_transform
+        return {HIDDEN_PARTITION: transform.format(quoted(self.partition_by))} if transform else {}
 
     @property
     def partitions(self) -> list[str]:
-        """The partition column as a list, which is empty if there is none."""
-        return [self.partition_by] if self.partition_by else []
+        """The name that partition folders carry, as a list, which is empty if there are none."""
+        return list(self.hidden) or ([self.partition_by] if self.partition_by else [])
 
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after one write.
+    """The state of a table after one write: one row of its history.
 
-    ``paths`` are the folders, or single files, that hold its rows. ``progress`` tells how far each
-    feed has been applied; being in the same record as the rows, it can never be ahead of or behind them.
+    ``paths`` are the folders that hold its rows. ``progress`` tells how far each feed has been applied;
+    being in the same row as the folders, it can never be ahead of or behind them.
     """
 
     version_no: int
@@ -59,6 +76,7 @@ class Version:
     operation: str
     definition: Definition
     paths: tuple[str, ...] = ()
+    run: str | None = None
     parameters: Mapping[str, str] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
     row_count: int = 0
@@ -72,25 +90,17 @@ class Version:
         """Whether the table already holds a feed up to that position."""
         return feed in self.progress and position <= self.progress[feed]
 
-    def to_record(self) -> dict[str, Any]:
-        """The version as JSON values, readable under ``HISTORY_SCHEMA``."""
-        return {
-            **vars(self),
-            "committed_at": self.committed_at.isoformat(timespec="microseconds"),
-            "read_version": self.version_no - 1 if self.version_no else None,
-            "definition": {**vars(self.definition), "schema": self.definition.schema.json()},
-        }
+    def to_row(self) -> dict[str, Any]:
+        """The version's number and its values for ``HISTORY_COLUMNS``."""
+        definition = {**vars(self.definition), "schema": self.definition.schema.jsonValue()}
+        return {**vars(self), "definition": json.dumps(definition)}
 
     @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> Version:
-        """The inverse of :meth:`to_record`."""
-        schema = StructType.fromJson(json.loads(record["definition"]["schema"]))
-        restored = {
-            "committed_at": datetime.fromisoformat(record["committed_at"]),
-            "definition": Definition(**{**record["definition"], "schema": schema}),
-            "paths": tuple(record["paths"]),
-        }
-        return cls(**{key: value for key, value in record.items() if key != "read_version"} | restored)
+    def from_row(cls, row: Mapping[str, Any]) -> Version:
+        """The inverse of :meth:`to_row`."""
+        stored = json.loads(row["definition"])
+        definition = Definition(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return cls(**{**row, "definition": definition, "paths": tuple(row["paths"])})
 
 
 NO_TABLE = Version(-1, datetime.min, "", Definition(StructType()))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,6 @@ from millrace.operators.changes import ACTION, KEPT
 from millrace.operators.clustering import z_ordered
 from millrace.operators.sizing import estimated_bytes
 from millrace.session import session_settings
-from millrace.sources.folder import plain_path
 from millrace.tables import parts
 from millrace.tables.audit import write_audited
 from millrace.tables.history import Version
@@ -43,7 +41,7 @@ def file_ranges(table: Table, columns: Sequence[str] = ()) -> DataFrame:
     partition = all_quoted(head.definition.partitions)
     ranges = [F.expr(f"{end}({quoted(name)})").alias(f"{end}_{name}") for name in columns for end in ("min", "max")]
     return (
-        parts.scan(table.spark, head.definition, head.paths, *file)
+        parts.with_partition(parts.scan(table.spark, head.definition, head.paths, *file), head.definition)
         .groupBy(*partition, F.col(parts.FILE).alias("file"), F.col("_bytes").alias("file_bytes"))
         .agg(F.count("*").alias("row_count"), *ranges)
     )
@@ -63,12 +61,16 @@ def file_stats(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Merge the files under half the target size into a new version. Larger files stay where they are."""
+    """Merge, partition by partition, the folders whose files average under half the target size.
+
+    Other folders stay as they are, and so does a partition with just one small file.
+    """
     base = table.version()
-    small = defaultdict(dict)
-    for path, length in file_sizes(table, base.version_no).where(F.col("length") <= target_bytes // 2).collect():
-        small[parts.partition_of(plain_path(path))][plain_path(path)] = length
-    merging = {path: length for files in small.values() if len(files) > 1 for path, length in files.items()}
+    folders = file_sizes(table, base.version_no).groupBy(parts.folder_of("path"))
+    sizes = folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    small = {path: (files, size) for path, files, size in sizes.where(f"bytes / files <= {target_bytes / 2}").collect()}
+    crowded = [paths for paths in parts.by_partition(small).values() if sum(small[path][0] for path in paths) > 1]
+    merging = {path: small[path][1] for paths in crowded for path in paths}
     if not merging:
         return base
 
@@ -78,7 +80,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         rows = rows.coalesce(math.ceil(sum(merging.values()) / target_bytes))
     with session_settings(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
         change = table.stage(base.definition, rows)
-    keep = parts.without_files(table.spark, base.definition, base.paths, merging)
+    keep = [path for path in base.paths if path not in merging]
     return table.publish(base, "COMPACT", change, keep=keep, parameters={"target_bytes": str(target_bytes)})
 
 
@@ -87,6 +89,8 @@ def cluster(table: Table, columns: Sequence[str], target_bytes: int = TARGET_FIL
     base = table.version()
     rows = table.read(base.version_no)
     files = max(min_files, math.ceil(estimated_bytes(rows) / target_bytes))
+    rows = parts.with_partition(rows, base.definition)
     ordered = z_ordered(rows, columns, files, base.row_count, within=base.definition.partitions)
+    ordered = ordered.drop(*base.definition.hidden)
     change = write_audited(table.folder, base.definition, ordered.withColumn(ACTION, F.lit(KEPT)), arranged=True)
     return table.publish(base, "CLUSTER", change, keep=(), parameters={"columns": ", ".join(columns)})

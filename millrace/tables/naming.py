@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.functions.names import qualified, quoted, sql_text
 from millrace.operators.schemas import type_sql
 from millrace.sources.catalog import create_view
 from millrace.tables import parts
-from millrace.tables.table import Table
+from millrace.tables.history import Version
 
 
-def register(table: Table, name: str) -> DataFrame:
-    """Point a lasting name, with the table's comment, at the newest version, and read it by that name.
-
-    The name keeps showing that version until it is registered again, as a job does when it ends.
-    """
-    head = table.version()
-    schema = head.definition.schema
-    selects = [_select_files(table.spark, schema, *owned) for owned in parts.by_owner(head.paths).items()]
+def point_names(spark: SparkSession, names: Iterable[str], version: Version) -> None:
+    """Make lasting views, with the table's comment, show a version. A name in a missing database is passed over."""
+    present = [name for name in names if spark.catalog.databaseExists(qualified(name.rpartition(".")[0]))]
+    if not present:
+        return
+    schema = version.definition.schema
+    selects = [_select_files(spark, schema, *owned) for owned in parts.by_owner(version.paths).items()]
     query = " UNION ALL ".join(selects) or _select(schema, "range(0)", [])
-    return table.spark.table(qualified(create_view(table.spark, name, query, comment=head.definition.comment)))
+    for name in present:
+        create_view(spark, name, query, comment=version.definition.comment)
 
 
 def _select_files(spark: SparkSession, schema: StructType, location: str, paths: Sequence[str]) -> str:
-    """SQL over some paths. Merging schemas opens every file, so it is used only if older files lack a column."""
+    """SQL over some folders. Merging schemas opens every file, so it is used only if older files lack a column."""
     base = f"{location}/data"
     pattern = base + "/{" + ",".join(path.removeprefix(f"{base}/") for path in paths) + "}"
     for merge in ("false", "true"):

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from millrace.functions.names import all_quoted, quoted
 from millrace.session import listing_by_core
 from millrace.sources.folder import plain_path
-from millrace.tables.history import Definition
+from millrace.tables.history import Definition, Version
 
 WRITE_PREFIX = "data/table_write="
 FILE = "_file"
-MAX_SINGLE_FILES = 20_000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def owner(path: str) -> str:
@@ -34,9 +33,8 @@ def by_owner(paths: Iterable[str]) -> dict[str, list[str]]:
 
 
 def partition_of(path: str) -> str:
-    """The ``column=value`` folder that a path lies in; empty in a table without partitions."""
-    steps = path.rpartition(f"/{WRITE_PREFIX}")[2].split("/")
-    return steps[1] if len(steps) > 1 and "=" in steps[1] else ""
+    """The ``column=value`` folder that a path ends in; empty in a table without partitions."""
+    return path.rpartition(f"/{WRITE_PREFIX}")[2].partition("/")[2]
 
 
 def by_partition(paths: Iterable[str]) -> dict[str, set[str]]:
@@ -47,17 +45,12 @@ def by_partition(paths: Iterable[str]) -> dict[str, set[str]]:
     return groups
 
 
-def lies_in(path: str, paths: Collection[str]) -> bool:
-    """Whether a file or folder is one of the paths, or a file in one of them."""
-    return path in paths or posixpath.dirname(path) in paths
-
-
 def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *extra: Column) -> DataFrame:
     """The rows under some paths, with ``extra`` columns taken from the files' metadata."""
 
     def read(location: str | None, owned: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(definition.schema)
-        if definition.partition_by and location:
+        if definition.partition_by and not definition.hidden and location:
             reader = reader.option("basePath", f"{location}/data")
         return reader.parquet(*owned).select(*all_quoted(definition.schema.names), *extra)
 
@@ -65,39 +58,42 @@ def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *ext
         return reduce(DataFrame.union, [read(*group) for group in by_owner(paths).items()] or [read(None, [])])
 
 
-def files_under(spark: SparkSession, definition: Definition, paths: Sequence[str]) -> list[str]:
-    """The data files under some paths, without marker files."""
-    return sorted(plain_path(uri) for uri in scan(spark, definition, paths).inputFiles())
+def folder_of(file_path: str) -> Column:
+    """The folder of a file address. :func:`~millrace.sources.folder.plain_path` turns it into one of a version's."""
+    return F.regexp_replace(file_path, "/[^/]*$", "")
+
+
+def with_partition(rows: DataFrame, definition: Definition) -> DataFrame:
+    """Add the partition value, if it is no column of the table."""
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in definition.hidden.items()))
 
 
-def without_files(
-    spark: SparkSession, definition: Definition, paths: Sequence[str], files: Collection[str]
-) -> list[str]:
-    """The paths minus some files. A folder that loses a file is replaced by the files that it keeps."""
-    leaving = set(files)
-    opened = {posixpath.dirname(file) for file in leaving}.intersection(paths)
-    neighbours = [file for file in files_under(spark, definition, sorted(opened)) if file not in leaving]
-    return [path for path in paths if path not in opened and path not in leaving] + neighbours
+def holding(spark: SparkSession, version: Version, where: str) -> list[str]:
+    """The folders that may hold a row that meets a condition. Only the condition's columns are read."""
+    if len(version.paths) < 2:
+        return list(version.paths)
+    located = scan(spark, version.definition, version.paths, F.col("_metadata.file_path").alias(FILE))
+    folders = located.where(where).select(FILE).distinct().select(folder_of(FILE)).distinct()
+    return sorted(plain_path(folder) for (folder,) in folders.collect())
 
 
-def split_affected(
-    spark: SparkSession, definition: Definition, paths: Sequence[str], affected: Callable[[DataFrame], DataFrame]
-) -> tuple[list[str], list[str]]:
-    """The paths that hold a row which ``affected`` lets through, and the paths of all other rows.
+def receiving(version: Version, rows: DataFrame) -> list[str]:
+    """The folders of the partitions that some rows belong in, found without reading the table.
 
-    Up to ``MAX_SINGLE_FILES`` files are singled out. A broader change takes their whole folders instead.
+    Rows that lack the partition column could belong in any.
     """
-    located = scan(spark, definition, paths, F.col("_metadata.file_path").alias(FILE))
-    hits = affected(located).select(FILE).distinct()
-    files = [plain_path(file) for (file,) in hits.limit(MAX_SINGLE_FILES + 1).collect()]
-    if len(files) <= MAX_SINGLE_FILES:
-        return files, without_files(spark, definition, paths, files)
-    parents = hits.select(F.regexp_replace(FILE, "/[^/]*$", "")).distinct()
-    folders = {plain_path(folder) for (folder,) in parents.collect()}
-    return [path for path in paths if lies_in(path, folders)], [path for path in paths if not lies_in(path, folders)]
+    definition = version.definition
+    if not version.paths or definition.partition_by not in rows.columns:
+        return list(version.paths)
+    column = definition.schema[definition.partition_by]
+    values = with_partition(rows.select(F.col(quoted(column.name)).try_cast(column.dataType)), definition)
+    (name,) = definition.partitions
+    found = values.select(F.col(quoted(name)).cast("string")).distinct().collect()
+    wanted = {f"{name}={_NULL_PARTITION if value is None else value}" for (value,) in found}
+    return [path for path in version.paths if partition_of(path) in wanted]
 
 
 def laid_out(rows: DataFrame, definition: Definition) -> DataFrame:
     """Gather equal layout values. Rebalancing also splits a heavy value and merges light ones."""
-    layout = [quoted(name) for name in (definition.partition_by, definition.cluster_by) if name]
+    layout = [quoted(name) for name in (*definition.partitions, definition.cluster_by) if name]
     return rows.hint("rebalance", *map(F.col, layout)).sortWithinPartitions(*layout) if layout else rows

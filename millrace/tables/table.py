@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,16 @@ from millrace.errors import ConcurrentWrite, NotAppendOnly, TableExists, Unknown
 from millrace.functions.names import all_quoted
 from millrace.operators import changes
 from millrace.operators.changes import Clause, Delete, Insert
-from millrace.operators.joins import semi_join
 from millrace.operators.quality import Rule, require_rules
 from millrace.operators.schemas import as_struct, widened
-from millrace.operators.sizing import computed_once, fits_broadcast
+from millrace.operators.sizing import computed_once
 from millrace.session import scratch_folder
-from millrace.sources.folder import Folder, Journal
+from millrace.sources.folder import Folder
+from millrace.sources.ledger import Ledger
 from millrace.tables import parts
 from millrace.tables.audit import Change, write_audited
-from millrace.tables.history import HISTORY_SCHEMA, NO_TABLE, Definition, Version
+from millrace.tables.history import HISTORY_COLUMNS, NO_TABLE, Definition, Version
+from millrace.tables.naming import point_names
 
 Progress = Mapping[str, int]
 
@@ -31,8 +33,8 @@ Progress = Mapping[str, int]
 class Table:
     """A handle on the table at a location, which need not exist yet. Every write returns the new version.
 
-    There may be any number of readers. Of two writers at the same time one gets ``ConcurrentWrite``,
-    provided that the file system renames atomically; on an object store use one writer per table.
+    There may be any number of readers, but only one writer at a time. Set ``run`` to have the handle's
+    writes recorded under the name of a job's run.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -41,8 +43,10 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.location = self.folder.path
-        self.expiries = Journal(self.folder, "expiries")
-        self._versions = Journal(self.folder, "history")
+        self.run: str | None = None
+        self.versions = Ledger(spark, f"{self.location}/history", HISTORY_COLUMNS, "version_no")
+        self.expiries = Ledger(spark, f"{self.location}/expiries", "oldest_readable bigint, folders array<string>")
+        self._names = Ledger(spark, f"{self.location}/names", "names array<string>")
         self._head = NO_TABLE
 
     @classmethod
@@ -56,12 +60,12 @@ class Table:
 
     def latest(self) -> Version:
         """The newest version, or ``NO_TABLE``."""
-        if self._head.version_no + 1 in self._versions:
-            self._head = Version.from_record(self._versions.last())
+        if len(self.versions) > self._head.version_no + 1:
+            self._head = Version.from_row(self.versions.last())
         return self._head
 
     def version(self, number: int | None = None) -> Version:
-        """The record of a version, by default the newest."""
+        """The history row of a version, by default the newest."""
         head = self.latest()
         if head is NO_TABLE:
             raise UnknownVersion(f"there is no table at {self.location}")
@@ -69,7 +73,7 @@ class Table:
             return head
         if not 0 <= number < head.version_no:
             raise UnknownVersion(f"version {number} does not exist; the newest is {head.version_no}")
-        return Version.from_record(self._versions.read(number))
+        return self._between(number, number)[0]
 
     def oldest_readable(self) -> int:
         """The number of the oldest version that has not expired."""
@@ -78,9 +82,21 @@ class Table:
 
     def history(self) -> DataFrame:
         """One row per version, newest first, with its time, operation, parameters and counts."""
-        newest = self.version().version_no
-        records = self.spark.read.json(self._versions.path, HISTORY_SCHEMA)
-        return records.where(f"version_no <= {newest}").orderBy(F.desc("version_no"))
+        rows = self.versions.rows().where(f"version_no <= {self.version().version_no}")
+        shown = rows.selectExpr("* EXCEPT (progress, definition, paths)", "nullif(version_no - 1, -1) AS read_version")
+        return shown.orderBy(F.desc("version_no"))
+
+    def register(self, name: str) -> None:
+        """Give the table a lasting catalog name. It follows every later write, whichever handle or run makes it."""
+        name = name if "." in name else f"{self.spark.catalog.currentDatabase()}.{name}"
+        if name not in self.names():
+            self._names.add(names=[*self.names(), name])
+        if self.exists():
+            point_names(self.spark, [name], self.latest())
+
+    def names(self) -> list[str]:
+        """The catalog names that the table was given."""
+        return entry["names"] if (entry := self._names.last()) else []
 
     def version_at(self, moment: datetime) -> int | None:
         """The highest version committed at or before a moment; a moment without a zone is in UTC."""
@@ -89,9 +105,14 @@ class Table:
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the result."""
-        version = self._readable(version_no)
+        version = self._readable(self.version(version_no))
         return parts.scan(self.spark, version.definition, version.paths)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those partitions in which some other rows would belong."""
+        head = self.version()
+        return parts.scan(self.spark, head.definition, parts.receiving(head, rows))
+
     def read_added(self, after: int, until: int) -> DataFrame:
         """The rows that versions ``after + 1`` to ``until`` appended, or all rows if ``after`` is -1.
 
@@ -99,14 +120,14 @@ class Table:
         """
         if after < 0:
             return self.read(until)
-        previous, added = self.version(after), []
-        for number in range(after + 1, until + 1):
-            version = self.version(number)
+        (previous, *later), added = self._between(after, until), []
+        for version in later:
+            number = version.version_no
             replaced_files = not set(previous.paths) <= set(version.paths)
             if version.rows_updated or version.rows_deleted or (version.rows_inserted and replaced_files):
                 raise NotAppendOnly(f"version {number} of {self.location} is a {version.operation}")
             if version.rows_inserted:
-                added += sorted(set(self._readable(number).paths) - set(previous.paths))
+                added += sorted(set(self._readable(version).paths) - set(previous.paths))
             previous = version
         return parts.scan(self.spark, previous.definition, added)
 
@@ -164,9 +185,8 @@ class Table:
     def update(self, where: str, values: Mapping[str, str]) -> Version:
         """Assign SQL expressions, computed from the old row, to the rows that meet a condition."""
         base = self.version()
-        change, keep = self._rewrite(
-            base, lambda rows: rows.where(where), lambda rows: changes.update_rows(rows, where, values), values
-        )
+        touched = parts.holding(self.spark, base, where)
+        change, keep = self._rewrite(base, touched, lambda rows: changes.update_rows(rows, where, values), values)
         return self.publish(base, "UPDATE", change, keep=keep, parameters={"where": where, "set": str(dict(values))})
 
     def delete(self, where: str | None = None) -> Version:
@@ -174,9 +194,8 @@ class Table:
         base = self.version()
         if where is None:
             return self.publish(base, "DELETE", Change(rows_deleted=base.row_count), keep=())
-        change, keep = self._rewrite(
-            base, lambda rows: rows.where(where), lambda rows: changes.delete_rows(rows, where)
-        )
+        touched = parts.holding(self.spark, base, where)
+        change, keep = self._rewrite(base, touched, lambda rows: changes.delete_rows(rows, where))
         return self.publish(base, "DELETE", change, keep=keep, parameters={"where": where})
 
     def merge(
@@ -189,29 +208,30 @@ class Table:
         progress: Progress | None = None,
         at: datetime | None = None,
     ) -> Version:
-        """Store the result of :func:`millrace.operators.changes.merge_rows`. Inserts alone rewrite nothing."""
+        """Store the result of :func:`millrace.operators.changes.merge_rows`. Inserts alone rewrite nothing.
+
+        If the table is partitioned by one of the keys, only the partitions of the source's rows are read.
+        """
         base = self.version()
         writing = [clause for clause in clauses if not isinstance(clause, Delete)]
         assigned = {name for clause in writing for name in clause.values or source.columns}
         inserts = [clause for clause in clauses if isinstance(clause, Insert)]
         only_inserts = not base.paths or len(inserts) == len(clauses)
         with computed_once(changes.insertable(source, inserts) if only_inserts else source) as feed:
+            touched = parts.receiving(base, feed.select(all_quoted(keys)))
             if only_inserts:
-                rows = changes.new_rows(self.read(base.version_no), feed, keys, inserts, null_safe=null_safe)
+                present = parts.scan(self.spark, base.definition, touched)
+                rows = changes.new_rows(present, feed, keys, inserts, null_safe=null_safe)
                 change, keep = self.stage(base.definition, _to_regenerate(rows, base, assigned)), base.paths
             else:
-                change, keep = self._rewrite(
-                    base,
-                    lambda rows: semi_join(rows.select(parts.FILE, *all_quoted(keys)), feed, keys, null_safe=null_safe),
-                    lambda rows: changes.merge_rows(rows, feed, keys, clauses, null_safe=null_safe),
-                    assigned,
-                )
+                merged = partial(changes.merge_rows, source=feed, keys=keys, clauses=clauses, null_safe=null_safe)
+                change, keep = self._rewrite(base, touched, merged, assigned)
         parameters = {"on": ", ".join(keys), "clauses": str(list(clauses))}
         return self.publish(base, "MERGE", change, keep=keep, parameters=parameters, progress=progress, at=at)
 
     def restore(self, version_no: int) -> Version:
         """Make an earlier version's contents the newest version, without copying them."""
-        base, old = self.version(), self._readable(version_no)
+        base, old = self.version(), self._readable(self.version(version_no))
         change = Change(old.paths, rows_inserted=old.row_count, rows_deleted=base.row_count)
         parameters = {"version": str(version_no)}
         return self.publish(base, "RESTORE", change, keep=(), definition=old.definition, parameters=parameters)
@@ -241,8 +261,11 @@ class Table:
     ) -> Version:
         """Record the version after ``base``: the paths in ``keep``, by default all of them, plus the change.
 
-        ``at`` dates a version that replays past events. Commit times never run backwards.
+        ``at`` dates a version that replays past events. Commit times never run backwards. Overlapping runs
+        are refused where that shows, but nothing locks the table.
         """
+        if self.latest().version_no != base.version_no:
+            raise ConcurrentWrite(f"version {base.version_no + 1} of {self.location} was written meanwhile")
         if progress and all(base.has_applied(feed, position) for feed, position in progress.items()):
             raise ConcurrentWrite(f"another run has meanwhile applied {progress} to {self.location}")
         change = change or Change()
@@ -252,39 +275,36 @@ class Table:
             committed_at=max(base.committed_at, _utc_clock(at or datetime.now(UTC))),
             operation=operation,
             definition=definition or base.definition,
+            run=self.run,
             parameters=dict(parameters or {}),
             progress={**base.progress, **(progress or {})},
             row_count=base.row_count + change.rows_inserted - change.rows_deleted,
         )
-        try:
-            self._versions.add(version.to_record(), version.version_no)
-        except FileExistsError as taken:
-            raise ConcurrentWrite(f"version {version.version_no} of {self.location} was written meanwhile") from taken
+        self.versions.add(**version.to_row())
         self._head = version
+        point_names(self.spark, self.names(), version)
         return version
 
-    def _readable(self, version_no: int | None) -> Version:
-        version = self.version(version_no)
+    def _between(self, first: int, last: int) -> list[Version]:
+        rows = sorted(self.versions.rows().where(F.col("version_no").between(first, last)).collect())
+        if len(rows) <= last - first:
+            raise UnknownVersion(f"version {last} of {self.location} does not exist")
+        return [Version.from_row(row.asDict()) for row in rows]
+
+    def _readable(self, version: Version) -> Version:
         if version is not self._head and version.version_no < self.oldest_readable():
-            raise UnknownVersion(f"version {version_no} has expired")
+            raise UnknownVersion(f"version {version.version_no} has expired")
         return version
 
     def _rewrite(
         self,
         base: Version,
-        affected: Callable[[DataFrame], DataFrame],
+        touched: Sequence[str],
         changed: Callable[[DataFrame], DataFrame],
         assigned: Collection[str] = (),
     ) -> tuple[Change, Sequence[str]]:
-        """Rewrite only the files with an affected row, and return the change and the paths that stay.
-
-        Finding those files reads just the columns of the condition. Only a small table without
-        partitions is not worth the search.
-        """
-        rows, keep = self.read(base.version_no), []
-        if base.definition.partition_by or not fits_broadcast(rows):
-            touched, keep = parts.split_affected(self.spark, base.definition, base.paths, affected)
-            rows = parts.scan(self.spark, base.definition, touched)
+        """Write the changed rows of the touched folders anew, and return the change and the folders that stay."""
+        rows, keep = parts.scan(self.spark, base.definition, touched), sorted(set(base.paths).difference(touched))
         change = self.stage(base.definition, _to_regenerate(changed(rows), base, assigned))
         if change.rows_inserted or change.rows_updated or change.rows_deleted:
             return change, keep

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.session import session_settings
+
 
 def rows(df: DataFrame) -> list[tuple]:
     """A result as sorted plain tuples. Instants become UTC clock times, structs tuples, and NaN the text 'NaN'."""
@@ -66,6 +72,38 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_scans(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
+    """How often each location is scanned by all the jobs of a block, taken from an event log of it."""
+    context, jvm, scans = spark._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log_folder.mkdir()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "scans", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            yield scans
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = [json.loads(line) for line in (log_folder / "scans").read_text().splitlines()]
+    updated = {metric["ID"] for event in events for metric in event.get("Task Info", {}).get("Accumulables", ())}
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+    ran = {
+        metric["accumulatorId"]: node["metadata"]["Location"]
+        for node in nodes
+        for metric in node["metrics"]
+        if "Location" in node["metadata"] and metric["name"] == "number of output rows"
+    }
+    scans.update(location for metric, location in ran.items() if metric in updated)
+
+
 def _from_arrow(table) -> list[tuple]:
     return bag(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

@@ -4,12 +4,13 @@ import pytest
 
 from millrace.cli import main, reports
 from millrace.plans.shop.expected_sql import FEED_NULL_COUNTS
+from millrace.plans.trackers.drift import save_fields
 from millrace.plans.trackers.layers import TrackerLayers
 from millrace.session import unique_name
 from millrace.tables import Table
 from tests.awkward_data import SALES_HEADER
 from tests.samples import CUSTOMER_HEADER, customer, order, reading
-from tests.support import assert_matches_sql, land, rows
+from tests.support import assert_matches_sql, frame, land, rows
 
 
 @pytest.fixture
@@ -43,6 +44,14 @@ def test_table_commands(spark, run, tmp_path, capsys):
     assert rows(Table(spark, str(copy)).read().select("n")) == [(1,), (2,)]
 
 
+def test_ingestion_takes_saved_or_inferred_types(spark, run, table, tmp_path):
+    save_fields(frame(spark, [(1, '{"n": 0.5}')], "batch_no int, line string"), table)
+    source = land(tmp_path / "in", "1.json", '{"n": 2}')
+    for options, kind in ((["--saved-fields", table.location], "double"), (["--infer-types"], "bigint")):
+        run("ingest", source, tmp_path / kind, tmp_path / f"{kind}_progress", *options)
+        assert Table(spark, str(tmp_path / kind)).read().select("n").dtypes == [("n", kind)]
+
+
 def test_tracker_commands(spark, run, tmp_path):
     readings = land(tmp_path / "in" / "readings", "1.json", reading(1, 5, 60), reading(1, 6, -70))
     patients, storage = land(tmp_path / "in" / "patients", "1.csv", "mrn,name", "1,Ann"), tmp_path / "storage"
@@ -52,6 +61,8 @@ def test_tracker_commands(spark, run, tmp_path):
     run("trackers-reset", storage)
     run("trackers-two-feeds", tmp_path / "in", storage, database := unique_name("trackers"))
     assert spark.table(f"{database}.recordings_enriched").count() == 1
+    run("trackers-sql", readings, patients, storage / "sql", database, "--no-multiline")
+    assert spark.table(f"{database}.gold").count() == 1
     run("trackers-live", readings, storage)
     assert rows(Table(spark, f"{storage}/devices/counts").read()) == [(1, 2)]
 
@@ -64,5 +75,6 @@ def test_retail_shop_and_student_commands(spark, run, awkward_dir, tmp_path):
     run("retail-orders", orders, customers, tmp_path / "sales", "--cities", "Reno")
     run("shop", awkward_dir, land(tmp_path / "checkout", "a.csv", SALES_HEADER), tmp_path / "shop")
     run("students", f"{awkward_dir}/student_changes.parquet", tmp_path / "students")
-    for location in ("states/gold", "sales/sales_in_Reno", "shop/orders", "students"):
+    run("active-users", tmp_path / "messages", f"{awkward_dir}/web_events.parquet", tmp_path / "activity")
+    for location in ("states/gold", "sales/sales_in_Reno", "shop/orders", "students", "activity/active_users"):
         assert Table(spark, str(tmp_path / location)).version().row_count > 0

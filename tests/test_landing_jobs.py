@@ -1,20 +1,25 @@
 """Jobs over landed files. The documents and log lines, broken ones included, are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from millrace.errors import RuleViolation
 from millrace.plans.landing.catalogs import flat_catalogs, product_texts, split_into_json_lines
 from millrace.plans.landing.csv_checks import load_strictly
-from millrace.plans.landing.flights import publish_flight_views, read_flights_after
+from millrace.plans.landing.flights import (
+    late_route_report,
+    publish_flight_views,
+    read_flights_after,
+    views_per_session,
+)
 from millrace.plans.landing.flow_log import logged_output_rows
 from millrace.sources.catalog import list_tables, scratch_database
 from millrace.sources.delimited import CsvFormat
 from millrace.sources.lines import read_lines
 from tests.awkward_data import FLIGHT_HEADER
-from tests.support import bag, land, rows
+from tests.support import bag, frame, land, rows
 
 FLIGHTS = ["2020-01-01,121,1001,ATL,DEN", "2020-01-02,120,1000,ABQ,LAX", "never,late,far,abq,LAX"]
 
@@ -71,3 +76,22 @@ def test_only_events_with_metrics_are_reported(spark, tmp_path):
     reported = logged_output_rows(spark, folder, scratch_database(spark, "test"))
     assert rows(reported) == [("gold", datetime(2020, 7, 1), 2**40)]
     assert spark.table("flow_metrics").count() == 1
+
+
+def test_a_range_of_days_includes_both_ends(spark, tmp_path):
+    lines = [FLIGHT_HEADER, *(f"2020-01-0{day},{120 + day},1,A{day},B" for day in range(1, 6)), ",999,1,A,B"]
+    landed = [("a.csv", number, "flights", line) for number, line in enumerate(lines)]
+    schema = "file_name string, line_no bigint, folder string, line string"
+    frame(spark, landed, schema).write.parquet(str(tmp_path / "landing_lines.parquet"))
+    report = late_route_report(spark, str(tmp_path), date(2020, 1, 2), date(2020, 1, 4))
+    assert rows(report.select("origin")) == [("A2",), ("A3",), ("A4",)]
+
+
+def test_a_second_session_sees_all_but_the_first_ones_own_view(spark, tmp_path):
+    database = scratch_database(spark, "test")
+    listed = views_per_session(spark, land(tmp_path, "a.csv", FLIGHT_HEADER, *FLIGHTS), database)
+    shared = [("flights", "current", False, 3), ("route_flights", "current", False, 1)]
+    shared += [("long_flights", "global_temp", True, 1)]
+    expected = [(session, *seen, database) for session in (1, 2) for seen in shared]
+    assert rows(listed) == bag([*expected, (1, "late_flights", None, True, 1, database)])
+    assert spark.catalog.currentDatabase() == "default"

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from millrace.operators.changes import Insert, Update
 from millrace.plans.dashboards import ordered, pings
-from millrace.plans.landing import flights
+from millrace.plans.landing import csv_checks, flights
 from millrace.plans.retail import access
 from millrace.plans.shop import clicks, messages, orders, users
-from millrace.plans.trackers import readings
-from tests.support import plan_of
+from millrace.plans.trackers import quality, readings
+from tests.support import counted_scans, plan_of
 
 
 def scans(result) -> str:
@@ -76,3 +77,27 @@ def test_shuffles_are_few(spark, awkward_dir, large_scale, report, shuffles):
 )
 def test_large_inputs_are_neither_broadcast_nor_gathered(spark, awkward_dir, large_scale, report):
     assert not re.findall("Broadcast|SinglePartition", plan_of(report(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    ("report", "data_set", "passes"),
+    [
+        (clicks.clickpaths, "web_events", 1),
+        (clicks.clickpaths, "shop_orders", 2),
+        (quality.quarantine_readings, "recording_lines", 1),
+        (csv_checks.csv_infer_types, "landing_lines", 2 * len(csv_checks.CSV_FOLDERS)),
+        (flights.route_pair_totals, "landing_lines", 2),
+    ],
+)
+def test_inputs_are_not_computed_over_and_over(spark, data_dir, large_scale, tmp_path, report, data_set, passes):
+    with counted_scans(spark, tmp_path / "log") as scanned:
+        report(spark, data_dir).write.format("noop").mode("append").save()
+    assert sum(count for location, count in scanned.items() if data_set in location) == passes
+
+
+def test_a_merge_reads_its_target_twice_even_with_a_heavy_key(spark, table, either_scale, tmp_path):
+    table.replace(spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS id", "'old' AS v"))
+    with counted_scans(spark, tmp_path / "log") as scanned:
+        merged = table.merge(spark.range(0, 900, 300).selectExpr("id", "'new' AS v"), ["id"], [Update(), Insert()])
+    assert (merged.rows_updated, merged.rows_inserted) == (100, 2)
+    assert sum(count for location, count in scanned.items() if "table_write" in location) == 2

@@ -8,8 +8,10 @@ from millrace.errors import SchemaMismatch
 from millrace.plans.retail.access import customers_in, publish_state_view
 from millrace.plans.retail.customers import CustomerLayers, stream_state_counts
 from millrace.plans.retail.orders import OrderLayers
-from millrace.sources.catalog import ensure_table, scratch_database
+from millrace.session import unique_name
+from millrace.sources.catalog import ensure_table, register_files, scratch_database
 from millrace.sources.datasets import load
+from millrace.streaming.ingest import SPLITTABLE_CSV
 from tests.samples import CUSTOMER_HEADER, customer, order
 from tests.support import bag, land, rows
 
@@ -50,6 +52,26 @@ def test_orders_reach_their_city_once(spark, tmp_path):
     assert layers.gold["Los Angeles"].read().isEmpty()
 
 
+def test_an_order_without_a_number_is_counted_once(spark, tmp_path):
+    known, database = customer(customer_id="1", customer_name="Ann", city="Los Angeles"), unique_name("retail")
+    layers = OrderLayers(spark, str(tmp_path / "layers"), database=database, csv=SPLITTABLE_CSV)
+    orders = land(tmp_path / "orders", "a.json", order(1, "Ann", 5), order(None, "Ann", 9))
+    layers.refresh(orders, land(tmp_path / "customers", "a.csv", CUSTOMER_HEADER, known, known))
+    written = layers.silver.version()
+    assert (written.rule_failures, written.rows_dropped) == ({"valid_order_number": 1}, 1)
+    names = ("raw_orders", "customers", "orders", "sales_in_los_angeles")
+    assert [spark.table(f"{database}.{name}").count() for name in names] == [2, 2, 2, 1]
+
+
+def test_the_state_view_works_over_a_table_partitioned_by_state(spark, awkward_dir, tmp_path):
+    database, customers = scratch_database(spark, "test"), load(spark, awkward_dir, "retail_customers")
+    for states in ("state = 'CA'", "state = 'NY'"):
+        customers.where(states).write.parquet(str(tmp_path / "customers"), "append", "state")
+        register_files(spark, f"{database}.customers", str(tmp_path / "customers"), "parquet", customers.schema.toDDL())
+    shown = publish_state_view(spark, f"{database}.ny", f"{database}.customers", "NY")
+    assert rows(shown) == rows(customers.where("state = 'NY'").select(shown.columns)) != []
+
+
 def test_the_state_view_follows_its_table(spark, awkward_dir):
     database = scratch_database(spark, "test")
     customers = load(spark, awkward_dir, "retail_customers")

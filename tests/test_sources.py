@@ -9,7 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from millrace.operators.sizing import computed_once, measured
 from millrace.plans.landing.zone import inventory
+from millrace.scratch import Scratch
 from millrace.session import scratch_folder, scratch_root, session_settings, unique_name
 from millrace.sources.catalog import (
     Scope,
@@ -24,8 +26,9 @@ from millrace.sources.catalog import (
 from millrace.sources.datasets import inline_table
 from millrace.sources.delimited import CsvFormat
 from millrace.sources.files import read_documents, read_json_lines, with_lineage, write_json_lines
-from millrace.sources.folder import Folder, Journal
+from millrace.sources.folder import Folder, plain_path
 from millrace.sources.jdbc import DatabaseTable
+from millrace.sources.ledger import Ledger
 from millrace.sources.lines import drop_row_range, read_lines, skip_rows
 from tests.support import bag, frame, land, plan_of, rows
 
@@ -34,7 +37,7 @@ TEXTS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "
 
 def test_free_text_survives_csv_and_json(spark, tmp_path):
     texts = frame(spark, [(one, other) for one in TEXTS for other in TEXTS], "a string, b string")
-    csv = CsvFormat(free_text=True)
+    csv = CsvFormat(keep_empty=True, multiline=True)
     csv.append(texts, str(tmp_path / "csv"))
     write_json_lines(texts, str(tmp_path / "json"))
     assert csv.header(spark, str(tmp_path / "csv")) == ["a", "b"]
@@ -70,16 +73,33 @@ def test_line_order_is_kept_across_the_splits_of_a_file(spark, tmp_path, either_
     assert rows(drop_row_range(lines, 2, 3000).select("row_no", "line")) == [(1, "1"), (3001, "same")]
 
 
-def test_rows_name_their_file_or_their_export(spark, tmp_path):
+def test_rows_name_their_own_file(spark, tmp_path):
     land(tmp_path, "plain 100%+.txt", "a")
-    land(tmp_path, "part-time.txt", "b")
-    frame(spark, [("c",)], "value string").write.text(str(tmp_path / "whole export.txt"))
-    named = frame(spark, [("d", "x=1 %/y")], "value string, file_name string")
-    named.write.partitionBy("file_name").text(str(tmp_path / "delivery"))
+    spark.range(2, numPartitions=2).selectExpr("string(id)").write.text(str(tmp_path / "export"))
+    names = [(file.name,) for file in tmp_path.rglob("[!._]*.txt")]
+    assert len(names) == 3
     scan = with_lineage(spark.read.text(str(tmp_path), recursiveFileLookup=True))
-    assert rows(scan.select("value", "source_file")) == list(
-        zip("abcd", ["plain 100%+.txt", "part-time.txt", "whole export.txt", "x=1 %/y"], strict=True)
-    )
+    assert rows(scan.select("source_file")) == bag(names)
+    assert rows(inventory(spark, str(tmp_path)).select("file_name")) == bag(names)
+
+
+def test_lines_are_numbered_per_file_whatever_its_name(spark, tmp_path):
+    names = [f"part-0000{n}-{'0' * 36}-c000.csv" for n in (0, 1)] + ["one/flights.csv", "two/flights.csv"]
+    for name in names:
+        folder = land(tmp_path / "in 100%", name, "header", *map(str, range(1, 13)))
+    kept = skip_rows(read_lines(spark, folder), 10).select("file_name", "line")
+    assert rows(kept) == bag((name, line) for name in names for line in ("11", "12"))
+
+
+def test_only_decimal_numbers_are_numbers(spark, tmp_path):
+    lines, schema = ["a,12d", "b,5f", "c,0x1p3", "d,1.5e1"], "name string, amount double"
+    folder = land(tmp_path, "a.csv", "name,amount", *lines)
+    expected = [("a", None), ("b", None), ("c", None), ("d", 15.0)]
+    assert rows(CsvFormat().read(spark, folder, schema)) == expected
+    as_lines = frame(spark, [(line,) for line in lines], "line string")
+    assert rows(as_lines.select(CsvFormat().parse("line", schema).alias("row")).select("row.*")) == expected
+    with pytest.raises((PySparkException, Py4JJavaError), match="amount is no number"):
+        CsvFormat().read(spark, folder, schema, strict=True).collect()
 
 
 def test_documents_are_read_whole_by_pattern(spark, tmp_path):
@@ -128,11 +148,12 @@ def test_a_table_is_seeded_only_once(spark):
 
 def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     target = DatabaseTable(f"jdbc:derby:memory:{unique_name('test')};create=true", "texts", connections=3)
-    texts = frame(spark, list(enumerate(TEXTS)), "n int, text string")
+    texts = frame(spark, [*enumerate(TEXTS), (None, "no number")], "n int, text string")
     target.overwrite(texts.limit(2))
     target.overwrite(texts)
-    assert rows(target.read(spark)) == rows(texts)
-    plan = plan_of(target.read(spark).where("n > 5"))
+    split = target.read(spark, "n", target.even_borders(texts, "n"))
+    assert rows(split) == rows(target.read(spark)) == rows(texts)
+    plan = plan_of(split.where("n > 5"))
     assert "numPartitions=3" in plan
     assert "GreaterThan(n,5)" in plan
     with pytest.raises(ValueError, match="plain table name"):
@@ -149,13 +170,19 @@ def test_a_folder_removes_only_what_it_reserved(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
 
 
-def test_a_journal_never_overwrites(spark, tmp_path):
-    journal = Journal(Folder(spark, str(tmp_path)), "runs")
-    assert journal.last() is None
-    journal.add({"n": "ü"})
-    with pytest.raises(FileExistsError):
-        journal.add({"n": 2}, 0)
-    assert (len(journal), journal.last()) == (1, {"n": "ü"})
+def test_a_ledger_follows_the_rows_of_other_handles(spark, tmp_path):
+    one, other = (Ledger(spark, str(tmp_path / "runs"), "label string") for _ in range(2))
+    assert (one.last(), one.rows().count()) == (None, 0)
+    one.add(label="ü")
+    other.add(label=None)
+    assert (len(one), one.last(), rows(one.rows())) == (2, {"entry_no": 1, "label": None}, [(0, "ü"), (1, None)])
+
+
+def test_scratch_tables_go_with_their_block_but_results_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3).repartition(2))
+        file, result = plain_path(passing.inputFiles()[0]), scratch.result(passing)
+    assert (Folder(spark, file).has(), result.count()) == (False, 3)
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -165,6 +192,9 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="every executor"):
-        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch_root(cluster)
+    for use in (measured, lambda rows: computed_once(rows).__enter__()):
+        with pytest.raises(ValueError, match="every executor"):
+            use(SimpleNamespace(sparkSession=cluster))

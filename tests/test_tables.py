@@ -13,10 +13,9 @@ from millrace.operators.changes import Delete, Insert, Update
 from millrace.operators.quality import OnViolation, Rule
 from millrace.sources.catalog import describe, scratch_database
 from millrace.sources.folder import plain_path
-from millrace.tables import Table, parts
+from millrace.tables import Table
 from millrace.tables.copies import deep_copy, shallow_clone, sync_report
 from millrace.tables.layout import cluster, compact, file_ranges, file_stats
-from millrace.tables.naming import register
 from millrace.tables.retention import expire_versions
 from tests.support import bag, frame, plan_of, rows
 
@@ -29,7 +28,7 @@ def files(table: Table, version_no: int | None = None) -> set[Path]:
 
 
 def files_on_disk(table: Table) -> set[Path]:
-    return set(Path(table.location.removeprefix("file:")).rglob("*.parquet"))
+    return set(Path(table.location.removeprefix("file:"), "data").rglob("*.parquet"))
 
 
 def counts(version) -> tuple[int, int, int, int]:
@@ -43,6 +42,13 @@ def numbers(spark, table) -> Table:
     return table
 
 
+@pytest.fixture
+def tens(spark, table) -> Table:
+    """The same in four partitions."""
+    table.replace(spark.range(40).selectExpr("id", "'old' AS v"), partition_by="id", partition_transform="{0} DIV 10")
+    return table
+
+
 @pytest.fixture
 def daily(spark, table) -> Table:
     """Two rows on each of four days, one of which is null."""
@@ -107,30 +113,31 @@ def test_a_version_is_chosen_by_time(spark, table):
     assert table.version_at(datetime(2020, 3, 8, 3, 30, tzinfo=timezone(timedelta(hours=1)))) == 2
 
 
-def test_changes_rewrite_only_the_files_with_affected_rows(spark, numbers, large_scale):
-    original = files(numbers)
-    numbers.update("id = 3", {"v": "'new'"})
-    assert len(original & files(numbers)) == 3
-    numbers.delete("id BETWEEN 10 AND 19")
-    assert len(original & files(numbers)) == 2
-    source = frame(spark, [(25, "new"), (99, "new")], "id bigint, v string")
-    merged = numbers.merge(source, ["id"], [Update(), Insert()])
-    assert len(original & files(numbers)) == 1
-    assert counts(merged) == (1, 1, 0, 31)
-    kept = [n for n in [*range(40), 99] if n not in range(10, 20)]
-    assert rows(numbers.read()) == bag((n, "new" if n in (3, 25, 99) else "old") for n in kept)
-
-
-def test_a_broad_change_rewrites_whole_folders(spark, numbers, large_scale, monkeypatch):
-    numbers.delete("id = 0")
-    earlier = files(numbers)
-    numbers.append(frame(spark, [(100, "apart")], "id bigint, v string"))
-    apart = files(numbers) - earlier
-    monkeypatch.setattr(parts, "MAX_SINGLE_FILES", 1)
-    assert counts(numbers.delete("id IN (5, 15, 25)")) == (0, 0, 3, 37)
-    assert apart <= files(numbers)
-    assert not earlier & files(numbers)
-    assert rows(numbers.read().select("id")) == bag((n,) for n in {*range(1, 40), 100} - {5, 15, 25})
+def test_changes_rewrite_only_the_partitions_concerned(spark, tens, either_scale):
+    original = files(tens)
+    tens.update("id = 3", {"v": "'new'"})
+    assert len(original & files(tens)) == 3
+    tens.delete("id BETWEEN 10 AND 19")
+    assert len(original & files(tens)) == 2
+    source = frame(spark, [(25, "new"), (99, "new"), (None, "new")], "id int, v string")
+    merged = tens.merge(source, ["id"], [Update(), Insert()])
+    assert len(original & files(tens)) == 1
+    assert counts(merged) == (2, 1, 0, 32)
+    assert counts(tens.merge(source, ["id"], [Update(), Insert()], null_safe=True)) == (0, 3, 0, 32)
+    kept = [n for n in [*range(40), 99, None] if n not in range(10, 20)]
+    assert rows(tens.read()) == bag((n, "new" if n in (3, 25, 99, None) else "old") for n in kept)
+
+
+def test_a_row_moves_to_the_partition_of_its_new_value(spark, tens):
+    tens.update("id = 3", {"id": "53"})
+    assert counts(tens.merge(spark.range(53, 54), ["id"], [Delete()])) == (0, 0, 1, 39)
+
+
+def test_a_history_row_does_not_grow_with_the_number_of_files(spark, table):
+    table.replace(spark.range(60, numPartitions=60))
+    assert len(files(table)) == 60
+    assert [len(version.paths) for version in (table.delete("id = 7"), table.append(spark.range(9)))] == [1, 2]
+    assert len(table.delete("id = 59").paths) == 2
 
 
 def test_changes_without_effect_and_plain_inserts_rewrite_nothing(spark, numbers, either_scale):
@@ -307,39 +314,39 @@ def test_a_clone_shares_files_but_not_changes(spark, numbers, tmp_path):
     shallow_clone(numbers, clone)
     assert (files(clone), files_on_disk(clone)) == (files(numbers), set())
     numbers.delete("id >= 5")
-    assert expire_versions(numbers, now=LATER, dry_run=False).files == ()
+    assert expire_versions(numbers, now=LATER, dry_run=False).folders == ()
     clone.append(numbers.read())
     assert (numbers.read().count(), clone.read().count()) == (5, 45)
 
     clone.delete()
     expire_versions(clone, now=LATER, dry_run=False)
-    assert len(expire_versions(numbers, now=LATER, dry_run=False).removed) == 4
+    assert len(expire_versions(numbers, now=LATER, dry_run=False).removed) == 1
     assert numbers.read().count() == 5
 
 
-def test_expiry_removes_what_only_old_versions_need(numbers, large_scale):
-    original = files(numbers)
-    superseded_at = numbers.delete("id = 0").committed_at
+def test_expiry_removes_what_only_old_versions_need(tens):
+    original = files(tens)
+    superseded_at = tens.delete("id = 0").committed_at
     week_later = superseded_at + timedelta(hours=168)
-    assert list(expire_versions(numbers, now=week_later).versions) == []
-    planned = expire_versions(numbers, now=week_later + timedelta(microseconds=1))
-    assert (list(planned.versions), len(planned.files), planned.removed) == ([0], 1, ())
-    assert original <= files_on_disk(numbers)
-
-    assert expire_versions(numbers, now=LATER, dry_run=False).removed == planned.files
-    assert files_on_disk(numbers) == files(numbers)
-    assert (numbers.read().count(), numbers.history().count()) == (39, 2)
-    for look_back in (numbers.read, numbers.restore):
+    assert list(expire_versions(tens, now=week_later).versions) == []
+    planned = expire_versions(tens, now=week_later + timedelta(microseconds=1))
+    assert (list(planned.versions), len(planned.folders), planned.removed) == ([0], 1, ())
+    assert original <= files_on_disk(tens)
+
+    assert expire_versions(tens, now=LATER, dry_run=False).removed == planned.folders
+    assert files_on_disk(tens) == files(tens)
+    assert (tens.read().count(), tens.history().count()) == (39, 2)
+    for look_back in (tens.read, tens.restore):
         with pytest.raises(UnknownVersion, match="expired"):
             look_back(0)
 
 
-def test_expiry_can_follow_each_change(numbers, large_scale):
+def test_expiry_can_follow_each_change(tens):
     for doomed in (0, 15, 1):
-        numbers.delete(f"id = {doomed}")
-        assert len(expire_versions(numbers, now=LATER, dry_run=False).removed) == 1
-        assert files_on_disk(numbers) == files(numbers)
-    assert numbers.read().count() == 37
+        tens.delete(f"id = {doomed}")
+        assert len(expire_versions(tens, now=LATER, dry_run=False).removed) == 1
+        assert files_on_disk(tens) == files(tens)
+    assert tens.read().count() == 37
 
 
 def test_a_short_retention_needs_an_override(numbers):
@@ -353,15 +360,17 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(spark, numbers):
     original = files(numbers)
     numbers.delete()
     expiry = expire_versions(Table(spark, numbers.location), now=LATER, dry_run=False)
-    assert (expiry.removed, len(expiry.left)) == ((), 4)
+    assert (expiry.removed, len(expiry.left)) == ((), 1)
     assert files_on_disk(numbers) == original
 
 
-def test_a_registered_name_serves_other_sessions(spark, daily):
+def test_a_registered_name_serves_other_sessions_and_follows_every_write(spark, daily):
     name = f"{scratch_database(spark, 'test')}.daily"
     daily.append(frame(spark, [(DAYS[0], "x")], "day date, note string"), evolve=True)
-    register(daily, name)
+    daily.register(name)
     assert rows(spark.newSession().table(name)) == rows(daily.read())
     assert describe(spark, name).comment == "It's"
     daily.delete()
-    assert (register(daily, name).dtypes, spark.table(name).count()) == (daily.read().dtypes, 0)
+    assert (spark.table(name).dtypes, spark.table(name).count()) == (daily.read().dtypes, 0)
+    Table(spark, daily.location).restore(0)
+    assert spark.table(name).count() == 8

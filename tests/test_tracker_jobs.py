@@ -6,12 +6,13 @@ import pytest
 
 from millrace.errors import RuleViolation
 from millrace.plans.landing.flow_log import written_output_rows
+from millrace.plans.trackers.continuous import ContinuousLayers
 from millrace.plans.trackers.drift import column_fill
-from millrace.plans.trackers.layers import TrackerLayers
+from millrace.plans.trackers.layers import CATALOG_NAMES, TrackerLayers
 from millrace.plans.trackers.live import DeviceCounts, PeriodAverages
 from millrace.plans.trackers.quality import load_gated, split_readings
 from millrace.session import unique_name
-from millrace.streaming.ingest import ingest_files
+from millrace.streaming.ingest import SPLITTABLE_CSV, ingest_files
 from millrace.tables import Table
 from tests.samples import reading
 from tests.support import bag, frame, land, plan_of, rows
@@ -51,8 +52,43 @@ def test_layers_take_late_readings_and_nothing_twice(spark, tmp_path, storage, p
         (2, "late", 2, 1, 0, 6, 3, 2),
         (3, "idle", 0, 0, 0, 6, 3, 2),
     ]
-    flows = written_output_rows({"silver": layers.silver}).where("logged_at IS NOT NULL")
-    assert rows(flows.drop("logged_at")) == [("silver", 0), ("silver", 1), ("silver", 2)]
+    writes = written_output_rows(layers.tables).where("run = 'late' AND written_at IS NOT NULL")
+    assert rows(writes.select("table_name", "num_output_rows")) == [("bronze", 2), ("gold", 2), ("silver", 1)]
+
+
+def test_a_range_includes_both_end_days_and_opens_only_their_months(spark, tmp_path, storage, patients):
+    times = [DAY - 1, DAY, 33 * DAY - 1, 33 * DAY, 90 * DAY, None]
+    layers = TrackerLayers(spark, storage, csv=SPLITTABLE_CSV)
+    layers.store_patients(patients)
+    layers.refresh(land(tmp_path / "in", "1.json", *(reading(2, time, 60) for time in times)))
+    days = layers.daily_averages(SECOND, date(1970, 2, 2))
+    assert rows(days.select("reading_date")) == [(SECOND,), (date(1970, 2, 2),)]
+    assert (len(days.inputFiles()), layers.daily_averages().count()) == (2, 6)
+    assert layers.daily_averages(SECOND, FIRST).isEmpty()
+
+
+def test_sql_layers_keep_running_and_survive_a_restart(spark, tmp_path, storage):
+    known, database = frame(spark, [("1", "Ann"), ("x", "Cy")], "mrn string, name string"), unique_name("trackers")
+    source = land(tmp_path / "in", "1.json", reading(1, 5, 60), reading(1, 6, -1), "link lost")
+
+    def sizes_and_mean():
+        sizes = [spark.table(f"{database}.{layer}").count() for layer in ("bronze", "silver")]
+        return *sizes, rows(spark.table(f"{database}.gold"))
+
+    running = ContinuousLayers(spark, storage, database)
+    running.start(source, known, interval="100 milliseconds")
+    try:
+        running.catch_up()
+        assert sizes_and_mean() == (3, 1, [(1, "Ann", FIRST, 60.0)])
+        land(tmp_path / "in", "2.json", reading(1, 7, 80))
+        running.catch_up()
+        assert sizes_and_mean() == (4, 2, [(1, "Ann", FIRST, 70.0)])
+    finally:
+        running.stop()
+    assert not spark.streams.active
+    land(tmp_path / "in", "3.json", reading("1", 0, 100))
+    ContinuousLayers(spark, storage, database).start(source, known)
+    assert sizes_and_mean() == (5, 3, [(1, "Ann", FIRST, 80.0)])
 
 
 def test_a_run_that_stops_between_layers_is_finished_by_the_next(spark, tmp_path, storage, patients, monkeypatch):
@@ -85,7 +121,8 @@ def test_readings_and_patients_meet_in_any_order(spark, tmp_path, storage):
         ("readings/2.json", reading(2, 5, 70)),
     ]
     for delivery in deliveries:
-        TrackerLayers(spark, storage).refresh_from_two_feeds(land(source, *delivery), database)
+        TrackerLayers(spark, storage, database).refresh_from_two_feeds(land(source, *delivery))
+    assert [spark.table(f"{database}.{name}").count() for name in CATALOG_NAMES.values()] == [3, 2, 2, 2]
     gold = spark.table(f"{database}.daily_patient_avg")
     assert rows(gold.select("name", "avg_heartrate")) == [("Ann", 60.0), ("Bo", 70.0)]
     history = TrackerLayers(spark, storage).silver.history()
@@ -94,10 +131,12 @@ def test_readings_and_patients_meet_in_any_order(spark, tmp_path, storage):
 
 def test_a_repair_adds_each_timed_reading_once(spark, tmp_path, storage, patients):
     lines = [reading(1, 5, 60), reading(1, 5.5, -61), reading(1, 6, -80), reading(1, None, -63), reading(1, 7, None)]
-    source, layers = land(tmp_path / "in", "1.json", *lines), TrackerLayers(spark, storage)
+    database = unique_name("trackers")
+    source, layers = land(tmp_path / "in", "1.json", *lines), TrackerLayers(spark, storage, database)
     layers.refresh(source, patients)
-    assert layers.repair_signs(patients).rows_inserted == 2
-    assert rows(layers.silver.read().select("repaired", "heartrate")) == [(False, 60.0), (True, 63.0), (True, 80.0)]
+    assert TrackerLayers(spark, storage).repair_signs(patients).rows_inserted == 2
+    by_name = spark.table(f"{database}.recordings_enriched")
+    assert rows(by_name.select("repaired", "heartrate")) == [(False, 60.0), (True, 63.0), (True, 80.0)]
     assert not layers.counts_agree()
     again = layers.repair_signs(patients).version_no
     assert rows(layers.silver.read_added(again - 1, again).select("reading_time")) == [(None,)]
