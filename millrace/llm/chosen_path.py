@@ -2,8 +2,12 @@
 
 All sets start on one path. A path chooses ``1 / threshold`` of the samples on average, and each set goes on
 to the bucket of its own token there, so a similar pair expects to stay together on one path at every depth.
-Small buckets are compared by brute force and large ones are split again. Runs are repeated until a pair
-at the threshold has been found with the wanted probability.
+Small buckets are compared by brute force and others are split again: by a shuffle while they are too large
+for a task, and from then on inside one. Runs are repeated until a pair at the threshold has been found with
+the wanted probability.
+
+In a dense bucket the average pair is a candidate already. No split would shrink it, so its members are all
+linked to one of them.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ from millrace.llm.shingles import SAMPLE_BYTES, SAMPLES
 from millrace.operators.joins import balanced_join
 from millrace.scratch import Scratch
 
-_PLANNED_DEPTH = 4
+Links = tuple[np.ndarray, np.ndarray]
+
+_PLANNED_DEPTH = 3
 _MEMBERS_PER_STEP = 8192
 # The mean similarity of a bucket's pairs: a bit on which all members agree counts 1, an evenly split one 0.
 _MEAN_SIMILARITY = f"({' + '.join(f'pow(2 * sum(getbit(bits, {bit})) / count(*) - 1, 2)' for bit in range(64))}) / 64"
@@ -35,108 +41,140 @@ _MEAN_SIMILARITY = f"({' + '.join(f'pow(2 * sum(getbit(bits, {bit})) / count(*)
 class ChosenPath:
     """A search for the pairs of at least ``threshold`` similarity, each found with probability ``recall`` or more.
 
-    Buckets of up to ``bucket_size`` sets are compared by brute force.
+    A task takes buckets of up to ``task_size`` sets, and compares those of up to ``bucket_size`` by brute force.
     """
 
     threshold: float = 0.8
     recall: float = 0.999
     bucket_size: int = 250
+    task_size: int = 10_000
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_size > 1):
-            raise ValueError("threshold must be in (0, 1], recall in (0, 1), and bucket_size at least 2")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 1 < self.bucket_size <= self.task_size):
+            raise ValueError("threshold must be in (0, 1], recall in (0, 1), and bucket_size from 2 to task_size")
 
-    @property
-    def min_agreement(self) -> int:
-        """Pairs that agree in fewer samples are dropped, which uses a hundredth of the allowed misses."""
-        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 100, "right"))
-
-    def candidate_links(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Links (node, other) that connect every candidate pair among stored sets (node, samples, sketch, bits)."""
-        small, dense = [], []
-        missed, runs_done, depth = self._agreement_chances(), 0, _PLANNED_DEPTH
-        while runs := self._runs_needed(missed, depth):
-            walkers = sets.withColumn("paths", F.sequence(F.lit(runs_done).cast("long"), F.lit(runs_done + runs - 1)))
-            depth = self._descend(walkers, scratch, small, dense)
-            missed, runs_done = missed * self._miss_chances(depth) ** runs, runs_done + runs
-        return reduce(DataFrame.union, dense, self._brute_force(reduce(DataFrame.union, small), sets))
-
-    def _descend(self, walkers: DataFrame, scratch: Scratch, small: list[DataFrame], dense: list[DataFrame]) -> int:
-        """Split until every bucket is small or dense, add those to the lists, and return the depth reached.
-
-        In a dense bucket the average pair is a candidate already. No split would shrink it, so its members
-        are all linked to one of them.
-        """
-        for depth in count(1):
-            members = self._split(walkers)
-            buckets = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-            placed = scratch.store(balanced_join(members, scratch.store(buckets), ["path"], right_unique=True))
-            small.append(placed.where(F.col("size") <= self.bucket_size).select("node", "path"))
-            crowded = placed.where(F.col("size") > self.bucket_size)
-            if crowded.isEmpty():
-                return depth
-            is_dense = F.expr(_MEAN_SIMILARITY) >= self.min_agreement / SAMPLES
-            verdicts = scratch.store(crowded.groupBy("path").agg(F.when(is_dense, F.min("node")).alias("hub")))
-            judged = balanced_join(crowded, verdicts, ["path"], right_unique=True)
-            dense.append(judged.where("hub IS NOT NULL").select("node", "hub"))
-            if verdicts.where("hub IS NULL").isEmpty():
-                return depth
-            onward = judged.where("hub IS NULL").groupBy("node").agg(F.collect_list("path").alias("paths"))
-            walkers = scratch.store(walkers.select("node", "samples", "bits").join(onward, "node"))
-
-    def _split(self, walkers: DataFrame) -> DataFrame:
-        branches = F.floor(1 / self.threshold + F.pmod(F.xxhash64("path"), 1 << 20) / (1 << 20))
-        paths = walkers.select("node", "samples", "bits", F.explode("paths").alias("path"))
-        paths = paths.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-        choice = F.xxhash64("path", "branch")
-        token = F.substring("samples", F.pmod(choice, SAMPLES) * SAMPLE_BYTES + 1, SAMPLE_BYTES)
-        return paths.select("node", "bits", F.xxhash64(choice, token).alias("path"))
-
-    def _brute_force(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        min_agreement = self.min_agreement
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes = batch["members"].value_lengths().to_numpy()
-                for rows in slices(sizes, _MEMBERS_PER_STEP):
-                    yield _close_sketches(batch["members"][rows].flatten(), sizes[rows], min_agreement)
-
-        sketched = members.join(sets.select("node", "sketch"), "node").repartition("path")
-        buckets = sketched.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-        return buckets.select("members").mapInArrow(compare, "node long, other long")
-
-    def _agreement_chances(self) -> np.ndarray:
+    def agreement_chances(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree in 0, 1, ... of the samples."""
         same, other = self.threshold, 1 - self.threshold
         return np.array([math.comb(SAMPLES, n) * same**n * other ** (SAMPLES - n) for n in range(SAMPLES + 1)])
 
-    def _miss_chances(self, depth: int) -> np.ndarray:
+    def min_agreement(self) -> int:
+        """Pairs that agree in fewer samples are dropped, which uses a hundredth of the allowed misses."""
+        return int(np.searchsorted(np.cumsum(self.agreement_chances()), (1 - self.recall) / 100, "right"))
+
+    def miss_chances(self, depth: int) -> np.ndarray:
         """How likely one run of that depth is to miss a pair that agrees in 0, 1, ... of the samples."""
         agreeing = np.arange(SAMPLES + 1)
         branches, one_more = divmod(1 / self.threshold, 1)
-        found = (agreeing >= self.min_agreement).astype(float)
+        found = (agreeing >= self.min_agreement()).astype(float)
         for _ in range(depth):
             by_one_branch = found * agreeing / SAMPLES
             found = 1 - (1 - by_one_branch) ** branches * (1 - one_more * by_one_branch)
         return 1 - found
 
-    def _runs_needed(self, missed: np.ndarray, depth: int) -> int:
-        misses = self._miss_chances(depth)
-        if missed[misses == 1].sum() >= 1 - self.recall:
+    def runs_needed(self, missed: np.ndarray, depth: int) -> int:
+        """How many more runs it takes. The splits between tasks and those inside them may each lose half."""
+        allowed, misses = (1 - self.recall) / 2, self.miss_chances(depth)
+        if missed[misses == 1].sum() >= allowed:
             raise ValueError(f"{SAMPLES} samples cannot give this recall at so low a threshold")
-        return next(runs for runs in count() if missed @ misses**runs <= 1 - self.recall)
-
-
-def _close_sketches(members: pa.StructArray, sizes: np.ndarray, min_agreement: int) -> pa.RecordBatch:
-    """Compare each member of consecutive buckets with the later ones in its bucket, and link those that agree."""
-    nodes = members.field("node").to_numpy()
-    sketches = flat_bytes(members.field("sketch"))[0].reshape(-1, SAMPLES)
-    bucket_ends = np.repeat(bounds_of(sizes)[1:], sizes)
-    places, left, right = np.arange(len(nodes)), [], []
-    for distance in range(1, sizes.max()):
-        places = places[places + distance < bucket_ends[places]]
-        close = places[(sketches[places] == sketches[places + distance]).sum(axis=1, dtype=np.uint8) >= min_agreement]
-        left.append(close)
-        right.append(close + distance)
-    roots = local_roots(nodes, np.concatenate(left), np.concatenate(right))
+        return next(runs for runs in count() if missed @ misses**runs <= allowed)
+
+
+def candidate_links(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
+    """Links (node, other) that connect every candidate pair among stored sets (node, samples, sketch, bits)."""
+    fitting, dense = [], []
+    missed, runs_done, depth = search.agreement_chances(), 0, _PLANNED_DEPTH
+    while runs := search.runs_needed(missed, depth):
+        walkers = sets.withColumn("paths", F.sequence(F.lit(runs_done).cast("long"), F.lit(runs_done + runs - 1)))
+        depth = _descend(walkers, search, scratch, fitting, dense)
+        missed, runs_done = missed * search.miss_chances(depth) ** runs, runs_done + runs
+    return reduce(DataFrame.union, dense, _search_buckets(reduce(DataFrame.union, fitting), sets, search))
+
+
+def _descend(
+    walkers: DataFrame, search: ChosenPath, scratch: Scratch, fitting: list[DataFrame], dense: list[DataFrame]
+) -> int:
+    """Split until every bucket fits a task or is dense, add those to the lists, and return the depth reached."""
+    for depth in count(1):
+        members = _split(walkers, search.threshold)
+        buckets = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        placed = scratch.store(balanced_join(members, scratch.store(buckets), ["path"], right_unique=True))
+        fitting.append(placed.where(F.col("size") <= search.task_size).select("node", "path"))
+        crowded = placed.where(F.col("size") > search.task_size)
+        if crowded.isEmpty():
+            return depth
+        is_dense = F.expr(_MEAN_SIMILARITY) >= search.min_agreement() / SAMPLES
+        verdicts = scratch.store(crowded.groupBy("path").agg(F.when(is_dense, F.min("node")).alias("hub")))
+        judged = balanced_join(crowded, verdicts, ["path"], right_unique=True)
+        dense.append(judged.where("hub IS NOT NULL").select("node", "hub"))
+        if verdicts.where("hub IS NULL").isEmpty():
+            return depth
+        onward = judged.where("hub IS NULL").groupBy("node").agg(F.collect_list("path").alias("paths"))
+        walkers = scratch.store(walkers.select("node", "samples", "bits").join(onward, "node"))
+
+
+def _split(walkers: DataFrame, threshold: float) -> DataFrame:
+    branches = F.floor(1 / threshold + F.pmod(F.xxhash64("path"), 1 << 20) / (1 << 20))
+    paths = walkers.select("node", "samples", "bits", F.explode("paths").alias("path"))
+    paths = paths.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+    choice = F.xxhash64("path", "branch")
+    token = F.substring("samples", F.pmod(choice, SAMPLES) * SAMPLE_BYTES + 1, SAMPLE_BYTES)
+    return paths.select("node", "bits", F.xxhash64(choice, token).alias("path"))
+
+
+def _search_buckets(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["members"].value_lengths().to_numpy(), _MEMBERS_PER_STEP):
+                yield _link_buckets(batch[rows], search)
+
+    sketched = members.join(sets.select("node", "sketch"), "node").repartition("path")
+    buckets = sketched.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+    return buckets.mapInArrow(link, "node long, other long")
+
+
+def _link_buckets(buckets: pa.RecordBatch, search: ChosenPath) -> pa.RecordBatch:
+    members, sizes = buckets["members"].flatten(), buckets["members"].value_lengths().to_numpy()
+    nodes, sketches = members.field("node").to_numpy(), flat_bytes(members.field("sketch"))[0].reshape(-1, SAMPLES)
+    links, large = _brute_force(sketches, np.arange(len(nodes)), sizes, search)
+    paths = buckets["path"].to_numpy().view(np.uint64)[sizes > search.bucket_size]
+    for places, path in zip(large, paths, strict=True):
+        links.append((places, places[_search_in_task(sketches[places], search, np.random.default_rng(path))]))
+    roots = local_roots(nodes, *map(np.concatenate, zip(*links, strict=True)))
     return pa.record_batch({"node": nodes, "other": roots}).filter(nodes != roots)
+
+
+def _search_in_task(sketches: np.ndarray, search: ChosenPath, chance: np.random.Generator) -> np.ndarray:
+    """Repeat runs on one bucket until the recall is reached, and return the first place that each is connected to."""
+    everyone = roots = np.arange(len(sketches))
+    missed, deepest = search.agreement_chances(), 0
+    while search.runs_needed(missed, deepest) and roots.any():
+        links, waiting, deepest = [(everyone, roots)], [(everyone, 0)], 0
+        while waiting:
+            places, depth = waiting.pop()
+            if np.mean((2 * (sketches[places] & 1).mean(axis=0) - 1) ** 2) >= search.min_agreement() / SAMPLES:
+                links.append((places, np.full_like(places, places[0])))
+                continue
+            deepest = max(deepest, depth + 1)
+            for sample in chance.integers(SAMPLES, size=int(1 / search.threshold + chance.random())):
+                tokens = sketches[places, sample]
+                close, large = _brute_force(sketches, places[tokens.argsort()], np.bincount(tokens), search)
+                links += close
+                waiting += [(bucket, depth + 1) for bucket in large]
+        roots = local_roots(everyone, *map(np.concatenate, zip(*links, strict=True)))
+        missed = missed * search.miss_chances(deepest)
+    return roots
+
+
+def _brute_force(
+    sketches: np.ndarray, places: np.ndarray, sizes: np.ndarray, search: ChosenPath
+) -> tuple[list[Links], list[np.ndarray]]:
+    """Of consecutive buckets: the links between close sketches in each small one, and the others as they are."""
+    bounds, is_small, min_agreement = bounds_of(sizes), sizes <= search.bucket_size, search.min_agreement()
+    ends, rows, links = np.repeat(bounds[1:], sizes), np.flatnonzero(np.repeat(is_small, sizes)), []
+    for distance in range(1, sizes[is_small].max(initial=0)):
+        rows = rows[rows + distance < ends[rows]]
+        one, other = places[rows], places[rows + distance]
+        close = (sketches[one] == sketches[other]).sum(axis=1, dtype=np.uint8) >= min_agreement
+        links.append((one[close], other[close]))
+    return links, [places[bounds[at] : bounds[at + 1]] for at in np.flatnonzero(~is_small)]

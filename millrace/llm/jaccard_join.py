@@ -2,8 +2,8 @@
 
 Documents with equal sets are copies, and only the first of them is searched. The chosen-path search connects
 candidates into neighbourhoods, within which the sets themselves are compared, so every link is exact. A large
-neighbourhood is cut into blocks and compared one pair of blocks at a time. Tasks hand on a count and one link
-per document, not the pairs.
+neighbourhood is cut into blocks and compared one pair of blocks at a time, except for its core of very close
+copies, which are known to be linked. Tasks hand on a count and one link per document, not the pairs.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import chunks
-from millrace.llm.chosen_path import ChosenPath
+from millrace.llm.chosen_path import ChosenPath, candidate_links
 from millrace.llm.components import connected_components, local_roots
 from millrace.llm.corpus import identified, text_or_empty
-from millrace.llm.shingles import jaccard_matrix, sample_sets, shingle_sets
+from millrace.llm.shingles import jaccard_matrix, sample_sets, shingle_sets, similarity
 from millrace.operators.joins import balanced_join
 from millrace.scratch import Scratch
 
+_TILE = ("root", "low", "high")
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -73,16 +76,18 @@ class JaccardJoin:
         docs = identified(docs)
         with Scratch(docs.sparkSession) as scratch:
             sampled, sets = self._distinct_sets(docs, scratch)
-            links = scratch.store(self._compare(docs, sets, scratch, Tile.summary, "node long, other long, links long"))
+            members = self._with_cores(self._neighbourhoods(docs, sets, scratch), scratch)
+            compared = self._compare(members, scratch, Tile.summary, "node long, other long, links long")
+            links = scratch.store(compared.union(_core_links(members, scratch)))
             per_set = (
                 sets.select("digest", "node", "copies")
                 .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                 .join(connected_components(links, scratch), "node", "left")
                 .where("copies > 1 OR links > 0")
             )
-            members = sampled.select("doc_id", "digest")
+            digests = sampled.select("doc_id", "digest")
             return scratch.result(
-                balanced_join(members, scratch.store(per_set), ["digest"], "left", right_unique=True).selectExpr(
+                balanced_join(digests, scratch.store(per_set), ["digest"], "left", right_unique=True).selectExpr(
                     "doc_id",
                     "coalesce(root, node, doc_id) AS class_id",
                     "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -94,9 +99,9 @@ class JaccardJoin:
         """doc_id, a greater other_id and their ``jaccard``, for linked sets under the least id that has each."""
         docs = identified(docs)
         with Scratch(docs.sparkSession) as scratch:
-            _, sets = self._distinct_sets(docs, scratch)
+            members = self._neighbourhoods(docs, self._distinct_sets(docs, scratch)[1], scratch)
             schema = "doc_id long, other_id long, jaccard double"
-            return scratch.result(self._compare(docs, sets, scratch, Tile.pairs, schema))
+            return scratch.result(self._compare(members, scratch, Tile.pairs, schema))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The document with the least id of each class, unchanged."""
@@ -110,33 +115,55 @@ class JaccardJoin:
         sets = sampled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike)
         return sampled, scratch.store(sets)
 
-    def _blocks(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """node, copies, the ``root`` of its neighbourhood, and its ``block`` among that one's ``blocks``."""
-        attached = connected_components(self.search.candidate_links(sets, scratch), scratch)
+    def _neighbourhoods(self, docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """node, copies, shingles and text of each set that has a candidate, and the ``root`` of its neighbourhood."""
+        attached = connected_components(candidate_links(sets, self.search, scratch), scratch)
         members = attached.union(attached.selectExpr("root AS node", "root").distinct())
-        members = scratch.store(members.join(sets.select("node", "copies", "shingles"), "node"))
-        load = F.greatest(F.count("*") / self.block_sets, F.sum("shingles") / self.block_shingles)
-        sizes = members.groupBy("root").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")).where("blocks > 1")
-        sized = balanced_join(members, scratch.store(sizes), ["root"], "left", right_unique=True).fillna(1, "blocks")
-        return sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-
-    def _compare(
-        self, docs: DataFrame, sets: DataFrame, scratch: Scratch, report: Callable[[Tile], dict], schema: str
-    ) -> DataFrame:
+        bodies = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text"))
+        members = members.join(sets.select("node", "copies", "shingles"), "node").join(bodies, "node")
+        return scratch.store(members).withColumn("core", F.lit(False))
+
+    def _with_cores(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """In each neighbourhood of several blocks, mark the sets within half the allowed distance of the root."""
+        pivot = F.max(F.when(F.col("node") == F.col("root"), F.col("text"))).alias("pivot")
+        groups = members.groupBy("root").agg(self._blocks_for(F.lit(True)).alias("blocks"), pivot)
+        pivots = scratch.store(groups.where("blocks > 1").drop("blocks"))
+        if pivots.isEmpty():
+            return members
+        paired = balanced_join(members, pivots, ["root"], "left", right_unique=True)
+        is_core = similarity("text", "pivot", self.words) > (1 + self.search.threshold) / 2 + _ROUNDING
+        return scratch.store(paired.withColumn("core", is_core).drop("pivot"))
+
+    def _blocks_for(self, chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("shingles")))
+        return F.least(F.ceil(F.greatest(sets / self.block_sets, shingles / self.block_shingles)), sets)
+
+    def _compare(self, members: DataFrame, scratch: Scratch, report: Callable[[Tile], dict], schema: str) -> DataFrame:
+        """Send each set to the tiles of its block. Blocks of the core come last, and do not meet each other."""
         words, threshold = self.words, self.search.threshold
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
-            for _, members in groupby(rows, itemgetter("root", "low", "high")):
-                yield pa.record_batch(report(_tile(list(members), words, threshold)))
-
-        bodies = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text"))
-        members = self._blocks(sets, scratch).join(bodies, "node")
-        visits = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS met").selectExpr(
+            for _, tile_rows in groupby(rows, itemgetter(*_TILE)):
+                yield pa.record_batch(report(_tile(list(tile_rows), words, threshold)))
+
+        core, place = F.col("core"), F.xxhash64("node")
+        sizes = members.groupBy("root").agg(self._blocks_for(~core).alias("rim"), self._blocks_for(core).alias("hub"))
+        unusual = scratch.store(sizes.where("rim != 1 OR hub != 0"))
+        sized = balanced_join(members, unusual, ["root"], "left", right_unique=True).fillna({"rim": 1, "hub": 0})
+        block = F.when(core, F.col("rim") + F.pmod(place, "hub")).otherwise(F.pmod(place, "rim"))
+        placed = sized.where("rim > 0").withColumn("block", block)
+        visits = placed.selectExpr("*", "explode(sequence(0, IF(core, rim, rim + hub) - 1)) AS met").selectExpr(
             "root", "least(block, met) AS low", "greatest(block, met) AS high", "block", "node", "copies", "text"
         )
-        tile = ("root", "low", "high")
-        return visits.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, schema)
+        return visits.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, schema)
+
+
+def _core_links(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Summary rows for the sets of a core, which the triangle inequality links to each other without comparing."""
+    core = members.where("core").select("node", "root", "copies")
+    totals = scratch.store(core.groupBy("root").agg(F.sum("copies").alias("total")))
+    return balanced_join(core, totals, ["root"], right_unique=True).selectExpr("node", "root", "total - copies")
 
 
 def _tile(members: list[dict], words: int, threshold: float) -> Tile:

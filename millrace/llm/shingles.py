@@ -7,9 +7,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.llm.batches import bounds_of, chunks, distinct, mix, numbered, ranges
+from millrace.llm.batches import bounds_of, chunks, distinct, mix, numbered, ranges, text_slices
 from millrace.llm.corpus import texts
 from millrace.llm.words import SpanHasher, hash_words, is_visible
 
@@ -60,6 +61,23 @@ def sample_sets(docs: DataFrame, words: int) -> DataFrame:
     return texts(docs).mapInArrow(sample, schema)
 
 
+def similarity(text: Column | str, other: Column | str, words: int) -> Column:
+    """The exact Jaccard similarity of a text to another that many rows share, or 0 where that one is null."""
+
+    @F.arrow_udf("double")
+    def jaccard_similarity(values: pa.Array, others: pa.Array) -> pa.Array:
+        found, places = np.zeros(len(values)), np.flatnonzero(others.is_valid())
+        for rows in text_slices(values.take(places)):
+            numbers, shared = numbered(others.take(places[rows]))
+            ours, theirs = (shingle_sets(side.to_pylist(), words) for side in (values.take(places[rows]), shared))
+            for place, shingles, number in zip(places[rows], ours, numbers, strict=True):
+                common = len(np.intersect1d(shingles, theirs[number], assume_unique=True))
+                found[place] = common / (len(shingles) + len(theirs[number]) - common)
+        return pa.array(found)
+
+    return jaccard_similarity(text, other)
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of the sets at the places ``left`` to those at the places ``right``."""
     sizes = np.array([len(shingles) for shingles in sets])

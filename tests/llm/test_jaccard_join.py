@@ -52,13 +52,15 @@ def test_the_report_matches_all_pairs(spark, data_dir):
     assert rows(near_duplicate_classes(spark, data_dir)) == expected_classes(values)
 
 
-def test_large_groups_are_split_and_keep_every_link(spark, large_scale):
+@pytest.mark.parametrize("task_size", [20, 10_000], ids=["by_shuffles", "inside_tasks"])
+def test_large_groups_are_split_and_keep_every_link(spark, large_scale, task_size):
     template, passage, long = prose(1, 150), prose(2, 40), prose(3, 90_000)
     texts = [edited(template, n, n % 4) for n in range(90)]
     texts += [f"{passage} {prose(100 + n, 50)}" for n in range(40)]
+    texts += [f"{prose(4, 100)} {n}" for n in range(40)]
     texts += [long, edited(long, 1, 500), None, "", " \n", "Two words", "two  WORDS", "two"]
     values = list(enumerate(texts, -20))
-    join = JaccardJoin(search=ChosenPath(bucket_size=20), block_sets=16)
+    join = JaccardJoin(search=ChosenPath(bucket_size=10, task_size=task_size), block_sets=16)
     assert rows(join.classes(corpus(spark, values)).drop("copy_of")) == expected_classes(values)
 
 
