@@ -50,11 +50,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     Only a document longer than ``capacity`` is cut: into full pieces, after a first one that may be shorter.
     A null or empty text is ``end_id`` alone. Every row counts, also one with a null or repeated id.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words that it has already encoded.
-    vocabulary = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*vocabulary.value)
+        encoder = Encoder(definition)
         for chunk in chunks(batches, _TOKENIZED_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             totals = np.diff(bounds) + 1

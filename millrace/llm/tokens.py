@@ -3,75 +3,109 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import binary_array, flat_bytes, numbered
+from millrace.llm.batches import binary_array, bounds_of, flat_bytes, numbered, slices
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 4096
+_REMEMBERED_BYTES = 4 << 20
+_BYTES_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_PUNCTUATION = ",.;:!?"
 
 
 class Encoder:
     """Gives the ids that ``tokenizers`` gives, without special tokens added.
 
-    A byte-level tokenizer never joins a word to the white space after it, so each different word is encoded
-    once and then looked up, which is several times faster. Any other tokenizer is given whole texts.
-    ``known`` remembers a bounded number of words, and may be shared by encoders of the same definition.
+    A byte-level tokenizer never joins a word to the white space or punctuation after it. Each different word
+    is therefore encoded once and then looked up, which is several times faster, and the most frequent ones
+    are remembered between calls. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known = known
+        # A byte-level token has one character for each byte that it stands for.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers, words = numbered(binary_array(data, cuts))
-        encoded = pa.array(self._ids_of(words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(encoded.take(numbers))
-        return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            strings = [words[at].decode() for at in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for at, encoding in zip(places, encodings, strict=True):
-                found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _LONGEST_REMEMBERED:
-                    self._known[words[at]] = found[at]
-        return found
+        cuts = _word_bounds(data, bounds) if self._by_word else bounds
+        parts = binary_array(data, cuts)
+        ids, part_bounds = flat_bytes(self._looked_up(parts) if self._by_word else self._one_by_one(parts))
+        return ids.view(ID_TYPE), part_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        numbers, different = numbered(pa.concat_arrays([self._words, words]))
+        ids = pa.concat_arrays([self._ids, self._of_new_words(different[known:])])
+        uses = np.bincount(numbers[known:], minlength=len(different))
+        uses[:known] += self._uses
+        by_use = np.argsort(-uses)
+        kept = by_use[np.cumsum(pc.binary_length(different).to_numpy()[by_use]) <= _REMEMBERED_BYTES]
+        self._words, self._ids, self._uses = different.take(kept), ids.take(kept), uses[kept]
+        return ids.take(numbers[known:])
+
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """Words that start with a space and end without one keep their tokens when many are encoded as one text."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), r"^ .*[\pL\pN\pP]$")
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        data, bounds = flat_bytes(plain)
+        ids: list[int] = []
+        for run in slices(np.diff(bounds), _BYTES_PER_CALL):
+            ids += self._encoded([data[bounds[run.start] : bounds[run.stop]].tobytes()])[0]
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize
+        together = binary_array(np.array(ids, ID_TYPE).view(np.uint8), id_bounds)
+        both = pa.concat_arrays([together, self._one_by_one(others)])
+        return both.take(pc.sort_indices(pc.array_sort_indices(is_plain, "descending")))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        encoded = (ids for some in batched(texts.to_pylist(), _TEXTS_PER_CALL) for ids in self._encoded(some))
+        return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.binary())
+
+    def _encoded(self, texts: Iterable[bytes]) -> list[list[int]]:
+        strings = [text.decode() for text in texts]
+        return [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and all(
-            token["content"].split() == [token["content"]] and not token["lstrip"] and not token["rstrip"]
-            for token in definition["added_tokens"]
-        )
+        and not any(model.get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix", "unk_token"))
+        and all(_is_never_cut(token) for token in definition["added_tokens"])
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds that surely follow no white space: visible ASCII, or U+00C0 to U+07FF, is before them."""
+def _is_never_cut(token: dict) -> bool:
+    is_solid = token["content"].isascii() and set(token["content"]).isdisjoint(f" \n{_PUNCTUATION}")
+    return is_solid and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut between an ASCII letter and punctuation, and before a space or line feed that surely follows no white space.
+
+    That is sure after visible ASCII, and after U+00C0 to U+07FF.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, lead = data[gaps - 1], data[gaps - 2]
-    return gaps[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]
+    is_cut[gaps[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]] = True
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == ord(mark) for mark in _PUNCTUATION])) + 1
+    lowered = data[marks - 1] | 0x20
+    is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
+    return np.flatnonzero(is_cut)

@@ -19,7 +19,8 @@ from millrace.sources.datasets import load
 from tests.llm.corpora import corpus, prose
 from tests.support import frame
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "a", "é", "ß", "'s", "7", "!", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "a", "é", "ß", "'s", "7", "!", ".", "語", "😀"]
+FRAGMENTS += ["<|endoftext|>", " the"]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def rooms_left(places, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, tokenizer = Encoder(definition, {}), Tokenizer.from_str(definition)
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
