@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ _SEGMENTS = f"{_SPANS}, anchor array<long>, crowded array<boolean>, content arra
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 4 << 20, crowd: int = 1000
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 4 << 20, crowd: int = 1000, waves: int = 2
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` UTF-8 bytes that a document with a smaller id holds.
 
@@ -52,11 +53,12 @@ def remove_repeated_passages(
     ``kept`` bytes, in which a cut may split a character. Matches never cross documents, repeats within one
     document stay, and a null text is empty. For null and repeated ids, see :func:`~millrace.llm.corpus.identified`.
 
-    A shard stands for ``shard_bytes`` of text, and an anchor in over ``crowd`` documents is split.
-    Neither changes the result.
+    A shard stands for ``shard_bytes`` of text, and an anchor in over ``crowd`` documents is split. Segments
+    overlap about fourfold, so they are shuffled in ``waves`` that each free their disk space for the next.
+    None of the three changes the result.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
+    if min_bytes < 1 or waves < 1:
+        raise ValueError("min_bytes and waves must be at least 1")
     spark, docs = docs.sparkSession, identified(docs)
     bodies = docs.select("doc_id", text_or_empty().alias("text"))
     total_bytes = bodies.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -67,7 +69,10 @@ def remove_repeated_passages(
         crowded = spark.sparkContext.broadcast(_crowded_anchors(shared, crowd))
         passages = scratch.store(_passages(bodies, _spans_per_document(shared)))
         segments = passages.mapInArrow(lambda batches: steps.send_segments(batches, crowded.value), _SEGMENTS)
-        removals = scratch.result(_spans_per_document(_per_shard(segments, steps.search, _SPANS)))
+        in_waves = (segments.where(F.col("shard") % waves == wave) for wave in range(waves))
+        renumbered = (wave.withColumn("shard", F.expr(f"int(shard DIV {waves})")) for wave in in_waves)
+        repeats = [scratch.store(_per_shard(wave, steps.search, _SPANS)) for wave in renumbered]
+        removals = scratch.result(_spans_per_document(reduce(DataFrame.union, repeats)))
 
     marked = bodies.join(removals, "doc_id", "left").withColumn("removed", F.coalesce("spans", F.array()))
     kept = F.array_join(text_between(F.col("text"), F.col("removed")), "").cast("binary")

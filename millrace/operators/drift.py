@@ -10,24 +10,30 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructField, Str
 
 from millrace.functions.json import is_json_object, leaf_count, object_fields, unquoted_value, written_members
 from millrace.functions.names import all_quoted, quoted, sql_text, sql_text_list
+from millrace.functions.plain_json import PLAIN_TYPES, further_members, plain_values
 from millrace.functions.text import convert
 from millrace.operators.inference import convert_exactly
 
 RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE = "_rescued_data", "_rescued_fields", "_unparsable"
 
 
-def new_field_names(df: DataFrame, line: str, known: Collection[str], *, fold_case: bool = False) -> list[str]:
-    """The top-level fields of complete objects that deserve a new column, sorted.
+def field_names(df: DataFrame, line: str, known: Collection[str], *, fold_case: bool = False) -> set[str]:
+    """The top-level fields that some lines have. One that is not known counts only in a complete object."""
+    listed = df.select(line, F.json_object_keys(line).alias("_names"))
+    is_known = F.expr(f"array_size(array_except(_names, {sql_text_list(known)})) = 0")
+    shapes = listed.select(F.when(is_known | is_json_object(line), F.col("_names")).alias("names")).distinct()
+    names = shapes.select(F.explode("names").alias("name"))
+    return {name for (name,) in names.select(F.lower("name") if fold_case else "name").distinct().collect()}
+
+
+def new_column_names(fields: Collection[str], known: Collection[str]) -> list[str]:
+    """The fields that deserve a new column, sorted.
 
     Spark cannot tell columns apart by case. Of several spellings, the one nearest to lower case
     gets the column, and a known column keeps it.
     """
-    unknown = df.select(line, F.array_except(F.json_object_keys(line), F.expr(sql_text_list(known))).alias("names"))
-    confirmed = F.when(F.expr("array_size(names) > 0") & is_json_object(line), F.col("names"))
-    names = unknown.select(F.explode(confirmed).alias("name"))
-    rows = names.select(F.lower("name") if fold_case else "name").distinct().collect()
     taken = {name.lower() for name in (*known, RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, "")}
-    spellings = {name.lower(): name for (name,) in sorted(rows)}
+    spellings = {name.lower(): name for name in sorted(fields)}
     return sorted(name for folded, name in spellings.items() if folded not in taken)
 
 
@@ -61,44 +67,34 @@ def fit_to_schema(
     ``exact`` is for a schema from :func:`columns_for`: a quoted value then fits only text, a null is never
     rescued, and a list or object that loses any value inside is rescued as well as stored.
     """
-    names = [field_of(name) if exact else name for name in schema.names]
-    typed = {at: column.dataType for at, column in enumerate(schema) if column.dataType != StringType()}
-    members = written_members(line, F.array_size("_names"))
-    # Spellings cost a second look at the line. Numbers alone do without, until there is something to rescue.
-    always_spelled = exact or len(typed) < len(names)
-
-    # Each step is a projection of its own, so that Spark computes its results once per row. A place is a
-    # field's index in its line, or one past the end if the line lacks it. Text columns share one expression,
-    # so that the plan stays small for thousands of them.
-    folded = "zip_with(_names, _texts, (_name, _text) -> IF(_text IS NULL, NULL, lower(_name)))"
-    place = "int(array_size(_last_first) - array_position(_last_first, _name))"
-    rows = df.select("*", object_fields(line).alias("_fields"))
-    rows = rows.selectExpr("* EXCEPT (_fields)", "map_keys(_fields) AS _names", "map_values(_fields) AS _texts")
-    rows = rows.selectExpr("*", f"reverse({folded if fold_case else '_names'}) AS _last_first")
-    rows = rows.selectExpr("*", f"transform({sql_text_list(names)}, _name -> {place}) AS _places")
-    rows = rows.withColumn("_members", members) if always_spelled else rows
-    written = f"IF(get(_texts, _at) IS NULL, NULL, coalesce({unquoted_value('get(_members, _at)')}, get(_texts, _at)))"
-    is_text = f"_column NOT IN ({', '.join(map(str, [-1, *typed]))})"
-    as_written = f"transform(_places, (_at, _column) -> IF({is_text}, {written}, NULL))" if always_spelled else "NULL"
-    values = [_typed_value(at, data_type, exact).alias(f"_value_{at}") for at, data_type in typed.items()]
-    rows = rows.select("*", F.expr(as_written).alias("_as_written"), *values)
+    fields = {field_of(column.name) if exact else column.name: column.dataType for column in schema}
+    carried = all_quoted(name for name in df.columns if name != line)
+
+    # Each step is a projection of its own, so that Spark computes its results once per row. Text columns
+    # share one expression, so that the plan stays small for thousands of them.
+    rows = df.selectExpr("*", f"{plain_values(quoted(line), fields)} AS _cut")
+    rows = rows.selectExpr("*", f"IF(_cut != {quoted(line)}, split(_cut, '\\n'), NULL) AS _plain")
+    rows = rows.selectExpr(*carried, "_plain", f"IF(_plain IS NULL, {quoted(line)}, NULL) AS _line")
+    unquoted = """transform(_plain, _value -> IF(_value = '', NULL, replace(_value, '"')))"""
+    rows = _parsed(rows, fields, fold_case, exact).selectExpr(
+        "*", f"coalesce({unquoted}, _as_written) AS _cells", "element_at(_plain, -1) AS _further"
+    )
 
-    in_text = F.expr(f"filter(_places, (_at, _column) -> {is_text} AND get(_texts, _at) IS NOT NULL)")
-    in_typed = [F.when(_is_whole(at, data_type, exact), F.expr(f"_places[{at}]")) for at, data_type in typed.items()]
-    rows = rows.withColumn("_taken", F.concat(in_text, F.array_compact(F.array(*in_typed))))
-    rows = rows.selectExpr("*", f"{_misfits(names, fold_case, exact)} AS _misfits")
-    if not always_spelled:
-        rows = rows.withColumn("_members", F.when(F.array_size("_misfits") > 0, members))
-    cells = (f"_value_{at}" if at in typed else f"_as_written[{at}]" for at in range(len(names)))
+    def cell(at: int, data_type: DataType) -> str:
+        if data_type == StringType():
+            return f"_cells[{at}]"
+        plain = f"CAST(nullif(_plain[{at}], '') AS {data_type.simpleString()})" if data_type in PLAIN_TYPES else "NULL"
+        return f"coalesce({plain}, _value_{at})"
+
+    members = f"coalesce({further_members('_further')}, transform(_misfits, _at -> get(_members, _at)))"
+    names = f"coalesce({further_members('_further', names_only=True)}, transform(_misfits, _at -> _names[_at]))"
     return rows.selectExpr(
-        *all_quoted(name for name in df.columns if name != line),
-        *(f"{cell} AS {quoted(name)}" for cell, name in zip(cells, schema.names, strict=True)),
-        f"""CASE WHEN _names IS NULL THEN {quoted(line)}
-                 WHEN array_size(_misfits) > 0
-                 THEN '{{' || array_join(transform(_misfits, _at -> get(_members, _at)), ',') || '}}'
-            END AS {RESCUED_DATA}""",
-        f"coalesce(sort_array(array_distinct(transform(_misfits, _at -> _names[_at]))), array()) AS {RESCUED_FIELDS}",
-        f"_names IS NULL AS {UNPARSABLE}",
+        *carried,
+        *(f"{cell(at, column.dataType)} AS {quoted(column.name)}" for at, column in enumerate(schema)),
+        f"""CASE WHEN _further != '' OR array_size(_misfits) > 0 THEN '{{' || array_join({members}, ',') || '}}'
+                 WHEN _names IS NULL THEN _line END AS {RESCUED_DATA}""",
+        f"coalesce(sort_array(array_distinct({names})), array()) AS {RESCUED_FIELDS}",
+        f"_names IS NULL AND _plain IS NULL AS {UNPARSABLE}",
     )
 
 
@@ -118,6 +114,32 @@ def fit_text_fields(df: DataFrame, record: str, schema: StructType) -> DataFrame
     )
 
 
+def _parsed(rows: DataFrame, fields: Mapping[str, DataType], fold_case: bool, exact: bool) -> DataFrame:
+    """Parse ``_line`` once, and add the fields' values, the line's names and members, and the places of its misfits.
+
+    A place is a field's index in its line, or one past the end if the line lacks it.
+    """
+    typed = {at: data_type for at, data_type in enumerate(fields.values()) if data_type != StringType()}
+    folded = "zip_with(_names, _texts, (_name, _text) -> IF(_text IS NULL, NULL, lower(_name)))"
+    place = "int(array_size(_last_first) - array_position(_last_first, _name))"
+    rows = rows.select("*", object_fields("_line").alias("_fields"))
+    rows = rows.selectExpr("* EXCEPT (_fields)", "map_keys(_fields) AS _names", "map_values(_fields) AS _texts")
+    rows = rows.selectExpr("*", f"reverse({folded if fold_case else '_names'}) AS _last_first")
+    places = F.expr(f"IF(_names IS NULL, NULL, transform({sql_text_list(fields)}, _name -> {place})) AS _places")
+    members = F.when(F.isnotnull("_names"), written_members("_line", F.array_size("_names")))
+    rows = rows.select("*", places, members.alias("_members"))
+
+    written = f"IF(get(_texts, _at) IS NULL, NULL, coalesce({unquoted_value('get(_members, _at)')}, get(_texts, _at)))"
+    is_text = f"_column NOT IN ({', '.join(map(str, [-1, *typed]))})"
+    as_written = F.expr(f"transform(_places, (_at, _column) -> IF({is_text}, {written}, NULL)) AS _as_written")
+    values = [_typed_value(at, data_type, exact).alias(f"_value_{at}") for at, data_type in typed.items()]
+    in_text = F.expr(f"filter(_places, (_at, _column) -> {is_text} AND get(_texts, _at) IS NOT NULL)")
+    in_typed = [F.when(_is_whole(at, data_type, exact), F.expr(f"_places[{at}]")) for at, data_type in typed.items()]
+    taken = F.when(F.isnotnull("_names"), F.concat(in_text, F.array_compact(F.array(*in_typed))))
+    rows = rows.select("*", as_written, *values).select("*", taken.alias("_taken"))
+    return rows.selectExpr("*", f"{_misfits(fields, fold_case, exact)} AS _misfits")
+
+
 def _typed_value(column: int, data_type: DataType, exact: bool) -> Column:
     if exact:
         return convert_exactly(F.expr(unquoted_value(f"get(_members, _places[{column}])")), data_type)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import has_content
-from millrace.operators.drift import RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE, fit_to_schema, new_field_names
+from millrace.operators import drift
+from millrace.operators.drift import RESCUED_DATA, RESCUED_FIELDS, UNPARSABLE
 from millrace.operators.schemas import as_struct, text_schema, widened
 from millrace.sources.delimited import CsvFormat
 from millrace.sources.files import JSON_LINE_END, LINEAGE, LINEAGE_COLUMNS, with_lineage
@@ -73,8 +74,8 @@ def ingest_json(
     """Append one row per non-blank JSON line. ``hints`` declares the columns that a new table starts with.
 
     With ``evolve`` each batch is first searched for new fields, which become text columns in that
-    same batch. The table's schema is the memory of them. Whatever has no column, or does not fit
-    its type, is kept in the rescue column.
+    same batch. The table's schema is the memory of them, and columns that a batch lacks cost it nothing.
+    Whatever has no column, or does not fit its type, is kept in the rescue column.
     """
     table.create(StructType([*as_struct(hints), *as_struct(f"{LINEAGE}, {RESCUED_DATA} string")]), if_not_exists=True)
     lines = with_lineage(stream_lines(table.spark, source, max_files)).where(has_content("line"))
@@ -82,9 +83,10 @@ def ingest_json(
     def write(batch: DataFrame, progress: Progress) -> None:
         schema = source_schema(table)
         if evolve:
-            taken = [*schema.names, *BOOKKEEPING, *RESERVED_NAMES]
-            schema = widened(schema, text_schema(new_field_names(batch, "line", taken, fold_case=fold_case)))
-        rows = fit_to_schema(batch, "line", schema, fold_case=fold_case).drop(RESCUED_FIELDS, UNPARSABLE)
+            present = drift.field_names(batch, "line", schema.names, fold_case=fold_case)
+            new = drift.new_column_names(present, [*schema.names, *BOOKKEEPING, *RESERVED_NAMES])
+            schema = StructType([*(column for column in schema if column.name in present), *text_schema(new)])
+        rows = drift.fit_to_schema(batch, "line", schema, fold_case=fold_case).drop(RESCUED_FIELDS, UNPARSABLE)
         table.append(rows, evolve=evolve, progress=progress)
 
     return write_each_batch_once(lines, table, write, checkpoint, interval)

@@ -44,6 +44,8 @@ def write_audited(
     Rows without an ``ACTION`` count as inserted. They get the table's layout unless they are already
     ``arranged``. The counts are taken in the writing stage itself, where a retried task counts only once.
     """
+    keeps_all = ACTION not in rows.columns and all(rule.on_violation is not OnViolation.DROP for rule in rules)
+    stored_columns = [*definition.schema.names, *definition.hidden]
     if ACTION not in rows.columns:
         rows = rows.withColumn(ACTION, F.lit(INSERTED))
     rows, hard_rules = _conformed(rows, definition)
@@ -64,13 +66,10 @@ def write_audited(
         **{f"rule_{index}": f"{is_present} AND {rule.broken}" for index, rule in enumerate(rules)},
     }
     audit = Observation()
-    writer = (
-        rows.selectExpr("*", f"{is_present} AND {passes(rules)} AS {_STORED}")
-        .observe(audit, *[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
-        .where(_STORED)
-        .select(all_quoted([*definition.schema.names, *definition.hidden]))
-        .write
-    )
+    rows = rows.selectExpr("*", f"{is_present} AND {passes(rules)} AS {_STORED}")
+    rows = rows.observe(audit, *[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
+    # Optimizing any filter takes time quadratic in the number of columns, so a plain append gets none.
+    writer = (rows if keeps_all else rows.where(_STORED)).selectExpr(all_quoted(stored_columns)).write
     path = folder.reserve(f"{WRITE_PREFIX}w")
     try:
         writer.parquet(path, partitionBy=definition.partitions)

@@ -47,12 +47,15 @@ def by_partition(paths: Iterable[str]) -> dict[str, set[str]]:
 
 def scan(spark: SparkSession, definition: Definition, paths: Sequence[str], *extra: Column) -> DataFrame:
     """The rows under some paths, with ``extra`` columns taken from the files' metadata."""
+    # Only a column that comes from folder names moves to the end, and brings the name of the write along.
+    from_folders = definition.partition_by and not definition.hidden
+    columns = all_quoted(definition.schema.names) if from_folders else ["*"]
 
     def read(location: str | None, owned: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(definition.schema)
-        if definition.partition_by and not definition.hidden and location:
+        if from_folders and location:
             reader = reader.option("basePath", f"{location}/data")
-        return reader.parquet(*owned).select(*all_quoted(definition.schema.names), *extra)
+        return reader.parquet(*owned).select(*columns, *extra)
 
     with listing_by_core(spark):
         return reduce(DataFrame.union, [read(*group) for group in by_owner(paths).items()] or [read(None, [])])

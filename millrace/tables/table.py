@@ -157,12 +157,17 @@ class Table:
         lack are null. Earlier rows are not rewritten.
         """
         base = self.version()
-        definition = base.definition
+        definition = written = base.definition
         if evolve:
-            definition = replace(definition, schema=widened(definition.schema, df.schema))
-            lacking = [f for f in definition.schema if f.name not in df.columns and f.name not in definition.generated]
-            df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in lacking])
-        return self.publish(base, "APPEND", self.stage(definition, df, rules), definition=definition, progress=progress)
+            definition = written = replace(definition, schema=widened(definition.schema, df.schema))
+            supplied = {*df.columns, *definition.generated}
+            if rules or definition != Definition(definition.schema, comment=definition.comment):
+                lacking = [column for column in definition.schema if column.name not in supplied]
+                df = df.select("*", *[F.lit(None).cast(column.dataType).alias(column.name) for column in lacking])
+            else:
+                # No rule or layout can refer to them, so the files may simply leave the lacking columns out.
+                written = Definition(StructType([column for column in definition.schema if column.name in supplied]))
+        return self.publish(base, "APPEND", self.stage(written, df, rules), definition=definition, progress=progress)
 
     def overwrite(self, df: DataFrame, *, rules: Sequence[Rule] = (), progress: Progress | None = None) -> Version:
         """Replace all rows but keep the schema."""

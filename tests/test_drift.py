@@ -1,12 +1,13 @@
 """Drifting JSON loses nothing. The broken lines here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.drift import fit_to_schema, new_field_names
+from millrace.operators.drift import field_names, fit_to_schema, new_column_names
 from millrace.operators.inference import json_field_types, text_column_types
 from millrace.plans.trackers.drift import rescue_malformed_readings, save_fields, saved_schema
 from millrace.plans.trackers.expected_sql import TYPED_READINGS
@@ -76,8 +77,8 @@ def test_a_line_cannot_pass_itself_off_as_one_object(spark, line):
 
 def test_new_fields_come_only_from_complete_objects(spark):
     lines = lines_of(spark, '{"b": 1, "B": 2, "KNOWN": 3, "Up": null}', '{"cut": 1', '{"trailed": 1} x', '{"known": 1}')
-    assert new_field_names(lines, "line", ["known"]) == ["Up", "b"]
-    assert new_field_names(lines, "line", ["known"], fold_case=True) == ["b", "up"]
+    assert new_column_names(field_names(lines, "line", ["known"]), ["known"]) == ["Up", "b"]
+    assert new_column_names(field_names(lines, "line", ["known"], fold_case=True), ["known"]) == ["b", "up"]
 
 
 def test_json_types_follow_the_spelling(spark):
@@ -128,3 +129,22 @@ def test_rescued_readings_equal_a_line_by_line_reading(spark, any_dir):
         for *row, unparsable, names, rescued in rows(rescue_malformed_readings(spark, any_dir))
     ]
     assert_close(bag(actual), bag(expected))
+
+
+@pytest.mark.parametrize("options", [{}, {"fold_case": True}, {"exact": True}])
+def test_plain_lines_read_as_they_do_through_the_parser(spark, options):
+    chance = random.Random(4)
+    names = ['"n"', '"x"', '"text"', '"flag"', '"other"', '"more"', '"N"', '""']
+    values = ["1", "-0", "7", "1.50", "01", "3000000000", "1e3", "true", "null", '""', '"a,}:"', '"7"', "-", "[1]"]
+
+    def line():
+        chosen = chance.choices(names, [4, 4, 4, 2, 2, 2, 1, 1], k=chance.randint(0, 3))
+        members = [name + chance.choice([":", " : "]) + chance.choice(values) for name in chosen]
+        return "{" + chance.choice([",", ", ", ",", ""]).join(members) + chance.choice(["}"] * 6 + [",}", "}}", ""])
+
+    # A line with a tab behind it is never plain.
+    lines, schema = [line() for _ in range(3000)], StructType.fromDDL("n int, x double, text string, flag boolean")
+    plain, parsed = (
+        fit_to_schema(lines_of(spark, *(one + end for one in lines)), "line", schema, **options) for end in ("", "\t")
+    )
+    assert rows(plain) == rows(parsed.withColumn("_rescued_data", F.btrim("_rescued_data", F.lit("\t"))))
