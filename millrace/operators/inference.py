@@ -67,7 +67,8 @@ def convert_exactly(text: Column, data_type: T.DataType) -> Column:
     if not isinstance(data_type, T.AtomicType):
         return parse_nested(text, data_type)
     value = text.try_cast(data_type)
-    return F.when(matches(text, _SPELLINGS[data_type]), finite(value) if data_type == T.DoubleType() else value)
+    spelling = _SPELLINGS[T.LongType() if isinstance(data_type, T.IntegralType) else data_type]
+    return F.when(matches(text, spelling), finite(value) if data_type == T.DoubleType() else value)
 
 
 def text_column_types(df: DataFrame, fields: Column) -> DataFrame:
