@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType
 
+from millrace.functions.names import sql_text
+
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -32,6 +34,12 @@ def to_number(text: Column) -> Column:
     return F.when(matches(text, rf"\s*{DECIMAL}\s*"), finite(text.try_cast("double")))
 
 
+def number_sql(text: str) -> str:
+    """:func:`to_number` as SQL, for a view."""
+    spelling, number = sql_text(rf"\A\s*{DECIMAL}\s*\z"), f"try_cast({text} AS double)"
+    return f"IF({text} RLIKE {spelling} AND abs({number}) < double('Infinity'), {number}, NULL)"
+
+
 def convert(text: Column, data_type: DataType) -> Column:
     """Read text as the given type; nested types are read as JSON."""
     if isinstance(data_type, StringType):

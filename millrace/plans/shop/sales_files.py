@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.names import qualified
 from millrace.operators.schemas import schema_report
 from millrace.plans.landing.zone import CSV_FOLDERS, folder_lines
 from millrace.plans.shop.order_tables import store_by_day
 from millrace.plans.shop.orders import with_order_date
 from millrace.session import stored
-from millrace.sources.catalog import describe, publish, refreshed, register_files
+from millrace.sources.catalog import create_view, describe, publish, refreshed, register_files
 from millrace.sources.datasets import load
-from millrace.sources.delimited import with_decimals, with_decimals_as_text
+from millrace.sources.delimited import decimals_sql, with_decimals, with_decimals_as_text
 from millrace.sources.files import with_lineage
 from millrace.sources.lines import data_lines, parse_lines
 from millrace.streaming.ingest import stream_files
@@ -52,10 +53,16 @@ def table_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_sales(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Name a folder of order files, with its schema, header and delimiter, as an external table.
 
-    The table holds revenues as they are written. The rows returned here have them as numbers.
+    That table, ``<name>_written``, holds revenues as text. ``name`` is a view of it that has them as numbers.
     """
     layout, options = with_decimals_as_text(SALE).toDDL(), SALES_CSV.read_options
-    return with_decimals(register_files(spark, name, folder, "csv", layout, options, recursive=True), SALE)
+    register_files(spark, _as_written(name), folder, "csv", layout, options, recursive=True)
+    create_view(spark, name, f"SELECT {decimals_sql(SALE)} FROM {qualified(_as_written(name))}")
+    return spark.table(qualified(name))
+
+
+def _as_written(name: str) -> str:
+    return f"{name}_written"
 
 
 def load_sales(folder: str, sales: Table) -> Version:
@@ -65,13 +72,20 @@ def load_sales(folder: str, sales: Table) -> Version:
 
 def append_sales_files(rows: DataFrame, name: str) -> DataFrame:
     """Add rows as new files to the folder behind a registered table, and return the table showing them."""
-    SALES_CSV.append(rows, describe(rows.sparkSession, name).location)
-    return with_decimals(refreshed(rows.sparkSession, name), SALE)
+    spark = rows.sparkSession
+    SALES_CSV.append(rows, describe(spark, _as_written(name)).location)
+    return current_sales(spark, name)
+
+
+def current_sales(spark: SparkSession, name: str) -> DataFrame:
+    """The typed rows of a registered folder, with the files that have come since it was last read."""
+    refreshed(spark, _as_written(name))
+    return spark.table(qualified(name))
 
 
 def append_and_compare(rows: DataFrame, name: str) -> DataFrame:
     """Append rows to a registered table, and report per order its rows before and after and its revenue after."""
-    before = stored(refreshed(rows.sparkSession, name).groupBy("order_id").agg(F.count("*").alias("earlier")))
+    before = stored(current_sales(rows.sparkSession, name).groupBy("order_id").agg(F.count("*").alias("earlier")))
     after = append_sales_files(rows, name).selectExpr("order_id", "1 AS later", "purchase_revenue_in_usd")
     return (
         before.unionByName(after, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from millrace.functions.names import quoted
-from millrace.functions.text import to_number
+from millrace.functions.text import number_sql, to_number
 from millrace.operators.schemas import as_struct
 from millrace.sources.files import read_files
 from millrace.sources.folder import Folder
@@ -94,6 +94,16 @@ def with_decimals(rows: DataFrame, schema: StructType | str, *, strict: bool = F
     return rows.withColumns({field.name: _converted(F.col(quoted(field.name)), field, strict) for field in decimals})
 
 
+def decimals_sql(schema: StructType | str) -> str:
+    """:func:`with_decimals` as the select list of a view."""
+
+    def column(field: StructField) -> str:
+        name = quoted(field.name)
+        return f"CAST({number_sql(name)} AS {field.dataType.simpleString()}) AS {name}" if _is_decimal(field) else name
+
+    return ", ".join(map(column, as_struct(schema)))
+
+
 def _is_decimal(field: StructField) -> bool:
     return isinstance(field.dataType, (FloatType, DoubleType))
 

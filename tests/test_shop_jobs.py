@@ -45,10 +45,18 @@ def test_order_files_load_typed_and_can_be_appended_to(spark, tmp_path, table, n
     assert rows(spark.table(name)) == bag(expected * 2)
 
 
+def test_a_registered_name_shows_only_real_numbers(spark, tmp_path, name):
+    revenues = ["12d", "0x1p3", "NaN", "1e999", "", " 2.5 ", "-1e2"]
+    lines = (f"{order}|a@example.test|5|1|{revenue}|1|[]" for order, revenue in enumerate(revenues))
+    sales_files.register_sales(spark, name, land(tmp_path / "in", "a.csv", SALES_HEADER, *lines))
+    found = spark.table(name).orderBy("order_id").collect()
+    assert [row.purchase_revenue_in_usd for row in found] == [None] * 5 + [2.5, -100.0]
+
+
 def test_order_files_are_known_by_name(tmp_path, table):
     for file in ("a.csv", "b.csv", "a.csv"):
         sales_files.load_new_sales(land(tmp_path / "in", file, SALES_HEADER, *SALES), table, str(tmp_path / "progress"))
-    assert rows(sales_files.loaded_files(table)) == [("a.csv", 2, 5.5), ("b.csv", 2, 5.5)]
+    assert rows(sales_files.loaded_files(table.read())) == [("a.csv", 2, 5.5), ("b.csv", 2, 5.5)]
 
 
 def test_a_second_refresh_ends_in_the_same_tables(spark, awkward_dir, tmp_path):
