@@ -48,12 +48,19 @@ def retention_report(table: Table) -> DataFrame:
     newest, oldest = table.version().version_no, table.oldest_readable()
     readable = reduce(DataFrame.union, (_numbered(table, n).select("version_no") for n in range(oldest, newest + 1)))
     successors = table.history().selectExpr("read_version AS version_no", "committed_at AS superseded_at")
-    versions = table.history().join(successors, "version_no", "left")
-    return versions.join(readable.groupBy("version_no").count(), "version_no", "left").selectExpr(
+    facts = (
+        table.history()
+        .select("version_no")
+        .unionByName(successors.where("version_no IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(readable.withColumn("was_read", F.lit(True)), allowMissingColumns=True)
+    )
+    totals = F.max("superseded_at").alias("superseded_at"), F.count("was_read").alias("rows_read")
+    versions = facts.groupBy("version_no").agg(*totals)
+    return versions.selectExpr(
         "version_no",
         "superseded_at",
         f"version_no < {oldest} AS expired",
-        f"IF(version_no < {oldest}, NULL, coalesce(count, 0)) AS readable_rows",
+        f"IF(version_no < {oldest}, NULL, rows_read) AS readable_rows",
     )
 
 
