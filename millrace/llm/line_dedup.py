@@ -1,12 +1,24 @@
-"""Removing repeated lines or paragraphs from a corpus by their digests, in DataFrame operations only."""
+"""Removing repeated lines or paragraphs from a corpus by their digests.
+
+A passage that was pasted into the middle of a line makes no line repeat. Some runs of words therefore count as
+units too. They are chosen by their content, so every copy of a passage gives the same ones wherever it stands.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.llm.arrays import bind, gaps, running
+from millrace.llm.arrays import bind, running
+from millrace.llm.batches import binary_array, bounds_of, chunks, distinct, mix, ranges
 from millrace.llm.corpus import identified, text_or_empty
+from millrace.llm.words import SpanHasher, locate_words
 from millrace.operators.joins import balanced_join
 from millrace.operators.sizing import on_all_cores
 from millrace.scratch import Scratch
@@ -15,44 +27,43 @@ from millrace.scratch import Scratch
 LINES = r"(?<=\n)(?!\z)"
 PARAGRAPHS = r"(?<=\n\r?\n)(?=[^\r\n])"
 MIN_CHARS = 20
+PASSAGE_WORDS = 50
+_PASSAGES_PER_STEP = 1 << 13
 
 
 def remove_repeated_units(
-    docs: DataFrame, cuts: str = LINES, min_chars: int = MIN_CHARS, rank: Column | str = "doc_id"
+    docs: DataFrame,
+    cuts: str = LINES,
+    min_chars: int = MIN_CHARS,
+    rank: Column | str = "doc_id",
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Keep only the earliest occurrence of every unit: that of the least ``rank``, then doc_id, then offset.
 
-    Units are compared in lower case and with every run of punctuation and white space as one space. Those
-    that then have under ``min_chars`` characters, such as blank lines and closing braces, always stay.
+    Units are compared in lower case and with every run of punctuation and white space as one space. Lines
+    that then have under ``min_chars`` characters, such as blank ones and closing braces, are no units.
+    A repeat of ``passage_words`` words or more goes wherever it starts, but for under half as many words at
+    either end; see :func:`chosen_runs`. With None, only whole lines or paragraphs go.
 
-    Returns per document: doc_id, the remaining ``text``, n_units, n_removed, and ``removed`` with each unit's number,
-    ``start`` and ``end`` in code points of the original text, and the ``kept_doc_id`` and ``kept_start`` of the
-    occurrence that stayed. A null text stays null and has no units, and a null rank comes last. For null and
-    repeated ids, see :func:`~millrace.llm.corpus.identified`.
+    Returns per document: doc_id, the remaining ``text``, n_units (its lines or paragraphs), n_removed, and
+    ``removed`` with each unit's number, ``start`` and ``end`` in code points of the original text, and the
+    ``kept_doc_id`` and ``kept_start`` of its earliest occurrence. Runs of words have no number, may overlap, and are
+    not listed within removed lines. A null text stays null and has no units, and a null rank comes last. For null
+    and repeated ids, see :func:`~millrace.llm.corpus.identified`.
     """
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage has at least one word")
     docs = identified(docs)
-    ranked = on_all_cores(docs.select("doc_id", "text", (F.col(rank) if isinstance(rank, str) else rank).alias("rank")))
-    with Scratch(docs.sparkSession) as scratch:
-        units = ranked.select("doc_id", "rank", F.inline_outer(_digested_units(cuts, min_chars)))
-        units = scratch.store(units.where("digest IS NOT NULL"))
-        earliest = F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start"))
-        repeated = units.groupBy("digest").agg(earliest.alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-        kept = scratch.store(repeated.selectExpr("digest", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"))
-        later = balanced_join(units, kept, ["digest"], right_unique=True)
-        later = later.where("doc_id != kept_doc_id OR start != kept_start")
-        unit = F.struct("unit", "start", "end", "kept_doc_id", "kept_start")
-        removals = scratch.result(later.groupBy("doc_id").agg(F.sort_array(F.collect_list(unit)).alias("removed")))
-
+    rank = F.col(rank) if isinstance(rank, str) else rank
+    ranked = on_all_cores(docs.select("doc_id", rank.alias("rank"), text_or_empty().alias("text")))
+    units = ranked.select("doc_id", "rank", F.inline_outer(_digested_units(cuts, min_chars)))
+    if passage_words:
+        units = units.unionByName(_digested_runs(ranked, passage_words), allowMissingColumns=True)
+    removals = _later_occurrences(units.where("digest IS NOT NULL"))
     marked = docs.select("doc_id", "text").join(removals, "doc_id", "left")
-    marked = marked.withColumns({"units": _units(cuts), "removed": F.coalesce("removed", F.array())})
-    shortened = F.when(F.size("removed") > 0, _without(F.col("units"), F.col("removed")))
-    return marked.select(
-        "doc_id",
-        F.coalesce(shortened, "text").alias("text"),
-        F.size("units").alias("n_units"),
-        F.size("removed").alias("n_removed"),
-        "removed",
-    )
+    marked = marked.withColumns({"n_units": F.size(_units(cuts)), "removed": F.coalesce("removed", F.array())})
+    shortened = marked.mapInArrow(_shorten, marked.schema)
+    return shortened.select("doc_id", "text", "n_units", F.size("removed").alias("n_removed"), "removed")
 
 
 def normalised(unit: Column) -> Column:
@@ -60,6 +71,35 @@ def normalised(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
+def chosen_runs(values: Sequence[str], passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The text, start, end and 16-byte digest of the runs of words that stand for the passages of some texts.
+
+    A run is just over half a passage, and each passage chooses its run with the least hash. Neighbouring passages
+    mostly agree, so there are about four runs to the length of a passage, and those overlap.
+    """
+    words, starts, ends = locate_words(values)
+    text_bounds = bounds_of([len(value) for value in values])
+    word_bounds = np.searchsorted(starts, text_bounds)
+    run_words = passage_words // 2 + 1
+    hasher, every_run = SpanHasher(words), np.arange(len(words) - run_words + 1)
+    hashes = hasher(every_run, every_run + run_words)
+    passages = ranges(word_bounds[:-1], np.maximum(np.diff(word_bounds) - passage_words + 1, 0))
+    firsts = _places_of_minima(hashes, passages, passage_words - run_words + 1)
+
+    rows = np.searchsorted(word_bounds, firsts, "right") - 1
+    halves = np.column_stack([hashes[firsts], SpanHasher(mix(words))(firsts, firsts + run_words)])
+    digests = binary_array(halves.ravel().view(np.uint8), np.arange(len(firsts) + 1) * 16)
+    return rows, starts[firsts] - text_bounds[rows], ends[firsts + run_words - 1] - text_bounds[rows], digests
+
+
+def _places_of_minima(values: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
+    if not len(window_starts):
+        return window_starts
+    windows = sliding_window_view(values, width)
+    steps = np.array_split(window_starts, len(window_starts) // _PASSAGES_PER_STEP + 1)
+    return distinct(np.concatenate([step + windows[step].argmin(axis=1) for step in steps]))
+
+
 def _units(cuts: str) -> Column:
     return F.array_remove(F.split(text_or_empty(), cuts), "")
 
@@ -82,10 +122,50 @@ def _digested_units(cuts: str, min_chars: int) -> Column:
     return bind(_units(cuts), described)
 
 
-def _without(units: Column, removed: Column) -> Column:
-    def remaining(spans: Column) -> Column:
-        runs = gaps(spans, F.size(units))
-        return F.flatten(F.transform(runs, lambda run: F.slice(units, run["start"] + 1, run["end"] - run["start"])))
+def _digested_runs(ranked: DataFrame, passage_words: int) -> DataFrame:
+    schema = StructType([*ranked.drop("text").schema]).add("start", "integer").add("end", "integer")
+    names = schema.add("digest", "binary").names
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            rows, starts, ends, digests = chosen_runs(chunk["text"].to_pylist(), passage_words)
+            owners = chunk.drop_columns("text").take(rows).columns
+            yield pa.record_batch([*owners, starts.astype(np.int32), ends.astype(np.int32), digests], names)
 
-    spans = F.transform(removed, lambda one: F.struct(one["unit"].alias("start"), (one["unit"] + 1).alias("end")))
-    return F.array_join(bind(spans, remaining), "")
+    return ranked.mapInArrow(digest, schema)
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Per document, in text order, the units that are not the earliest of their digest and do not overlap it."""
+    with Scratch(units.sparkSession) as scratch:
+        units = scratch.store(units)
+        earliest = F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start", "end"))
+        repeated = units.groupBy("digest").agg(earliest.alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+        place = (F.col("kept")[name].alias(f"kept_{name}") for name in ("doc_id", "start", "end"))
+        later = balanced_join(units, scratch.store(repeated.select("digest", *place)), ["digest"], right_unique=True)
+        later = later.where("doc_id != kept_doc_id OR start >= kept_end")
+        unit = F.struct("start", F.struct("unit", "start", "end", "kept_doc_id", "kept_start").alias("unit"))
+        return scratch.result(later.groupBy("doc_id").agg(F.sort_array(F.collect_list(unit))["unit"].alias("removed")))
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        remaining, removed = zip(*map(_without, chunk["text"].to_pylist(), chunk["removed"].to_pylist()), strict=True)
+        columns = dict(zip(chunk.schema.names, chunk.columns, strict=True))
+        yield pa.record_batch(columns | {"text": list(remaining), "removed": list(removed)}, schema=chunk.schema)
+
+
+def _without(text: str | None, units: list[dict]) -> tuple[str | None, list[dict]]:
+    """What some ordered units leave of a text, and those units without the runs that lie within removed lines."""
+    if not units:
+        return text, units
+    in_lines = np.zeros(len(text), bool)
+    for unit in units:
+        if unit["unit"] is not None:
+            in_lines[unit["start"] : unit["end"]] = True
+    units = [unit for unit in units if unit["unit"] is not None or not in_lines[unit["start"] : unit["end"]].all()]
+    parts, reached = [], 0
+    for unit in units:
+        parts.append(text[reached : unit["start"]])
+        reached = max(reached, unit["end"])
+    return "".join([*parts, text[reached:]]), units

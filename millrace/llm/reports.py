@@ -85,5 +85,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that came earlier in the corpus, and where those were."""
+    """Each document without the lines and passages that came earlier in the corpus, and where those were."""
     return remove_repeated_units(load(spark, data_dir, "documents"))

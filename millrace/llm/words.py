@@ -55,9 +55,9 @@ class Slab:
         return np.repeat(self.rows, np.diff(np.searchsorted(positions, self.starts), append=len(positions)))
 
 
-def slabs(texts: Sequence[str | None]) -> Iterator[Slab]:
+def slabs(texts: Sequence[str | None], fold: Callable[[str], str] = str.casefold) -> Iterator[Slab]:
     """All of the texts in portions of bounded size. A long text is cut at white space; null is empty."""
-    parts = [(row, part) for row, text in enumerate(texts) for part in _parts((text or "").casefold())]
+    parts = [(row, part) for row, text in enumerate(texts) for part in _parts(fold(text or ""))]
     sizes = np.array([len(part) + 1 for _, part in parts], np.int64)
     for run in slices(sizes, 2 * CHUNK_BYTES):
         rows, strings = zip(*parts[run], strict=True)
@@ -85,6 +85,22 @@ def hash_words(texts: Sequence[str | None], in_word: CharacterTest = is_alphanum
     return np.concatenate(hashes), bounds_of(counts)
 
 
+def locate_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word in lower case, and its start and end in code points of the texts laid end to end."""
+    found, before = [], 0
+    for slab in slabs(texts, _lower_at_same_length):
+        starts, ends = slab.words(is_alphanumeric)
+        shift = before - np.searchsorted(slab.starts, starts)
+        found.append((SpanHasher(slab.codes)(starts, ends), starts + shift, ends + shift))
+        before += len(slab.codes) - len(slab.starts) - 1
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _lower_at_same_length(text: str) -> str:
+    """The dotted capital I is the one letter whose lower case has two code points."""
+    return text.replace("İ", "i").lower()
+
+
 def _parts(text: str) -> Iterator[str]:
     start = 0
     while cut := _WORD_END.search(text, start + CHUNK_BYTES):

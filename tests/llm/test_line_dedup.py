@@ -1,22 +1,28 @@
-"""Line and paragraph removal against one pass over the documents in order."""
+"""Removal of lines, paragraphs and passages against one pass over the documents in order."""
 
 import re
 
 from pyspark.sql import functions as F
 
-from millrace.llm.line_dedup import PARAGRAPHS, remove_repeated_units
+from millrace.llm.line_dedup import PARAGRAPHS, PASSAGE_WORDS, chosen_runs, remove_repeated_units
 from millrace.llm.reports import repeated_lines
 from millrace.sources.datasets import load
 from tests.llm.corpora import corpus, prose
 from tests.support import bag, rows
 
+WORD = r"[^\W_]+"
+
+
+def words_of(text):
+    return re.findall(WORD, text.lower())
+
 
 def in_one_pass(values):
     first = {}
     for doc_id, text in sorted(values):
         lines, kept, removed = list(re.finditer(r"[^\n]*\n|[^\n]+", text or "")), "", []
         for number, line in enumerate(lines):
-            content, place = " ".join(re.findall(r"[^\W_]+", line[0].lower())), (doc_id, line.start())
+            content, place = " ".join(words_of(line[0])), (doc_id, line.start())
             if len(content) < 20 or first.setdefault(content, place) == place:
                 kept += line[0]
             else:
@@ -42,6 +48,48 @@ def test_no_documents(spark):
     assert remove_repeated_units(corpus(spark, [])).isEmpty()
 
 
-def test_the_report_matches_the_single_pass(spark, data_dir):
-    values = load(spark, data_dir, "documents").select("doc_id", "text").collect()
-    assert rows(repeated_lines(spark, data_dir)) == bag(in_one_pass(values))
+def test_whole_lines_match_the_single_pass(spark, data_dir):
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    assert rows(remove_repeated_units(docs, passage_words=None)) == bag(in_one_pass(docs.collect()))
+
+
+def test_a_passage_goes_from_the_middle_of_a_line(spark, either_scale):
+    passages = {n: prose(n, PASSAGE_WORDS + n) for n in range(30)}
+    firsts = [(n, f"{prose(100 + n, n)} {text} {prose(200 + n, 9)}") for n, text in passages.items()]
+    clean = [(50 + n, f"{prose(300 + n, 40)} {' '.join(passages[n].split()[:25])} {n}") for n in passages]
+    heads, tails = ({n: f"İß😀 {prose(seed + n, 30 - n)} {n}" for n in passages} for seed in (400, 500))
+    copies = [(100 + n, f"{heads[n]} {text.upper().replace(' ', ', ')} {tails[n]}") for n, text in passages.items()]
+    found = dict(remove_repeated_units(corpus(spark, firsts + clean + copies)).select("doc_id", "text").collect())
+    assert all(found[doc_id] == text for doc_id, text in firsts + clean)
+    for n in passages:
+        left = re.fullmatch(f"{heads[n]}(.*){tails[n]}", found[100 + n])
+        assert len(words_of(left[1])) <= min(PASSAGE_WORDS // 2 - 1 + n, PASSAGE_WORDS - 2)
+
+
+def test_runs_are_located_throughout_a_very_long_text():
+    passage = prose(1, PASSAGE_WORDS)
+    values = ["", passage, "too short", f"İ {prose(2, 300_000)} {passage}"]
+    text_numbers, starts, ends, digests = chosen_runs(values, PASSAGE_WORDS)
+    spelled = [values[row][start:end] for row, start, end in zip(text_numbers, starts, ends, strict=True)]
+    assert {len(run.split(" ")) for run in spelled} == {PASSAGE_WORDS // 2 + 1}
+    assert [run for run, digest in zip(spelled, digests, strict=True) if digest == digests[0]] == [spelled[0]] * 2
+
+
+def test_the_report_removes_every_repeat_and_nothing_else(spark, data_dir):
+    texts = dict(load(spark, data_dir, "documents").select("doc_id", "text").collect())
+    found, first_holder = {row.doc_id: row for row in repeated_lines(spark, data_dir).collect()}, {}
+    assert found.keys() == texts.keys() and any(unit.unit is None for row in found.values() for unit in row.removed)
+    for doc_id, _, n_units, _, lines in in_one_pass(texts.items()):
+        row, text = found[doc_id], texts[doc_id]
+        assert (row.n_units, row.n_removed) == (n_units, len(row.removed))
+        assert [tuple(unit) for unit in row.removed if unit.unit is not None] == lines
+        gone = {at for unit in row.removed for at in range(unit.start, unit.end)}
+        assert row.text == "".join(character for at, character in enumerate(text) if at not in gone)
+        for unit in row.removed:
+            repeated = words_of(text[unit.start : unit.end])
+            assert (unit.kept_doc_id, unit.kept_start) < (doc_id, unit.start)
+            assert words_of(texts[unit.kept_doc_id][unit.kept_start :])[: len(repeated)] == repeated
+        words, places = words_of(text), [word.start() for word in re.finditer(WORD, text)]
+        for at in range(len(words) - PASSAGE_WORDS + 1):
+            if first_holder.setdefault(hash(tuple(words[at : at + PASSAGE_WORDS])), doc_id) != doc_id:
+                assert places[at + PASSAGE_WORDS // 2] in gone
