@@ -51,12 +51,13 @@ def find_matches(
     which ordinary prose holds by chance. Repeated rows are each reported, and null ids stay null.
 
     The items are broadcast in blocks of ``block_characters`` and one more item. Each block costs one scan of
-    the corpus, which is never shuffled.
+    the corpus, which is never shuffled. Its matches are stored before the next block is indexed, so memory does
+    not grow with the benchmark.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
     indexes = (PieceIndex(items, error_rate, min_words) for items in _blocks(benchmark, block_characters))
-    return reduce(DataFrame.union, (_search(docs, index) for index in indexes))
+    return reduce(DataFrame.union, (stored(_search(docs, index)) for index in indexes))
 
 
 def flag_documents(docs: DataFrame, matches: DataFrame) -> DataFrame:
