@@ -141,5 +141,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score``, by default the level of chance. ``und`` always goes."""
+    """The rows, unchanged, that score above ``min_score``, by default the level of chance.
+
+    Null texts and those without letters always go. Nothing else does if no language was learned, so that a
+    corpus without labels is not lost.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(model.predict("text")["score"] > (model.chance_score if min_score is None else min_score))

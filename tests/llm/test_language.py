@@ -51,3 +51,5 @@ def test_nothing_to_learn_from(spark):
     model = learn_languages(frame(spark, [], LABELLED))
     assert rows(identify_languages(corpus(spark, [(1, "words")]), model)) == [(1, "und", 0.0)]
     assert identify_languages(corpus(spark, []), model).isEmpty()
+    unlabelled = corpus(spark, [(1, "words"), (2, "12"), (3, None)])
+    assert rows(keep_known_languages(unlabelled, model)) == rows(corpus(spark, [(1, "words")]))
