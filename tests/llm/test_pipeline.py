@@ -1,12 +1,13 @@
 """All stages together, on a corpus with one made-up case for each of them."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millrace.llm.reports import default_tokenizer
 from tests.llm.corpora import edited, prose
-from tests.support import frame
+from tests.support import frame, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, class_id string"
 
@@ -31,5 +32,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert texts == {1: clean, 4: long, 6: f"{private} <EMAIL>"}
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [1, 1, 4, None]),
+        ("near_duplicates", [1, 2, 4]),
+        ("decontamination", [1, 1, 2, 3, 4, None]),
+        ("personal_data", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_cleaning_stage_takes_odd_rows(spark, tmp_path, stage, kept):
+    texts = {1: prose(1, 30), 2: None, 3: "", 4: prose(2, 50_000), None: prose(3, 30)}
+
+    def documents(ids):
+        return frame(spark, [(n, texts[n], None, None, None, "extra", None) for n in ids], DOCUMENTS)
+
+    folder, docs = data_sets(spark, tmp_path, [], prose(4, 20)), documents([1, *texts])
+    found = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert found.dtypes == docs.dtypes
+    assert rows(found.drop("n_chars")) == rows(documents(kept).drop("n_chars"))
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_sets(spark, tmp_path, [], "an item")).isEmpty()
