@@ -1,4 +1,8 @@
-"""From a raw corpus to packed training sequences, in five stages that each hand on a Parquet data set."""
+"""From a raw corpus to packed training sequences, in five stages that each hand on a Parquet data set.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. All but the last hand on the
+columns that they were given, extra ones included.
+"""
 
 from __future__ import annotations
 
@@ -14,28 +18,38 @@ from millrace.sources.datasets import load
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the documents that are in none of them.
+
+    Null texts and those without letters go. A row with a null lang is judged but not learned from, and if no row
+    has a lang, every text with a letter stays.
+    """
     return language.keep_known_languages(on_all_cores(docs), language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Rows without an id go, and of rows that share one, that with the longest text stays.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     matches = decontamination.find_matches(docs, load(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, matches)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew. Null stays null."""
     return pii.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     return packing.pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -49,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a folder through all stages. Only the last stage's data set is left behind."""
+    """Take the ``documents`` of a folder through all stages. The data sets between them are removed at the end."""
     *cleaning, (_, last) = STAGES
     docs = load(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
