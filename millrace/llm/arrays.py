@@ -28,6 +28,23 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     return bind(values, scan)
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column, int], Column]) -> Column:
+    """Each element of a bound array combined with the ``width - 1`` after it, in about log2(width) passes.
+
+    ``combine`` joins a run with the one that follows it, whose width it is given. Past the end, that run is null.
+    """
+
+    def joined(runs: Column, following: Column, added: int) -> Column:
+        shifted = F.slice(following, width - added + 1, F.size(following))
+        return F.zip_with(runs, shifted, lambda run, rest: combine(run, rest, added))
+
+    if width == 1:
+        return values
+    if width % 2:
+        return joined(sliding(values, width - 1, combine), values, 1)
+    return bind(sliding(values, width // 2, combine), lambda halves: joined(halves, halves, width // 2))
+
+
 def gaps(spans: Column, length: Column) -> Column:
     """The ``start`` and ``end`` of what lies before, between and after ordered, disjoint spans."""
 

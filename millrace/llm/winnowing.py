@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bind
+from millrace.llm.arrays import bind, sliding
 from millrace.llm.corpus import text_or_empty, texts
 
 WORDS = r"[\p{L}\p{N}]+"
@@ -43,32 +42,41 @@ class Winnowing:
         A null text, or one without tokens, has an empty fingerprint.
         """
         tokens = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(self.token_pattern), 0)
-        grams = bind(F.transform(tokens, lambda token: F.xxhash64(token)), self._gram_hashes)
-        return bind(F.reverse(grams), self._window_minima)
+        padded = bind(F.transform(tokens, lambda token: F.xxhash64(token)), self._padded_to_a_gram)
+        return bind(bind(padded, self._gram_hashes), self._window_minima)
+
+    def _padded_to_a_gram(self, tokens: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0).cast("long"), self.gram - F.size(tokens))
+        return F.when(F.size(tokens).between(1, self.gram - 1), F.concat(tokens, zeros)).otherwise(tokens)
 
     def _gram_hashes(self, tokens: Column) -> Column:
-        """The rolling hash ``h' = h << 1 ^ leaving << gram ^ entering``, unrolled as lambdas carry no state."""
+        """The rolling hash ``h' = h << 1 ^ leaving << gram ^ entering``, joined from runs as lambdas carry no state."""
+
+        def roll_in(state: Column, entering: Column, count: int) -> Column:
+            return F.shiftleft(state, count).bitwiseXOR(entering)
 
-        def roll_in(state: Column, token: Column) -> Column:
-            return F.shiftleft(state, 1).bitwiseXOR(F.coalesce(token, F.lit(0)))
+        return _leading(tokens, sliding(tokens, self.gram, roll_in), self.gram)
 
-        def hash_from(first: Column, at: Column) -> Column:
-            return reduce(roll_in, (F.get(tokens, at + step) for step in range(1, self.gram)), first)
+    def _window_minima(self, hashes: Column) -> Column:
+        """A window chooses anew only if its last hash is its minimum, or if the earlier minimum has just left."""
 
-        return F.transform(_leading(tokens, self.gram), hash_from)
+        def lesser(one: Column, other: Column, _: int) -> Column:
+            return F.when(other < one, other).otherwise(one)
 
-    def _window_minima(self, backwards: Column) -> Column:
-        """In hashes read backwards, the first minimum of a window is its rightmost."""
+        def choices(minima: Column) -> Column:
+            def new_choice(least: Column, at: Column) -> Column:
+                def entry(position: Column) -> Column:
+                    return F.struct(least.alias("hash"), position.cast("int").alias("position"))
 
-        def place_of_minimum(_: Column, at: Column) -> Column:
-            hashes = F.slice(backwards, at + 1, self.window)
-            return at + F.array_position(hashes, F.array_min(hashes)).cast("int")
+                last = at + (self.window - 1)
+                from_right = F.array_position(F.reverse(F.slice(hashes, at + 1, self.window)), least)
+                rightmost = F.least(at + self.window, F.size(hashes)) - from_right
+                has_left = ~least.eqNullSafe(F.get(minima, at - 1))
+                return F.when(least == F.get(hashes, last), entry(last)).when(has_left, entry(rightmost))
 
-        def entry(place: Column) -> Column:
-            return F.struct(F.get(backwards, place - 1).alias("hash"), (F.size(backwards) - place).alias("position"))
+            return F.filter(F.transform(minima, new_choice), lambda choice: choice.isNotNull())
 
-        places = F.array_distinct(F.transform(_leading(backwards, self.window), place_of_minimum))
-        return F.transform(F.reverse(places), entry)
+        return bind(_leading(hashes, sliding(hashes, self.window, lesser), self.window), choices)
 
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -88,6 +96,6 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(pairs, ",")
 
 
-def _leading(values: Column, width: int) -> Column:
-    """The elements at which a run of ``width`` starts, or the first one if no run fits."""
-    return F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))
+def _leading(values: Column, runs: Column, width: int) -> Column:
+    """The ``runs`` of ``width`` that lie wholly within the values, or the first one if none does."""
+    return F.slice(runs, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))

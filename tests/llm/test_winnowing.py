@@ -22,7 +22,7 @@ def winnowed(tokens, gram, window):
     return [(hashes[at], at) for at in sorted(chosen)]
 
 
-@pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(1, 1), Winnowing(3, 4, CHARACTERS)])
+@pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(1, 1), Winnowing(7, 11), Winnowing(3, 4, CHARACTERS)])
 def test_fingerprints_match_the_loops(spark, winnowing):
     values = [(n, prose(n, n)) for n in range(16)]
     values += [(None, "no id"), (20, None), (21, "tie " * 40), (22, "a b " * 30), (3, prose(3, 3)), (23, prose(9, 20_000))]
