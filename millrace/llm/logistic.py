@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +16,11 @@ _FULL_SWEEP_EVERY = 8
 # Chi-squared statistics: one that many of all the features reach by chance, and one that none does.
 _DOUBTFUL, _CONVINCING = 25.0, 50.0
 _L1_SHARE = 0.2
+_MIN_CURVATURE = 1e-5
+_STEP_SHARES = tuple(0.5**halvings for halvings in range(12))
+
+# The rows in which a column is not zero, its values there, and the penalty on its weight.
+_Column = tuple[np.ndarray, np.ndarray | float, float]
 
 
 @dataclass(frozen=True)
@@ -68,12 +75,13 @@ def fit_logistic(examples: Examples, labels: np.ndarray, penalty: float, max_fea
         return LinearModel(np.empty(0, int), np.empty(0), np.zeros(input_count), np.inf if labels.any() else -np.inf)
     features, statistics = _most_telling(examples, labels, max_features)
     rows, places = examples.occurrences(features)
-    members = np.split(rows[np.argsort(places, kind="stable")], bounds_of(np.bincount(places))[1:])[:-1]
+    by_feature = np.argsort(places.astype(np.min_scalar_type(len(features))), kind="stable")
+    members = np.split(rows[by_feature], bounds_of(np.bincount(places))[1:])[:-1]
     everyone = np.arange(len(labels))
-    columns = [(everyone, np.ones(len(labels)), 0.0)]
+    columns = [(everyone, 1.0, 0.0)]
     columns += [(everyone, values, penalty) for values in examples.inputs.T]
     penalties = penalty * (_CONVINCING / np.maximum(statistics, _DOUBTFUL)) ** 2
-    columns += [(holders, np.ones(len(holders)), cost) for holders, cost in zip(members, penalties, strict=True)]
+    columns += [(holders, 1.0, cost) for holders, cost in zip(members, penalties, strict=True)]
     weights = _coordinate_descent(columns, labels)
     used = np.flatnonzero(weights[1 + input_count :])
     return LinearModel(features[used], weights[1 + input_count + used], weights[1 : 1 + input_count], weights[0])
@@ -89,25 +97,46 @@ def _most_telling(examples: Examples, labels: np.ndarray, count: int) -> tuple[n
     return features[best], statistic[best]
 
 
-def _coordinate_descent(columns: list[tuple[np.ndarray, np.ndarray, float]], labels: np.ndarray) -> np.ndarray:
-    """Steps of at most 1 under a bound on the curvature, so the loss never rises (Genkin, Lewis and Madigan, 2007)."""
+def _coordinate_descent(columns: list[_Column], labels: np.ndarray) -> np.ndarray:
+    """Newton steps found one weight at a time, and halved until the loss falls (Yuan, Ho and Lin, 2012)."""
+    penalties = np.array([penalty for _, _, penalty in columns])
+
+    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
+        misfit = np.logaddexp(0, np.where(labels, -margins, margins)).sum()
+        return misfit + penalties @ (weights**2 / 2 + _L1_SHARE * np.abs(weights))
+
     weights, margins = np.zeros(len(columns)), np.zeros(len(labels))
     weights[0] = margins[:] = np.log(labels.mean() / (1 - labels.mean()))
     for sweep in range(_SWEEPS):
-        for at in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(columns)):
-            rows, values, penalty = columns[at]
-            margin = margins[rows]
-            slope, pull = (_sigmoid(margin) - labels[rows]) @ values + penalty * weights[at], penalty * _L1_SHARE
-            if weights[at] == 0 and abs(slope) <= pull:
-                continue
-            steepest = _sigmoid(np.maximum(np.abs(margin) - 1, 0))
-            curvature = (steepest * (1 - steepest)) @ values**2 + penalty + 1e-9
-            target = weights[at] - slope / curvature
-            step = np.clip(np.sign(target) * max(abs(target) - pull / curvature, 0) - weights[at], -1, 1)
-            weights[at] += step
-            margins[rows] += step * values
+        visited = np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(columns))
+        steps, shifts = _newton_step(columns, visited, weights, _sigmoid(margins), labels)
+        before = loss(weights, margins)
+        falling = (share for share in _STEP_SHARES if loss(weights + share * steps, margins + share * shifts) < before)
+        taken = next(falling, 0.0)
+        weights, margins = weights + taken * steps, margins + taken * shifts
     return weights
 
 
+def _newton_step(
+    columns: list[_Column], visited: Iterable[int], weights: np.ndarray, chances: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How one sweep over a quadratic model of the loss moves each weight, by at most 1, and each row's margin."""
+    curvatures = np.maximum(chances * (1 - chances), _MIN_CURVATURE)
+    slopes, steps = chances - labels, np.zeros(len(columns))
+    for at in visited:
+        rows, values, penalty = columns[at]
+        weight, own_slopes, pull = float(weights[at]), slopes[rows], penalty * _L1_SHARE
+        slope = float((own_slopes * values).sum()) + penalty * weight
+        if weight == 0 and abs(slope) <= pull:
+            continue
+        bends = curvatures[rows] * values
+        curvature = float((bends * values).sum()) + penalty + 1e-9
+        target = weight - slope / curvature
+        shrunk = math.copysign(max(abs(target) - pull / curvature, 0), target)
+        steps[at] = step = min(max(shrunk - weight, -1), 1)
+        slopes[rows] = own_slopes + step * bends
+    return steps, (slopes - (chances - labels)) / curvatures
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
