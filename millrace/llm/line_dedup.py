@@ -26,7 +26,7 @@ from millrace.scratch import Scratch
 # Where a text is cut. The cuts are empty, so a unit keeps its line ends and the units add up to the text.
 LINES = r"(?<=\n)(?!\z)"
 PARAGRAPHS = r"(?<=\n\r?\n)(?=[^\r\n])"
-MIN_CHARS = 20
+MIN_CHARS = 1
 PASSAGE_WORDS = 50
 _PASSAGES_PER_STEP = 1 << 13
 
@@ -41,7 +41,7 @@ def remove_repeated_units(
     """Keep only the earliest occurrence of every unit: that of the least ``rank``, then doc_id, then offset.
 
     Units are compared in lower case and with every run of punctuation and white space as one space. Lines
-    that then have under ``min_chars`` characters, such as blank ones and closing braces, are no units.
+    that then have under ``min_chars`` characters are no units: by default only those of which nothing is left.
     A repeat of ``passage_words`` words or more goes wherever it starts, but for under half as many words at
     either end; see :func:`chosen_runs`. With None, only whole lines or paragraphs go.
 

@@ -23,7 +23,7 @@ def in_one_pass(values):
         lines, kept, removed = list(re.finditer(r"[^\n]*\n|[^\n]+", text or "")), "", []
         for number, line in enumerate(lines):
             content, place = " ".join(words_of(line[0])), (doc_id, line.start())
-            if len(content) < 20 or first.setdefault(content, place) == place:
+            if not content or first.setdefault(content, place) == place:
                 kept += line[0]
             else:
                 removed.append((number, *line.span(), *first[content]))
@@ -37,6 +37,12 @@ def test_odd_texts_match_the_single_pass(spark, either_scale):
     assert rows(remove_repeated_units(corpus(spark, values))) == bag(in_one_pass(values))
 
 
+def test_short_lines_go_too_but_blank_ones_stay(spark):
+    values = [(1, "All rights reserved.\nles\n\n}\na"), (2, "LES\n\n}\nall rights reserved\nnew\nnew"), (3, "a")]
+    found = remove_repeated_units(corpus(spark, values)).select("doc_id", "text", "n_removed")
+    assert rows(found) == [(*values[0], 0), (2, "\n}\nnew\n", 3), (3, "", 1)]
+
+
 def test_paragraphs_under_a_rank_with_ties_and_nulls(spark):
     one, two = prose(1, 6), prose(2, 6)
     values = [(1, f"{one}\n{two}"), (2, f"{one} {two}\n\n\n{one}"), (3, f"{one}\r\n\r\nend"), (3, "old"), (None, one)]
