@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.arrays import bind
 from millrace.llm.batches import chunks, mix, numbered, text_slices
 from millrace.llm.corpus import texts
 from millrace.llm.words import Slab, slabs
@@ -23,6 +24,9 @@ from millrace.operators.sizing import on_all_cores
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 _GRAMS_PER_BLOCK = 1024
+_PARAGRAPH_VARIETY = 80
+# A mix of learned languages is more varied than any of them, yet scores less. No text needs more than this.
+_MIXED_SCORE = 0.4
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,15 @@ class ProfileSpace:
 
     def profiles(self, values: Sequence[str | None], groups: np.ndarray) -> np.ndarray:
         """One integer profile per numbered group of texts. Anything but a letter reads as a gap between words."""
+        return self.counted_profiles(values, groups)[0]
+
+    def counted_profiles(self, values: Sequence[str | None], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`profiles`, and the number of n-grams in each."""
         profiles = np.zeros((groups.max() + 1, self.dimensions), np.int64)
+        sizes = np.zeros(len(profiles), np.int64)
         for slab in slabs(values):
             rows, numbers, grams = self._grams(slab)
+            sizes += np.bincount(groups[rows], minlength=len(sizes))
             block_of, column = np.divmod(numbers, _GRAMS_PER_BLOCK)
             cells = groups[rows] * _GRAMS_PER_BLOCK + column
             for block, first in enumerate(range(0, len(grams), _GRAMS_PER_BLOCK)):
@@ -49,7 +59,11 @@ class ProfileSpace:
                 counts = np.bincount(cells[block_of == block], minlength=len(profiles) * _GRAMS_PER_BLOCK)
                 counts = counts.reshape(len(profiles), -1)[:, : len(negative)].astype(np.float32)
                 profiles += (counts.sum(axis=1, keepdims=True) - 2 * (counts @ negative)).astype(np.int64)
-        return profiles
+        return profiles, sizes
+
+    def varieties(self, profiles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The effective number of different n-grams in each profile: a length that repeating a text leaves as it is."""
+        return self.dimensions * (sizes / np.maximum(np.linalg.norm(profiles, axis=1), 1)) ** 2
 
     def _grams(self, slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text and number of each n-gram that has gaps only at its ends, and the letters of the distinct ones."""
@@ -78,11 +92,13 @@ class ProfileSpace:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A prototype of unit length for each language, in alphabetical order."""
+    """A prototype of unit length for each language, in alphabetical order, with the size and variety of its text."""
 
     space: ProfileSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    sizes: np.ndarray
+    varieties: np.ndarray
 
     @property
     def chance_score(self) -> float:
@@ -92,23 +108,40 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and its cosine as a ``score`` from 0 to 1. Ties go to the first language.
 
+        Its ``min_score`` is what a text of that length must exceed to count as written in that language.
         A null text or one without letters is ``und`` with score 0, as is every text if nothing was learned.
         """
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, min_score double")
         def nearest_language(values: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._nearest(values[rows].to_pylist()) for rows in text_slices(values)])
 
         return nearest_language(text)
 
     def _nearest(self, values: list[str | None]) -> pa.Array:
-        profiles = self.space.profiles(values, np.arange(len(values))).astype(np.float64)
+        profiles, sizes = self.space.counted_profiles(values, np.arange(len(values)))
+        profiles = profiles.astype(np.float64)
         lengths = np.linalg.norm(profiles, axis=1, keepdims=True)
         # The first column stands for no language: it loses to any cosine, unless the text has no profile.
         cosines = np.hstack([np.where(lengths > 0, -2.0, 0.0), profiles @ self.prototypes.T / np.maximum(lengths, 1)])
-        names = pa.array([UNDETERMINED, *self.languages]).take(cosines.argmax(axis=1))
+        nearest = cosines.argmax(axis=1)
+        names = pa.array([UNDETERMINED, *self.languages]).take(nearest)
         scores = pa.array(cosines.max(axis=1).clip(0, 1).round(9))
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        varieties = self.space.varieties(profiles, sizes)
+        usual = np.pad(self._usual_scores(varieties), ((0, 0), (1, 0)))[np.arange(len(values)), nearest]
+        # A text needs half of the usual score, less the noise. A few words may all be rare, so they need less.
+        share = np.minimum(varieties / _PARAGRAPH_VARIETY, 1) / 2
+        needed = np.clip(share * usual - self.chance_score, self.chance_score, _MIXED_SCORE)
+        return pa.StructArray.from_arrays([names, scores, pa.array(needed)], ["lang_pred", "score", "min_score"])
+
+    def _usual_scores(self, varieties: np.ndarray) -> np.ndarray:
+        """What a sample of each language's labelled text scores if it has one of these varieties.
+
+        The squared cosine of a sample with its source is the share of the source's variety that it shows. A prototype
+        is a sample too, so one from little text, whose n-grams seldom repeat, lowers all scores.
+        """
+        settled = np.maximum(1 - self.varieties / self.sizes, 0)
+        return np.sqrt(np.minimum(varieties[:, None] * settled / self.varieties, 1) * settled)
 
 
 def learn_languages(labelled: DataFrame, space: ProfileSpace = ProfileSpace()) -> LanguageModel:
@@ -118,7 +151,8 @@ def learn_languages(labelled: DataFrame, space: ProfileSpace = ProfileSpace()) -
         totals: dict[str, np.ndarray] = {}
         for chunk in chunks(batches):
             groups, names = numbered(chunk["lang"])
-            for name, profile in zip(names.to_pylist(), space.profiles(chunk["text"].to_pylist(), groups), strict=True):
+            counted = np.column_stack(space.counted_profiles(chunk["text"].to_pylist(), groups))
+            for name, profile in zip(names.to_pylist(), counted, strict=True):
                 totals[name] = totals.get(name, 0) + profile
         if totals:
             yield pa.record_batch({"lang": list(totals), "profile": list(totals.values())})
@@ -131,21 +165,29 @@ def learn_languages(labelled: DataFrame, space: ProfileSpace = ProfileSpace()) -
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} different values, so it does not name languages")
     learned = {name: vector for name, vector in found if any(vector)}
-    prototypes = np.array(list(learned.values()), np.float64).reshape(-1, space.dimensions)
-    return LanguageModel(space, tuple(learned), prototypes / np.linalg.norm(prototypes, axis=1, keepdims=True))
+    bundled = np.array(list(learned.values()), np.float64).reshape(-1, space.dimensions + 1)
+    profiles, sizes = bundled[:, :-1], bundled[:, -1]
+    prototypes = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    return LanguageModel(space, tuple(learned), prototypes, sizes, space.varieties(profiles, sizes))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score for every row, from its whole text alone."""
-    return texts(docs).select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")
+    found = texts(docs).select("doc_id", model.predict("text").alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score``, by default the level of chance.
+    """The rows, unchanged, that score above ``min_score``, by default a level that suits their length.
 
+    That level rises from chance for a word or two to about half of what labelled texts of that length score.
     Null texts and those without letters always go. Nothing else does if no language was learned, so that a
     corpus without labels is not lost.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.predict("text")["score"] > (model.chance_score if min_score is None else min_score))
+
+    def is_known(found: Column) -> Column:
+        return found["score"] > (found["min_score"] if min_score is None else min_score)
+
+    return docs.where(bind(model.predict("text"), is_known))

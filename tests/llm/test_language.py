@@ -1,12 +1,16 @@
 """Language profiles: their algebra, held-out accuracy and odd rows."""
 
+import base64
+import random
+import string
+
 import numpy as np
 
 from millrace.llm.language import ProfileSpace, identify_languages, keep_known_languages, learn_languages
 from millrace.llm.reports import predicted_languages
 from millrace.sources.datasets import load
 from tests.llm.corpora import corpus, prose
-from tests.support import frame, rows
+from tests.support import bag, frame, rows
 
 LATIN, CYRILLIC = "ka lo mi ne su ta", "жа бо ди ле му"
 LABELLED = "text string, lang string"
@@ -47,6 +51,32 @@ def test_odd_rows(spark):
     assert keep_known_languages(corpus(spark, [(5, prose(5, 200, "γα δε θι λο"))]), model, 0.1).isEmpty()
 
 
+def test_foreign_and_random_texts_go_by_default(spark, larger_dir):
+    docs, chance = load(spark, larger_dir, "documents"), random.Random(1)
+    model = learn_languages(docs)
+    # The noise and the foreign texts are made up for the test.
+    unknown = [
+        "".join(chance.choices(string.ascii_lowercase + "    ", k=2000)),
+        base64.b64encode(chance.randbytes(150_000)).decode(),
+        "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa kirkkaasti järven yllä.",
+        *(prose(seed, 30, "γα δε θι λο") for seed in range(10)),
+    ]
+    kept = keep_known_languages(corpus(spark, enumerate([*unknown, "Avec.", "Avec. " * 500])), model)
+    assert rows(kept.select("text")) == bag([("Avec.",), ("Avec. " * 500,)])
+    assert keep_known_languages(docs, model).count() == docs.count()
+
+
+def test_texts_with_a_foreign_line_or_two_languages_stay(spark, data_dir):
+    docs = load(spark, data_dir, "documents")
+    assert keep_known_languages(docs, learn_languages(docs)).count() == docs.count()
+
+
+def test_a_language_that_was_not_learned_goes(spark, data_dir):
+    docs = load(spark, data_dir, "documents")
+    model, unlearned = learn_languages(docs.where("lang != 'es'")), docs.where("lang = 'es'")
+    assert keep_known_languages(unlearned, model).count() < 0.1 * unlearned.count()
+
+
 def test_nothing_to_learn_from(spark):
     model = learn_languages(frame(spark, [], LABELLED))
     assert rows(identify_languages(corpus(spark, [(1, "words")]), model)) == [(1, "und", 0.0)]
