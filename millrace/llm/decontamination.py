@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm.batches import chunks
+from millrace.llm.batches import bounds_of, chunks, ranges
 from millrace.llm.corpus import texts
 from millrace.llm.words import SpanHasher, hash_words
+from millrace.operators.joins import balanced_join
+from millrace.operators.sizing import on_all_cores
+from millrace.scratch import Scratch
 from millrace.session import stored
 
 ERROR_RATE = 0.25
 MIN_WORDS = 5
 BLOCK_CHARACTERS = 4 << 20
 _FILTER_BITS = 22
+_JOIN_FILTER_BITS = 26
+_LONGS = pa.list_(pa.int64())
+_ITEMS = pa.schema({"item_id": pa.int64(), "words": _LONGS, "pieces": _LONGS, "offsets": _LONGS, "lengths": _LONGS})
+_SPANS = pa.schema({"row": pa.int64(), "piece": pa.int64(), "place": pa.int64()})
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,14 +56,17 @@ def find_matches(
     such passage ends. Null and empty texts match nothing, and neither do items of under ``min_words`` words,
     which ordinary prose holds by chance. Repeated rows are each reported, and null ids stay null.
 
-    The items are broadcast in blocks of ``block_characters`` and one more item. Each block costs one scan of
-    the corpus, which is never shuffled. Its matches are stored before the next block is indexed, so memory does
-    not grow with the benchmark.
+    Tasks cut and hash the items. A benchmark of up to ``block_characters`` is then broadcast, and the corpus is
+    not shuffled. The pieces of a larger one are joined with the hashes of the documents' spans, so neither memory
+    nor the number of scans grows with the benchmark.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
-    indexes = (PieceIndex(items, error_rate, min_words) for items in _blocks(benchmark, block_characters))
-    return reduce(DataFrame.union, (stored(_search(docs, index)) for index in indexes))
+    benchmark = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text")
+    items = _cut_items(on_all_cores(benchmark), error_rate, min_words)
+    if (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) <= block_characters:
+        return stored(_search(docs, PieceIndex(items.toArrow())))
+    return _search_by_join(docs, items)
 
 
 def flag_documents(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -80,21 +89,16 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 class PieceIndex:
     """The pieces of a block of items, by the hash of their words."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_words: int):
-        self._ids = [item_id for item_id, _ in items]
-        self._words, self._bounds = hash_words([text for _, text in items])
-        self._sizes = np.diff(self._bounds).tolist()
-        self._budgets = [int(size * error_rate) for size in self._sizes]
+    def __init__(self, items: pa.Table):
+        self._ids = items["item_id"].to_pylist()
+        words = items["words"].combine_chunks()
+        self._words, self._bounds = words.flatten().to_numpy(), bounds_of(words.value_lengths().to_numpy())
+        self._lengths = set(items["lengths"].combine_chunks().flatten().unique().to_pylist())
+        self._budgets = [len(pieces) - 1 for pieces in items["pieces"]]
         self._pieces: dict[int, list[tuple[int, int]]] = {}
-        self._lengths: set[int] = set()
-        hasher = SpanHasher(self._words)
-        for item, (size, budget) in enumerate(zip(self._sizes, self._budgets, strict=True)):
-            if size >= min_words:
-                cuts = np.arange(budget + 2) * size // (budget + 1)
-                self._lengths.update(np.diff(cuts).tolist())
-                hashes = hasher(self._bounds[item] + cuts[:-1], self._bounds[item] + cuts[1:])
-                for piece, offset in zip(hashes.tolist(), cuts[:-1].tolist(), strict=True):
-                    self._pieces.setdefault(piece, []).append((item, offset))
+        for item, (pieces, offsets) in enumerate(zip(items["pieces"], items["offsets"], strict=True)):
+            for piece, offset in zip(pieces.values.to_numpy().view(np.uint64).tolist(), offsets.as_py(), strict=True):
+                self._pieces.setdefault(piece, []).append((item, offset))
         self._may_be_piece = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_piece[np.array(list(self._pieces), np.uint64) >> (64 - _FILTER_BITS)] = True
 
@@ -102,14 +106,9 @@ class PieceIndex:
         """The row, item id, distance, item length and end of the best passage of every match in some texts."""
         words, bounds = hash_words(values)
         for (row, item), starts in self._hits(words, bounds).items():
-            text, size, budget = words[bounds[row] : bounds[row + 1]], self._sizes[item], self._budgets[item]
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-            best = (size, 0)
-            for low, high in _merged((max(start - budget, 0), start + size + budget) for start in sorted(starts)):
-                distance, end = closest_passage(pattern, text[low:high].tolist())
-                best = min(best, (distance, low + end))
-            if best[0] <= budget:
-                yield row, self._ids[item], best[0], size, best[1]
+            if best := _verified(pattern, self._budgets[item], words[bounds[row] : bounds[row + 1]], starts):
+                yield row, self._ids[item], *best
 
     def _hits(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """For each text and item, where the item would start according to each of its pieces found there."""
@@ -148,6 +147,16 @@ def closest_passage(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, i
     return best
 
 
+def _verified(pattern: list[int], budget: int, text: np.ndarray, starts: Iterable[int]) -> tuple[int, int, int] | None:
+    """The distance, item length and end of the best passage around some starts, if it is within the budget."""
+    size = len(pattern)
+    best = (size, 0)
+    for low, high in _merged((max(start - budget, 0), start + size + budget) for start in sorted(starts)):
+        distance, end = closest_passage(pattern, text[low:high].view(np.int64).tolist())
+        best = min(best, (distance, low + end))
+    return (best[0], size, best[1]) if best[0] <= budget else None
+
+
 def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for low, high in windows:
@@ -158,16 +167,22 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple[int | None, str]]]:
-    block, size = [], 0
-    items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text")
-    for item_id, text in items.toLocalIterator():
-        if size >= block_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+def _cut_items(benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:
+    """Per item that is long enough: its id, the hashes of its words, and the hash, offset and length of each piece."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, bounds = hash_words(chunk["text"].to_pylist())
+            sizes = np.diff(bounds)
+            counts = (sizes * error_rate).astype(np.int64) + 1
+            owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+            starts, ends = ((numbers + side) * sizes[owners] // counts[owners] for side in (0, 1))
+            hashes = SpanHasher(words)(bounds[owners] + starts, bounds[owners] + ends).view(np.int64)
+            pieces = (pa.ListArray.from_arrays(bounds_of(counts), part) for part in (hashes, starts, ends - starts))
+            columns = [chunk["item_id"], pa.ListArray.from_arrays(bounds, words.view(np.int64)), *pieces]
+            yield pa.record_batch(columns, schema=_ITEMS).filter(sizes >= min_words)
+
+    return benchmark.mapInArrow(cut, from_arrow_schema(_ITEMS))
 
 
 def _search(docs: DataFrame, index: PieceIndex) -> DataFrame:
@@ -178,3 +193,56 @@ def _search(docs: DataFrame, index: PieceIndex) -> DataFrame:
                 yield pa.record_batch([chunk["doc_id"].take(rows), *details], schema=_MATCHES)
 
     return texts(docs).mapInArrow(search, from_arrow_schema(_MATCHES))
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame) -> DataFrame:
+    with Scratch(docs.sparkSession) as scratch:
+        # Ids may be null or repeat. These numbers do neither, and being stored, they hold for every reader.
+        items = scratch.store(items.withColumn("item", F.monotonically_increasing_id()))
+        docs = scratch.store(texts(docs).withColumn("row", F.monotonically_increasing_id()))
+        pieces = items.selectExpr("item", "inline(arrays_zip(pieces, offsets, lengths)) AS (piece, offset, length)")
+        pieces = scratch.store(pieces)
+        hits = balanced_join(scratch.store(_likely_spans(docs, pieces)), pieces.drop("length"), ["piece"])
+        pairs = scratch.store(hits.groupBy("row", "item").agg(F.expr("collect_set(place - offset) AS starts")))
+        patterns = items.selectExpr("item", "item_id", "words", "size(pieces) - 1 AS budget")
+        candidates = balanced_join(pairs, patterns, ["item"], right_unique=True)
+        both = docs.join(pairs.select("row").distinct(), "row").unionByName(candidates, allowMissingColumns=True)
+        ordered = both.repartition("row").sortWithinPartitions("row", F.asc_nulls_first("item"))
+        return scratch.result(ordered.mapInArrow(_verify_candidates, from_arrow_schema(_MATCHES)))
+
+
+def _likely_spans(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The spans of words that may be pieces. A bit set of fixed size spares the join most others, and loses none."""
+    lengths = [length for (length,) in pieces.select("length").distinct().collect()]
+    slots = pieces.select(F.shiftrightunsigned("piece", 64 - _JOIN_FILTER_BITS).alias("slot"))
+    cells = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+    bits = np.zeros(1 << (_JOIN_FILTER_BITS - 6), np.uint64)
+    bits[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, bounds = hash_words(chunk["text"].to_pylist())
+            hasher = SpanHasher(words)
+            for length in lengths:
+                starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+                hashes = hasher(starts, starts + length)
+                slot = hashes >> (64 - _JOIN_FILTER_BITS)
+                found = np.flatnonzero(bits[slot >> 6] >> (slot & 63) & 1)
+                rows = np.searchsorted(bounds, starts[found], "right") - 1
+                columns = [chunk["row"].take(rows), hashes[found].view(np.int64), starts[found] - bounds[rows]]
+                yield pa.record_batch(columns, schema=_SPANS)
+
+    return docs.select("row", "text").mapInArrow(spans, from_arrow_schema(_SPANS))
+
+
+def _verify_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document comes once, ahead of its candidate items, so that its text is neither copied nor hashed again."""
+    for chunk in chunks(batches):
+        found = []
+        for entry in chunk.to_pylist():
+            if entry["item"] is None:
+                doc_id, (words, _) = entry["doc_id"], hash_words([entry["text"]])
+            elif best := _verified(entry["words"], entry["budget"], words, entry["starts"]):
+                found.append((doc_id, entry["item_id"], *best))
+        if found:
+            yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=_MATCHES)

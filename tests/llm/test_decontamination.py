@@ -44,6 +44,23 @@ def test_pieces_lose_no_match(spark, error_rate):
                 expected.append((doc_id, item_id, distance, len(item.split()), end))
     found = find_matches(corpus(spark, values), frame(spark, items, ITEMS), error_rate, block_characters=200)
     assert expected and rows(found) == bag(expected)
+    assert rows(find_matches(corpus(spark, values), frame(spark, items, ITEMS), error_rate)) == bag(expected)
+
+
+def test_a_large_benchmark_costs_one_scan_of_the_corpus(spark, large_scale):
+    items = frame(spark, [(n or None, prose(n, 20)) for n in (*range(6), 1)] + [(7, "?"), (8, None)], ITEMS)
+    values = [(1, prose(1, 20)), (1, prose(1, 20)), (None, edited(prose(0, 20), 1, 5)), (2, None), (3, prose(9, 50))]
+    docs, scanned = corpus(spark, values), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    found = rows(find_matches(docs.mapInArrow(counted, docs.schema), items, block_characters=100))
+    assert len(found) == 5 and found == rows(find_matches(docs, items))
+    assert scanned.value == len(values)
+    assert find_matches(docs, items, min_words=21, block_characters=100).isEmpty()
 
 
 def test_odd_rows(spark, either_scale):
