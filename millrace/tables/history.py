@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -16,7 +16,8 @@ from millrace.functions.names import quoted
 HISTORY_COLUMNS = (
     "committed_at timestamp_ntz, operation string, run string, parameters map<string,string>, "
     "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint, rows_dropped bigint, "
-    "rule_failures map<string,bigint>, progress map<string,bigint>, definition string, paths array<string>"
+    "rule_failures map<string,bigint>, progress map<string,bigint>, definition string, "
+    "added array<string>, retired array<string>"
 )
 HIDDEN_PARTITION = "table_part"
 
@@ -67,8 +68,9 @@ class Definition:
 class Version:
     """The state of a table after one write: one row of its history.
 
-    ``paths`` are the folders that hold its rows. ``progress`` tells how far each feed has been applied;
-    being in the same row as the folders, it can never be ahead of or behind them.
+    ``paths`` are the folders that hold its rows; the row names only those that the write added and retired.
+    ``progress`` tells how far each feed has been applied; being in the same row as the folders, it can never
+    be ahead of or behind them.
     """
 
     version_no: int
@@ -90,17 +92,20 @@ class Version:
         """Whether the table already holds a feed up to that position."""
         return feed in self.progress and position <= self.progress[feed]
 
-    def to_row(self) -> dict[str, Any]:
-        """The version's number and its values for ``HISTORY_COLUMNS``."""
+    def to_row(self, base: Version) -> dict[str, Any]:
+        """The version's number and its values for ``HISTORY_COLUMNS``, as the successor of ``base``."""
         definition = {**vars(self.definition), "schema": self.definition.schema.jsonValue()}
-        return {**vars(self), "definition": json.dumps(definition)}
+        row = {**vars(self), "definition": json.dumps(definition)}
+        old, new = set(base.paths), set(row.pop("paths"))
+        return {**row, "added": sorted(new - old), "retired": sorted(old - new)}
 
     @classmethod
-    def from_row(cls, row: Mapping[str, Any]) -> Version:
-        """The inverse of :meth:`to_row`."""
+    def from_row(cls, row: Mapping[str, Any], paths: Iterable[str]) -> Version:
+        """The inverse of :meth:`to_row`, given the version's folders."""
         stored = json.loads(row["definition"])
         definition = Definition(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-        return cls(**{**row, "definition": definition, "paths": tuple(row["paths"])})
+        values = {name: value for name, value in row.items() if name not in ("added", "retired")}
+        return cls(**{**values, "definition": definition, "paths": tuple(sorted(paths))})
 
 
 NO_TABLE = Version(-1, datetime.min, "", Definition(StructType()))

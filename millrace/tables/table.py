@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,7 +61,7 @@ class Table:
     def latest(self) -> Version:
         """The newest version, or ``NO_TABLE``."""
         if len(self.versions) > self._head.version_no + 1:
-            self._head = Version.from_row(self.versions.last())
+            self._head = self._with_folders(self.versions.last())
         return self._head
 
     def version(self, number: int | None = None) -> Version:
@@ -73,7 +73,19 @@ class Table:
             return head
         if not 0 <= number < head.version_no:
             raise UnknownVersion(f"version {number} does not exist; the newest is {head.version_no}")
-        return self._between(number, number)[0]
+        row = self.versions.rows().where(f"version_no = {number}").first()
+        if row is None:
+            raise UnknownVersion(f"version {number} of {self.location} does not exist")
+        return self._with_folders(row.asDict())
+
+    def folders(self, first: int, last: int | None = None) -> DataFrame:
+        """Each ``folder`` that holds rows of any version from ``first`` to ``last``, by default the newest."""
+        writes = self.versions.rows() if last is None else self.versions.rows().where(f"version_no <= {last}")
+        added = writes.select("version_no", F.explode(self._added()).alias("folder"), F.lit(True).alias("live"))
+        retired = writes.where(f"version_no <= {first}").select("version_no", F.explode("retired"), F.lit(False))
+        # A restore adds retired folders again, so the latest entry decides.
+        states = added.union(retired).groupBy("folder").agg(F.max_by("live", "version_no").alias("live"))
+        return states.where("live").select("folder")
 
     def oldest_readable(self) -> int:
         """The number of the oldest version that has not expired."""
@@ -83,8 +95,8 @@ class Table:
     def history(self) -> DataFrame:
         """One row per version, newest first, with its time, operation, parameters and counts."""
         rows = self.versions.rows().where(f"version_no <= {self.version().version_no}")
-        shown = rows.selectExpr("* EXCEPT (progress, definition, paths)", "nullif(version_no - 1, -1) AS read_version")
-        return shown.orderBy(F.desc("version_no"))
+        shown = rows.drop("progress", "definition", "added", "retired")
+        return shown.selectExpr("*", "nullif(version_no - 1, -1) AS read_version").orderBy(F.desc("version_no"))
 
     def register(self, name: str) -> None:
         """Give the table a lasting catalog name. It follows every later write, whichever handle or run makes it."""
@@ -120,16 +132,17 @@ class Table:
         """
         if after < 0:
             return self.read(until)
-        (previous, *later), added = self._between(after, until), []
-        for version in later:
-            number = version.version_no
-            replaced_files = not set(previous.paths) <= set(version.paths)
-            if version.rows_updated or version.rows_deleted or (version.rows_inserted and replaced_files):
-                raise NotAppendOnly(f"version {number} of {self.location} is a {version.operation}")
-            if version.rows_inserted:
-                added += sorted(set(self._readable(version).paths) - set(previous.paths))
-            previous = version
-        return parts.scan(self.spark, previous.definition, added)
+        definition = self.version(until).definition
+        writes = self.versions.rows().where(F.col("version_no").between(after + 1, until))
+        rewrote = F.expr("rows_updated != 0 OR rows_deleted != 0 OR (rows_inserted > 0 AND size(retired) > 0)")
+        expired = F.expr(f"rows_inserted > 0 AND version_no < {self.oldest_readable()}")
+        faults = writes.where(rewrote | expired).select("version_no", "operation", rewrote.alias("rewrote"))
+        if fault := faults.orderBy("version_no").first():
+            if fault.rewrote:
+                raise NotAppendOnly(f"version {fault.version_no} of {self.location} is a {fault.operation}")
+            raise UnknownVersion(f"version {fault.version_no} has expired")
+        added = writes.where("rows_inserted > 0").select(F.explode(self._added()))
+        return parts.scan(self.spark, definition, sorted(folder for (folder,) in added.collect()))
 
     def create(
         self, schema: StructType | str, *, if_not_exists: bool = False, at: datetime | None = None, **definition: Any
@@ -275,7 +288,7 @@ class Table:
             raise ConcurrentWrite(f"another run has meanwhile applied {progress} to {self.location}")
         change = change or Change()
         version = Version(
-            **vars(change) | {"paths": (*(base.paths if keep is None else keep), *change.paths)},
+            **vars(change) | {"paths": tuple(sorted({*(base.paths if keep is None else keep), *change.paths}))},
             version_no=base.version_no + 1,
             committed_at=max(base.committed_at, _utc_clock(at or datetime.now(UTC))),
             operation=operation,
@@ -285,16 +298,18 @@ class Table:
             progress={**base.progress, **(progress or {})},
             row_count=base.row_count + change.rows_inserted - change.rows_deleted,
         )
-        self.versions.add(**version.to_row())
+        self.versions.add(**version.to_row(base))
         self._head = version
         point_names(self.spark, self.names(), version)
         return version
 
-    def _between(self, first: int, last: int) -> list[Version]:
-        rows = sorted(self.versions.rows().where(F.col("version_no").between(first, last)).collect())
-        if len(rows) <= last - first:
-            raise UnknownVersion(f"version {last} of {self.location} does not exist")
-        return [Version.from_row(row.asDict()) for row in rows]
+    def _with_folders(self, row: Mapping[str, Any]) -> Version:
+        folders = self.folders(row["version_no"], row["version_no"])
+        return Version.from_row(row, (folder for (folder,) in folders.collect()))
+
+    def _added(self) -> Column:
+        """The folders that a write added. A history without that column must not read as an empty table."""
+        return F.coalesce("added", F.raise_error(f"the history of {self.location} does not name its added folders"))
 
     def _readable(self, version: Version) -> Version:
         if version is not self._head and version.version_no < self.oldest_readable():

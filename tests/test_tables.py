@@ -270,6 +270,20 @@ def test_compaction_keeps_partitions_apart(daily):
     assert (len(files(daily)), rows(daily.read())) == (4, before)
 
 
+def test_the_history_names_only_the_folders_that_each_write_changed(spark, table):
+    written = [table.replace(spark.range(1)), *(table.append(spark.range(n, n + 1)) for n in (1, 2, 3))]
+    written += [table.delete("id < 2"), table.restore(1)]
+    named = [str(row).count("table_write=") for row in sorted(table.versions.rows().collect())]
+    assert named[:4] == [1, 1, 1, 1]
+    reopened = Table(spark, table.location)
+    assert [reopened.version(n).paths for n in range(6)] == [version.paths for version in written]
+    assert (rows(reopened.read()), rows(reopened.read_added(1, 3))) == ([(0,), (1,)], [(2,), (3,)])
+    expire_versions(table, now=LATER, dry_run=False)
+    assert files_on_disk(table) == files(table)
+    with pytest.raises(UnknownVersion, match="expired"):
+        table.read_added(1, 3)
+
+
 def test_added_rows_are_followed_past_a_compaction_but_not_past_a_delete(spark, numbers):
     compact(numbers)
     numbers.append(frame(spark, [(77, "new")], "id bigint, v string"))
