@@ -83,5 +83,11 @@ def text_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches cut down to about ``limit`` bytes of their ``text``, so that working arrays stay small."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    """Batches cut down to about ``limit`` bytes of their ``text``, so that working arrays stay small.
+
+    Arrow keeps the memory of freed arrays, and a Python worker outlives its task, so it is handed back after each.
+    """
+    for batch in batches:
+        for rows in text_slices(batch["text"], limit):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()

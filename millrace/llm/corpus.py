@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.sizing import on_all_cores
+from millrace.operators.sizing import fits_broadcast, on_all_cores
+
+_ID_FILTER_CELLS = 1 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -30,3 +32,27 @@ def identified(docs: DataFrame) -> DataFrame:
     row = F.struct("*")
     fullest = F.max_by(row, F.struct(F.length("text"), "text", F.to_json(row)))
     return docs.groupBy("doc_id").agg(fullest.alias("row")).select("row.*")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``doc_id`` is not in a stored list of ids. Null counts as one id.
+
+    A list that is too long to broadcast is summed up in a bit set of bounded size. Only the rows whose bit is
+    set are shuffled to be compared with the list, so the other texts stay where they are.
+    """
+    is_listed = docs["doc_id"].eqNullSafe(ids["doc_id"])
+    if fits_broadcast(ids):
+        return docs.join(F.broadcast(ids), is_listed, "left_anti")
+    cell, bit = _filter_place(ids["doc_id"])
+    cells = F.broadcast(ids.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    cell, bit = _filter_place(docs["doc_id"])
+    may_be_listed = (cell == cells["cell"]) & (cells["bits"].bitwiseAND(bit) != 0)
+    doubtful = docs.join(cells, may_be_listed, "left_semi")
+    return docs.join(cells, may_be_listed, "left_anti").union(doubtful.join(ids, is_listed, "left_anti"))
+
+
+def _filter_place(doc_id: Column) -> tuple[Column, Column]:
+    """The 64-bit cell that stands for an id, and a mask of its bit there."""
+    hashed = F.xxhash64(doc_id.cast("long"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    return F.pmod(hashed, _ID_FILTER_CELLS), bit

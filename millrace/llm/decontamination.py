@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.llm.batches import bounds_of, chunks, ranges
-from millrace.llm.corpus import texts
+from millrace.llm.corpus import texts, without_ids
 from millrace.llm.words import SpanHasher, hash_words
 from millrace.operators.joins import balanced_join
 from millrace.operators.sizing import on_all_cores
@@ -82,8 +82,7 @@ def flag_documents(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows, unchanged, whose id has no match. Null counts as one id."""
-    leaked = stored(matches.select("doc_id").distinct())
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    return without_ids(docs, stored(matches.select("doc_id").distinct()))
 
 
 class PieceIndex:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import chunks
 from millrace.llm.chosen_path import ChosenPath, candidate_links
 from millrace.llm.components import connected_components, local_roots
-from millrace.llm.corpus import identified, text_or_empty
+from millrace.llm.corpus import identified, text_or_empty, without_ids
 from millrace.llm.shingles import jaccard_matrix, sample_sets, shingle_sets, similarity
 from millrace.operators.joins import balanced_join
 from millrace.scratch import Scratch
@@ -107,7 +107,7 @@ class JaccardJoin:
         """The document with the least id of each class, unchanged."""
         docs = identified(docs)
         later = self.classes(docs).where("doc_id != class_id").select("doc_id")
-        return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+        return without_ids(docs, later)
 
     def _distinct_sets(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         sampled = scratch.store(sample_sets(docs, self.words))

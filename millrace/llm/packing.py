@@ -7,6 +7,7 @@ slot that its rank within its length points to.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -21,7 +22,7 @@ from millrace.functions.names import quoted
 from millrace.llm.batches import binary_array, bounds_of, chunks, ranges
 from millrace.llm.corpus import texts
 from millrace.llm.tokens import ID_TYPE, Encoder
-from millrace.session import shuffle_width, stored
+from millrace.session import session_defaults, shuffle_width, stored
 from millrace.sources.datasets import inline_table
 
 CAPACITY = 2048
@@ -41,7 +42,9 @@ class Slots(NamedTuple):
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize, cut and place every document. See :func:`cut_into_pieces` and :func:`assign_slots`."""
-    return assign_slots(cut_into_pieces(docs, tokenizer_file, capacity, end_id), capacity)
+    # A batch is held both outside the executor's heap and by its worker, so it brings only what is tokenized at once.
+    with session_defaults(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TOKENIZED_BYTES)}):
+        return assign_slots(cut_into_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -53,6 +56,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer would start a thread, with memory of its own, for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition)
         for chunk in chunks(batches, _TOKENIZED_BYTES):
             ids, bounds = encoder.encode(chunk["text"])

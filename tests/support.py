@@ -73,24 +73,37 @@ def plan_of(df: DataFrame) -> str:
 
 
 @contextmanager
-def counted_scans(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
-    """How often each location is scanned by all the jobs of a block, taken from an event log of it."""
-    context, jvm, scans = spark._jsc.sc(), spark._jvm, Counter()
+def logged_events(spark: SparkSession, log_folder: Path) -> Iterator[list[dict]]:
+    """The event log of all the jobs of a block. The list is filled when the block ends."""
+    context, jvm, events = spark._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log_folder.mkdir()
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "scans", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
     )
     listener.start()
     context.addSparkListener(listener)
     try:
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            yield scans
+            yield events
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(listener)
         listener.stop()
-    events = [json.loads(line) for line in (log_folder / "scans").read_text().splitlines()]
+    events += [json.loads(line) for line in (log_folder / "events").read_text().splitlines()]
+
+
+def task_metrics(events: list[dict]) -> list[dict]:
+    """The metrics of each task in an event log."""
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+@contextmanager
+def counted_scans(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
+    """How often each location is scanned by all the jobs of a block, taken from an event log of it."""
+    scans = Counter()
+    with logged_events(spark, log_folder) as events:
+        yield scans
     updated = {metric["ID"] for event in events for metric in event.get("Task Info", {}).get("Accumulables", ())}
     nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     for node in nodes:
