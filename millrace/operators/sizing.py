@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.scratch import Scratch
-from millrace.session import scratch_folder, shuffle_width, stored
+from millrace.session import scratch_folder, session_settings, shuffle_width, stored
 
 HEAVY_KEY_MIN_ROWS = "spark.millrace.heavyKey.minRows"
 _DEFAULT_MIN_ROWS = "10000"
@@ -30,6 +30,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def tiny_broadcasts_only(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, join all but tiny inputs on the executors. A stricter limit of the session still holds.
+
+    A broadcast passes through the driver each time it is used, which adds up in a step that runs again and again.
+    """
+    limit = min(spark._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Store an aggregate that the optimizer takes to be as large as its input.
 

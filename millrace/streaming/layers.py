@@ -1,7 +1,8 @@
 """Carrying new rows from one table to the next, each exactly once.
 
 A target records, with every write, the source version that it has caught up with. A run therefore
-reads only the files appended since, and does nothing if there are none.
+reads only the files appended since, and does nothing if there are none. Its joins and merges are
+repeated for every delivery, so they pass neither lookup tables nor new rows through the driver, unless tiny.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.changes import Insert, adding
 from millrace.operators.quality import Rule
+from millrace.operators.sizing import tiny_broadcasts_only
 from millrace.sources.catalog import create_database
 from millrace.tables import Table, Version
 
@@ -29,9 +31,10 @@ def propagate(source: Table, target: Table, transform: Transform, rules: Sequenc
     done, newest = _span(source, target)
     if done == newest:
         return target.version()
-    rows = transform(source.read_added(done, newest))
-    target.create(rows.schema, if_not_exists=True)
-    return target.append(rows, rules=rules, progress={source.location: newest})
+    with tiny_broadcasts_only(target.spark):
+        rows = transform(source.read_added(done, newest))
+        target.create(rows.schema, if_not_exists=True)
+        return target.append(rows, rules=rules, progress={source.location: newest})
 
 
 def propagate_join(
@@ -49,11 +52,12 @@ def propagate_join(
     (left_done, left_newest), (right_done, right_newest) = _span(left, target), _span(right, target)
     if (left_done, right_done) == (left_newest, right_newest):
         return target.version()
-    pairs = join(left.read_added(left_done, left_newest), right.read(right_newest))
-    if left_done >= 0 and right_done < right_newest:
-        pairs = pairs.union(join(left.read(left_done), right.read_added(right_done, right_newest)))
-    target.create(pairs.schema, if_not_exists=True)
-    return target.append(pairs, rules=rules, progress={left.location: left_newest, right.location: right_newest})
+    with tiny_broadcasts_only(target.spark):
+        pairs = join(left.read_added(left_done, left_newest), right.read(right_newest))
+        if left_done >= 0 and right_done < right_newest:
+            pairs = pairs.union(join(left.read(left_done), right.read_added(right_done, right_newest)))
+        target.create(pairs.schema, if_not_exists=True)
+        return target.append(pairs, rules=rules, progress={left.location: left_newest, right.location: right_newest})
 
 
 def propagate_distinct(source: Table, target: Table, transform: Transform) -> Version:
@@ -61,8 +65,9 @@ def propagate_distinct(source: Table, target: Table, transform: Transform) -> Ve
     done, newest = _span(source, target)
     if done == newest:
         return target.version()
-    rows = transform(source.read_added(done, newest)).distinct()
-    return target.merge(rows, rows.columns, [Insert()], null_safe=True, progress={source.location: newest})
+    with tiny_broadcasts_only(target.spark):
+        rows = transform(source.read_added(done, newest)).distinct()
+        return target.merge(rows, rows.columns, [Insert()], null_safe=True, progress={source.location: newest})
 
 
 def accumulate(source: Table, target: Table, keys: Sequence[str], totals: Transform) -> Version:
@@ -74,9 +79,10 @@ def accumulate(source: Table, target: Table, keys: Sequence[str], totals: Transf
     done, newest = _span(source, target)
     if done == newest:
         return target.version()
-    fresh = totals(source.read_added(done, newest))
-    amounts = [name for name in fresh.columns if name not in keys]
-    return target.merge(fresh, keys, [adding(amounts), Insert()], null_safe=True, progress={source.location: newest})
+    with tiny_broadcasts_only(target.spark):
+        fresh = totals(source.read_added(done, newest))
+        add_amounts = adding([name for name in fresh.columns if name not in keys])
+        return target.merge(fresh, keys, [add_amounts, Insert()], null_safe=True, progress={source.location: newest})
 
 
 def _span(source: Table, target: Table) -> tuple[int, int]:

@@ -1,6 +1,7 @@
 """The tracker jobs, run delivery by delivery. Patients, readings and broken lines are made up for the tests."""
 
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
@@ -15,7 +16,7 @@ from millrace.session import unique_name
 from millrace.streaming.ingest import SPLITTABLE_CSV, ingest_files
 from millrace.tables import Table
 from tests.samples import reading
-from tests.support import bag, frame, land, plan_of, rows
+from tests.support import bag, frame, land, logged_events, plan_of, rows, task_metrics
 
 DAY = 86_400
 FIRST, SECOND = date(1970, 1, 1), date(1970, 1, 2)
@@ -188,3 +189,20 @@ def test_a_period_closes_a_day_after_its_end(spark, tmp_path, storage, catching_
     job.refresh(land(tmp_path / "in", "2.json", reading(1, 179, 1), reading(1, 180, 90), reading(1, DAY + 360, 1)))
     expected = [(1, datetime(1970, 1, 1, 0, 3), 2, 70.0), (1, datetime(1970, 1, 1, 0, 6), 1, 90.0)]
     assert rows(job.closed_periods()) == expected
+
+
+@pytest.fixture
+def bulky_patients(tmp_path) -> str:
+    """4 MB of patients, whose made-up names do not compress."""
+    lines = (f"{mrn},{Random(mrn).randbytes(1000).hex()}" for mrn in range(2000))
+    return land(tmp_path / "patients", "list.csv", "mrn,name", *lines)
+
+
+def test_runs_keep_patient_files_and_totals_on_the_executors(spark, tmp_path, storage, bulky_patients):
+    layers = TrackerLayers(spark, storage)
+    with logged_events(spark, tmp_path / "log") as events:
+        for heartrate in (60, 80):
+            source = land(tmp_path / "in", f"{heartrate}.json", *(reading(mrn, 5, heartrate) for mrn in range(2000)))
+            layers.refresh(source, bulky_patients)
+    assert rows(layers.daily_averages().drop("name")) == bag((mrn, FIRST, 70.0) for mrn in range(2000))
+    assert sum(task["Result Size"] for task in task_metrics(events)) < 2_000_000
