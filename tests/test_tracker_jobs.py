@@ -206,3 +206,13 @@ def test_runs_keep_patient_files_and_totals_on_the_executors(spark, tmp_path, st
             layers.refresh(source, bulky_patients)
     assert rows(layers.daily_averages().drop("name")) == bag((mrn, FIRST, 70.0) for mrn in range(2000))
     assert sum(task["Result Size"] for task in task_metrics(events)) < 2_000_000
+
+
+def test_runs_keep_the_stored_patients_on_the_executors(spark, tmp_path, storage, bulky_patients):
+    layers = TrackerLayers(spark, storage)
+    layers.store_patients(bulky_patients, "1")
+    with logged_events(spark, tmp_path / "log") as events:
+        layers.refresh(land(tmp_path / "in", "1.json", reading(1, 5, 60), reading(1, 6, 70)), label="1")
+    written = written_output_rows(layers.tables).select("table_name", "num_output_rows")
+    assert rows(written) == [("bronze", 2), ("gold", 1), ("patients", 2000), ("silver", 2)]
+    assert sum(task["Result Size"] for task in task_metrics(events)) < 2_000_000
