@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.scratch import Scratch
@@ -36,7 +36,12 @@ def tiny_broadcasts_only(spark: SparkSession) -> AbstractContextManager[None]:
     A broadcast passes through the driver each time it is used, which adds up in a step that runs again and again.
     """
     limit = min(spark._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
-    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": str(limit),
+        # Adaptive execution may have a limit of its own, under which it would broadcast a side after shuffling it.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    return session_settings(spark, settings)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -121,9 +126,11 @@ def heavy_keys(df: DataFrame, keys: Sequence[Column | str], count: str | None =
     total = Observation()
     sighted = df.select(key_hash.alias("key"), F.expr(count or "1").alias("rows")).sample(fraction, seed=0)
     counts = sighted.groupBy("key").agg(F.sum("rows").alias("rows"))
-    largest = counts.observe(total, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).limit(shares).collect()
-    if not largest or largest[0].rows <= min_rows * fraction:
+    # Every task hands in its own largest keys, so the light ones are dropped there, once they are in the total.
+    candidates = counts.observe(total, F.sum("rows").alias("rows")).where(F.col("rows") > min_rows * fraction)
+    largest = candidates.orderBy(F.desc("rows")).limit(shares).collect()
+    if not largest:
         return None
     share = total.get["rows"] / shares
-    hashes = tuple(row.key for row in largest if row.rows > max(share, min_rows * fraction))
+    hashes = tuple(row.key for row in largest if row.rows > share)
     return HeavyKeys(key_hash, hashes, 2 * math.ceil(largest[0].rows / share)) if hashes else None

@@ -10,7 +10,7 @@ from millrace.operators.sets import rows_in_both, rows_only_in
 from millrace.operators.sizing import computed_once, estimated_bytes, fits_broadcast, heavy_keys, on_all_cores
 from millrace.session import session_settings
 from millrace.sources.folder import Folder, plain_path
-from tests.support import bag, frame, plan_of, rows
+from tests.support import bag, frame, logged_events, plan_of, rows, task_metrics
 
 
 def skewed(seed: int, size: int, heavy) -> list[tuple]:
@@ -74,6 +74,24 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert heavy_keys(keys.limit(0), ["k"]) is None
 
 
+def test_light_keys_stay_on_the_executors(spark, tmp_path):
+    def returned_bytes(keys: int) -> int:
+        with logged_events(spark, tmp_path / str(keys)) as events:
+            assert heavy_keys(spark.range(keys).selectExpr("id", "1 AS n"), ["id"], "n") is None
+        return sum(task["Result Size"] for task in task_metrics(events))
+
+    wide = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, wide):
+        assert returned_bytes(200_000) < 1.1 * returned_bytes(4_000)
+
+
+def test_light_keys_count_towards_the_share_that_makes_a_key_heavy(spark):
+    sizes = spark.range(1000).selectExpr("id", "CASE id WHEN 0 THEN 500000 WHEN 1 THEN 100000 ELSE 1000 END AS n")
+    heavy = heavy_keys(sizes, ["id"], "n")
+    assert rows(sizes.where(heavy.is_heavy)) == [(0, 500_000)]
+    assert heavy.pieces == 6
+
+
 def test_grid_has_every_cell_once_and_broadcasts_only_a_small_axis(spark, either_scale):
     axis = spark.range(11).toDF("item")
     cells = grid(spark.range(5).toDF("day"), axis)

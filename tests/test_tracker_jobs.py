@@ -12,7 +12,7 @@ from millrace.plans.trackers.drift import column_fill
 from millrace.plans.trackers.layers import CATALOG_NAMES, TrackerLayers
 from millrace.plans.trackers.live import DeviceCounts, PeriodAverages
 from millrace.plans.trackers.quality import load_gated, split_readings
-from millrace.session import unique_name
+from millrace.session import session_settings, unique_name
 from millrace.streaming.ingest import SPLITTABLE_CSV, ingest_files
 from millrace.tables import Table
 from tests.samples import reading
@@ -216,3 +216,17 @@ def test_runs_keep_the_stored_patients_on_the_executors(spark, tmp_path, storage
     written = written_output_rows(layers.tables).select("table_name", "num_output_rows")
     assert rows(written) == [("bronze", 2), ("gold", 1), ("patients", 2000), ("silver", 2)]
     assert sum(task["Result Size"] for task in task_metrics(events)) < 2_000_000
+
+
+def test_runs_keep_rows_on_the_executors_under_a_generous_adaptive_limit(spark, tmp_path, storage, bulky_patients):
+    layers = TrackerLayers(spark, storage)
+    layers.store_patients(bulky_patients, "1")
+    # Enough different readings that neither side of their join is tiny.
+    lines = (reading(number, 5, 60 + Random(number).random()) for number in range(60_000))
+    source = land(tmp_path / "in", "1.json", *lines)
+    generous = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB"}
+    with session_settings(spark, generous), logged_events(spark, tmp_path / "log") as events:
+        layers.refresh(source, label="1")
+    written = written_output_rows(layers.tables).select("table_name", "num_output_rows")
+    assert rows(written) == [("bronze", 60_000), ("gold", 2000), ("patients", 2000), ("silver", 2000)]
+    assert max(task["Result Size"] for task in task_metrics(events)) < 100_000
