@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, language, packing, pii
+from millrace.llm.corpus import small_batches
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.reports import default_tokenizer
 from millrace.operators.sizing import on_all_cores
@@ -23,7 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without letters go. A row with a null lang is judged but not learned from, and if no row
     has a lang, every text with a letter stays.
     """
-    return language.keep_known_languages(on_all_cores(docs), language.learn_languages(docs))
+    with small_batches(spark):
+        model = language.learn_languages(docs)
+    return language.keep_known_languages(on_all_cores(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id go, and of rows that share one, that with the longest text stays.
     """
-    return JaccardJoin().deduplicate(docs)
+    with small_batches(spark):
+        return JaccardJoin().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    matches = decontamination.find_matches(docs, load(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        matches = decontamination.find_matches(docs, load(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, matches)
 
 
@@ -66,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a folder through all stages. The data sets between them are removed at the end."""
     *cleaning, (_, last) = STAGES
     docs = load(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, small_batches(spark):
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return scratch.result(last(spark, docs, sf_dir))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.sizing import fits_broadcast, on_all_cores
+from millrace.session import session_defaults
 
+BATCH_BYTES = 1 << 20
 _ID_FILTER_CELLS = 1 << 20
 
 
@@ -20,6 +24,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, send Python workers ``BATCH_BYTES`` at a time, unless the session has a size of its own.
+
+    A batch is held both outside the executor's heap and by its worker, and neither readily returns that memory.
+    """
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that relate documents to each other.
 

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
 from millrace.llm.batches import binary_array, bounds_of, chunks, ranges
-from millrace.llm.corpus import texts
+from millrace.llm.corpus import BATCH_BYTES, small_batches, texts
 from millrace.llm.tokens import ID_TYPE, Encoder
-from millrace.session import session_defaults, shuffle_width, stored
+from millrace.session import shuffle_width, stored
 from millrace.sources.datasets import inline_table
 
 CAPACITY = 2048
-_TOKENIZED_BYTES = 4 << 20
 
 
 class Slots(NamedTuple):
@@ -42,8 +41,7 @@ class Slots(NamedTuple):
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize, cut and place every document. See :func:`cut_into_pieces` and :func:`assign_slots`."""
-    # A batch is held both outside the executor's heap and by its worker, so it brings only what is tokenized at once.
-    with session_defaults(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TOKENIZED_BYTES)}):
+    with small_batches(docs.sparkSession):
         return assign_slots(cut_into_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 
@@ -59,7 +57,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
         # A task has one core. The tokenizer would start a thread, with memory of its own, for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition)
-        for chunk in chunks(batches, _TOKENIZED_BYTES):
+        for chunk in chunks(batches, BATCH_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)
@@ -96,10 +94,13 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = plan_best_fit(dict(histogram), capacity)
 
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lanes = lanes.select("length", "lane", (up_to_lane - F.col("count")).alias("before"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
+    # Keyed by room, a task's longest pieces come first. A Parquet writer sizes its pages by the first rows,
+    # so after the shortest ones it would buffer thousands of long ones as a single page.
+    room = (capacity - F.col("length")).alias("room")
+    lanes = lanes.select(room, "lane", (up_to_lane - F.col("count")).alias("before"))
+    in_lane = Window.partitionBy("room", "lane").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
     rank = F.col("before") + F.row_number().over(in_lane) - 1
-    ranked = dealt.join(lanes, ["length", "lane"]).withColumn("rank", rank)
+    ranked = dealt.select("*", room).join(lanes, ["room", "lane"]).withColumn("rank", rank)
     plan = inline_table(spark, slots, ", ".join(f"{name} long" for name in Slots._fields))
     placed = ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from millrace.llm.batches import binary_array, bounds_of, flat_bytes, numbered, slices
 
@@ -29,8 +30,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = _encodes_words_apart(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own word cache is not freed with it, so a worker would keep one for every task it ran.
+            self._tokenizer.model._resize_cache(0)
         # A byte-level token has one character for each byte that it stands for.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
@@ -46,15 +50,28 @@ class Encoder:
         return ids.view(ID_TYPE), part_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbers, different = numbered(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._of_new_words(different[known:])])
-        uses = np.bincount(numbers[known:], minlength=len(different))
-        uses[:known] += self._uses
-        by_use = np.argsort(-uses)
-        kept = by_use[np.cumsum(pc.binary_length(different).to_numpy()[by_use]) <= _REMEMBERED_BYTES]
-        self._words, self._ids, self._uses = different.take(kept), ids.take(kept), uses[kept]
-        return ids.take(numbers[known:])
+        """Only the given words fill a hash table. The remembered ones, which are many more, just probe it."""
+        numbers, different = numbered(words)
+        found = pc.index_in(self._words, different)
+        places = np.full(len(different), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words, places = different.take(new), places[numbers]
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._of_new_words(new_words)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        np.add.at(self._uses, places, 1)
+        ids = self._ids.take(places)
+        if self._words.total_values_length > _REMEMBERED_BYTES:
+            self._forget_rare_words()
+        return ids
+
+    def _forget_rare_words(self) -> None:
+        """Free a quarter of the room, so that the next few calls need not sort the words again."""
+        by_use = np.argsort(-self._uses)
+        kept = by_use[np.cumsum(pc.binary_length(self._words).to_numpy()[by_use]) <= _REMEMBERED_BYTES * 3 // 4]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
     def _of_new_words(self, words: pa.Array) -> pa.Array:
         """Words that start with a space and end without one keep their tokens when many are encoded as one text."""

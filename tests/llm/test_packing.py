@@ -3,6 +3,8 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm.packing import assign_slots, build_sequences, pack_documents, plan_best_fit
@@ -49,6 +52,16 @@ def rooms_left(places, capacity):
     return sorted(capacity - used for used in filled.values())
 
 
+def resident_bytes_after_each_task(tasks):
+    definition, sizes = Path(default_tokenizer()).read_text(encoding="utf-8"), []
+    texts = pa.array([prose(1, 30_000)])
+    for _ in range(tasks):
+        Encoder(definition).encode(texts)
+        pa.default_memory_pool().release_unused()
+        sizes.append(int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE"))
+    return sizes
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -64,6 +77,21 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     agree()
 
 
+def test_a_worker_does_not_grow_with_its_tasks(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(resident_bytes_after_each_task, 25).result()
+    assert sizes[-1] - sizes[5] < 25 << 20
+
+
+def test_rare_words_are_forgotten_and_encoded_again(tokenizer, monkeypatch):
+    monkeypatch.setattr("millrace.llm.tokens._REMEMBERED_BYTES", 2000)
+    encoder = Encoder(tokenizer.to_str())
+    for text in (prose(1, 100), prose(2, 1000), "", prose(1, 100), "a" * 5000, prose(2, 1000)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._words.total_values_length <= 2000
+
+
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_the_plan_over_counts_is_best_fit_decreasing(lengths):
     places = [
@@ -97,6 +125,12 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer, either_s
     assert rooms == best_fit_rooms([p.length for p in pieces], 32)
 
 
+def test_each_task_hands_on_its_longest_pieces_first(spark, either_scale):
+    pieces = frame(spark, [(n, 0, n % 32 + 1) for n in range(200)], "doc_id long, piece int, length long")
+    placed = assign_slots(pieces, 32).select(F.spark_partition_id(), -F.col("length")).collect()
+    assert len(placed) == 200 and placed == sorted(placed)
+
+
 def test_the_report_covers_all_ids(spark, tokenizer, data_dir):
     docs = load(spark, data_dir, "documents").collect()
     ids = {doc.doc_id: [*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0] for doc in docs}

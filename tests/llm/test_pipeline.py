@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from millrace.llm.batches import chunks
 from millrace.llm.reports import default_tokenizer
 from tests.llm.corpora import edited, prose
 from tests.support import frame, rows
@@ -53,5 +54,28 @@ def test_each_cleaning_stage_takes_odd_rows(spark, tmp_path, stage, kept):
     assert rows(found.drop("n_chars")) == rows(documents(kept).drop("n_chars"))
 
 
+@pytest.mark.parametrize(
+    ("stage", "module"),
+    [
+        ("language_id", "language"),
+        ("near_duplicates", "shingles"),
+        ("decontamination", "decontamination"),
+        ("packing", "packing"),
+    ],
+)
+def test_texts_reach_workers_in_small_batches(spark, tmp_path, monkeypatch, stage, module):
+    def checked_chunks(batches, *limit):
+        for batch in batches:
+            if batch.nbytes > 1.25 * (1 << 20):
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from chunks([batch], *limit)
+
+    checked_chunks.__module__ = chunks.__module__
+    monkeypatch.setattr(f"millrace.llm.{module}.chunks", checked_chunks)
+    docs = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", f"'{prose(1, 1000)}' AS text", "'xx' AS lang")
+    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, data_sets(spark, tmp_path, [], prose(4, 20))).count()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_sets(spark, tmp_path, [], "an item")).isEmpty()
